@@ -1,0 +1,50 @@
+"""Joins that stay balanced when one series holds a large share of all rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from barloom.functions.sql import derive
+from barloom.settings import Layout
+
+
+def join_per_series(
+    rows: DataFrame,
+    facts: DataFrame,
+    how: str = "inner",
+    keys: Sequence[str] = ("symbol",),
+    spread: str = "timestamp",
+) -> DataFrame:
+    """Join rows to a table with one row per series.
+
+    That table grows with the data, so whether to broadcast it is left to Spark's size check. For the case that it is
+    too large, the rows are salted by the ``spread`` column. The salt also gives both sides a shuffle of their own,
+    which adaptive execution needs in order to split a partition that is still too large.
+    """
+    salts = Layout.of(rows.sparkSession).salts
+    salted = derive(rows, _salt=f"pmod(hash({spread}), {salts})")
+    copies = facts.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def row_blocks(rows: DataFrame) -> DataFrame:
+    """Add ``_block``, the number of the run of consecutive ``row_idx`` values that a row lies in."""
+    return derive(rows, _block=f"row_idx div {Layout.of(rows.sparkSession).chunk_rows}")
+
+
+def range_blocks(ranges: DataFrame, start: str, end: str) -> DataFrame:
+    """One copy of each range of ``row_idx`` values, end excluded, for every ``_block`` that it touches."""
+    size = Layout.of(ranges.sparkSession).chunk_rows
+    blocks = f"explode(sequence(({start}) div {size}, ({end} - 1) div {size})) AS _block"
+    return ranges.where(f"{start} < {end}").selectExpr("*", blocks)
+
+
+def join_ranges(rows: DataFrame, ranges: DataFrame, start: str, end: str) -> DataFrame:
+    """Pair each row with the ranges of its symbol that hold its ``row_idx``.
+
+    Joining by block spreads a long series over many tasks, and a row meets only the ranges near it.
+    """
+    paired = row_blocks(rows).join(range_blocks(ranges, start, end), ["symbol", "_block"])
+    return paired.where(f"row_idx >= {start} AND row_idx < {end}").drop("_block")
