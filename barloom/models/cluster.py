@@ -1,0 +1,141 @@
+"""Fitting one model on the whole cluster, for training sets that are too large for a task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import groupby
+from typing import TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from barloom.functions.sql import double
+from barloom.models.fitted import Fitted, Tree, feature_matrix
+from barloom.models.logistic import BlockFunction, fit_logistic
+from barloom.models.trees import BINS
+from barloom.settings import BoostingParams, ForestParams, Layout, LogisticParams, ModelParams
+from barloom.sources.scratch import cached, ensure_checkpoint_folder, scratch_path
+
+Item, Result = TypeVar("Item"), TypeVar("Result")
+
+# Partial sums that are added up in one place.
+_FAN_IN = 32
+
+
+def fit_on_cluster(rows: DataFrame, params: ModelParams, weighted: bool, seed: int) -> Fitted:
+    """Fit on at least one row of a design matrix. ``weighted`` balances the classes and applies ``sample_weight``."""
+    counts = dict(sorted(rows.groupBy("label").count().collect()))
+    classes = np.array(list(counts), dtype=np.int32)
+    if len(classes) == 1:
+        return Fitted(classes)
+
+    balance = {label: double(sum(counts.values()) / (len(counts) * count)) for label, count in counts.items()}
+    weight = f"sample_weight * {_by_label(balance)}" if weighted else "1D"
+    target = _by_label({label: str(number) for number, label in enumerate(counts)})
+    training = rows.selectExpr("features", f"{target} AS label", f"{weight} AS weight")
+    if isinstance(params, LogisticParams):
+        any_row = np.array(training.first().features)
+        with cached(training.mapInArrow(_pack, "block binary")) as blocks:
+            return Fitted(classes, fit_logistic(partial(_total, blocks, len(any_row)), any_row, len(classes), params))
+
+    ensure_checkpoint_folder(rows.sparkSession)
+    with cached(training.withColumn("features", array_to_vector("features"))) as vectors:
+        fit = _forest if isinstance(params, ForestParams) else _boosting
+        return Fitted(classes, trees=fit(vectors, params, seed))
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run several cluster-wide fits at once, so that one keeps the executors busy while another is between passes."""
+    with ThreadPoolExecutor(Layout.of(spark).parallel_fits) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [each.result() for each in running]
+
+
+def _by_label(values: dict[int, str]) -> str:
+    return f"CASE label {' '.join(f'WHEN {label} THEN {value}' for label, value in values.items())} END"
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one dense matrix, which every later pass hands to Python by a plain copy."""
+    for batch in batches:
+        block = np.column_stack([feature_matrix(batch), batch["label"].to_numpy(), batch["weight"].to_numpy()])
+        yield pa.record_batch({"block": [block.tobytes()]})
+
+
+def _total(blocks: DataFrame, inputs: int, function: BlockFunction) -> np.ndarray:
+    """Sum a function over the packed blocks: within each partition, then up a tree of partitions."""
+
+    def of_block(numbers: np.ndarray) -> np.ndarray:
+        block = numbers.reshape(-1, inputs + 2)
+        return function(block[:, :-2], block[:, -2].astype(int), block[:, -1])
+
+    sums, partitions = _sum_partitions(blocks, of_block), blocks.rdd.getNumPartitions()
+    while partitions > _FAN_IN:
+        partitions = -(-partitions // _FAN_IN)
+        sums = _sum_partitions(sums.repartition(partitions), np.asarray)
+    return sum(np.frombuffer(row.block) for row in sums.collect())
+
+
+def _sum_partitions(blocks: DataFrame, function: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(function(np.frombuffer(block.as_buffer())) for batch in batches for block in batch["block"])
+        if np.ndim(total):
+            yield pa.record_batch({"block": [total.tobytes()]})
+
+    return blocks.mapInArrow(add_up, blocks.schema)
+
+
+def _forest(vectors: DataFrame, params: ForestParams, seed: int) -> list[Tree]:
+    forest = RandomForestClassifier(
+        numTrees=params.n_estimators,
+        maxDepth=params.max_depth,
+        featureSubsetStrategy="sqrt",
+        maxBins=BINS,
+        weightCol="weight",
+        seed=seed,
+    ).fit(vectors)
+    return _trees(vectors.sparkSession, forest, lambda _, node: np.divide(node.impurityStats, sum(node.impurityStats)))
+
+
+def _boosting(vectors: DataFrame, params: BoostingParams, seed: int) -> list[Tree]:
+    """Spark ML boosts two classes only, so each class is set against the rest. It has no L1 or L2 term."""
+    booster = GBTClassifier(
+        maxIter=params.n_estimators,
+        maxDepth=params.max_depth,
+        stepSize=params.learning_rate,
+        subsamplingRate=params.subsample,
+        featureSubsetStrategy=str(float(params.colsample_bytree)),
+        minInstancesPerNode=max(1, round(params.min_child_weight)),
+        maxBins=BINS,
+        seed=seed,
+    )
+    boosted = OneVsRest(classifier=booster, weightCol="weight", parallelism=3).fit(vectors).models
+    trees = []
+    for own_class, model in zip(np.eye(len(boosted)), boosted):
+        steps = np.outer(model.treeWeights, own_class)
+        trees += _trees(vectors.sparkSession, model, lambda tree, node, steps=steps: steps[tree] * node.prediction)
+    return trees
+
+
+def _trees(spark: SparkSession, ensemble: MLWritable, value: Callable[[int, Row], np.ndarray]) -> list[Tree]:
+    """The trees of a Spark ML ensemble, read from its saved form. Their size depends on the parameters alone."""
+    path = scratch_path(spark, "ensemble")
+    ensemble.write().save(path)
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
+    trees = []
+    for number, nodes in groupby(sorted(saved, key=lambda node: (node.treeID, node.id)), lambda node: node.treeID):
+        described = [
+            (0, 0.0, node.id, node.id, value(number, node))
+            if node.leftChild < 0
+            else (node.split[0], node.split[1][0], node.leftChild, node.rightChild, value(number, node))
+            for node in nodes
+        ]
+        trees.append(Tree(*(np.ravel(column) for column in zip(*described))))
+    return trees
