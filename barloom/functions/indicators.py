@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 from math import log
 
 from barloom.functions import clock
-from barloom.functions.recipe import Recipe, along_series, together
-from barloom.functions.rolling import Correlation, Moments, Quantiles, back, highest, lags, lowest, total
+from barloom.functions.recipe import Recipe, along_series, back, together
+from barloom.functions.rolling import Moments, Quantiles, correlation, earlier, highest, lowest, total
 from barloom.functions.sql import SO_FAR, double, flag, ratio
 from barloom.settings import FeatureSettings
 
@@ -19,35 +20,33 @@ VOLATILITY_TOLERANCE = 1e-9
 # Why a bar has no row in the feature table, in order of precedence, and last that it has one.
 VERDICTS = ("warm_up", "bad_input", "flat", "unchanging", "kept")
 
-_PREVIOUS_CLOSE = back("close", 1)
-_RETURNS = lags([("close", 1)]).derive(
-    {"_return": f"{ratio('close', _PREVIOUS_CLOSE)} - 1D", "_log_return": f"ln({ratio('close', _PREVIOUS_CLOSE)})"}
-)
-_TRUE_RANGE = lags([("close", 1)]).derive(
-    {"_true_range": f"greatest(high - low, abs(high - {_PREVIOUS_CLOSE}), abs(low - {_PREVIOUS_CLOSE}))"}
-)
-_VOLUME = Recipe().derive({"_volume": "CAST(volume AS DOUBLE)"})
+_GROWTH = ratio("close", back("close", 1))
+_RETURNS = Recipe().recall([("close", 1)]).derive({"_return": f"{_GROWTH} - 1D", "_log_return": f"ln({_GROWTH})"})
+_REACHES = ", ".join(f"abs({price} - {back('close', 1)})" for price in ("high", "low"))
+_TRUE_RANGE = Recipe().recall([("close", 1)]).derive({"_true_range": f"greatest(high - low, {_REACHES})"})
+_VOLUME = Recipe().derive({"_volume": "double(volume)"})
 
 
 def horizon_returns(horizons: Iterable[int]) -> Recipe:
     """Simple and logarithmic returns over one bar and over each horizon."""
-    distances = {"": 1} | {f"_{horizon}": horizon for horizon in horizons}
-    columns = {}
-    for suffix, distance in distances.items():
-        growth = ratio("close", back("close", distance))
-        columns |= {f"return{suffix}": f"{growth} - 1D", f"log_return{suffix}": f"ln({growth})"}
-    return lags(("close", distance) for distance in distances.values()).derive(columns)
+    recipes = []
+    for suffix, distance in [("", 1), *((f"_{horizon}", horizon) for horizon in horizons)]:
+        start = earlier("close", distance)
+        growth = ratio("close", start.value)
+        recipes.append(start.recipe.derive({f"return{suffix}": f"{growth} - 1D", f"log_return{suffix}": f"ln({growth})"}))
+    return together(*recipes)
 
 
 def candle_shape() -> Recipe:
     """Range, body and wicks, and their proportions. A flat candle has no range and so no proportions."""
+    extent = "IF(high = low, NULL, high - low)"
     parts = {
         "body": "abs(close - open)",
-        "upper_wick": "high - greatest(open, close)",
-        "lower_wick": "least(open, close) - low",
+        "upper_wick": "(high - greatest(open, close))",
+        "lower_wick": "(least(open, close) - low)",
     }
-    shares = {f"{part}_ratio": f"{part} / `range`" for part in parts} | {"close_position": "(close - low) / `range`"}
-    return Recipe().derive({"range": "IF(high = low, NULL, high - low)", **parts}).derive(shares)
+    shares = {f"{name}_ratio": f"{part} / {extent}" for name, part in parts.items()}
+    return Recipe().derive({"range": extent, **parts, **shares, "close_position": f"(close - low) / {extent}"})
 
 
 def price_stats(length: int) -> Recipe:
@@ -84,19 +83,19 @@ def volatility(settings: FeatureSettings) -> Recipe:
     ranges, spreads = total("_true_range", settings.atr_window), total("_log_spread", settings.atr_window)
     return together(
         *(_RETURNS.then(each.recipe).derive({f"volatility_{each.length}": each.std}) for each in realised),
-        _TRUE_RANGE.then(ranges.recipe).derive({"atr": f"{ranges.value} / {double(ranges.length)}"}),
+        _TRUE_RANGE.then(ranges.recipe).derive({"atr": f"{ranges.value} / {double(settings.atr_window)}"}),
         Recipe()
         .derive({"_log_spread": f"pow(ln({ratio('high', 'low')}), 2)"})
         .then(spreads.recipe)
-        .derive({"parkinson_vol": f"sqrt({spreads.value} / {double(4 * log(2) * spreads.length)})"}),
+        .derive({"parkinson_vol": f"sqrt({spreads.value} / {double(4 * log(2) * settings.atr_window)})"}),
     )
 
 
 def lagged(distances: Iterable[int]) -> Recipe:
     """Return, log return and volume of earlier bars."""
-    wanted = {f"{name}_lag_{k}": (f"_{name}", k) for k in distances for name in ("return", "log_return", "volume")}
-    columns = {name: back(*source) for name, source in wanted.items()}
-    return together(_RETURNS, _VOLUME).then(lags(wanted.values())).derive(columns)
+    sources = {"return": _RETURNS, "log_return": _RETURNS, "volume": _VOLUME}
+    lags = [(name, k, earlier(f"_{name}", k)) for k in distances for name in sources]
+    return together(*(sources[name].then(lag.recipe).derive({f"{name}_lag_{k}": lag.value}) for name, k, lag in lags))
 
 
 def calendar() -> Recipe:
@@ -147,47 +146,49 @@ def trend() -> Recipe:
 
 def gaps() -> Recipe:
     """Fair-value gaps: a candle wholly below (bull) or above (bear) that of two bars ago which turns back toward it."""
-    return lags([("low", 2), ("high", 2)]).derive(
-        {
-            "bull_fvg": flag(f"{back('low', 2)} > high AND close > open"),
-            "bear_fvg": flag(f"{back('high', 2)} < low AND close < open"),
-        }
-    )
+    flags = {
+        "bull_fvg": flag(f"{back('low', 2)} > high AND close > open"),
+        "bear_fvg": flag(f"{back('high', 2)} < low AND close < open"),
+    }
+    return Recipe().recall([("low", 2), ("high", 2)]).derive(flags)
 
 
 def swings(length: int) -> Recipe:
     """The extremes of the preceding bars, and whether the close holds within each."""
-    holds = {"in_bull_ob": flag("close >= swing_low"), "in_bear_ob": flag("close <= swing_high")}
-    return _preceding_extremes("swing", length).derive(holds)
+    high, low, extremes = _preceding_extremes(length)
+    holds = {"in_bull_ob": flag(f"close >= {low}"), "in_bear_ob": flag(f"close <= {high}")}
+    return extremes.derive({"swing_high": high, "swing_low": low, **holds})
 
 
 def channel(length: int) -> Recipe:
     """The price channel of the preceding bars, and whether the close lies outside it."""
-    outside = {"breakout_up": flag("close > donchian_high"), "breakout_down": flag("close < donchian_low")}
-    return _preceding_extremes("donchian", length).derive(outside)
+    high, low, extremes = _preceding_extremes(length)
+    outside = {"breakout_up": flag(f"close > {high}"), "breakout_down": flag(f"close < {low}")}
+    return extremes.derive({"donchian_high": high, "donchian_low": low, **outside})
 
 
 def breakouts(settings: FeatureSettings) -> Recipe:
     """``channel``, with the breakouts marked strong that come while the average true range is above its own mean."""
-    ranges = total("_true_range", settings.breakout_atr_window)
-    baseline = total(ranges.value, settings.breakout_atr_baseline)
-    usual = f"({baseline.value} / {double(baseline.length)})"
-    raised = f"{ranges.value} - {usual} > {double(VOLATILITY_TOLERANCE)} * {usual}"
-    strong = {f"strong_break_{side}": flag(f"breakout_{side} = 1 AND {raised}") for side in ("up", "down")}
-    volatile = _TRUE_RANGE.then(ranges.recipe).then(baseline.recipe)
-    return together(channel(settings.channel_window), volatile).derive(strong)
+    high, low, extremes = _preceding_extremes(settings.channel_window)
+    ranges, baseline = total("_true_range", settings.breakout_atr_window), total("_ranges", settings.breakout_atr_baseline)
+    usual = f"({baseline.value} / {double(settings.breakout_atr_baseline)})"
+    raised = f"_ranges - {usual} > {double(VOLATILITY_TOLERANCE)} * {usual}"
+    strong = {"strong_break_up": flag(f"close > {high} AND {raised}"), "strong_break_down": flag(f"close < {low} AND {raised}")}
+    volatile = _TRUE_RANGE.then(ranges.recipe).derive({"_ranges": ranges.value}).then(baseline.recipe)
+    return together(channel(settings.channel_window), together(extremes, volatile).derive(strong))
 
 
 def macro_correlations(series: Iterable[str], length: int) -> Recipe:
     """Correlation of the close with each ``<series>_close`` column, on levels, and its change since the last bar."""
     recipes = []
     for name in series:
-        correlation, column = Correlation("close", f"{name}_close", length), f"{name}_cor"
-        level = correlation.recipe.derive({column: correlation.value})
-        recipes.append(level.then(lags([(column, 1)])).derive({f"{column}_diff": f"{column} - {back(column, 1)}"}))
+        (value, recipe), column = correlation("close", f"{name}_close", length), f"{name}_cor"
+        level = recipe.derive({column: value})
+        recipes.append(level.recall([(column, 1)]).derive({f"{column}_diff": f"{column} - {back(column, 1)}"}))
     return together(*recipes)
 
 
+@cache
 def all_features(settings: FeatureSettings) -> Recipe:
     """Every family that needs only the bars themselves, in the order of the feature table."""
     per_window = (price_stats, return_stats, return_shape, volume_stats)
@@ -236,9 +237,8 @@ def completeness(settings: FeatureSettings) -> Recipe:
     still = [" AND ".join(f"{column} = {back(*lag)}" for lag in earlier) for column, earlier in recent.items()]
 
     numbered = together(_RETURNS, _VOLUME, Recipe().window({"_row": f"row_number() {along_series()}"}))
-    history = together(
-        Recipe().window(breaks, before=warm_up), lags(far_closes + far_volumes), *map(lags, recent.values())
-    )
+    recalled = Recipe().recall([*far_closes, *far_volumes, *recent["_return"], *recent["_volume"]])
+    history = together(Recipe().window(breaks, before=warm_up), recalled)
     verdict = f"""CASE
         WHEN _row <= {warm_up} THEN 'warm_up'
         WHEN NOT ({" AND ".join(usable)}) THEN 'bad_input'
@@ -252,7 +252,8 @@ def _family(prefix: str, length: int, values: dict[str, str]) -> dict[str, str]:
     return {f"{prefix}_{statistic}_{length}": expression for statistic, expression in values.items()}
 
 
-def _preceding_extremes(prefix: str, length: int) -> Recipe:
-    high, low = highest(back("high", 1), length), lowest(back("low", 1), length)
-    extremes = lags([("high", 1), ("low", 1)]).then(together(high.recipe, low.recipe))
-    return extremes.derive({f"{prefix}_high": high.value, f"{prefix}_low": low.value})
+def _preceding_extremes(length: int) -> tuple[str, str, Recipe]:
+    """The highest high and lowest low of the bars before this one, and the recipe that they follow."""
+    previous = Recipe().recall([("high", 1), ("low", 1)]).derive({"_last_high": back("high", 1), "_last_low": back("low", 1)})
+    high, low = highest("_last_high", length), lowest("_last_low", length)
+    return high.value, low.value, previous.then(together(high.recipe, low.recipe))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from itertools import zip_longest
 
 from barloom.functions.sql import over
@@ -16,6 +16,33 @@ def along_series(frame: str = "") -> str:
     return over(("symbol", "_chunk"), "timestamp", frame)
 
 
+def back(column: str, rows: int) -> str:
+    """``column`` as it was ``rows`` rows earlier, for expressions that directly follow its ``Recipe.recall``."""
+    return f"_back{rows}.{column}" if rows else column
+
+
+@dataclass(frozen=True)
+class Pass:
+    """One Spark window operator and the projections after it.
+
+    Attributes:
+        windows: window functions by name.
+        recalled: columns that are needed from earlier rows, each with its value before the series begins.
+        distances: how many rows earlier.
+        selects: successive projections within the row.
+    """
+
+    windows: Columns = field(default_factory=dict)
+    recalled: Columns = field(default_factory=dict)
+    distances: frozenset[int] = frozenset()
+    selects: tuple[Columns, ...] = ()
+
+    @property
+    def uses_windows(self) -> bool:
+        """Whether the pass looks at other rows."""
+        return bool(self.windows or self.distances)
+
+
 @dataclass(frozen=True)
 class Recipe:
     """Named SQL expressions in the order in which they can be selected.
@@ -24,12 +51,11 @@ class Recipe:
     working columns and do not reach the result.
 
     Attributes:
-        passes: each pass is a select of window functions followed by selects that work within the row.
         outputs: the columns of the result, in order.
         before, after: rows on either side that a row's values depend on.
     """
 
-    passes: tuple[tuple[Columns, ...], ...] = ()
+    passes: tuple[Pass, ...] = ()
     outputs: tuple[str, ...] = ()
     before: int = 0
     after: int = 0
@@ -37,50 +63,77 @@ class Recipe:
     def then(self, later: Recipe) -> Recipe:
         """Follow this recipe with one that reads its columns."""
         passes = list(self.passes)
-        for windows, *selects in later.passes:
-            if windows or not passes:
-                passes.append((windows, *selects))
+        for each in later.passes:
+            if each.uses_windows or not passes:
+                passes.append(each)
             else:
-                passes[-1] += tuple(selects)
+                passes[-1] = replace(passes[-1], selects=passes[-1].selects + each.selects)
         return Recipe(tuple(passes), self.outputs + later.outputs, self.before + later.before, self.after + later.after)
 
-    def window(self, columns: Columns, before: int = 0, after: int = 0) -> Recipe:
-        """Add a pass of window functions that look the given number of rows back and ahead."""
-        return self.then(Recipe(((columns,),), _public(columns), before, after))
-
     def derive(self, columns: Columns) -> Recipe:
         """Add columns that follow from the row's own."""
-        return self.then(Recipe((({}, columns),), _public(columns)))
+        return self.then(Recipe((Pass(selects=(columns,)),), _public(columns)))
+
+    def window(self, columns: Columns, before: int = 0, after: int = 0) -> Recipe:
+        """Add window functions that look the given number of rows back and ahead."""
+        return self.then(Recipe((Pass(windows=columns),), _public(columns), before, after))
+
+    def recall(self, wanted: Iterable[tuple[str, int]], absent: str = "double(NULL)") -> Recipe:
+        """Make ``back`` available for pairs of column and distance; it is ``absent`` where there is no such row."""
+        pairs = [(column, rows) for column, rows in wanted if rows]
+        distances = frozenset(rows for _, rows in pairs)
+        recalling = Pass(recalled={column: absent for column, _ in pairs}, distances=distances)
+        return self.then(Recipe((recalling,), before=max(distances, default=0)))
 
     @property
     def uses_windows(self) -> bool:
         """Whether any column depends on other rows."""
-        return any(selects[0] for selects in self.passes)
+        return any(each.uses_windows for each in self.passes)
 
     def selects(self) -> Iterator[Columns]:
-        """The selects to apply, each name appearing once."""
+        """The columns to add or replace, projection by projection.
+
+        A pass lags all its recalled columns as one struct, so it has one window function per distance.
+        """
         known: set[str] = set()
-        for selects in self.passes:
-            for columns in selects:
-                if fresh := {name: expression for name, expression in columns.items() if name not in known}:
-                    known.update(fresh)
-                    yield fresh
+
+        def fresh(columns: Columns) -> dict[str, str]:
+            unknown = {name: expression for name, expression in columns.items() if name not in known}
+            known.update(unknown)
+            return unknown
+
+        for each in self.passes:
+            absent = f"struct({', '.join(f'{value} AS {column}' for column, value in each.recalled.items())})"
+            lags = {f"_back{k}": f"lag(_recalled, {k}, {absent}) {along_series()}" for k in sorted(each.distances)}
+            packed = {"_recalled": f"struct({', '.join(each.recalled)})"} if lags else {}
+            yield from filter(None, [packed, fresh(each.windows) | lags, *map(fresh, each.selects)])
 
 
 def together(*recipes: Recipe) -> Recipe:
     """Independent recipes in shared passes. Short ones join the last passes, so rows stay narrow until the end."""
-    from_the_end = zip_longest(*(reversed(recipe.passes) for recipe in recipes), fillvalue=())
-    passes = [tuple(_merged(selects) for selects in zip_longest(*same, fillvalue={})) for same in from_the_end]
+    passes = [
+        Pass(
+            _merged(each.windows for each in same),
+            _merged(each.recalled for each in same),
+            frozenset().union(*(each.distances for each in same)),
+            tuple(map(_merged, _aligned_at_end([each.selects for each in same], {}))),
+        )
+        for same in _aligned_at_end([recipe.passes for recipe in recipes], Pass())
+    ]
     return Recipe(
-        tuple(reversed(passes)),
+        tuple(passes),
         tuple(dict.fromkeys(name for recipe in recipes for name in recipe.outputs)),
         max((recipe.before for recipe in recipes), default=0),
         max((recipe.after for recipe in recipes), default=0),
     )
 
 
-def _merged(selects: tuple[Columns, ...]) -> Columns:
-    return {name: expression for columns in selects for name, expression in columns.items()}
+def _aligned_at_end(sequences: list[tuple], padding: object) -> list[tuple]:
+    return list(zip_longest(*map(reversed, sequences), fillvalue=padding))[::-1]
+
+
+def _merged(several: Iterable[Columns]) -> Columns:
+    return {name: expression for columns in several for name, expression in columns.items()}
 
 
 def _public(columns: Columns) -> tuple[str, ...]:

@@ -2,84 +2,60 @@
 
 Spark evaluates a sliding frame afresh for every row, so a 100-row frame costs 100 updates per row and statistic. Here
 a window is put together from pieces instead: ten lags summarise ten rows, and ten lags of that summary cover a
-hundred. Windows of different lengths share their pieces, and a missing value voids a window by plain null arithmetic.
+hundred. Windows of different lengths share their pieces.
+
+In the working columns a missing value is NaN. It voids every window it is in just as null would, but the generated
+code needs no null checks. Results turn it back into null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from math import comb, sqrt
+from typing import NamedTuple
 
-from barloom.functions.recipe import Recipe, along_series, together
+from barloom.functions.recipe import Recipe, back, together
 from barloom.functions.sql import double
 
 _PIECES_PER_WINDOW = 10
-_UNDEFINED = "CAST(NULL AS DOUBLE)"
-
-
-def back(column: str, rows: int) -> str:
-    """Name of the working column that holds ``column`` as it was ``rows`` rows earlier."""
-    return f"_{column}_back{rows}" if rows else column
-
-
-def lags(wanted: Iterable[tuple[str, int]]) -> Recipe:
-    """The ``back`` columns for the given pairs of column and distance."""
-    pairs = [(column, rows) for column, rows in wanted if rows]
-    columns = {back(column, rows): f"lag({column}, {rows}) {along_series()}" for column, rows in pairs}
-    return Recipe().window(columns, before=max((rows for _, rows in pairs), default=0))
-
-
-def _pieces(length: int) -> list[tuple[int, int]]:
-    """Cut a window into at most ten pieces, each given by its distance from the current row and its size."""
-    size = 1
-    while size * _PIECES_PER_WINDOW < length:
-        size *= _PIECES_PER_WINDOW
-    return [(distance, min(size, length - distance)) for distance in range(0, length, size)]
-
+# The cast alone would count as nullable.
+_NAN = "coalesce(double('nan'), 0D)"
+_UNDEFINED = "double(NULL)"
 
-@dataclass(frozen=True)
-class Reduction:
-    """A rolling value that follows from the same value over pieces of the window, such as a sum or a maximum."""
-
-    column: str
-    length: int
-    kind: str
-    combine: Callable[[list[str]], str]
 
-    @property
-    def value(self) -> str:
-        """The column that ``recipe`` provides."""
-        return self.column if self.length == 1 else f"_{self.column}_{self.kind}{self.length}"
+class Rolled(NamedTuple):
+    """An expression and the recipe that it must directly follow."""
 
-    @property
-    def recipe(self) -> Recipe:
-        """The passes that compute ``value``."""
-        if self.length == 1:
-            return Recipe()
-        parts = {size: Reduction(self.column, size, self.kind, self.combine) for _, size in _pieces(self.length)}
-        wanted = [(parts[size].value, distance) for distance, size in _pieces(self.length)]
-        combined = self.combine([back(*piece) for piece in wanted])
-        return together(*(part.recipe for part in parts.values())).then(lags(wanted)).derive({self.value: combined})
+    value: str
+    recipe: Recipe
 
 
-def _unless_missing(values: list[str], result: str) -> str:
-    return f"IF(isnull({' + '.join(values)}), NULL, {result})"
+def earlier(column: str, distance: int) -> Rolled:
+    """The value ``distance`` rows back, reached in steps that the rolling windows take anyway."""
+    far = _pieces(distance + 1)[-1][0]
+    if far == distance:
+        return Rolled(back(column, far), Recipe().recall([(column, far)]))
+    near, name = earlier(column, distance - far), f"_{column}_earlier{distance - far}"
+    return Rolled(back(name, far), near.recipe.derive({name: near.value}).recall([(name, far)]))
 
 
-def total(column: str, length: int) -> Reduction:
+def total(column: str, length: int) -> Rolled:
     """The rolling sum."""
-    return Reduction(column, length, "sum", " + ".join)
+    return _finished(_folded(_with_nan(column), length, "sum", " + ".join))
 
 
-def lowest(column: str, length: int) -> Reduction:
-    """The rolling minimum."""
-    return Reduction(column, length, "min", lambda values: _unless_missing(values, f"least({', '.join(values)})"))
+def highest(column: str, length: int) -> Rolled:
+    """The rolling maximum."""
+    return _finished(_folded(_with_nan(column), length, "max", _call("greatest")))
 
 
-def highest(column: str, length: int) -> Reduction:
-    """The rolling maximum."""
-    return Reduction(column, length, "max", lambda values: _unless_missing(values, f"greatest({', '.join(values)})"))
+def lowest(column: str, length: int) -> Rolled:
+    """The rolling minimum. It is found as a maximum, because Spark ranks NaN above every number."""
+    name = f"_{column}_negated"
+    negated = Rolled(name, Recipe().derive({name: f"coalesce(-{column}, {_NAN})"}))
+    value, recipe = _finished(_folded(negated, length, "max", _call("greatest")))
+    return Rolled(f"(-{value})", recipe)
 
 
 @dataclass(frozen=True)
@@ -91,16 +67,22 @@ class Quantiles:
 
     @property
     def recipe(self) -> Recipe:
-        """The passes that sort each window. Arrays that cannot hold nulls are sorted without boxing."""
-        single = {f"_{self.column}_one": _unless_missing([self.column], f"array(coalesce({self.column}, 0D))")}
-        window = Reduction(*single, self.length, "all", lambda values: f"concat({', '.join(values)})")
-        return Recipe().derive(single).then(window.recipe).derive({self._sorted: f"sort_array({window.value})"})
+        """The passes that gather and sort each window."""
+        window = _folded(
+            _with_nan(self.column),
+            self.length,
+            "all",
+            _call("concat"),
+            of_rows=_call("array"),
+            absent=f"array({_NAN})",
+        )
+        return window.recipe.derive({self._sorted: f"sort_array({window.value})"})
 
     def at(self, share: float) -> str:
         """The quantile at ``share``, from 0 to 1."""
         position = share * (self.length - 1)
         below, above = (f"{self._sorted}[{min(int(position) + step, self.length - 1)}]" for step in (0, 1))
-        return f"({below} + {double(position % 1)} * ({above} - {below}))"
+        return f"IF(isnan(element_at({self._sorted}, -1)), NULL, {below} + {double(position % 1)} * ({above} - {below}))"
 
     @property
     def _sorted(self) -> str:
@@ -123,15 +105,12 @@ class Moments:
     def recipe(self) -> Recipe:
         """The passes that compute the power sums."""
         pieces, powers = _pieces(self.length), range(1, self.order + 1)
-        parts = {size: self.over(size) for _, size in pieces if size > 1}
-        wanted = [(self.column, distance) for distance, _ in pieces]
+        parts = {size: replace(self, length=size) for _, size in pieces if size > 1}
+        wanted = [(self._current, distance) for distance, _ in pieces]
         wanted += [(parts[size].sum(power), distance) for distance, size in pieces if size > 1 for power in powers]
         sums = {self.sum(power): " + ".join(self._moved(power, *piece) for piece in pieces) for power in powers}
-        return together(*(part.recipe for part in parts.values())).then(lags(wanted)).derive(sums)
-
-    def over(self, length: int) -> Moments:
-        """The same moments over another length."""
-        return Moments(self.column, length, self.order)
+        start = together(*(part.recipe for part in parts.values())) if parts else _with_nan(self.column).recipe
+        return start.recall(wanted, _NAN).derive(sums)
 
     def sum(self, power: int) -> str:
         """The column with the window's differences from the current value, raised to ``power`` and summed."""
@@ -139,24 +118,12 @@ class Moments:
 
     def shift(self, distance: int) -> str:
         """How far the value ``distance`` rows back lies from the current one."""
-        return f"({back(self.column, distance)} - {self.column})"
-
-    def _moved(self, power: int, distance: int, size: int) -> str:
-        """A piece's power sum, moved from its own newest value to the current one by the binomial theorem."""
-        shift, piece = self.shift(distance), self.over(size)
-        if size == 1:
-            return " * ".join([shift] * power)
-        if distance == 0:
-            return piece.sum(power)
-        moved = double(size)
-        for lower in range(1, power + 1):
-            moved = f"({moved} * {shift} + {double(comb(power, lower))} * {back(piece.sum(lower), distance)})"
-        return moved
+        return f"({back(self._current, distance)} - {self._current})"
 
     @property
     def offset(self) -> str:
         """The mean minus the current value."""
-        return f"({self.sum(1)} / {double(self.length)})"
+        return f"({self.sum(1)} * {double(1 / self.length)})"
 
     @property
     def squares(self) -> str:
@@ -166,17 +133,17 @@ class Moments:
     @property
     def mean(self) -> str:
         """The mean."""
-        return f"({self.column} + {self.offset})"
+        return _known(f"{self._current} + {self.sum(1)} / {double(self.length)}")
 
     @property
     def std(self) -> str:
         """The sample standard deviation."""
-        return f"sqrt({self.squares} / {double(self.length - 1)})" if self.length > 1 else _UNDEFINED
+        return _known(self._deviation) if self.length > 1 else _UNDEFINED
 
     @property
     def zscore(self) -> str:
         """Deviations by which the current value lies above the mean; null if all values are equal."""
-        return f"IF({self.sum(2)} = 0D, NULL, (0D - {self.offset}) / {self.std})"
+        return _known(f"try_divide(0D - {self.offset}, {self._deviation})") if self.length > 1 else _UNDEFINED
 
     @property
     def skewness(self) -> str:
@@ -185,8 +152,8 @@ class Moments:
         if n < 3:
             return _UNDEFINED
         cubes = f"({self.sum(3)} - {offset} * (3D * {self.sum(2)} - 2D * {offset} * {self.sum(1)}))"
-        scaled = f"{double(n * sqrt(n - 1) / (n - 2))} * {cubes} / {self.squares} / sqrt({self.squares})"
-        return f"IF({self.sum(2)} = 0D, 0D, {scaled})"
+        scaled = f"try_divide({double(n / (n - 2))} * {cubes}, {self.squares} * {self._deviation})"
+        return _known(f"coalesce({scaled}, 0D)")
 
     @property
     def kurtosis(self) -> str:
@@ -195,48 +162,100 @@ class Moments:
         if n < 4:
             return _UNDEFINED
         inner = f"4D * {self.sum(3)} - {offset} * (6D * {self.sum(2)} - 3D * {offset} * {self.sum(1)})"
-        excess = f"({double(n)} * ({self.sum(4)} - {offset} * ({inner})) / {self.squares} / {self.squares} - 3D)"
-        scaled = f"({double(n + 1)} * {excess} + 6D) * {double((n - 1) / ((n - 2) * (n - 3)))}"
-        return f"IF({self.sum(2)} = 0D, -3D, {scaled})"
-
-
-@dataclass(frozen=True)
-class Correlation:
-    """The rolling Pearson correlation of two columns, on the same centred sums as ``Moments``."""
-
-    left: str
-    right: str
-    length: int
+        plain = f"try_divide({double(n)} * ({self.sum(4)} - {offset} * ({inner})), {self.squares} * {self.squares})"
+        corrected = f"({double(n + 1)} * ({plain} - 3D) + 6D) * {double((n - 1) / ((n - 2) * (n - 3)))}"
+        return _known(f"coalesce({corrected}, -3D)")
 
     @property
-    def recipe(self) -> Recipe:
-        """The passes that compute the power sums of both sides and the sum of their products."""
-        pieces = _pieces(self.length)
-        parts = {size: Correlation(self.left, self.right, size) for _, size in pieces if size > 1}
-        wanted = [(parts[size]._products, distance) for distance, size in pieces if size > 1]
-        own = together(*(part.recipe for part in parts.values())).then(lags(wanted))
-        products = " + ".join(self._moved(*piece) for piece in pieces)
-        return together(own, *(side.recipe for side in self._sides)).derive({self._products: products})
+    def _current(self) -> str:
+        return _with_nan(self.column).value
 
     @property
-    def value(self) -> str:
-        """The correlation; null if either side is constant."""
-        x, y = self._sides
-        exact = f"({self._products} - {x.sum(1)} * {y.offset}) / sqrt({x.squares}) / sqrt({y.squares})"
-        return f"IF({x.sum(2)} > 0D AND {y.sum(2)} > 0D, greatest(-1D, least(1D, {exact})), NULL)"
+    def _deviation(self) -> str:
+        return f"sqrt({self.squares} * {double(1 / (self.length - 1))})"
 
-    @property
-    def _sides(self) -> tuple[Moments, Moments]:
-        return Moments(self.left, self.length), Moments(self.right, self.length)
+    def _moved(self, power: int, distance: int, size: int) -> str:
+        """A piece's power sum, moved from its own newest value to the current one by the binomial theorem."""
+        shift, piece = self.shift(distance), replace(self, length=size)
+        if size == 1:
+            return " * ".join([shift] * power)
+        if distance == 0:
+            return piece.sum(power)
+        moved = double(size)
+        for lower in range(1, power + 1):
+            factor = f"{double(comb(power, lower))} * " if lower < power else ""
+            moved = f"({moved} * {shift} + {factor}{back(piece.sum(lower), distance)})"
+        return moved
 
-    @property
-    def _products(self) -> str:
-        return f"_{self.left}_times_{self.right}_{self.length}"
 
-    def _moved(self, distance: int, size: int) -> str:
-        dx, dy = (side.shift(distance) for side in self._sides)
+def correlation(left: str, right: str, length: int) -> Rolled:
+    """The rolling Pearson correlation, on the same centred sums as ``Moments``; null if either side is constant."""
+    x, y = Moments(left, length), Moments(right, length)
+    products = _products(x, y)
+    exact = f"try_divide({products.value} - {x.sum(1)} * {y.offset}, sqrt({x.squares} * {y.squares}))"
+    return _finished(Rolled(f"IF(abs({exact}) > 1D, signum({exact}), {exact})", products.recipe))
+
+
+def _products(x: Moments, y: Moments) -> Rolled:
+    """The window's sum of products of the two columns' differences from their current values."""
+    terms, wanted, parts = [], [], {}
+    for distance, size in _pieces(x.length):
+        dx, dy = x.shift(distance), y.shift(distance)
         if size == 1:
-            return f"{dx} * {dy}"
-        piece = Correlation(self.left, self.right, size)
-        sum_x, sum_y = (back(side.sum(1), distance) for side in piece._sides)
-        return f"({back(piece._products, distance)} + {dx} * {sum_y} + {dy} * ({sum_x} + {double(size)} * {dx}))"
+            terms.append(f"{dx} * {dy}")
+            continue
+        sides = replace(x, length=size), replace(y, length=size)
+        piece = parts[size] = parts.get(size) or _products(*sides)
+        sum_x, sum_y = (back(side.sum(1), distance) for side in sides)
+        terms.append(f"({back(piece.value, distance)} + {dx} * {sum_y} + {dy} * ({sum_x} + {double(size)} * {dx}))")
+        wanted.append((piece.value, distance))
+    name = f"_{x.column}_times_{y.column}_{x.length}"
+    own = together(*(part.recipe for part in parts.values())).recall(wanted, _NAN)
+    return Rolled(name, together(own, x.recipe, y.recipe).derive({name: " + ".join(terms)}))
+
+
+def _pieces(length: int) -> list[tuple[int, int]]:
+    """Cut a window into at most ten pieces, each given by its distance from the current row and its size."""
+    size = 1
+    while size * _PIECES_PER_WINDOW < length:
+        size *= _PIECES_PER_WINDOW
+    return [(distance, min(size, length - distance)) for distance in range(0, length, size)]
+
+
+def _folded(
+    source: Rolled,
+    length: int,
+    kind: str,
+    of_pieces: Callable[[list[str]], str],
+    of_rows: Callable[[list[str]], str] | None = None,
+    absent: str = _NAN,
+) -> Rolled:
+    """A working column whose value over a window follows from its values over the window's pieces."""
+    name = f"{source.value}_{kind}{length}"
+    if length <= _PIECES_PER_WINDOW:
+        wanted = [(source.value, distance) for distance in range(length)]
+        recalled, combine = source.recipe.recall(wanted, _NAN), of_rows or of_pieces
+    else:
+        pieces = _pieces(length)
+        parts = {size: _folded(source, size, kind, of_pieces, of_rows, absent) for _, size in (pieces[0], pieces[-1])}
+        wanted = [(parts[size].value, distance) for distance, size in pieces]
+        recalled, combine = together(*(part.recipe for part in parts.values())).recall(wanted, absent), of_pieces
+    return Rolled(name, recalled.derive({name: combine([back(*piece) for piece in wanted])}))
+
+
+def _with_nan(column: str) -> Rolled:
+    name = f"_{column}_or_nan"
+    return Rolled(name, Recipe().derive({name: f"coalesce({column}, {_NAN})"}))
+
+
+def _known(value: str) -> str:
+    return f"nanvl({value}, {_UNDEFINED})"
+
+
+def _finished(working: Rolled) -> Rolled:
+    return Rolled(_known(working.value), working.recipe)
+
+
+def _call(function: str) -> Callable[[list[str]], str]:
+    """A call on a list of values. ``greatest`` needs two, and the greatest of one is that value."""
+    return lambda values: values[0] if (function, len(values)) == ("greatest", 1) else f"{function}({', '.join(values)})"

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import clock, indicators, scores
 from barloom.functions.labels import forward_return
-from barloom.functions.recipe import together
-from barloom.functions.rolling import back, lags
+from barloom.functions.recipe import Recipe, back, together
 from barloom.functions.sql import derive, double, named
 from barloom.operators.averages import with_averages
 from barloom.operators.chunks import compute
@@ -42,8 +41,9 @@ def rule_backtests(bars: DataFrame, settings: ResearchSettings) -> DataFrame:
     features = settings.features
     signals = together(indicators.trend(), indicators.gaps(), indicators.breakouts(features))
     positions = signals.derive({f"_{rule}": position for rule, position in RULES.items()})
-    held = [f"struct('{rule}' rule, _{rule} position, coalesce({back(f'_{rule}', 1)}, 0) _previous)" for rule in RULES]
-    neighbours = together(lags((f"_{rule}", 1) for rule in RULES), forward_return(settings.labels.horizon))
+    held = [f"struct('{rule}' rule, _{rule} position, {back(f'_{rule}', 1)} _previous)" for rule in RULES]
+    previous = Recipe().recall([(f"_{rule}", 1) for rule in RULES], absent="0")
+    neighbours = together(previous, forward_return(settings.labels.horizon))
     recipe = positions.then(neighbours).derive({"held": f"array({', '.join(held)})"})
 
     rows = compute(with_averages(bars, features), recipe, outline=bars).selectExpr(

@@ -35,7 +35,7 @@ def compute(rows: DataFrame, recipe: Recipe, outline: DataFrame | None = None) -
     if recipe.uses_windows:
         result = _overlapping_chunks(result, rows if outline is None else outline, recipe.before, recipe.after)
     for columns in recipe.selects():
-        result = result.selectExpr("*", *(f"{expression} AS `{name}`" for name, expression in columns.items()))
+        result = derive(result, columns)
     if recipe.uses_windows:
         result = result.where("_chunk = _home")
     return result.selectExpr(*quoted([*kept, *recipe.outputs]))
