@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from barloom.functions import clock
 from barloom.functions.recipe import Recipe, along_series
 from barloom.functions.sql import EARLIER, SO_FAR, derive, named, over, quoted
+from barloom.operators.joins import spread_out
 from barloom.session import prepare_for_wide_plans
 from barloom.settings import Layout
 
@@ -81,9 +82,10 @@ def _overlapping_chunks(rows: DataFrame, outline: DataFrame, before: int, after:
 
     # Most series fit in their first chunk. Leaving them out keeps the routes small enough to broadcast for longer.
     routed = derive(rows, _cell=cell).join(routes.where("array_max(_chunks) > 0"), ["symbol", "_cell"], "left")
-    return routed.selectExpr(
+    copies = routed.selectExpr(
         *quoted(rows.columns),
         "_start",
         "coalesce(_home, 0) AS _home",
         "explode(coalesce(_chunks, array(0L))) AS _chunk",
     )
+    return spread_out(copies, "symbol", "_chunk")

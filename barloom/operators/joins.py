@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one series holds a large share of all rows."""
+"""Joins and shuffles that stay balanced when one series holds a large share of all rows."""
 
 from __future__ import annotations
 
@@ -7,9 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from barloom.functions.sql import derive
+from barloom.session import task_count
 from barloom.settings import Layout
 
 
+def spread_out(rows: DataFrame, *keys: str, per_core: int = 1) -> DataFrame:
+    """Partition by the keys over all cores, ahead of a step that expands its rows or computes heavily on them."""
+    return rows.repartition(task_count(rows.sparkSession, per_core), *keys)
+
+
 def join_per_series(
     rows: DataFrame,
     facts: DataFrame,

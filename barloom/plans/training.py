@@ -70,10 +70,9 @@ def tune(data: TrainingSet, folder: str, settings: TrainSettings) -> DataFrame:
     return publish(tuning.best_trials(trials), f"{folder}/best_params")
 
 
-def fit_folds(data: TrainingSet, folder: str, settings: TrainSettings, best: DataFrame | None = None) -> DataFrame:
+def fit_folds(data: TrainingSet, folder: str, settings: TrainSettings) -> DataFrame:
     """Fit every model on every fold's training rows, and write and return the ``fold_models``."""
-    requests = _requests(purged(data.folds, settings.purge), settings, best)
-    return publish(fit_models(data.design, requests, data.inputs, settings.seed), f"{folder}/fold_models")
+    return _fit(data, purged(data.folds, settings.purge), f"{folder}/fold_models", settings)
 
 
 def predict_folds(data: TrainingSet, fold_models: DataFrame, folder: str) -> DataFrame:
@@ -81,15 +80,9 @@ def predict_folds(data: TrainingSet, fold_models: DataFrame, folder: str) -> Dat
     return publish(predict_ranges(data.design, fold_models, ["model", "strategy", "fold"]), f"{folder}/predictions")
 
 
-def refit(data: TrainingSet, folder: str, settings: TrainSettings, best: DataFrame | None = None) -> DataFrame:
-    """Fit every model on all labelled rows of each symbol with a fold, and write and return the ``final_models``.
-
-    With ``best`` parameters, which differ by strategy, there is a set of models per strategy.
-    """
-    keys = ["symbol"] if best is None else ["symbol", "strategy"]
-    whole = data.folds.selectExpr(*keys, "0L AS train_start", "labelled_rows AS train_end").distinct()
-    models = fit_models(data.design, _requests(whole, settings, best), data.inputs, settings.seed)
-    return publish(models, f"{folder}/final_models")
+def refit(data: TrainingSet, folder: str, settings: TrainSettings) -> DataFrame:
+    """Fit every model on all labelled rows of each symbol with a fold, and write and return the ``final_models``."""
+    return _fit(data, _whole_series(data.folds, "symbol"), f"{folder}/final_models", settings)
 
 
 def latest_signals(data: TrainingSet, final_models: DataFrame, horizon: int) -> DataFrame:
@@ -100,18 +93,31 @@ def latest_signals(data: TrainingSet, final_models: DataFrame, horizon: int) ->
 
 
 def train(data: TrainingSet, folder: str, settings: TrainSettings = TrainSettings()) -> Training:
-    """Tune, fit and test on every fold, then refit on everything. Each result goes to a subfolder of its name."""
+    """Tune, fit and test on every fold, and refit on all labelled rows for each strategy.
+
+    All of them are written to ``models``, where a final model is one without a ``fold``.
+    """
     best = tune(data, folder, settings) if settings.search and BOOSTING in settings.models else None
-    fold_models = fit_folds(data, folder, settings, best)
+    finals = _whole_series(data.folds, "symbol", "strategy")
+    ranges = purged(data.folds, settings.purge).unionByName(finals, allowMissingColumns=True)
+    models = _fit(data, ranges, f"{folder}/models", settings, best)
+    fold_models = models.where("fold IS NOT NULL")
     predictions = predict_folds(data, fold_models, folder)
     fold_scores = publish_csv(classification_scores(predictions), f"{folder}/fold_scores")
-    return Training(predictions, fold_scores, fold_models, refit(data, folder, settings, best), best)
+    return Training(predictions, fold_scores, fold_models, models.where("fold IS NULL"), best)
+
+
+def _whole_series(folds: DataFrame, *keys: str) -> DataFrame:
+    return folds.selectExpr(*keys, "0L AS train_start", "labelled_rows AS train_end").distinct()
 
 
-def _requests(ranges: DataFrame, settings: TrainSettings, best: DataFrame | None) -> DataFrame:
+def _fit(
+    data: TrainingSet, ranges: DataFrame, path: str, settings: TrainSettings, best: DataFrame | None = None
+) -> DataFrame:
+    """Fit each model on each range, boosting with its ``best`` parameters if given, and write the models."""
     models = ", ".join(f"'{model}', '{as_json(settings.params(model))}'" for model in settings.models)
     requests = ranges.selectExpr("*", f"explode(map({models})) AS (model, params)")
-    if best is None:
-        return requests
-    tuned = requests.join(best.selectExpr("symbol", "strategy", "params AS _tuned"), ["symbol", "strategy"], "left")
-    return derive(tuned, params=f"IF(model = '{BOOSTING}', coalesce(_tuned, params), params)").drop("_tuned")
+    if best is not None:
+        tuned = requests.join(best.selectExpr("symbol", "strategy", "params AS _best"), ["symbol", "strategy"], "left")
+        requests = derive(tuned, params=f"IF(model = '{BOOSTING}', coalesce(_best, params), params)").drop("_best")
+    return publish(fit_models(data.design, requests, data.inputs, settings.seed), path)

@@ -20,6 +20,8 @@ _WIDE_PLAN_DEFAULTS = {
     "spark.sql.constraintPropagation.enabled": "false",
 }
 
+_PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
 
 def create_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session that suits the library and shows times in UTC."""
@@ -29,8 +31,26 @@ def create_session(master: str | None = None, conf: Mapping[str, str] | None = N
     return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
+    """Partitions for a stage that does far more work than its input's size suggests.
+
+    Adaptive execution merges partitions by their bytes, so such a stage has to name its number of partitions.
+    """
+    chosen = (int(spark.conf.get(key, None) or 0) for key in _PARTITION_SETTINGS)
+    return max(*chosen, per_core * spark.sparkContext.defaultParallelism)
+
+
 def prepare_for_wide_plans(spark: SparkSession) -> None:
-    """Apply the settings that plans with hundreds of columns need, except those that the session has chosen itself."""
-    for key, value in _WIDE_PLAN_DEFAULTS.items():
+    """Apply the settings that plans with hundreds of columns need."""
+    _set_unless_chosen(spark, _WIDE_PLAN_DEFAULTS)
+
+
+def prepare_for_many_folders(spark: SparkSession) -> None:
+    """Let each task list many folders; by default Spark starts one task per folder."""
+    _set_unless_chosen(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))})
+
+
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
