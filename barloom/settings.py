@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
-from dataclasses import dataclass, field, fields
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, fields, replace
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+Settings = TypeVar("Settings")
+
 LOGISTIC, FOREST, BOOSTING = MODELS = ("logistic_regression", "random_forest", "boosting")
 STRATEGIES = ("rolling", "expanding")
 MACRO_SERIES = ("dxy", "vix", "us10y", "spx")
@@ -292,3 +295,16 @@ class ResearchSettings:
     labels: LabelSettings = TRAINING_LABELS
     training: TrainSettings = TrainSettings()
     evaluation: EvaluationSettings = EvaluationSettings()
+
+
+def overridden(settings: Settings, changes: Mapping[str, object]) -> Settings:
+    """A copy of the settings with changes in the form that JSON gives: nested mappings, and lists for tuples."""
+    if unknown := sorted(changes.keys() - {item.name for item in fields(settings)}):
+        raise ValueError(f"{type(settings).__name__} has no setting {', '.join(unknown)}")
+
+    def converted(name: str, value: object) -> object:
+        if isinstance(value, Mapping):
+            return overridden(getattr(settings, name), value)
+        return tuple(value) if isinstance(value, list) else value
+
+    return replace(settings, **{name: converted(name, value) for name, value in changes.items()})

@@ -7,6 +7,7 @@ import pytest
 
 from barloom.session import create_session
 from barloom.settings import Layout
+from tests.market import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +74,9 @@ def tiny_pieces(configure, layout):
 def folder(tmp_path):
     """An output folder that does not exist yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """The folder of the ``awkward_tables``."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
