@@ -33,7 +33,8 @@ def horizon_returns(horizons: Iterable[int]) -> Recipe:
     for suffix, distance in [("", 1), *((f"_{horizon}", horizon) for horizon in horizons)]:
         start = earlier("close", distance)
         growth = ratio("close", start.value)
-        recipes.append(start.recipe.derive({f"return{suffix}": f"{growth} - 1D", f"log_return{suffix}": f"ln({growth})"}))
+        returns = {f"return{suffix}": f"{growth} - 1D", f"log_return{suffix}": f"ln({growth})"}
+        recipes.append(start.recipe.derive(returns))
     return together(*recipes)
 
 
@@ -170,10 +171,14 @@ def channel(length: int) -> Recipe:
 def breakouts(settings: FeatureSettings) -> Recipe:
     """``channel``, with the breakouts marked strong that come while the average true range is above its own mean."""
     high, low, extremes = _preceding_extremes(settings.channel_window)
-    ranges, baseline = total("_true_range", settings.breakout_atr_window), total("_ranges", settings.breakout_atr_baseline)
+    ranges = total("_true_range", settings.breakout_atr_window)
+    baseline = total("_ranges", settings.breakout_atr_baseline)
     usual = f"({baseline.value} / {double(settings.breakout_atr_baseline)})"
     raised = f"_ranges - {usual} > {double(VOLATILITY_TOLERANCE)} * {usual}"
-    strong = {"strong_break_up": flag(f"close > {high} AND {raised}"), "strong_break_down": flag(f"close < {low} AND {raised}")}
+    strong = {
+        "strong_break_up": flag(f"close > {high} AND {raised}"),
+        "strong_break_down": flag(f"close < {low} AND {raised}"),
+    }
     volatile = _TRUE_RANGE.then(ranges.recipe).derive({"_ranges": ranges.value}).then(baseline.recipe)
     return together(channel(settings.channel_window), together(extremes, volatile).derive(strong))
 
@@ -234,7 +239,7 @@ def completeness(settings: FeatureSettings) -> Recipe:
     usable += [f"({back(*close)} > 0) IS TRUE" for close in far_closes]
     usable += [f"isnotnull({back(*volume)})" for volume in far_volumes]
     recent = {column: [(column, k) for k in range(1, shortest)] for column in ("_return", "_volume")}
-    still = [" AND ".join(f"{column} = {back(*lag)}" for lag in earlier) for column, earlier in recent.items()]
+    still = [" AND ".join(f"{column} = {back(*lag)}" for lag in lags) for column, lags in recent.items()]
 
     numbered = together(_RETURNS, _VOLUME, Recipe().window({"_row": f"row_number() {along_series()}"}))
     recalled = Recipe().recall([*far_closes, *far_volumes, *recent["_return"], *recent["_volume"]])
@@ -254,6 +259,7 @@ def _family(prefix: str, length: int, values: dict[str, str]) -> dict[str, str]:
 
 def _preceding_extremes(length: int) -> tuple[str, str, Recipe]:
     """The highest high and lowest low of the bars before this one, and the recipe that they follow."""
-    previous = Recipe().recall([("high", 1), ("low", 1)]).derive({"_last_high": back("high", 1), "_last_low": back("low", 1)})
+    last = {"_last_high": back("high", 1), "_last_low": back("low", 1)}
+    previous = Recipe().recall([("high", 1), ("low", 1)]).derive(last)
     high, low = highest("_last_high", length), lowest("_last_low", length)
     return high.value, low.value, previous.then(together(high.recipe, low.recipe))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from math import comb, sqrt
+from math import comb
 from typing import NamedTuple
 
 from barloom.functions.recipe import Recipe, back, together
@@ -47,14 +47,14 @@ def total(column: str, length: int) -> Rolled:
 
 def highest(column: str, length: int) -> Rolled:
     """The rolling maximum."""
-    return _finished(_folded(_with_nan(column), length, "max", _call("greatest")))
+    return _finished(_folded(_with_nan(column), length, "max", _greatest))
 
 
 def lowest(column: str, length: int) -> Rolled:
     """The rolling minimum. It is found as a maximum, because Spark ranks NaN above every number."""
     name = f"_{column}_negated"
     negated = Rolled(name, Recipe().derive({name: f"coalesce(-{column}, {_NAN})"}))
-    value, recipe = _finished(_folded(negated, length, "max", _call("greatest")))
+    value, recipe = _finished(_folded(negated, length, "max", _greatest))
     return Rolled(f"(-{value})", recipe)
 
 
@@ -72,8 +72,8 @@ class Quantiles:
             _with_nan(self.column),
             self.length,
             "all",
-            _call("concat"),
-            of_rows=_call("array"),
+            of_pieces=lambda arrays: f"concat({', '.join(arrays)})",
+            of_rows=lambda values: f"array({', '.join(values)})",
             absent=f"array({_NAN})",
         )
         return window.recipe.derive({self._sorted: f"sort_array({window.value})"})
@@ -82,7 +82,8 @@ class Quantiles:
         """The quantile at ``share``, from 0 to 1."""
         position = share * (self.length - 1)
         below, above = (f"{self._sorted}[{min(int(position) + step, self.length - 1)}]" for step in (0, 1))
-        return f"IF(isnan(element_at({self._sorted}, -1)), NULL, {below} + {double(position % 1)} * ({above} - {below}))"
+        interpolated = f"{below} + {double(position % 1)} * ({above} - {below})"
+        return f"IF(isnan(element_at({self._sorted}, -1)), NULL, {interpolated})"
 
     @property
     def _sorted(self) -> str:
@@ -256,6 +257,5 @@ def _finished(working: Rolled) -> Rolled:
     return Rolled(_known(working.value), working.recipe)
 
 
-def _call(function: str) -> Callable[[list[str]], str]:
-    """A call on a list of values. ``greatest`` needs two, and the greatest of one is that value."""
-    return lambda values: values[0] if (function, len(values)) == ("greatest", 1) else f"{function}({', '.join(values)})"
+def _greatest(values: list[str]) -> str:
+    return f"greatest({', '.join(values)})" if len(values) > 1 else values[0]

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import MLWritable
@@ -20,11 +17,9 @@ from barloom.functions.sql import double
 from barloom.models.fitted import Fitted, Tree, feature_matrix
 from barloom.models.logistic import BlockFunction, fit_logistic
 from barloom.models.trees import BINS
-from barloom.settings import BoostingParams, ForestParams, Layout, LogisticParams, ModelParams
+from barloom.settings import BoostingParams, ForestParams, LogisticParams, ModelParams
 from barloom.sources.scratch import cached, ensure_checkpoint_folder, scratch_path
 
-Item, Result = TypeVar("Item"), TypeVar("Result")
-
 # Partial sums that are added up in one place.
 _FAN_IN = 32
 
@@ -51,13 +46,6 @@ def fit_on_cluster(rows: DataFrame, params: ModelParams, weighted: bool, seed: i
         return Fitted(classes, trees=fit(vectors, params, seed))
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run several cluster-wide fits at once, so that one keeps the executors busy while another is between passes."""
-    with ThreadPoolExecutor(Layout.of(spark).parallel_fits) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [each.result() for each in running]
-
-
 def _by_label(values: dict[int, str]) -> str:
     return f"CASE label {' '.join(f'WHEN {label} THEN {value}' for label, value in values.items())} END"
 

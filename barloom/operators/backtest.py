@@ -11,8 +11,8 @@ from barloom.functions.sql import derive, double, named
 from barloom.operators.averages import with_averages
 from barloom.operators.chunks import compute
 from barloom.operators.curves import equity_curve
+from barloom.schema import BAR_KEY
 from barloom.settings import ResearchSettings
-from barloom.sources.tables import BAR_KEY
 
 # The position that each rule takes on a bar.
 RULES = {"trend": "trend_dir", "gap": "bull_fvg - bear_fvg", "strong_breakout": "strong_break_up - strong_break_down"}

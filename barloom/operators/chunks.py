@@ -51,7 +51,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame
 
 
 def with_last_known(rows: DataFrame, name: str, value: str) -> DataFrame:
-    """Add ``name``: the SQL ``value`` on the latest earlier row of the series where it is not null, however far back."""
+    """Add ``name``: the SQL ``value`` on the series' latest earlier row where it is not null, however far back."""
     bucket = ["symbol", "_bucket"]
     placed = derive(rows, _value=value, _bucket=clock.time_bucket(Layout.of(rows.sparkSession).bucket_minutes))
     closing = placed.groupBy(*bucket).agg(*named(_closing="max_by(_value, IF(_value IS NULL, NULL, timestamp))"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions import clock, scores
 from barloom.functions.labels import forward_return
@@ -15,8 +16,8 @@ from barloom.functions.sql import derive, double, named, over
 from barloom.operators.chunks import compute
 from barloom.operators.curves import equity_curve
 from barloom.operators.joins import join_per_series
+from barloom.schema import BAR_KEY, RUN_KEY
 from barloom.settings import EvaluationSettings, LabelSettings
-from barloom.sources.tables import BAR_KEY, RUN_KEY
 
 RUN_FOLD_KEY = (*RUN_KEY, "fold")
 CURVE_COLUMNS = (*RUN_KEY, "timestamp", "fold", "position", "future_return", "net_return", "equity", "drawdown")
@@ -138,6 +139,18 @@ def cost_sensitivity(
     )
 
 
+def yearly_results(positions: DataFrame, settings: EvaluationSettings = EvaluationSettings()) -> DataFrame:
+    """Each run's stitched curve by UTC year: its compounded ``annual_return`` after costs, Sharpe ratio and win rate.
+
+    ``max_drawdown`` is measured from the peak of the whole curve so far, which may lie in an earlier year.
+    """
+    curves = equity_curve(positions, RUN_KEY, double(settings.cost))
+    years = curves.groupBy(*RUN_KEY, *named(year=f"year({clock.utc_date('timestamp')})"))
+    compounded = (F.product(F.col("net_return") + 1) - 1).alias("annual_return")
+    risk = named(sharpe=scores.sharpe(settings.periods_per_year), max_drawdown=scores.MAX_DRAWDOWN)
+    return years.agg(*named(samples="count(*)", winrate=scores.WINRATE), compounded, *risk)
+
+
 def session_regime_results(positions: DataFrame, settings: EvaluationSettings = EvaluationSettings()) -> DataFrame:
     """Results over all symbols by model, strategy, trading session and the ``vol_regime`` that the positions carry.
 

@@ -13,8 +13,8 @@ from barloom.operators.averages import STATE, with_averages
 from barloom.operators.chunks import compute
 from barloom.operators.macro import quoted_series, with_macro_closes
 from barloom.operators.quality import require_columns
+from barloom.schema import PRICES
 from barloom.settings import MACRO_SERIES, FeatureSettings
-from barloom.sources.tables import PRICES
 
 
 def feature_names(settings: FeatureSettings = FeatureSettings()) -> list[str]:
@@ -81,7 +81,9 @@ def incomplete_rows(bars: DataFrame, settings: FeatureSettings = FeatureSettings
     return judged.groupBy("symbol").agg(*named(bar_count="count(*)", **counts))
 
 
-def regime_thresholds(bars: DataFrame, settings: FeatureSettings = FeatureSettings(), accuracy: int = 2000) -> DataFrame:
+def regime_thresholds(
+    bars: DataFrame, settings: FeatureSettings = FeatureSettings(), accuracy: int = 2000
+) -> DataFrame:
     """Per symbol, the regime quantiles of volatility and trend over all its history, to 1 / ``accuracy`` in rank."""
     recipe = indicators.regime_measures(settings.regime_window).derive({"vol": "_vol", "trend": "_trend"})
     shares = ", ".join(map(double, settings.regime_quantiles))

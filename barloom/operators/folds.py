@@ -15,7 +15,9 @@ from barloom.settings import STRATEGIES
 FOLD_KEY = ("symbol", "strategy", "fold")
 
 
-def walk_forward_folds(labelled: DataFrame, instruments: DataFrame, strategies: Sequence[str] = STRATEGIES) -> DataFrame:
+def walk_forward_folds(
+    labelled: DataFrame, instruments: DataFrame, strategies: Sequence[str] = STRATEGIES
+) -> DataFrame:
     """Each fold's bounds: it trains from ``train_start`` up to ``test_start``, and tests from there to ``test_end``.
 
     The rows after an instrument's first window are cut into ``test_splits`` equal ranges, and any remainder is never

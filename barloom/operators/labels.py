@@ -14,8 +14,8 @@ from barloom.operators.averages import with_averages
 from barloom.operators.chunks import ROW_INDEX, compute
 from barloom.operators.features import checked_bars, complete_rows, feature_names
 from barloom.operators.quality import require_columns
+from barloom.schema import BAR_KEY, OHLCV
 from barloom.settings import TRAINING_LABELS, FeatureSettings, LabelSettings
-from barloom.sources.tables import BAR_KEY, OHLCV
 
 TARGET_COLUMNS = ("future_return", "future_log_return", "label", "sample_weight", "row_idx")
 LABEL_NAMES = {"up": 1, "neutral": 0, "down": -1}
@@ -76,7 +76,7 @@ def input_names(settings: FeatureSettings = FeatureSettings()) -> list[str]:
 
 
 def with_inputs(rows: DataFrame, inputs: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and ``features``, an array of the named inputs. Anything that tells the future is refused."""
+    """The ``keep`` columns and ``features``, an array of the named inputs. Any that tells the future is refused."""
     forbidden = {*OUTCOME_COLUMNS, "row_idx"}
     if leaking := [name for name in inputs if name.lower() in forbidden or name.lower().startswith("future_")]:
         raise ValueError(f"these columns may not be model inputs: {', '.join(leaking)}")

@@ -10,7 +10,7 @@ from barloom.functions import clock
 from barloom.functions.sql import derive, named
 from barloom.operators.dedup import first_per_key
 from barloom.operators.joins import join_per_series
-from barloom.sources.tables import BAR_COLUMNS, BAR_KEY, OHLCV
+from barloom.schema import BAR_COLUMNS, BAR_KEY, OHLCV
 
 _EXAMPLES = 5
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import clock
 from barloom.functions.sql import derive, named
-from barloom.sources.tables import PRICES
+from barloom.schema import PRICES
 
 STANDARD_TIMEFRAMES = ("M1", "M5", "M15", "H1", "H4", "D1")
 

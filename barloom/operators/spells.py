@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import clock
 from barloom.functions.sql import SO_FAR, derive, double, named, over
+from barloom.schema import RUN_KEY
 from barloom.settings import Layout
-from barloom.sources.tables import RUN_KEY
 
 # Drawdowns closer together than this count as equal.
 DRAWDOWN_TOLERANCE = 1e-10

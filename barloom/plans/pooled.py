@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barloom.functions.sql import derive, text_array
-from barloom.models.cluster import fit_on_cluster, side_by_side
+from barloom.models.cluster import fit_on_cluster
 from barloom.models.fitted import Fitted, feature_matrix, to_arrow
 from barloom.operators.chunks import number_rows
 from barloom.operators.labels import design_matrix, input_names, labelled_table, targets
+from barloom.session import side_by_side
 from barloom.settings import ResearchSettings
 from barloom.sources.scratch import materialize
 from barloom.sources.store import FEATURE_OPTIONS, empty_frame, publish
@@ -47,7 +49,7 @@ def train_pooled(bars: DataFrame, folder: str, settings: ResearchSettings, folds
         training = settings.training
         return fit_on_cluster(design.where(f"known_in < {fold}"), training.logistic, weighted=True, seed=training.seed)
 
-    models = dict(zip(trained, side_by_side(spark, fit, trained)))
+    models = dict(zip(trained, side_by_side(spark, (partial(fit, fold) for fold in trained))))
     kept = spark.createDataFrame(pa.table({"fold": trained, "fitted": to_arrow(list(models.values()))}))
     publish(kept.withColumn("inputs", text_array(inputs)), f"{folder}/pooled_models")
 

@@ -10,9 +10,10 @@ from barloom.functions.recipe import together
 from barloom.operators import backtest, evaluation, spells
 from barloom.operators.chunks import compute
 from barloom.plans.evaluation import evaluate
+from barloom.schema import BAR_KEY
 from barloom.settings import ResearchSettings
 from barloom.sources.scratch import scratch_path
-from barloom.sources.tables import BAR_KEY, read_table, read_tables
+from barloom.sources.tables import read_table, read_tables
 
 SETTINGS = ResearchSettings()
 COST_LEVELS_BPS = (0, 1, 2, 5, 10)
@@ -74,6 +75,11 @@ def cost_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.cost_sensitivity(_positions(spark, data_dir), COST_LEVELS_BPS)
 
 
+def yearly_model_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's compounded return, win rate and risk, year by year."""
+    return evaluation.yearly_results(_positions(spark, data_dir))
+
+
 def returns_by_session_and_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which trading sessions and volatility regimes each model is right and earns."""
     predictions, bars = read_tables(spark, data_dir, "predictions", "bars")

@@ -124,6 +124,12 @@ SELECT {_RUN}, cost_bps, sum(traded)::BIGINT AS turnover, sum(net_return) AS net
 FROM {_curves(_AT_EACH_COST, f"{_RUN}, cost_bps", "cost_bps / 10000")} GROUP BY ALL
 """
 
+YEARLY_MODEL_RETURNS = f"""
+SELECT {_RUN}, year(timestamp)::INT AS year, count(*) AS samples, {_WINRATE} AS winrate,
+       product(1 + net_return) - 1 AS annual_return, {_SHARPE} AS sharpe, coalesce(min(drawdown), 0) AS max_drawdown
+FROM {_STITCHED} GROUP BY ALL
+"""
+
 RETURNS_BY_SESSION_AND_REGIME = f"""
 SELECT model, strategy, session, vol_regime, count(*) AS samples, {_ACCURACY} AS accuracy, {_WINRATE} AS winrate,
        avg(net_return) AS net_mean

@@ -16,9 +16,10 @@ from barloom.operators.joins import join_per_series
 from barloom.operators.macro import with_macro_closes
 from barloom.operators.quality import stored_extent
 from barloom.plans import feature_tables
+from barloom.schema import BAR_KEY
 from barloom.settings import MACRO_SERIES, FeatureSettings
 from barloom.sources.scratch import scratch_path
-from barloom.sources.tables import BAR_KEY, read_table, read_tables, table_path
+from barloom.sources.tables import read_table, read_tables, table_path
 
 SETTINGS = FeatureSettings()
 

@@ -11,7 +11,8 @@ SERIES = "OVER (PARTITION BY symbol ORDER BY timestamp)"
 
 def frame(length: int, skip: int = 0) -> str:
     """The last ``length`` rows of the series, ending ``skip`` rows back."""
-    return f"OVER (PARTITION BY symbol ORDER BY timestamp ROWS BETWEEN {length + skip - 1} PRECEDING AND {skip} PRECEDING)"
+    rows = f"ROWS BETWEEN {length + skip - 1} PRECEDING AND {skip} PRECEDING"
+    return f"OVER (PARTITION BY symbol ORDER BY timestamp {rows})"
 
 
 def growth(later: str, earlier: str) -> str:
@@ -242,7 +243,8 @@ WHERE {_MACRO_KNOWN}
 
 INCOMPLETE_ROW_REPORT = f"""
 SELECT symbol, count(*) AS bar_count, count(*) FILTER (class = 1) AS warm_up, count(*) FILTER (class = 2) AS bad_input,
-       count(*) FILTER (class = 3) AS flat, count(*) FILTER (class = 4) AS unchanging, count(*) FILTER (class = 5) AS kept
+       count(*) FILTER (class = 3) AS flat, count(*) FILTER (class = 4) AS unchanging,
+       count(*) FILTER (class = 5) AS kept
 FROM (
     SELECT symbol, CASE
         WHEN row_number() {SERIES} <= 100 THEN 1

@@ -15,9 +15,10 @@ from barloom.operators.macro import with_macro_closes
 from barloom.plans import training
 from barloom.plans.feature_tables import build_labelled
 from barloom.queries.features import with_feature_array
+from barloom.schema import BAR_KEY
 from barloom.settings import TRAINING_LABELS, FeatureSettings, LabelSettings, ResearchSettings, SearchSettings
 from barloom.sources.scratch import materialize, scratch_path
-from barloom.sources.tables import BAR_KEY, read_table, read_tables
+from barloom.sources.tables import read_table, read_tables
 
 FEATURES, LABELS = FeatureSettings(), LabelSettings()
 
@@ -62,6 +63,11 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_shares(labels.add_labels(read_table(spark, data_dir, "bars")))
 
 
+def training_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance of the labels that models are trained on: those of complete rows, without a threshold."""
+    return labels.label_shares(labels.targets(read_table(spark, data_dir, "bars")))
+
+
 def label_balance_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label balance at five horizons and two thresholds, to choose training settings by."""
     thresholds = (TRAINING_LABELS.threshold, LABELS.threshold)

@@ -10,6 +10,17 @@ def _boost(up: str, down: str, factor: str) -> str:
     return f"if(({up} = 1 AND future_return > 0) OR ({down} = 1 AND future_return < 0), {factor}, 1)"
 
 
+def _shares(labelled: str) -> str:
+    return f"""
+    SELECT symbol, label, samples, total,
+           (whole + (2 * rest > total OR (2 * rest = total AND whole % 2 = 1))::INT) / 100 AS percent
+    FROM (
+        SELECT symbol, label, count(*) AS samples, (sum(count(*)) OVER (PARTITION BY symbol))::BIGINT AS total,
+               samples * 10000 // total AS whole, samples * 10000 % total AS rest
+        FROM ({labelled}) GROUP BY symbol, label
+    )"""
+
+
 def forward_returns(rows: str, horizon: int = 3) -> str:
     """The rows with their return over the next ``horizon`` rows and the time at which it is known."""
     ahead = growth(f"lead(close, {horizon}) {SERIES}", "close")
@@ -51,15 +62,7 @@ JOIN ({TREND_FILTERED_LABELS}) USING (symbol, timestamp, label)
 JOIN ({features_sql.MACRO_CORRELATION}) USING (symbol, timestamp)
 """
 
-LABEL_DISTRIBUTION = f"""
-SELECT symbol, label, samples, total, (whole + (2 * rest > total OR (2 * rest = total AND whole % 2 = 1))::INT) / 100
-       AS percent
-FROM (
-    SELECT symbol, label, count(*) AS samples, (sum(count(*)) OVER (PARTITION BY symbol))::BIGINT AS total,
-           samples * 10000 // total AS whole, samples * 10000 % total AS rest
-    FROM ({LABELLED_BARS}) GROUP BY symbol, label
-)
-"""
+LABEL_DISTRIBUTION = _shares(LABELLED_BARS)
 
 LABEL_BALANCE_GRID = " UNION ALL ".join(
     f"""
@@ -80,6 +83,8 @@ SELECT * EXCLUDE (known_at), sign(future_return)::INT AS label,
 FROM {forward_returns(f"({features_sql.BUILD_FEATURE_TABLE})")} WHERE known_at IS NOT NULL
 """
 
+TRAINING_LABEL_DISTRIBUTION = _shares(BUILD_LABELLED_TABLE)
+
 DESIGN_MATRIX = f"""
 SELECT symbol, timestamp, row_idx, [open, high, low, close, volume] || features AS features, label, sample_weight
 FROM ({BUILD_LABELLED_TABLE})
@@ -94,7 +99,9 @@ WITH design AS MATERIALIZED ({DESIGN_MATRIX}), plans AS (
 ), folds AS (
     SELECT symbol, strategy, fold::INT AS fold, width + (fold - 1) * step AS test_start,
            if(strategy = 'rolling', test_start - width, 0) AS train_start, least(test_start + step, n) AS test_end
-    FROM (SELECT *, greatest(1, (n - width) // test_splits) AS step, unnest(range(1, test_splits + 1)) AS fold FROM plans)
+    FROM (
+        SELECT *, greatest(1, (n - width) // test_splits) AS step, unnest(range(1, test_splits + 1)) AS fold FROM plans
+    )
     WHERE test_start < n
 ), members AS NOT MATERIALIZED (
     SELECT *, row_idx < test_start AS trains FROM folds JOIN design USING (symbol)

@@ -8,11 +8,12 @@ from barloom.functions.sql import derive
 from barloom.operators import grid, quality, resample, resume
 from barloom.operators.dedup import first_deliveries, first_per_key
 from barloom.plans import loading
+from barloom.schema import BAR_COLUMNS, BAR_KEY, OHLCV
 from barloom.settings import LoadSettings
 from barloom.sources import csv_files, day_files
 from barloom.sources.bar_store import DayCache
 from barloom.sources.scratch import scratch_path
-from barloom.sources.tables import BAR_COLUMNS, BAR_KEY, OHLCV, read_bars_if_any, read_table, read_tables, table_path
+from barloom.sources.tables import read_bars_if_any, read_table, read_tables, table_path
 
 # The input tables describe the state of 2025, so that is where an instrument without an end year stops.
 SETTINGS = LoadSettings(current_year=2025)
@@ -80,6 +81,11 @@ def import_csv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.import_bars(files).drop("line")
 
 
+def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which CSV files can be imported, and what is wrong with the others."""
+    return csv_files.audit(read_table(spark, data_dir, "csv_files"))
+
+
 def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's broker rows counted by their faults."""
     # Read as it is: a declared schema would supply missing columns as nulls and hide them from the check.
@@ -161,4 +167,5 @@ def _candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _regular_broker_bars(spark: SparkSession, data_dir: str, fill_method: str) -> DataFrame:
     raw_bars, instruments = read_tables(spark, data_dir, "broker_bars", "instruments")
     bars = first_per_key(quality.timed_rows(raw_bars), BAR_KEY, ["row_id"])
-    return grid.regularize(bars, derive(instruments, fill_method=f"'{fill_method}'")).select(*BAR_COLUMNS, "was_missing")
+    regular = grid.regularize(bars, derive(instruments, fill_method=f"'{fill_method}'"))
+    return regular.select(*BAR_COLUMNS, "was_missing")

@@ -20,7 +20,9 @@ def _parsed(text: str) -> str:
 BARS = in_utc("bars")
 _BROKER = f"(SELECT * REPLACE ({_parsed('timestamp')} AS timestamp) FROM broker_bars)"
 _TIMED = f"(SELECT * FROM {_BROKER} WHERE timestamp IS NOT NULL)"
-_FIRST_TIMED = f"(SELECT * FROM {_TIMED} QUALIFY row_number() OVER (PARTITION BY symbol, timestamp ORDER BY row_id) = 1)"
+_FIRST_TIMED = f"""(
+SELECT * FROM {_TIMED} QUALIFY row_number() OVER (PARTITION BY symbol, timestamp ORDER BY row_id) = 1
+)"""
 _EXTENT = f"(SELECT symbol, count(*) AS stored, max(timestamp) AS last_timestamp FROM {BARS} GROUP BY symbol)"
 _LOCAL_TIME = "timezone(timezone, timezone('UTC', timestamp))"
 
@@ -87,6 +89,19 @@ FROM numbered WHERE line > 1 AND timestamp IS NOT NULL
 
 IMPORT_CSV_BARS = f"SELECT * EXCLUDE (line) FROM {_CSV_ROWS}"
 
+AUDIT_CSV_FILES = r"""
+SELECT path, CASE
+           WHEN NOT regexp_matches(path, '[^/]+_[^/_]+\.csv$') THEN 'unsupported_name'
+           WHEN NOT list_has_all(lines[1], ['timestamp', 'open', 'high', 'low', 'close', 'volume'])
+               THEN 'missing_columns'
+           WHEN list_max([len(parts) FOR parts IN lines]) > len(lines[1]) THEN 'too_many_fields'
+           ELSE 'ok' END AS status,
+       len([parts FOR parts IN lines[2:] IF parts <> ['']]) AS data_lines
+FROM (
+    SELECT path, [string_split(text, ',') FOR text IN regexp_split_to_array(content, '\r?\n')] AS lines FROM csv_files
+)
+"""
+
 VALIDATE_BARS = f"""
 SELECT symbol, count(row_id) AS row_count, count(row_id) - count(timestamp) AS bad_timestamps,
        count(timestamp) - count(DISTINCT timestamp) AS repeats,
@@ -156,7 +171,7 @@ def _on_grid(bars: str) -> str:
 def filled(bars: str, direction: str, when: str = "bool_or(was_missing) OVER (PARTITION BY symbol)") -> str:
     """The bars on their grids, with null prices carried in the given direction of time where ``when`` holds."""
     window = f"OVER (PARTITION BY symbol ORDER BY timestamp {direction})"
-    prices = ", ".join(f"if({when}, last_value({price} IGNORE NULLS) {window}, {price}) AS {price}" for price in _PRICES)
+    prices = ", ".join(f"if({when}, last_value({name} IGNORE NULLS) {window}, {name}) AS {name}" for name in _PRICES)
     return f"SELECT * REPLACE ({prices}) FROM {_on_grid(bars)}"
 
 

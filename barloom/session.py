@@ -1,14 +1,23 @@
-"""Spark session set-up. Nothing here changes a result."""
+"""Setting up and using the Spark session. Nothing here changes a result."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from barloom.settings import Layout
+
+Result = TypeVar("Result")
+
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Without the web page nobody reads the long form of each plan, which is costly to render for wide ones.
+    "spark.sql.ui.explainMode": "simple",
     # One feature task uses about as many generated classes as the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -40,6 +49,13 @@ def task_count(spark: SparkSession, per_core: int = 1) -> int:
     return max(*chosen, per_core * spark.sparkContext.defaultParallelism)
 
 
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark jobs at once, so that one keeps the executors busy while another is between stages."""
+    with ThreadPoolExecutor(Layout.of(spark).parallel_jobs) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [each.result() for each in running]
+
+
 def prepare_for_wide_plans(spark: SparkSession) -> None:
     """Apply the settings that plans with hundreds of columns need."""
     _set_unless_chosen(spark, _WIDE_PLAN_DEFAULTS)

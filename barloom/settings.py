@@ -40,7 +40,7 @@ class Layout:
         bucket_minutes: stretch of a series over which a running value advances before it is handed on.
         salts: ways in which a series is split when it meets a table with one row per series.
         task_fit_rows: most training rows that one task fits alone; larger fits run on the whole cluster.
-        parallel_fits: cluster-wide fits that run at the same time.
+        parallel_jobs: independent Spark jobs, such as cluster-wide fits, that run at the same time.
     """
 
     chunk_rows: int = 3000
@@ -48,7 +48,7 @@ class Layout:
     bucket_minutes: int = 1440
     salts: int = 8
     task_fit_rows: int = 100_000
-    parallel_fits: int = 6
+    parallel_jobs: int = 6
 
     def __post_init__(self) -> None:
         _require_positive(self, *(item.name for item in fields(self)))

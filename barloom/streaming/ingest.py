@@ -12,12 +12,12 @@ from barloom.operators.grid import regularize
 from barloom.operators.joins import join_per_series
 from barloom.operators.resample import bar_start, resample
 from barloom.plans.growing import GrowingTable
+from barloom.schema import BAR_COLUMNS, BAR_KEY, OHLCV, OHLCV_SCHEMA, SCHEMAS
 from barloom.settings import DayFormat
 from barloom.sources.day_files import day_bars, listed_files
 from barloom.sources.scratch import cached
 from barloom.sources.store import Table
-from barloom.sources.tables import BAR_COLUMNS, BAR_KEY, OHLCV, OHLCV_SCHEMA, SCHEMAS
-from barloom.streaming.job import LiveJob
+from barloom.streaming.job import LiveJob, during
 
 
 def ingest_day_files(instruments: DataFrame, folder: str, day_format: DayFormat = DayFormat()) -> LiveJob:
@@ -89,20 +89,15 @@ def fill_gaps(instruments: DataFrame, folder: str) -> LiveJob:
 
     table = GrowingTable(
         Table(spark, f"{folder}/bars", schema),
-        Table(spark, f"{folder}/tails", schema),
         emit=lambda history: history.where("is_new").drop("is_new"),
         keep=incremental.newest,
         join=join,
+        tail_schema=schema,
     )
-    return LiveJob(folder, table.extend, table.output.read, [table.output])
+    return LiveJob.growing(folder, table)
 
 
 def _around(table: Table, version: int, batch: DataFrame, column: str = "timestamp") -> DataFrame:
-    """The table before this version, cut to the batch's period so that the scan skips the rest of its history."""
+    """The table as it was before this version, ``during`` the batch."""
     held = table.read(before=version)
-    if not table.folders(before=version):
-        return held
-    first, last = batch.selectExpr(f"unix_micros(min({column}))", f"unix_micros(max({column}))").first()
-    if first is None:
-        return held.limit(0)
-    return held.where(f"{column} >= timestamp_micros({first}) AND {column} <= timestamp_micros({last})")
+    return during(held, batch, column) if table.folders(before=version) else held

@@ -8,10 +8,10 @@ from barloom.functions import scores
 from barloom.functions.sql import derive, double, named
 from barloom.operators.curves import CURVE_STATE, equity_curve
 from barloom.operators.evaluation import as_positions
+from barloom.schema import RUN_KEY
 from barloom.settings import EvaluationSettings
 from barloom.sources.store import Table
-from barloom.sources.tables import RUN_KEY
-from barloom.streaming.job import LiveJob
+from barloom.streaming.job import LiveJob, during
 
 _STATUS = (
     "symbol string, model string, strategy string, samples bigint, accuracy double, last_timestamp timestamp, "
@@ -29,7 +29,8 @@ def monitor_equity(returns: DataFrame, folder: str, settings: EvaluationSettings
 
     def handle(predictions: DataFrame, version: int) -> None:
         previous = status.read(before=version)
-        curve = equity_curve(as_positions(predictions, returns), RUN_KEY, double(settings.cost), opening=previous)
+        positions = as_positions(predictions, during(returns, predictions))
+        curve = equity_curve(positions, RUN_KEY, double(settings.cost), opening=previous)
         latest = {name: f"max_by({name}, timestamp)" for name in ("equity", "drawdown", *CURVE_STATE)}
         advanced = curve.groupBy(*RUN_KEY).agg(
             *named(

@@ -5,7 +5,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barloom.sources.tables import SCHEMAS, table_path
+from barloom.schema import SCHEMAS
+from barloom.sources.tables import table_path
 
 
 def run_sql(sql, data_dir):

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from barloom.sources.tables import OHLCV, PRICES, SCHEMAS, table_path
+from barloom.schema import OHLCV, PRICES, SCHEMAS
+from barloom.sources.tables import table_path
 
 START = dt.datetime(2024, 1, 1)
 _ARROW_TYPES = {

@@ -7,7 +7,7 @@ import pytest
 from barloom.operators.grid import missing_runs, regularize
 from barloom.operators.macro import with_macro_closes
 from barloom.operators.resample import resample, resample_many
-from barloom.sources.tables import BAR_COLUMNS
+from barloom.schema import BAR_COLUMNS
 from tests.comparing import assert_same_rows, values
 from tests.market import at, bars_of, frame, instrument, random_walk
 
@@ -64,4 +64,5 @@ def test_macro_closes_reach_back_years_but_never_ahead(spark):
     quotes = [(1, "dxy", dt.datetime(1960, 1, 1), 90), (3, "dxy", at(5), 92), (2, "dxy", at(5), 91)]
     quotes += [(4, "dxy", at(9), None), (5, "dxy", at(11), 93), (6, "vix", at(6), 20)]
     aligned = with_macro_closes(frame(spark, bars_of([1, 2, 3]), "bars"), frame(spark, quotes, "macro_quotes"))
-    assert values(aligned, "dxy_close", "vix_close", "spx_close") == [(90, None, None), (91, None, None), (91, 20, None)]
+    closes = values(aligned, "dxy_close", "vix_close", "spx_close")
+    assert closes == [(90, None, None), (91, None, None), (91, 20, None)]

@@ -41,7 +41,8 @@ def test_feed_coverage(spark, awkward, data_root):
         SELECT period, count(*) AS deliveries, count(DISTINCT symbol) AS symbols,
                count(DISTINCT (symbol, timestamp)) AS candles
         FROM (
-            SELECT *, strftime(timezone('UTC', timestamp), '%Y-%m') AS month, unnest([month, month[:4], 'all']) AS period
+            SELECT *, strftime(timezone('UTC', timestamp), '%Y-%m') AS month,
+                   unnest([month, month[:4], 'all']) AS period
             FROM minute_bars WHERE symbol IS NOT NULL AND timestamp IS NOT NULL
         ) GROUP BY period"""
     for data in (awkward, f"{data_root}/sf0.1"):

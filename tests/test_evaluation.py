@@ -13,7 +13,8 @@ RETURNS = "symbol string, timestamp timestamp, future_return double"
 
 def predictions(spark, predicted, truth=None, folds=None):
     rows = zip(folds or [1] * len(predicted), truth or predicted, predicted)
-    return frame(spark, [("A", "m", "s", fold, at(30 * row), *pair) for row, (fold, *pair) in enumerate(rows)], "predictions")
+    logged = [("A", "m", "s", fold, at(30 * row), *pair) for row, (fold, *pair) in enumerate(rows)]
+    return frame(spark, logged, "predictions")
 
 
 def returns(spark, changes):

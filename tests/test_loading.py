@@ -13,11 +13,13 @@ from barloom.operators import quality, resume
 from barloom.plans import loading
 from barloom.queries import loading as queries
 from barloom.queries import loading_sql, streams
+from barloom.schema import BAR_COLUMNS, OHLCV_SCHEMA, PRICES
 from barloom.settings import DayFormat, LoadSettings
 from barloom.sources import csv_files, day_files
 from barloom.sources.bar_store import BarStore, DayCache
-from barloom.sources.tables import BAR_COLUMNS, OHLCV_SCHEMA, PRICES, read_bars_if_any, read_folder, read_tables
-from tests.comparing import assert_same_rows, run_sql, values
+from barloom.sources.store import Table
+from barloom.sources.tables import read_bars_if_any, read_folder, read_tables
+from tests.comparing import assert_same_rows, normalised, run_sql, values
 from tests.market import START, arrow, at, awkward_tables, day_file, frame, instrument, random_walk
 
 SETTINGS = LoadSettings(current_year=2025)
@@ -155,7 +157,31 @@ def test_refresh_and_a_second_run_that_changes_nothing(spark, awkward, folder):
     *feeds, bars = read_tables(spark, awkward, "instruments", "broker_bars", "day_files", "bars")
     for _ in range(2):
         assert_same_rows(loading.refresh_store(*feeds, folder, SETTINGS, bars), expected)
-    assert_same_rows(BarStore(spark, folder).csv.read().select(*BAR_COLUMNS), expected)
+    assert_same_rows(BarStore(spark, folder).read(from_csv=True).select(*BAR_COLUMNS), expected)
+
+
+def test_later_refreshes_write_only_what_changes(spark, folder, monkeypatch):
+    starts = dict.fromkeys(INSTRUMENTS, at(1380)) | {"HOLES": at(2820)}
+    stored = [row for seed, (symbol, start) in enumerate(starts.items()) for row in random_walk(symbol, 6, seed, start)]
+    stored += random_walk("NEW", 3, 1, at(1410))
+    stored[-2]["close"] = None
+    instruments = frame(spark, INSTRUMENTS.values(), "instruments")
+    nothing = frame(spark, [], "broker_bars"), frame(spark, [], "day_files")
+    with monkeypatch.context() as stopped, pytest.raises(TypeError):
+        stopped.setattr(Table, "added_in", None)
+        loading.refresh_store(instruments, *nothing, folder, SETTINGS, frame(spark, stored, "bars"))
+    store = BarStore(spark, folder)
+    before = normalised(store.read().select(*BAR_COLUMNS)).to_pylist()
+
+    delivered = [row for symbol in ("LONG", "NEW", "ONE") for row in random_walk(symbol, 4, 2, at(1430))]
+    texts = [row | {"row_id": number, "timestamp": str(row["timestamp"])} for number, row in enumerate(delivered)]
+    feeds = frame(spark, texts, "broker_bars"), frame(spark, awkward_tables()["day_files"], "day_files")
+    expected = plain_store(before, delivered)
+    assert_same_rows(loading.refresh_store(instruments, *feeds, folder, SETTINGS), expected)
+    assert_same_rows(store.read(from_csv=True).select(*BAR_COLUMNS), expected)
+    # One series had a null price to fill, and one got a bar from before its first.
+    written = set(values(store.parquet.added_in(1), "symbol", "timestamp"))
+    assert {row["symbol"] for row in before if (row["symbol"], row["timestamp"]) in written} == {"HOLES", "NEW"}
 
 
 def test_backfill_from_a_folder_decodes_no_day_twice(spark, tmp_path, folder):
@@ -194,12 +220,12 @@ def test_refresh_reloads_a_damaged_series_and_keeps_unlisted_ones(spark, layout,
     before = loading.backfill_store(instruments, files, folder, SETTINGS).toArrow()
 
     store = BarStore(spark, folder)
-    parts = [file for file in store.parquet.read().inputFiles() if "timeframe=M1" in file]
-    assert len(parts) > 1
-    damage(parts[0])
+    contents = store.parquet.read().groupBy("_metadata.file_path").agg({"symbol": "max"}).collect()
+    damage(next(file for file, last_symbol in contents if last_symbol == "A"))
+    assert values(store.read(), "symbol") == ["B"] * 3
     only_a = instruments.where("symbol = 'A'")
     assert loading.refresh_store(only_a, frame(spark, [], "broker_bars"), files, folder, SETTINGS).count() == 11
-    assert_same_rows(store.parquet.read().select(*BAR_COLUMNS), before)
+    assert_same_rows(store.read().select(*BAR_COLUMNS), before)
 
 
 @pytest.mark.parametrize(
@@ -216,7 +242,8 @@ def test_missing_or_unreadable_parquet_counts_as_nothing_stored(spark, tmp_path)
     path = str(tmp_path / "bars.parquet")
     assert read_bars_if_any(spark, path).count() == 0
     damage(path)
-    points = resume.resume_points(frame(spark, [instrument("A")], "instruments"), read_bars_if_any(spark, path), SETTINGS)
+    instruments = frame(spark, [instrument("A")], "instruments")
+    points = resume.resume_points(instruments, read_bars_if_any(spark, path), SETTINGS)
     assert values(points, "stored_bars", "resume_day", order="symbol") == [(0, START.date())]
 
 

@@ -101,7 +101,9 @@ def test_fits_depend_on_neither_test_rows_nor_partitioning(spark):
     assert first.sort_by("model").equals(second.sort_by("model"))
 
 
-@pytest.mark.parametrize(("fit", "params"), [(fit_forest, ForestParams(30, 6)), (fit_boosting, BoostingParams(40, 4, 0.3))])
+@pytest.mark.parametrize(
+    ("fit", "params"), [(fit_forest, ForestParams(30, 6)), (fit_boosting, BoostingParams(40, 4, 0.3))]
+)
 def test_trees_learn_an_interaction_within_their_depth_and_survive_storage(fit, params):
     features = np.random.default_rng(1).uniform(-1, 1, (3000, 4))
     target = (features[:, 0] > 0.3) ^ (features[:, 1] > -0.2)

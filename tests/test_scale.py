@@ -31,7 +31,8 @@ def one_long_series(spark, configure):
         }
     )
     prices = [f"100 + sin(id) AS {name}" for name in ("open", "high", "low", "close")]
-    return spark.range(ROWS).selectExpr("'A' AS symbol", "timestamp_seconds(60 * id) AS timestamp", *prices, "id AS volume")
+    key = ["'A' AS symbol", "timestamp_seconds(60 * id) AS timestamp"]
+    return spark.range(ROWS).selectExpr(*key, *prices, "id AS volume")
 
 
 def minutely(bars):

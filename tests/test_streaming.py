@@ -58,7 +58,8 @@ def test_pending_labels(spark, awkward, folder, replay_with_crashes):
 def test_equity_monitor(spark, awkward, folder, replay_with_crashes):
     predictions, bars = read_tables(spark, awkward, "predictions", "bars")
     live = monitor.monitor_equity(materialize(bar_returns(bars), "returns"), folder)
-    assert_same_rows(replay_with_crashes(live, predictions, BY_TIME), run_sql(streams_sql.STREAM_EQUITY_MONITOR, awkward))
+    status = replay_with_crashes(live, predictions, BY_TIME)
+    assert_same_rows(status, run_sql(streams_sql.STREAM_EQUITY_MONITOR, awkward))
 
 
 def test_a_bar_from_the_past_revises_nothing(spark, folder):
