@@ -85,9 +85,13 @@ def with_inputs(rows: DataFrame, inputs: Sequence[str], keep: Sequence[str]) ->
 
 
 def design_matrix(labelled: DataFrame, inputs: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    """What a model sees of each labelled row: its inputs as one array, its label and its weight."""
+    """What a model sees of each labelled row: its inputs as one array, its label and its weight.
+
+    The metadata of the ``features`` column lists the inputs in order.
+    """
     rows = with_inputs(labelled, inputs, [*BAR_KEY, "row_idx", "label", "sample_weight", *extra])
-    return rows.select(*BAR_KEY, "row_idx", "features", "label", "sample_weight", *extra)
+    described = rows.withMetadata("features", {"inputs": list(inputs)})
+    return described.select(*BAR_KEY, "row_idx", "features", "label", "sample_weight", *extra)
 
 
 def label_shares(labelled: DataFrame) -> DataFrame:

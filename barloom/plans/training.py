@@ -18,7 +18,7 @@ from barloom.operators.labels import design_matrix, input_names, labelled_table,
 from barloom.operators.quality import stored_extent
 from barloom.settings import BOOSTING, ResearchSettings, TrainSettings
 from barloom.sources.scratch import materialize
-from barloom.sources.store import FEATURE_OPTIONS, publish, publish_csv
+from barloom.sources.store import FEATURE_OPTIONS, MODEL_OPTIONS, publish, publish_csv
 
 
 class TrainingSet(NamedTuple):
@@ -60,8 +60,7 @@ def from_labelled(
 ) -> TrainingSet:
     """Prepare training from a stored labelled table, with any of its columns as inputs."""
     folds = materialize(walk_forward_folds(labelled, instruments, settings.strategies), "folds")
-    design = join_per_series(design_matrix(labelled, inputs), folds.select("symbol").distinct(), "left_semi")
-    return TrainingSet(materialize(design, "design", **FEATURE_OPTIONS), inputs, folds)
+    return TrainingSet(design_matrix(labelled, inputs), inputs, folds)
 
 
 def tune(data: TrainingSet, folder: str, settings: TrainSettings) -> DataFrame:
@@ -120,4 +119,4 @@ def _fit(
     if best is not None:
         tuned = requests.join(best.selectExpr("symbol", "strategy", "params AS _best"), ["symbol", "strategy"], "left")
         requests = derive(tuned, params=f"IF(model = '{BOOSTING}', coalesce(_best, params), params)").drop("_best")
-    return publish(fit_models(data.design, requests, data.inputs, settings.seed), path)
+    return publish(fit_models(data.design, requests, data.inputs, settings.seed), path, options=MODEL_OPTIONS)

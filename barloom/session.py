@@ -13,7 +13,7 @@ from barloom.settings import Layout
 
 Result = TypeVar("Result")
 
-_SESSION_DEFAULTS = {
+_START_UP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Without the web page nobody reads the long form of each plan, which is costly to render for wide ones.
@@ -22,11 +22,15 @@ _SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_WIDE_PLAN_DEFAULTS = {
+_RUNTIME_DEFAULTS = {
     # The JVM interprets methods with more bytecode than this instead of compiling them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Deriving constraints takes time quadratic in the number of columns.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Spark's default type for timestamps has no statistics, so filters on time could not skip anything.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise a small cached batch keeps as many partitions as the largest shuffle needs.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 _PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
@@ -37,7 +41,16 @@ def create_session(master: str | None = None, conf: Mapping[str, str] | None = N
     builder = SparkSession.builder.appName("barloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    return builder.config(map={**_START_UP_DEFAULTS, **(conf or {})}).getOrCreate()
+
+
+def prepare(spark: SparkSession) -> None:
+    """Give any session the runtime settings that the library's plans need, except those it has chosen itself."""
+    # By default Spark lists an export's folders with one task for each.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+    for key, value in (_RUNTIME_DEFAULTS | listing).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
@@ -53,20 +66,7 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     """Run independent Spark jobs at once, so that one keeps the executors busy while another is between stages."""
     with ThreadPoolExecutor(Layout.of(spark).parallel_jobs) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [each.result() for each in running]
-
-
-def prepare_for_wide_plans(spark: SparkSession) -> None:
-    """Apply the settings that plans with hundreds of columns need."""
-    _set_unless_chosen(spark, _WIDE_PLAN_DEFAULTS)
-
-
-def prepare_for_many_folders(spark: SparkSession) -> None:
-    """Let each task list many folders; by default Spark starts one task per folder."""
-    _set_unless_chosen(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))})
-
-
-def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        try:
+            return [each.result() for each in running]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.session import prepare
 from barloom.sources import filesystem
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -46,6 +47,7 @@ def ensure_checkpoint_folder(spark: SparkSession) -> None:
 
 def materialize(rows: DataFrame, name: str, **options: str) -> DataFrame:
     """Compute ``rows`` once and read them back, which cuts their lineage and tells the optimiser their true size."""
+    prepare(rows.sparkSession)
     path = scratch_path(rows.sparkSession, name)
     rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -54,6 +56,7 @@ def materialize(rows: DataFrame, name: str, **options: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed from their lineage."""
+    prepare(rows.sparkSession)
     rows.persist()
     try:
         yield rows

@@ -226,6 +226,7 @@ def test_refresh_reloads_a_damaged_series_and_keeps_unlisted_ones(spark, layout,
     only_a = instruments.where("symbol = 'A'")
     assert loading.refresh_store(only_a, frame(spark, [], "broker_bars"), files, folder, SETTINGS).count() == 11
     assert_same_rows(store.read().select(*BAR_COLUMNS), before)
+    assert [store.read("B", timeframe).count() for timeframe in ("m5", "M1")] == [3, 0]
 
 
 @pytest.mark.parametrize(

@@ -39,10 +39,10 @@ def test_a_failed_write_changes_nothing_and_a_retry_takes_its_place(spark, folde
 
 def test_the_newest_row_of_a_key_wins_before_and_after_compaction(spark, folder):
     table = Table(spark, folder, SCHEMA, keys=("key",))
-    for rows in ([(1, "old"), (2, "old")], [(1, None)], [(3, "new")]):
+    for rows in ([(1, "old"), (2, "old")], [(1, None), (3, "old")], [(3, "new")]):
         table.append(frame(spark, rows, SCHEMA))
     table.compact()
-    assert len(table.folders()) == 1 and table.next_version() == 3
+    assert len(table.folders()) == 2 and table.next_version() == 3
     table.append(frame(spark, [(2, "new")], SCHEMA))
     assert contents(table) == [None, "new", "new"]
 
