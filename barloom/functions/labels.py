@@ -62,7 +62,9 @@ def label_rules(settings: LabelSettings, available: Collection[str]) -> Recipe:
         backed = f"{label} * trend_strength >= {double(settings.trend_min_strength)}"
         recipe, filtered = recipe.derive({"filtered_label": f"IF({backed}, {label}, 0)"}), "filtered_label"
 
-    if settings.macro_column in context:
+    if settings.use_context and settings.macro_column:
+        if settings.macro_column not in context:
+            raise ValueError(f"the macro rule needs the column {settings.macro_column}")
         inverse = f"`{settings.macro_column}` < {double(settings.macro_correlation_limit)}"
         factors.append(f"IF({filtered} = 0 OR {inverse}, 1D, {double(settings.macro_factor)})")
 

@@ -23,9 +23,12 @@ def feature_names(settings: FeatureSettings = FeatureSettings()) -> list[str]:
 
 
 def add_features(bars: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """The bars whose features are all defined, with those features. Dropped bars still count for their successors."""
-    prepared = with_averages(checked_bars(bars), settings)
-    return complete_rows(prepared, indicators.all_features(settings), settings, outline=bars)
+    """The bars whose features are all defined, with those features. Dropped bars still count for their successors.
+
+    Each of the ``MACRO_SERIES`` that the bars already have a ``<series>_close`` column for adds its correlations.
+    """
+    aligned = [name for name in MACRO_SERIES if f"{name}_close" in bars.columns]
+    return _complete_features(with_averages(checked_bars(bars), settings), aligned, settings, outline=bars)
 
 
 def add_macro_features(
@@ -39,13 +42,9 @@ def add_macro_features(
     Rows that lack any of these are dropped too, except that a series without a single close is null throughout.
     """
     present = quoted_series(quotes, series)
-    recipe = together(
-        indicators.all_features(settings), indicators.macro_correlations(present, settings.correlation_window)
-    )
     prepared = with_macro_closes(with_averages(checked_bars(bars), settings), quotes, present, outline=bars)
-    rows = complete_rows(prepared, recipe, settings, outline=bars).dropna(subset=macro_names(present))
-    absent = macro_names([name for name in series if name not in present])
-    padded = derive(rows, dict.fromkeys(absent, "CAST(NULL AS DOUBLE)"))
+    absent = dict.fromkeys(macro_names([name for name in series if name not in present]), "double(NULL)")
+    padded = derive(_complete_features(prepared, present, settings, outline=bars), absent)
     return padded.selectExpr(*quoted([*bars.columns, *feature_names(settings), *macro_names(series)]))
 
 
@@ -93,3 +92,11 @@ def regime_thresholds(
         for place, side in enumerate(("low", "high"))
     }
     return compute(bars, recipe).where("vol IS NOT NULL").groupBy("symbol").agg(*named(measured="count(*)", **bounds))
+
+
+def _complete_features(
+    bars: DataFrame, macro: Sequence[str], settings: FeatureSettings, outline: DataFrame
+) -> DataFrame:
+    correlations = indicators.macro_correlations(macro, settings.correlation_window)
+    rows = complete_rows(bars, together(indicators.all_features(settings), correlations), settings, outline)
+    return rows.dropna(subset=macro_names(macro)) if macro else rows

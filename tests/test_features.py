@@ -5,6 +5,7 @@ import pytest
 
 from barloom.functions import indicators, rolling
 from barloom.functions.recipe import together
+from barloom.functions.sql import derive
 from barloom.operators.averages import with_averages
 from barloom.operators.chunks import ROW_INDEX, compute, number_rows
 from barloom.operators.features import add_features, feature_names
@@ -125,6 +126,11 @@ def test_features_depend_on_neither_later_bars_nor_other_symbols(spark):
     assert_same_rows(among.where(f"symbol = 'A' AND timestamp < '{at(400)}Z'"), alone)
 
 
+def test_macro_closes_that_the_caller_aligned_add_their_correlations(spark):
+    bars = derive(frame(spark, random_walk("A", 70, 1), "bars"), vix_close="500 - 2 * close")
+    assert values(add_features(bars, SMALL), "vix_cor", "vix_cor_diff") == [pytest.approx((-1, 0), abs=1e-9)] * 10
+
+
 def test_an_extension_that_stopped_half_way_is_done_again(spark, folder, monkeypatch):
     rows = random_walk("A", 120, 1) + random_walk("B", 50, 2)
     table = growing_features(spark, folder, SMALL)

@@ -44,6 +44,11 @@ def test_the_trend_filter_replaces_labels_only_on_request(spark):
     assert values(labels.add_labels(bars, LabelSettings(horizon=1, trend_filter=True)), "label") == [0, 0, 1, 0, 0]
 
 
+def test_a_misspelt_macro_column_is_not_silently_ignored(spark):
+    with pytest.raises(ValueError, match="dxy_corr"):
+        labels.add_labels(rising(spark, dxy_cor="0D"), LabelSettings(macro_column="dxy_corr"))
+
+
 def test_exact_halves_of_a_share_go_to_the_even_digit(spark):
     shares = labels.label_shares(numbered(spark, [-1] + [0] * 3 + [1] * 28))
     assert values(shares, "percent", order="label") == [3.12, 9.38, 87.5]

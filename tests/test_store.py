@@ -66,7 +66,7 @@ def test_a_cluster_must_name_its_shared_folder():
         {"features": {"regime_quantiles": [0.8, 0.2]}},
         {"labels": {"horizon": 0}},
         {"labels": {"threshold": -1}},
-        {"training": {"models": ["oracle"]}},
+        {"training": {"models": ["crystal_ball"]}},
         {"training": {"purge": -1}},
         {"training": {"misspelt": 1}},
     ],
