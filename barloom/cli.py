@@ -1,4 +1,4 @@
-"""The command line: run one job on a folder of input tables."""
+"""The command line: run one job or query on a folder of input tables."""
 
 from __future__ import annotations
 
@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.evaluation import bar_returns
 from barloom.plans import evaluation, feature_tables, loading, research, training
+from barloom.queries.catalogue import catalogue
+from barloom.schema import BAR_COLUMNS
 from barloom.session import create_session
 from barloom.settings import QUICK_TRAINING, ResearchSettings, overridden
 from barloom.sources import csv_files
+from barloom.sources.bar_store import BarStore, of_instruments
+from barloom.sources.store import publish
 from barloom.sources.tables import read_bars_if_any, read_folder, read_table, table_path
 
 
@@ -43,26 +47,26 @@ class Jobs:
 
     def export(self) -> DataFrame:
         """Write the bars as CSV in each instrument's time zone."""
-        return csv_files.export_bars(self._table("bars"), self._table("instruments"), f"{self.output}/export")
+        return csv_files.export_bars(self._bars(), self._table("instruments"), f"{self.output}/export")
 
     def features(self) -> DataFrame:
         """Add the features of all bars that the feature table does not have yet."""
         table = feature_tables.growing_features(self.spark, self.output, self.settings.features)
-        return table.output.added_in(table.extend(self._table("bars")))
+        return table.output.added_in(table.extend(self._bars()))
 
     def label(self) -> DataFrame:
         """Build the labelled table."""
         settings = self.settings
-        return feature_tables.build_labelled(self._table("bars"), self.output, settings.features, settings.labels)
+        return feature_tables.build_labelled(self._bars(), self.output, settings.features, settings.labels)
 
     def train(self) -> DataFrame:
         """Tune, fit and test the models walk-forward."""
-        data = training.from_bars(self._table("bars"), self._table("instruments"), self.settings)
+        data = training.from_bars(self._bars(), self._table("instruments"), self.settings)
         return training.train(data, self.output, self.settings.training).predictions
 
     def evaluate(self) -> DataFrame:
         """Score logged predictions after costs."""
-        returns = bar_returns(self._table("bars"), self.settings.labels.horizon)
+        returns = bar_returns(self._bars(), self.settings.labels.horizon)
         return evaluation.evaluate(self._table("predictions"), returns, self.output, self.settings.evaluation).summary
 
     def research(self) -> DataFrame:
@@ -72,6 +76,13 @@ class Jobs:
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data, name)
 
+    def _bars(self) -> DataFrame:
+        """The store that an earlier load left in the output folder, or else the input table."""
+        store = BarStore(self.spark, self.output)
+        if not store.parquet.exists():
+            return self._table("bars")
+        return of_instruments(store.read(), self._table("instruments")).select(*BAR_COLUMNS)
+
     def _day_files(self) -> DataFrame:
         return read_folder(self.spark, self.day_folder) if self.day_folder else self._table("day_files")
 
@@ -83,31 +94,46 @@ class Jobs:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+    """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
+    if options.command == "list":
+        for name, query in catalogue().items():
+            print(f"{name:32}{query.__doc__}")
+        return
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger = logging.getLogger("barloom")
     logger.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or create_session(options.master)
+    if options.command == "query":
+        result = publish(catalogue()[options.name](spark, options.data), f"{options.output}/{options.name}")
+    else:
+        jobs = Jobs(spark, options.data, options.output, _settings(options), options.day_files)
+        result = getattr(jobs, options.command)()
+    logger.info("%s wrote its results under %s: %d rows", options.command, options.output, result.count())
 
+
+def _settings(options: argparse.Namespace) -> ResearchSettings:
     settings = ResearchSettings(training=QUICK_TRAINING) if options.quick else ResearchSettings()
-    if options.settings:
-        settings = overridden(settings, json.loads(options.settings.read_text()))
-    spark = SparkSession.getActiveSession() or create_session(options.master)
-    result = getattr(Jobs(spark, options.data, options.output, settings, options.day_files), options.job)()
-    logger.info("%s wrote its results under %s: %d rows", options.job, options.output, result.count())
+    return overridden(settings, json.loads(options.settings.read_text())) if options.settings else settings
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data", required=True, help="folder of the input tables, each named NAME.parquet")
-    common.add_argument("--output", required=True, help="folder under which results are written")
-    common.add_argument("--day-files", help="read day files from this folder instead of the day_files table")
-    common.add_argument("--settings", type=Path, help="JSON file with the settings that differ from the defaults")
-    common.add_argument("--quick", action="store_true", help="train small ensembles after a short search")
-    common.add_argument("--master", help="Spark master; by default that of spark-submit")
+    paths = argparse.ArgumentParser(add_help=False)
+    paths.add_argument("--data", required=True, help="folder of the input tables, each named NAME.parquet")
+    paths.add_argument("--output", required=True, help="folder under which results are written")
+    paths.add_argument("--master", help="Spark master; by default that of spark-submit")
+    tuning = argparse.ArgumentParser(add_help=False)
+    tuning.add_argument("--day-files", help="read day files from this folder instead of the day_files table")
+    tuning.add_argument("--settings", type=Path, help="JSON file with the settings that differ from the defaults")
+    tuning.add_argument("--quick", action="store_true", help="train small ensembles after a short search")
+
     parser = argparse.ArgumentParser(prog="barloom", description="Market-bar research on Spark.")
-    jobs = parser.add_subparsers(dest="job", required=True)
+    commands = parser.add_subparsers(dest="command", required=True)
     for name, job in vars(Jobs).items():
         if callable(job) and not name.startswith("_"):
-            jobs.add_parser(name, parents=[common], help=job.__doc__)
+            commands.add_parser(name, parents=[paths, tuning], help=job.__doc__)
+    commands.add_parser("list", help="List the ready-made queries.")
+    query = commands.add_parser("query", parents=[paths], help="Write the result of one ready-made query.")
+    query.add_argument("name", choices=catalogue(), metavar="NAME")
     return parser

@@ -32,8 +32,8 @@ def ratio(later: str, earlier: str) -> str:
 
 def over(keys: Iterable[str], order: str = "", frame: str = "") -> str:
     """A window clause."""
-    partition = ", ".join(keys)
-    return f"OVER ({partition and 'PARTITION BY ' + partition} {order and 'ORDER BY ' + order} {frame})"
+    clauses = {"PARTITION BY": ", ".join(keys), "ORDER BY": order}
+    return f"OVER ({' '.join(f'{word} {terms}' for word, terms in clauses.items() if terms)} {frame})"
 
 
 def quoted(names: Iterable[str]) -> list[str]:
@@ -41,6 +41,11 @@ def quoted(names: Iterable[str]) -> list[str]:
     return [f"`{name}`" for name in names]
 
 
+def double_array(names: Iterable[str]) -> str:
+    """The named columns as one array of doubles."""
+    return f"array({', '.join(f'double({name})' for name in quoted(names))})"
+
+
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of one-line texts."""
     return F.split(F.lit("\n".join(texts)), "\n")

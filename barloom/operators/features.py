@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import indicators
 from barloom.functions.recipe import Recipe, together
-from barloom.functions.sql import derive, double, named, quoted
+from barloom.functions.sql import derive, double, double_array, named, quoted
 from barloom.operators.averages import STATE, with_averages
 from barloom.operators.chunks import compute
 from barloom.operators.macro import quoted_series, with_macro_closes
@@ -68,8 +68,7 @@ def complete_rows(
 
 def packed(rows: DataFrame, names: Sequence[str], into: str = "features") -> DataFrame:
     """Swap the named columns for one array of doubles, which takes the place of the first."""
-    array = f"array({', '.join(f'double({name})' for name in quoted(names))}) AS {into}"
-    others = set(names[1:])
+    array, others = f"{double_array(names)} AS {into}", set(names[1:])
     return rows.selectExpr(*(array if name == names[0] else f"`{name}`" for name in rows.columns if name not in others))
 
 

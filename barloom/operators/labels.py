@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from barloom.functions import indicators
 from barloom.functions.labels import OUTCOME_COLUMNS, direction, forward_return, forward_returns, label_rules
 from barloom.functions.recipe import Recipe, together
-from barloom.functions.sql import derive, double, named, over, quoted
+from barloom.functions.sql import derive, double, double_array, named, over, quoted
 from barloom.operators.averages import with_averages
 from barloom.operators.chunks import ROW_INDEX, compute
 from barloom.operators.features import checked_bars, complete_rows, feature_names
@@ -80,8 +80,7 @@ def with_inputs(rows: DataFrame, inputs: Sequence[str], keep: Sequence[str]) ->
     forbidden = {*OUTCOME_COLUMNS, "row_idx"}
     if leaking := [name for name in inputs if name.lower() in forbidden or name.lower().startswith("future_")]:
         raise ValueError(f"these columns may not be model inputs: {', '.join(leaking)}")
-    array = f"array({', '.join(f'double({name})' for name in quoted(inputs))}) AS features"
-    return require_columns(rows, inputs).selectExpr(*keep, array)
+    return require_columns(rows, inputs).selectExpr(*keep, f"{double_array(inputs)} AS features")
 
 
 def design_matrix(labelled: DataFrame, inputs: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:

@@ -13,13 +13,14 @@ from barloom.schema import PRICES
 
 STANDARD_TIMEFRAMES = ("M1", "M5", "M15", "H1", "H4", "D1")
 
+# How rows at the times ``_at`` combine into a bar. Bars combine into longer ones by the same rules.
 _BAR = {
     "open": "min_by(open, IF(open IS NULL, NULL, _at))",
     "high": "max(high)",
     "low": "min(low)",
     "close": "max_by(close, IF(close IS NULL, NULL, _at))",
     "volume": "coalesce(sum(volume), 0)",
-    "candles": "count(*)",
+    "candles": "sum(candles)",
 }
 
 
@@ -33,19 +34,24 @@ def resample(candles: DataFrame, timeframe: str) -> DataFrame:
 
     Null prices are skipped. A bar that still lacks one of its four prices is left out, and empty bars are not filled.
     """
-    return _aggregate(derive(candles, _at="timestamp", timestamp=bar_start(timeframe)), ["symbol"])
+    return _combined(derive(candles, candles="1"), ["symbol"], bar_start(timeframe)).dropna(subset=list(PRICES))
 
 
 def resample_many(candles: DataFrame, timeframes: Sequence[str] = STANDARD_TIMEFRAMES) -> DataFrame:
-    """``resample`` at several timeframes. The candles are shuffled once, by periods that no bar straddles."""
-    minutes = {timeframe.upper(): clock.timeframe_minutes(timeframe) for timeframe in timeframes}
-    period = lcm(*(max(length, clock.UNIT_MINUTES["D"]) for length in minutes.values()))
-    sizes = ", ".join(f"'{timeframe}', {length * clock.MINUTE_US}L" for timeframe, length in minutes.items())
-    gathered = derive(candles, _period=clock.time_bucket(period)).repartition("symbol", "_period")
-    copies = gathered.selectExpr("*", f"explode(map({sizes})) AS (timeframe, _step)")
-    placed = derive(copies, _at="timestamp", timestamp=clock.bar_start("timestamp", "_step"))
-    return _aggregate(placed, ["symbol", "_period", "timeframe"]).drop("_period")
-
-
-def _aggregate(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return placed.groupBy(*keys, "timestamp").agg(*named(_BAR)).dropna(subset=list(PRICES))
+    """``resample`` at several timeframes.
+
+    The candles are first reduced to whole minutes. Those are gathered by periods that no bar straddles, and all
+    timeframes are then made from them without a further shuffle.
+    """
+    lengths = {timeframe.upper(): clock.timeframe_minutes(timeframe) for timeframe in timeframes}
+    period = lcm(*(max(length, clock.UNIT_MINUTES["D"]) for length in lengths.values()))
+    steps = ", ".join(f"'{timeframe}', {length * clock.MINUTE_US}L" for timeframe, length in lengths.items())
+    minutes = _combined(derive(candles, candles="1"), ["symbol"], bar_start("M1"))
+    gathered = derive(minutes, _period=clock.time_bucket(period)).repartition("symbol", "_period")
+    copies = gathered.selectExpr("*", f"explode(map({steps})) AS (timeframe, _step)")
+    bars = _combined(copies, ["symbol", "_period", "timeframe"], clock.bar_start("timestamp", "_step"))
+    return bars.dropna(subset=list(PRICES)).drop("_period")
+
+
+def _combined(rows: DataFrame, keys: Sequence[str], start: str) -> DataFrame:
+    return derive(rows, _at="timestamp", timestamp=start).groupBy(*keys, "timestamp").agg(*named(_BAR))

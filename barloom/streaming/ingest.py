@@ -48,8 +48,8 @@ def resample_feed(spark: SparkSession, folder: str, timeframe: str = "M5") -> Li
         held = _around(candles, version, feed.selectExpr(start), "bar")
         candles.append(not_stored(first_deliveries(feed).selectExpr(*BAR_COLUMNS, start), held), version)
         fresh = candles.added_in(version)
-        revised = resample(fresh.unionByName(held.join(fresh, ["symbol", "bar"], "left_semi")), timeframe)
-        bars.append(revised.select(*BAR_COLUMNS), version)
+        siblings = join_per_series(held, fresh.select("symbol", "bar").distinct(), "left_semi", ["symbol", "bar"])
+        bars.append(resample(fresh.unionByName(siblings), timeframe).select(*BAR_COLUMNS), version)
 
     return LiveJob(folder, handle, bars.read, [candles, bars])
 

@@ -60,6 +60,13 @@ def test_a_last_row_off_the_grid_leaves_a_hole_at_the_end(spark):
     assert values(runs, "first_missing", "last_missing", "slots", order="slots") == [(at(5), at(10), 2)]
 
 
+def test_a_bar_inside_a_minute_sees_only_the_quotes_up_to_it(spark):
+    quotes = [(number, "dxy", at(number / 10), number) for number in range(1, 30)]
+    bars = frame(spark, [candle(minute, 1) for minute in (0, 1, 1.25, 1.5, 3)], "bars")
+    aligned = with_macro_closes(bars, frame(spark, quotes, "macro_quotes"), ["dxy"])
+    assert values(aligned, "dxy_close") == [None, 10, 12, 15, 29]
+
+
 def test_macro_closes_reach_back_years_but_never_ahead(spark):
     quotes = [(1, "dxy", dt.datetime(1960, 1, 1), 90), (3, "dxy", at(5), 92), (2, "dxy", at(5), 91)]
     quotes += [(4, "dxy", at(9), None), (5, "dxy", at(11), 93), (6, "vix", at(6), 20)]

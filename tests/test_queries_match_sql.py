@@ -1,21 +1,20 @@
 """Every query that SQL can state, against that SQL in DuckDB."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from barloom.queries.catalogue import catalogue
 from tests.comparing import assert_same_rows, run_sql
 
 
-def stated_queries():
-    for area in ("loading", "features", "labels", "evaluation", "streams"):
-        queries, statements = (import_module(f"barloom.queries.{area}{suffix}") for suffix in ("", "_sql"))
-        for name, query in vars(queries).items():
-            if callable(query) and not name.startswith("_") and hasattr(statements, name.upper()):
-                yield name, (query, getattr(statements, name.upper()))
+def statement_of(query):
+    module = f"{query.__module__}_sql"
+    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
 
 
-STATED = dict(stated_queries())
+STATED = {name: (query, sql) for name, query in catalogue().items() if (sql := statement_of(query))}
 
 
 @pytest.mark.parametrize("name", STATED)
