@@ -7,9 +7,9 @@ from functools import cache
 from math import log
 
 from barloom.functions import clock
-from barloom.functions.recipe import Recipe, along_series, back, together
+from barloom.functions.recipe import Recipe, back, together
 from barloom.functions.rolling import Moments, Quantiles, correlation, earlier, highest, lowest, total
-from barloom.functions.sql import SO_FAR, double, flag, ratio
+from barloom.functions.sql import double, flag, ratio
 from barloom.settings import FeatureSettings
 
 # Differences this small are floating-point noise and must not decide a flag or a class.
@@ -17,14 +17,13 @@ REGIME_TOLERANCE = 1e-12
 TREND_TOLERANCE = 1e-9
 VOLATILITY_TOLERANCE = 1e-9
 
-# Why a bar has no row in the feature table, in order of precedence, and last that it has one.
-VERDICTS = ("warm_up", "bad_input", "flat", "unchanging", "kept")
-
 _GROWTH = ratio("close", back("close", 1))
-_RETURNS = Recipe().recall([("close", 1)]).derive({"_return": f"{_GROWTH} - 1D", "_log_return": f"ln({_GROWTH})"})
 _REACHES = ", ".join(f"abs({price} - {back('close', 1)})" for price in ("high", "low"))
-_TRUE_RANGE = Recipe().recall([("close", 1)]).derive({"_true_range": f"greatest(high - low, {_REACHES})"})
-_VOLUME = Recipe().derive({"_volume": "double(volume)"})
+
+# Working columns that several families build on.
+RETURNS = Recipe().recall([("close", 1)]).derive({"_return": f"{_GROWTH} - 1D", "_log_return": f"ln({_GROWTH})"})
+TRUE_RANGE = Recipe().recall([("close", 1)]).derive({"_true_range": f"greatest(high - low, {_REACHES})"})
+VOLUME = Recipe().derive({"_volume": "double(volume)"})
 
 
 def horizon_returns(horizons: Iterable[int]) -> Recipe:
@@ -61,21 +60,21 @@ def return_stats(length: int) -> Recipe:
     """Mean and deviation of one-bar returns, and the z-score of the newest."""
     moments = Moments("_return", length)
     values = {"mean": moments.mean, "std": moments.std, "zscore": moments.zscore}
-    return _RETURNS.then(moments.recipe).derive(_family("return", length, values))
+    return RETURNS.then(moments.recipe).derive(_family("return", length, values))
 
 
 def return_shape(length: int) -> Recipe:
     """Bias-corrected skewness and excess kurtosis of one-bar returns."""
     moments = Moments("_return", length, order=4)
     values = {"skew": moments.skewness, "kurt": moments.kurtosis}
-    return _RETURNS.then(moments.recipe).derive(_family("return", length, values))
+    return RETURNS.then(moments.recipe).derive(_family("return", length, values))
 
 
 def volume_stats(length: int) -> Recipe:
     """Mean and deviation of volume, and the z-score of the newest."""
     moments = Moments("_volume", length)
     values = {"mean": moments.mean, "std": moments.std, "zscore": moments.zscore}
-    return _VOLUME.then(moments.recipe).derive(_family("volume", length, values))
+    return VOLUME.then(moments.recipe).derive(_family("volume", length, values))
 
 
 def volatility(settings: FeatureSettings) -> Recipe:
@@ -83,8 +82,8 @@ def volatility(settings: FeatureSettings) -> Recipe:
     realised = [Moments("_log_return", length) for length in settings.volatility_windows]
     ranges, spreads = total("_true_range", settings.atr_window), total("_log_spread", settings.atr_window)
     return together(
-        *(_RETURNS.then(each.recipe).derive({f"volatility_{each.length}": each.std}) for each in realised),
-        _TRUE_RANGE.then(ranges.recipe).derive({"atr": f"{ranges.value} / {double(settings.atr_window)}"}),
+        *(RETURNS.then(each.recipe).derive({f"volatility_{each.length}": each.std}) for each in realised),
+        TRUE_RANGE.then(ranges.recipe).derive({"atr": f"{ranges.value} / {double(settings.atr_window)}"}),
         Recipe()
         .derive({"_log_spread": f"pow(ln({ratio('high', 'low')}), 2)"})
         .then(spreads.recipe)
@@ -94,7 +93,7 @@ def volatility(settings: FeatureSettings) -> Recipe:
 
 def lagged(distances: Iterable[int]) -> Recipe:
     """Return, log return and volume of earlier bars."""
-    sources = {"return": _RETURNS, "log_return": _RETURNS, "volume": _VOLUME}
+    sources = {"return": RETURNS, "log_return": RETURNS, "volume": VOLUME}
     lags = [(name, k, earlier(f"_{name}", k)) for k in distances for name in sources]
     return together(*(sources[name].then(lag.recipe).derive({f"{name}_lag_{k}": lag.value}) for name, k, lag in lags))
 
@@ -115,7 +114,7 @@ def calendar() -> Recipe:
 def regime_measures(length: int) -> Recipe:
     """The working columns ``_vol`` and ``_trend``: deviation and mean of log returns."""
     moments = Moments("_log_return", length)
-    return _RETURNS.then(moments.recipe).derive({"_vol": moments.std, "_trend": moments.mean})
+    return RETURNS.then(moments.recipe).derive({"_vol": moments.std, "_trend": moments.mean})
 
 
 def regimes(settings: FeatureSettings) -> Recipe:
@@ -179,7 +178,7 @@ def breakouts(settings: FeatureSettings) -> Recipe:
         "strong_break_up": flag(f"close > {high} AND {raised}"),
         "strong_break_down": flag(f"close < {low} AND {raised}"),
     }
-    volatile = _TRUE_RANGE.then(ranges.recipe).derive({"_ranges": ranges.value}).then(baseline.recipe)
+    volatile = TRUE_RANGE.then(ranges.recipe).derive({"_ranges": ranges.value}).then(baseline.recipe)
     return together(channel(settings.channel_window), together(extremes, volatile).derive(strong))
 
 
@@ -212,47 +211,6 @@ def all_features(settings: FeatureSettings) -> Recipe:
     )
 
 
-def completeness(settings: FeatureSettings) -> Recipe:
-    """``verdict``, one of ``VERDICTS``: it is ``kept`` exactly where ``all_features`` has no null.
-
-    It is read off the inputs, so labels and folds can tell which rows are complete without computing any feature.
-    """
-    shortest, longest = min(settings.rolling_windows), max(settings.rolling_windows)
-    if shortest < 4 or min(settings.volatility_windows) < 2:
-        raise ValueError("no row can be complete: kurtosis needs windows of 4 bars and a deviation windows of 2")
-
-    unbroken_closes = max(longest, *settings.volatility_windows) + 1
-    streaks = {
-        "close > 0": unbroken_closes,
-        "high > 0 AND low > 0": settings.atr_window,
-        "isnotnull(high + low)": max(settings.swing_window, settings.channel_window) + 1,
-        "isnotnull(volume)": longest,
-        "isnotnull(open)": 1,
-    }
-    close_distances = sorted({*settings.horizons, *settings.lags, *(k + 1 for k in settings.lags)})
-    far_closes = [("close", k) for k in close_distances if k >= unbroken_closes]
-    far_volumes = [("_volume", k) for k in settings.lags if k >= longest]
-    warm_up = max([length - 1 for length in streaks.values()] + [k for _, k in far_closes + far_volumes])
-
-    breaks = {f"_break{i}": f"max(IF({good}, 0, _row)) {along_series(SO_FAR)}" for i, good in enumerate(streaks)}
-    usable = [f"_row - {name} >= {length}" for name, length in zip(breaks, streaks.values())]
-    usable += [f"({back(*close)} > 0) IS TRUE" for close in far_closes]
-    usable += [f"isnotnull({back(*volume)})" for volume in far_volumes]
-    recent = {column: [(column, k) for k in range(1, shortest)] for column in ("_return", "_volume")}
-    still = [" AND ".join(f"{column} = {back(*lag)}" for lag in lags) for column, lags in recent.items()]
-
-    numbered = together(_RETURNS, _VOLUME, Recipe().window({"_row": f"row_number() {along_series()}"}))
-    recalled = Recipe().recall([*far_closes, *far_volumes, *recent["_return"], *recent["_volume"]])
-    history = together(Recipe().window(breaks, before=warm_up), recalled)
-    verdict = f"""CASE
-        WHEN _row <= {warm_up} THEN 'warm_up'
-        WHEN NOT ({" AND ".join(usable)}) THEN 'bad_input'
-        WHEN high = low THEN 'flat'
-        WHEN ({") OR (".join(still)}) THEN 'unchanging'
-        ELSE 'kept' END"""
-    return numbered.then(history).derive({"verdict": verdict})
-
-
 def _family(prefix: str, length: int, values: dict[str, str]) -> dict[str, str]:
     return {f"{prefix}_{statistic}_{length}": expression for statistic, expression in values.items()}
 

@@ -63,7 +63,8 @@ def summarise(close: np.ndarray, starts: np.ndarray, rates: Rates) -> Effect:
     leading_nulls = np.add.reduceat(states[3] >= NEVER, starts)
     first = np.minimum(starts + leading_nulls, ends)
 
-    impulse = close * 0
+    # Averaging a 1 at the first close and zeros at the others shows how a difference at that point fades.
+    impulse = np.where(np.isnan(close), np.nan, 0.0)
     impulse[first] += 1
     left = advance(impulse, starts, cold, rates)[:2]
     in_signal = [_recur(1 - rates.signal, rates.signal * each, starts, 0.0)[ends] for each in left]
@@ -81,6 +82,7 @@ def hand_on(effect: Effect, starts: np.ndarray, opening: np.ndarray, rates: Rate
     silence = entering(silent, np.where(silent, effect.rows, effect.silence), opening[3])
 
     def average(rate: float, cold: np.ndarray, left: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An average on entry, and by how much it leads that of a cold start at the stretch's first close."""
         kept = _kept(rate, silence + effect.leading_nulls + 1)
         entered = entering(np.where(silent, 1.0, left * kept), cold - left * kept * effect.first_close, first)
         return entered, kept * (entered - effect.first_close)

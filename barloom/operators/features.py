@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from barloom.functions import indicators
+from barloom.functions.completeness import VERDICTS, completeness
 from barloom.functions.recipe import Recipe, together
 from barloom.functions.sql import derive, double, double_array, named, quoted
 from barloom.operators.averages import STATE, with_averages
@@ -62,7 +63,7 @@ def complete_rows(
     bars: DataFrame, recipe: Recipe, settings: FeatureSettings, outline: DataFrame | None = None
 ) -> DataFrame:
     """Compute the recipe over all bars and keep those that have a row in the feature table."""
-    judged = compute(bars, together(recipe, indicators.completeness(settings)), outline)
+    judged = compute(bars, together(recipe, completeness(settings)), outline)
     return judged.where("verdict = 'kept'").drop("verdict", *STATE)
 
 
@@ -74,8 +75,8 @@ def packed(rows: DataFrame, names: Sequence[str], into: str = "features") -> Dat
 
 def incomplete_rows(bars: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Per symbol, how many bars the feature table loses for each reason, and how many it keeps."""
-    counts = {verdict: f"count_if(verdict = '{verdict}')" for verdict in indicators.VERDICTS}
-    judged = compute(checked_bars(bars), indicators.completeness(settings))
+    counts = {verdict: f"count_if(verdict = '{verdict}')" for verdict in VERDICTS}
+    judged = compute(checked_bars(bars), completeness(settings))
     return judged.groupBy("symbol").agg(*named(bar_count="count(*)", **counts))
 
 

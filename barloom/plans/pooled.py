@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barloom.functions.sql import derive, text_array
+from barloom.functions import clock
+from barloom.functions.sql import derive, named, text_array
 from barloom.models.cluster import fit_on_cluster
 from barloom.models.fitted import Fitted, feature_matrix, to_arrow
 from barloom.operators.chunks import number_rows
@@ -29,29 +32,60 @@ def train_pooled(bars: DataFrame, folder: str, settings: ResearchSettings, folds
     rows instead would let one instrument's future into another's training.
     """
     spark, inputs = bars.sparkSession, input_names(settings.features)
-    outcomes = materialize(targets(bars, settings.features, settings.labels), "targets")
-    starts = _period_starts(outcomes, folds)
+    outcomes = _with_periods(materialize(targets(bars, settings.features, settings.labels), "targets"), folds)
+    if not (train_rows := _training_sizes(outcomes)):
+        return publish(empty_frame(spark, _PREDICTIONS), f"{folder}/pooled_predictions")
+
+    design = design_matrix(labelled_table(bars, outcomes, settings.features), inputs, ["fold", "known_in"])
+    design = materialize(design, "design", **FEATURE_OPTIONS)
+    fit = partial(fit_on_cluster, params=settings.training.logistic, weighted=True, seed=settings.training.seed)
+    fitted = side_by_side(spark, (partial(fit, design.where(f"known_in < {fold}")) for fold in train_rows))
+
+    models = spark.createDataFrame(pa.table({"fold": list(train_rows), "fitted": to_arrow(fitted)}))
+    publish(models.withColumn("inputs", text_array(inputs)), f"{folder}/pooled_models")
+    return publish(_predict(design, dict(zip(train_rows, fitted)), train_rows), f"{folder}/pooled_predictions")
+
+
+def _with_periods(outcomes: DataFrame, folds: int) -> DataFrame:
+    """Add the period in which a row is tested, its ``fold``, and the one that its label is ``known_in``."""
+    starts = _period_starts(outcomes, folds + 1)
 
     def period(timestamp: str) -> str:
         return " + ".join(["0", *(f"int(unix_micros({timestamp}) >= {start})" for start in starts)])
 
-    outcomes = derive(outcomes, fold=period("timestamp"), known_in=period("known_at"))
-    sizes = outcomes.groupBy("fold", "known_in").count().collect()
-    train_rows = {tested.fold: sum(size["count"] for size in sizes if size.known_in < tested.fold) for tested in sizes}
-    trained = sorted(fold for fold, rows in train_rows.items() if rows)
-    if not trained:
-        return publish(empty_frame(spark, _PREDICTIONS), f"{folder}/pooled_predictions")
+    return derive(outcomes, fold=period("timestamp"), known_in=period("known_at"))
 
-    design = design_matrix(labelled_table(bars, outcomes, settings.features), inputs, ["fold", "known_in"])
-    design = materialize(design, "design", **FEATURE_OPTIONS)
 
-    def fit(fold: int) -> Fitted:
-        training = settings.training
-        return fit_on_cluster(design.where(f"known_in < {fold}"), training.logistic, weighted=True, seed=training.seed)
+def _period_starts(outcomes: DataFrame, periods: int) -> list[int]:
+    """The first time, in microseconds, of each period after the first. An empty period starts with the next.
+
+    Counts per year tell in which year each start lies, and times are then numbered within their years.
+    """
+    times = derive(outcomes.select("timestamp").distinct(), year=f"year({clock.utc_date('timestamp')})")
+    yearly = dict(sorted(times.groupBy("year").count().collect()))
+    *earlier, total = accumulate(yearly.values(), initial=0)
+    places = []
+    for period in range(1, periods):
+        if (rank := (period * total + periods - 1) // periods) < total:
+            year = bisect_right(earlier, rank) - 1
+            places.append((list(yearly)[year], rank - earlier[year]))
+
+    wanted = " OR ".join(["false", *(f"(year = {year} AND row_idx = {row})" for year, row in places)])
+    found = number_rows(times, ["year"]).where(wanted).selectExpr("year", "row_idx", "unix_micros(timestamp)")
+    starts = {(year, row): start for year, row, start in found.collect()}
+    return [starts[place] for place in places]
+
 
-    models = dict(zip(trained, side_by_side(spark, (partial(fit, fold) for fold in trained))))
-    kept = spark.createDataFrame(pa.table({"fold": trained, "fitted": to_arrow(list(models.values()))}))
-    publish(kept.withColumn("inputs", text_array(inputs)), f"{folder}/pooled_models")
+def _training_sizes(outcomes: DataFrame) -> dict[int, int]:
+    """The number of training rows of each fold that has any, and has rows to test."""
+    counts = outcomes.groupBy("fold", "known_in").agg(*named(rows="count(*)")).collect()
+    tested = sorted({each.fold for each in counts})
+    sizes = {fold: sum(each.rows for each in counts if each.known_in < fold) for fold in tested}
+    return {fold: rows for fold, rows in sizes.items() if rows}
+
+
+def _predict(design: DataFrame, models: Mapping[int, Fitted], train_rows: Mapping[int, int]) -> DataFrame:
+    """Score the rows where they lie. There is one small linear model per fold, so all travel with the task."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,14 +95,4 @@ def train_pooled(bars: DataFrame, folder: str, settings: ResearchSettings, folds
                     scored |= {"train_rows": pa.repeat(train_rows[fold], len(rows)), "y_true": rows["label"]}
                     yield pa.record_batch(scored | {"y_pred": model.predict(feature_matrix(rows))})
 
-    return publish(design.mapInArrow(score, _PREDICTIONS), f"{folder}/pooled_predictions")
-
-
-def _period_starts(outcomes: DataFrame, folds: int) -> list[int]:
-    """The first time, in microseconds, of each period after the first. An empty period starts with the next."""
-    times = materialize(outcomes.select("timestamp").distinct(), "times")
-    count = times.count()
-    ranks = [rank for fold in range(1, folds + 1) if (rank := -(-fold * count // (folds + 1))) < count]
-    ranked = number_rows(times, keys=())
-    found = dict(ranked.where(ranked.row_idx.isin(ranks)).selectExpr("row_idx", "unix_micros(timestamp)").collect())
-    return [found[rank] for rank in ranks]
+    return design.mapInArrow(score, _PREDICTIONS)

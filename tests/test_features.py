@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from barloom.functions import indicators, rolling
+from barloom.functions.completeness import VERDICTS, completeness
 from barloom.functions.recipe import together
 from barloom.functions.sql import derive
 from barloom.operators.averages import with_averages
@@ -113,8 +114,8 @@ def test_rows_are_numbered_across_chunks(spark, awkward):
 @pytest.mark.usefixtures("tiny_pieces")
 def test_the_verdict_is_kept_exactly_where_no_feature_is_null(spark, awkward):
     bars = with_averages(read_table(spark, awkward, "bars"), SMALL)
-    rows = as_pandas(compute(bars, together(indicators.all_features(SMALL), indicators.completeness(SMALL))))
-    assert set(rows.verdict) == set(indicators.VERDICTS)
+    rows = as_pandas(compute(bars, together(indicators.all_features(SMALL), completeness(SMALL))))
+    assert set(rows.verdict) == set(VERDICTS)
     assert (rows.verdict == "kept").tolist() == rows[feature_names(SMALL)].notna().all(axis=1).tolist()
 
 

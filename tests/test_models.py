@@ -8,7 +8,7 @@ import pytest
 from barloom.models import tuning
 from barloom.models.fitted import Fitted, from_arrow, to_arrow
 from barloom.models.fitting import as_json, fit_models, linear_coefficients
-from barloom.models.scoring import predict_ranges
+from barloom.models.scoring import predict_ranges, predict_rows
 from barloom.models.trees import fit_boosting, fit_forest
 from barloom.settings import LOGISTIC, MODELS, BoostingParams, ForestParams, SearchSettings, TrainSettings
 from tests.comparing import as_pandas, assert_same_rows, values
@@ -89,6 +89,13 @@ def test_a_single_class_is_predicted_as_it_is(spark):
     assert set(values(held_out(design(spark, features, labels, weights)), "y_pred")) == {-1}
 
 
+def test_scoring_by_time_agrees_with_scoring_by_range(spark):
+    rows = design(spark, *planted())
+    by_time = predict_rows(rows.where("row_idx >= 600"), fitted(rows), ["model"])
+    columns = ["model", "row_idx", "y_pred"]
+    assert_same_rows(by_time.select(*columns), held_out(rows).select(*columns))
+
+
 def test_without_training_rows_a_model_stays_neutral(spark):
     assert set(values(held_out(design(spark, *planted()), train_end=0), "y_pred")) == {0}
 
