@@ -51,20 +51,18 @@ def audit_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day from which each instrument's next load goes on."""
-    points = resume.resume_points(*read_tables(spark, data_dir, "instruments", "bars"), SETTINGS)
-    return points.select("symbol", "stored_bars", "last_timestamp", "resume_day", "up_to_date")
+    return _points(spark, data_dir).select("symbol", "stored_bars", "last_timestamp", "resume_day", "up_to_date")
 
 
 def due_day_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day file that is still needed, with its remote key and whether it has landed."""
-    instruments, bars, files = read_tables(spark, data_dir, "instruments", "bars", "day_files")
-    return resume.due_days(resume.resume_points(quality.require_valid_instruments(instruments), bars, SETTINGS), files)
+    quality.require_valid_instruments(read_table(spark, data_dir, "instruments"))
+    return resume.due_days(_points(spark, data_dir), read_table(spark, data_dir, "day_files"))
 
 
 def choose_bar_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each instrument's refresh would use the broker or the archive."""
-    instruments, bars, broker_bars = read_tables(spark, data_dir, "instruments", "bars", "broker_bars")
-    points = resume.resume_points(instruments, bars, SETTINGS)
+    points, broker_bars = _points(spark, data_dir), read_table(spark, data_dir, "broker_bars")
     sources = resume.choose_sources(points, resume.fresh_broker_rows(points, broker_bars))
     return sources.select("symbol", "broker_rows", "chosen", "fell_back")
 
@@ -156,6 +154,11 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_coverage(read_table(spark, data_dir, "minute_bars"))
 
 
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    instruments, bars = read_tables(spark, data_dir, "instruments", "bars")
+    return resume.resume_points(instruments, quality.stored_extent(bars), SETTINGS)
+
+
 def _listed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_files.listed_files(*read_tables(spark, data_dir, "day_files", "instruments"))
 

@@ -244,7 +244,7 @@ def test_missing_or_unreadable_parquet_counts_as_nothing_stored(spark, tmp_path)
     assert read_bars_if_any(spark, path).count() == 0
     damage(path)
     instruments = frame(spark, [instrument("A")], "instruments")
-    points = resume.resume_points(instruments, read_bars_if_any(spark, path), SETTINGS)
+    points = resume.resume_points(instruments, quality.stored_extent(read_bars_if_any(spark, path)), SETTINGS)
     assert values(points, "stored_bars", "resume_day", order="symbol") == [(0, START.date())]
 
 
