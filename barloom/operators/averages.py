@@ -15,10 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from barloom.functions import clock
 from barloom.functions.smoothing import COLD_STATE, NEVER, Effect, Rates, advance, hand_on, summarise
 from barloom.functions.sql import derive, quoted
-from barloom.settings import FeatureSettings, Layout
+from barloom.operators.partitioning import time_buckets
+from barloom.settings import FeatureSettings
 
 STATE = ("_fast", "_slow", "_signal", "_silence")
 _BUCKET = ("symbol", "_bucket")
@@ -43,7 +43,7 @@ def with_averages(bars: DataFrame, settings: FeatureSettings, opening: DataFrame
         states = advance(_numbers(table, ["close"])[0], starts, _states(table, starts), rates)
         return _appended(table.drop_columns(list(STATE)), STATE, states, missing=states[-1] >= NEVER)
 
-    rows = derive(bars, _bucket=clock.time_bucket(Layout.of(bars.sparkSession).bucket_minutes))
+    rows = time_buckets(bars)
     buckets = rows.select(*_BUCKET).schema
     closes = rows.select(*_BUCKET, "timestamp", "close").repartition(*_BUCKET)
     effects = _map_runs(closes, _BUCKET, "timestamp", reduce_buckets, _widened(buckets, Effect._fields))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from barloom.functions import clock
 from barloom.functions.recipe import Recipe, along_series
 from barloom.functions.sql import EARLIER, SO_FAR, derive, named, over, quoted
-from barloom.operators.joins import spread_out
+from barloom.operators.partitioning import spread_out, time_buckets
 from barloom.session import prepare
 from barloom.settings import Layout
 
@@ -53,7 +53,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame
 def with_last_known(rows: DataFrame, name: str, value: str) -> DataFrame:
     """Add ``name``: the SQL ``value`` on the series' latest earlier row where it is not null, however far back."""
     bucket = ["symbol", "_bucket"]
-    placed = derive(rows, _value=value, _bucket=clock.time_bucket(Layout.of(rows.sparkSession).bucket_minutes))
+    placed = derive(time_buckets(rows), _value=value)
     closing = placed.groupBy(*bucket).agg(*named(_closing="max_by(_value, IF(_value IS NULL, NULL, timestamp))"))
     opening = closing.selectExpr(*bucket, f"last(_closing, true) {over(['symbol'], '_bucket', EARLIER)} AS _opening")
     known = f"coalesce(last(_value, true) {over(bucket, 'timestamp', EARLIER)}, _opening) AS {name}"

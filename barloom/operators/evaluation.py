@@ -15,7 +15,7 @@ from barloom.functions.labels import forward_return
 from barloom.functions.sql import derive, double, named, over
 from barloom.operators.chunks import compute
 from barloom.operators.curves import equity_curve
-from barloom.operators.joins import join_per_series
+from barloom.operators.partitioning import join_per_series
 from barloom.schema import BAR_KEY, RUN_KEY
 from barloom.settings import EvaluationSettings, LabelSettings
 
@@ -101,10 +101,9 @@ def best_folds(predictions: DataFrame, count: int) -> DataFrame:
     return ranked.where(f"place <= {count if count > 1 else 0}").select(*RUN_KEY, "place", "fold", "f1_macro")
 
 
-def best_folds_curves(positions: DataFrame, settings: EvaluationSettings = EvaluationSettings()) -> DataFrame:
-    """``stitched_curves`` over each run's ``best_folds`` alone."""
-    chosen = join_per_series(positions, best_folds(positions, settings.top_folds), "left_semi", RUN_FOLD_KEY)
-    return stitched_curves(chosen, settings).drop("drawdown")
+def in_best_folds(predictions: DataFrame, count: int) -> DataFrame:
+    """The predictions that lie in their run's ``best_folds``."""
+    return join_per_series(predictions, best_folds(predictions, count), "left_semi", RUN_FOLD_KEY)
 
 
 def leaderboard(summary: DataFrame) -> DataFrame:

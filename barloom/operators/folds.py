@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.sql import derive, double, named, over, text_array
-from barloom.operators.joins import join_ranges
 from barloom.operators.labels import LABEL_NAMES
+from barloom.operators.partitioning import join_ranges
 from barloom.settings import STRATEGIES
 
 FOLD_KEY = ("symbol", "strategy", "fold")

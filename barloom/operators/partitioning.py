@@ -1,4 +1,4 @@
-"""Joins and shuffles that stay balanced when one series holds a large share of all rows."""
+"""Ways to cut, shuffle and join series that stay balanced when one of them holds a large share of all rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from barloom.functions import clock
 from barloom.functions.sql import derive
 from barloom.session import task_count
 from barloom.settings import Layout
@@ -35,6 +36,11 @@ def join_per_series(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def time_buckets(rows: DataFrame) -> DataFrame:
+    """Add ``_bucket``, the number of the stretch of time that a row lies in."""
+    return derive(rows, _bucket=clock.time_bucket(Layout.of(rows.sparkSession).bucket_minutes))
+
+
 def row_blocks(rows: DataFrame) -> DataFrame:
     """Add ``_block``, the number of the run of consecutive ``row_idx`` values that a row lies in."""
     return derive(rows, _block=f"row_idx div {Layout.of(rows.sparkSession).chunk_rows}")

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from barloom.functions import clock
 from barloom.functions.sql import derive, named
 from barloom.operators.dedup import first_per_key
-from barloom.operators.joins import join_per_series
+from barloom.operators.partitioning import join_per_series
 from barloom.schema import BAR_COLUMNS, BAR_KEY, OHLCV
+from barloom.settings import FILL_METHODS, SOURCES
 
 _EXAMPLES = 5
 
 # What each load setting of an instrument must satisfy.
 _INSTRUMENT_RULES = {
-    "source": "source IN ('broker', 'archive')",
+    "source": f"source IN {SOURCES}",
     "timeframe": rf"timeframe RLIKE r'^{clock.TIMEFRAME_PATTERN}\z'",
-    "fill_method": "fill_method IN ('ffill', 'bfill', 'none')",
+    "fill_method": f"fill_method IN {FILL_METHODS}",
     "price_scale": "price_scale > 0",
     "end_year": "coalesce(end_year, start_year) >= start_year",
 }

@@ -6,10 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from barloom.functions import clock
 from barloom.functions.sql import SO_FAR, derive, double, named, over
+from barloom.operators.partitioning import time_buckets
 from barloom.schema import RUN_KEY
-from barloom.settings import Layout
 
 # Drawdowns closer together than this count as equal.
 DRAWDOWN_TOLERANCE = 1e-10
@@ -63,7 +62,7 @@ def _with_pieces(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Mark each row with ``_first``, the start of its piece: the part of its spell that lies in its time bucket."""
     bucket = [*keys, "_bucket"]
     ordered = over(bucket, "timestamp")
-    rows = derive(rows, _value=value, _bucket=clock.time_bucket(Layout.of(rows.sparkSession).bucket_minutes))
+    rows = derive(time_buckets(rows), _value=value)
     rows = derive(rows, _before=f"lag(_value) {ordered}", _next=f"lead(timestamp) {ordered}")
     return derive(rows, _first=f"max(IF(_value <=> _before, NULL, timestamp)) {over(bucket, 'timestamp', SO_FAR)}")
 

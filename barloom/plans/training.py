@@ -13,8 +13,8 @@ from barloom.models.fitting import as_json, fit_models
 from barloom.models.scoring import predict_ranges
 from barloom.operators.evaluation import classification_scores
 from barloom.operators.folds import purged, walk_forward_folds
-from barloom.operators.joins import join_per_series
 from barloom.operators.labels import design_matrix, input_names, labelled_table, targets
+from barloom.operators.partitioning import join_per_series
 from barloom.operators.quality import stored_extent
 from barloom.settings import BOOSTING, ResearchSettings, TrainSettings
 from barloom.sources.scratch import materialize

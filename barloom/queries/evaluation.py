@@ -52,7 +52,9 @@ def top_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_folds_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's equity curve over its two best folds alone."""
-    return evaluation.best_folds_curves(_positions(spark, data_dir))
+    predictions, bars = read_tables(spark, data_dir, "predictions", "bars")
+    best = evaluation.in_best_folds(predictions, SETTINGS.evaluation.top_folds)
+    return evaluation.stitched_curves(evaluation.as_positions(best, evaluation.bar_returns(bars))).drop("drawdown")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from barloom.functions.sql import quoted
 from barloom.operators import features
 from barloom.operators.averages import with_averages
 from barloom.operators.chunks import compute
-from barloom.operators.joins import join_per_series
 from barloom.operators.macro import with_macro_closes
+from barloom.operators.partitioning import join_per_series
 from barloom.operators.quality import stored_extent
 from barloom.plans import feature_tables
 from barloom.schema import BAR_KEY

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.sql import derive
 from barloom.operators import grid, quality, resample, resume
 from barloom.operators.dedup import first_deliveries, first_per_key
 from barloom.plans import loading
@@ -170,5 +169,4 @@ def _candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _regular_broker_bars(spark: SparkSession, data_dir: str, fill_method: str) -> DataFrame:
     raw_bars, instruments = read_tables(spark, data_dir, "broker_bars", "instruments")
     bars = first_per_key(quality.timed_rows(raw_bars), BAR_KEY, ["row_id"])
-    regular = grid.regularize(bars, derive(instruments, fill_method=f"'{fill_method}'"))
-    return regular.select(*BAR_COLUMNS, "was_missing")
+    return grid.regularize(bars, instruments, fill_method).select(*BAR_COLUMNS, "was_missing")

@@ -13,6 +13,8 @@ Settings = TypeVar("Settings")
 
 LOGISTIC, FOREST, BOOSTING = MODELS = ("logistic_regression", "random_forest", "boosting")
 STRATEGIES = ("rolling", "expanding")
+SOURCES = ("broker", "archive")
+FILL_METHODS = ("ffill", "bfill", "none")
 MACRO_SERIES = ("dxy", "vix", "us10y", "spx")
 
 
@@ -207,7 +209,7 @@ class SearchSettings:
     """
 
     trials: int = 30
-    wave_trials: int = 5
+    wave_trials: int = 10
     timeout_seconds: float = 600
     fit_share: float = 0.8
 

@@ -9,7 +9,7 @@ from barloom.functions.sql import derive
 from barloom.operators import incremental
 from barloom.operators.dedup import first_deliveries, first_per_key, not_stored
 from barloom.operators.grid import regularize
-from barloom.operators.joins import join_per_series
+from barloom.operators.partitioning import join_per_series
 from barloom.operators.resample import bar_start, resample
 from barloom.plans.growing import GrowingTable
 from barloom.schema import BAR_COLUMNS, BAR_KEY, OHLCV, OHLCV_SCHEMA, SCHEMAS
@@ -80,11 +80,11 @@ def merge_broker_feed(bars: DataFrame, instruments: DataFrame, folder: str) -> L
 def fill_gaps(instruments: DataFrame, folder: str) -> LiveJob:
     """Append arriving bars to the regular table ``bars``, with forward-filled rows for the slots that they skip."""
     spark, schema = instruments.sparkSession, f"{SCHEMAS['bars']}, was_missing boolean"
-    forward = derive(instruments, fill_method="'ffill'")
 
     def join(tails: DataFrame, arrivals: DataFrame) -> DataFrame:
         # A series' last emitted row both anchors its grid and holds the prices to carry.
-        regular = regularize(tails.drop("was_missing").unionByName(arrivals), forward, fill_without_gaps=True)
+        bars = tails.drop("was_missing").unionByName(arrivals)
+        regular = regularize(bars, instruments, "ffill", fill_without_gaps=True)
         return incremental.continued(tails, incremental.unseen(regular.select(*tails.columns), tails))
 
     table = GrowingTable(

@@ -72,6 +72,11 @@ def day_file(records, container=lzma.FORMAT_ALONE):
     return lzma.compress(b"".join(struct.pack(">6i", *record) for record in records), container)
 
 
+def stop(*_):
+    """Stands in for a step at which a job is killed."""
+    raise RuntimeError("stopped on purpose")
+
+
 def write_tables(folder, tables):
     """Write input tables into a folder, those that are not given being empty, and return its path."""
     folder.mkdir(exist_ok=True)

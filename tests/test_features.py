@@ -1,5 +1,7 @@
 """Indicators on cases worked out by hand, at unusual lengths, and the properties of the feature table."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -12,10 +14,9 @@ from barloom.operators.chunks import ROW_INDEX, compute, number_rows
 from barloom.operators.features import add_features, feature_names
 from barloom.plans.feature_tables import growing_features
 from barloom.settings import FeatureSettings
-from barloom.sources.store import Table
 from barloom.sources.tables import read_table
 from tests.comparing import as_pandas, assert_same_rows, values
-from tests.market import at, bars_of, frame, random_walk
+from tests.market import at, bars_of, frame, random_walk, stop
 
 SMALL = FeatureSettings(
     horizons=(2, 31),
@@ -132,15 +133,15 @@ def test_macro_closes_that_the_caller_aligned_add_their_correlations(spark):
     assert values(add_features(bars, SMALL), "vix_cor", "vix_cor_diff") == [pytest.approx((-1, 0), abs=1e-9)] * 10
 
 
-def test_an_extension_that_stopped_half_way_is_done_again(spark, folder, monkeypatch):
+def test_an_extension_that_stopped_half_way_is_done_again(spark, folder):
     rows = random_walk("A", 120, 1) + random_walk("B", 50, 2)
     table = growing_features(spark, folder, SMALL)
     table.extend(frame(spark, rows[:60], "bars"))
     old_files = table.output.read().inputFiles()
 
-    with monkeypatch.context() as stopped, pytest.raises(TypeError):
-        stopped.setattr(Table, "replace", None)
-        table.extend(frame(spark, rows[60:90], "bars"))
+    with pytest.raises(RuntimeError, match="stopped on purpose"):
+        replace(table, keep=stop).extend(frame(spark, rows[60:90], "bars"))
+    assert table.output.next_version() > table.tails.next_version()
     everything = frame(spark, rows, "bars")
     table.extend(everything)
 

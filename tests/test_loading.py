@@ -20,7 +20,7 @@ from barloom.sources.bar_store import BarStore, DayCache
 from barloom.sources.store import Table
 from barloom.sources.tables import read_bars_if_any, read_folder, read_tables
 from tests.comparing import assert_same_rows, normalised, run_sql, values
-from tests.market import START, arrow, at, awkward_tables, day_file, frame, instrument, random_walk
+from tests.market import START, arrow, at, awkward_tables, day_file, frame, instrument, random_walk, stop
 
 SETTINGS = LoadSettings(current_year=2025)
 INSTRUMENTS = {row["symbol"]: row for row in awkward_tables()["instruments"]}
@@ -167,8 +167,8 @@ def test_later_refreshes_write_only_what_changes(spark, folder, monkeypatch):
     stored[-2]["close"] = None
     instruments = frame(spark, INSTRUMENTS.values(), "instruments")
     nothing = frame(spark, [], "broker_bars"), frame(spark, [], "day_files")
-    with monkeypatch.context() as stopped, pytest.raises(TypeError):
-        stopped.setattr(Table, "added_in", None)
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError, match="stopped on purpose"):
+        stopped.setattr(Table, "added_in", stop)
         loading.refresh_store(instruments, *nothing, folder, SETTINGS, frame(spark, stored, "bars"))
     store = BarStore(spark, folder)
     before = normalised(store.read().select(*BAR_COLUMNS)).to_pylist()

@@ -11,8 +11,8 @@ from barloom.operators.averages import with_averages
 from barloom.operators.chunks import compute
 from barloom.operators.curves import equity_curve
 from barloom.operators.grid import regularize
-from barloom.operators.joins import join_per_series, join_ranges
 from barloom.operators.macro import with_macro_closes
+from barloom.operators.partitioning import join_per_series, join_ranges
 from barloom.operators.quality import stored_extent
 from barloom.queries import features
 from barloom.settings import FeatureSettings
