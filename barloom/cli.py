@@ -1,4 +1,4 @@
-"""The command line: run one job or query on a folder of input tables."""
+"""The command line: run one job, live job or query on a folder of input tables."""
 
 from __future__ import annotations
 
@@ -6,91 +6,17 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from barloom.operators.evaluation import bar_returns
-from barloom.plans import evaluation, feature_tables, loading, research, training
+from barloom.commands import Jobs, LiveJobs
 from barloom.queries.catalogue import catalogue
-from barloom.schema import BAR_COLUMNS
 from barloom.session import create_session
 from barloom.settings import QUICK_TRAINING, ResearchSettings, overridden
-from barloom.sources import csv_files
-from barloom.sources.bar_store import BarStore, of_instruments
 from barloom.sources.store import publish
-from barloom.sources.tables import read_bars_if_any, read_folder, read_table, table_path
 
-
-@dataclass(frozen=True)
-class Jobs:
-    """The jobs that the command line offers: each public method is one."""
-
-    spark: SparkSession
-    data: str
-    output: str
-    settings: ResearchSettings
-    day_folder: str | None = None
-
-    def backfill(self) -> DataFrame:
-        """Build the bar store from day files."""
-        return loading.backfill_store(self._table("instruments"), self._day_files(), self.output, self.settings.load)
-
-    def refresh(self) -> DataFrame:
-        """Extend the bar store from the broker or the archive."""
-        return loading.refresh_store(*self._feeds(), self.output, self.settings.load, self._initial_bars())
-
-    def resample(self) -> DataFrame:
-        """Publish the minute feed at the standard timeframes."""
-        return loading.publish_timeframes(self._table("minute_bars"), f"{self.output}/timeframes")
-
-    def export(self) -> DataFrame:
-        """Write the bars as CSV in each instrument's time zone."""
-        return csv_files.export_bars(self._bars(), self._table("instruments"), f"{self.output}/export")
-
-    def features(self) -> DataFrame:
-        """Add the features of all bars that the feature table does not have yet."""
-        table = feature_tables.growing_features(self.spark, self.output, self.settings.features)
-        return table.output.added_in(table.extend(self._bars()))
-
-    def label(self) -> DataFrame:
-        """Build the labelled table."""
-        settings = self.settings
-        return feature_tables.build_labelled(self._bars(), self.output, settings.features, settings.labels)
-
-    def train(self) -> DataFrame:
-        """Tune, fit and test the models walk-forward."""
-        data = training.from_bars(self._bars(), self._table("instruments"), self.settings)
-        return training.train(data, self.output, self.settings.training).predictions
-
-    def evaluate(self) -> DataFrame:
-        """Score logged predictions after costs."""
-        returns = bar_returns(self._bars(), self.settings.labels.horizon)
-        return evaluation.evaluate(self._table("predictions"), returns, self.output, self.settings.evaluation).summary
-
-    def research(self) -> DataFrame:
-        """Refresh, label, train and evaluate in one run."""
-        return research.run_research(*self._feeds(), self.output, self.settings, self._initial_bars())
-
-    def _table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data, name)
-
-    def _bars(self) -> DataFrame:
-        """The store that an earlier load left in the output folder, or else the input table."""
-        store = BarStore(self.spark, self.output)
-        if not store.parquet.exists():
-            return self._table("bars")
-        return of_instruments(store.read(), self._table("instruments")).select(*BAR_COLUMNS)
-
-    def _day_files(self) -> DataFrame:
-        return read_folder(self.spark, self.day_folder) if self.day_folder else self._table("day_files")
-
-    def _feeds(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        return self._table("instruments"), self._table("broker_bars"), self._day_files()
-
-    def _initial_bars(self) -> DataFrame:
-        return read_bars_if_any(self.spark, table_path(self.data, "bars"))
+logger = logging.getLogger("barloom")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -102,37 +28,61 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logger = logging.getLogger("barloom")
     logger.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or create_session(options.master)
+    if options.command == "live":
+        _run_live(spark, options)
+        return
     if options.command == "query":
         result = publish(catalogue()[options.name](spark, options.data), f"{options.output}/{options.name}")
     else:
-        jobs = Jobs(spark, options.data, options.output, _settings(options), options.day_files)
+        jobs = Jobs(spark, options.data, options.output, _settings(options), options.day_files, options.csv_files)
         result = getattr(jobs, options.command)()
     logger.info("%s wrote its results under %s: %d rows", options.command, options.output, result.count())
 
 
+def _run_live(spark: SparkSession, options: argparse.Namespace) -> None:
+    folder = f"{options.output}/live/{options.name}"
+    jobs = LiveJobs(spark, options.data, options.output, _settings(options), options.source, folder)
+    job, stream = getattr(jobs, options.name)()
+    logger.info("following %s and writing under %s", options.source, folder)
+    if options.every:
+        job.writer(stream).trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        job.catch_up(stream)
+
+
 def _settings(options: argparse.Namespace) -> ResearchSettings:
     settings = ResearchSettings(training=QUICK_TRAINING) if options.quick else ResearchSettings()
     return overridden(settings, json.loads(options.settings.read_text())) if options.settings else settings
 
 
+def _described(jobs: type) -> dict[str, str]:
+    return {name: job.__doc__ for name, job in vars(jobs).items() if callable(job) and not name.startswith("_")}
+
+
 def _parser() -> argparse.ArgumentParser:
     paths = argparse.ArgumentParser(add_help=False)
     paths.add_argument("--data", required=True, help="folder of the input tables, each named NAME.parquet")
     paths.add_argument("--output", required=True, help="folder under which results are written")
     paths.add_argument("--master", help="Spark master; by default that of spark-submit")
     tuning = argparse.ArgumentParser(add_help=False)
-    tuning.add_argument("--day-files", help="read day files from this folder instead of the day_files table")
     tuning.add_argument("--settings", type=Path, help="JSON file with the settings that differ from the defaults")
     tuning.add_argument("--quick", action="store_true", help="train small ensembles after a short search")
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--day-files", help="read day files from this folder instead of the day_files table")
+    files.add_argument("--csv-files", help="read CSV files from this folder instead of the csv_files table")
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("--source", required=True, help="folder in which the job's input files land")
+    stream.add_argument("--every", help="keep running and look this often, such as '1 minute'; by default look once")
 
     parser = argparse.ArgumentParser(prog="barloom", description="Market-bar research on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, job in vars(Jobs).items():
-        if callable(job) and not name.startswith("_"):
-            commands.add_parser(name, parents=[paths, tuning], help=job.__doc__)
+    for name, description in _described(Jobs).items():
+        commands.add_parser(name, parents=[paths, files, tuning], help=description)
+    live = commands.add_parser("live", help="Run a job on a stream.").add_subparsers(dest="name", required=True)
+    for name, description in _described(LiveJobs).items():
+        live.add_parser(name, parents=[paths, stream, tuning], help=description)
     commands.add_parser("list", help="List the ready-made queries.")
     query = commands.add_parser("query", parents=[paths], help="Write the result of one ready-made query.")
     query.add_argument("name", choices=catalogue(), metavar="NAME")

@@ -75,10 +75,10 @@ def timeframe_us(timeframe: str) -> str:
 
 def parse_instant(text: str) -> str:
     """The instant that an ISO date and time denotes, taken as UTC without an offset; null for any other text."""
-    return (
-        rf"try_cast(CASE WHEN {text} RLIKE r'^ *{_WALL_CLOCK}(Z|[+-]\d\d:\d\d) *\z' THEN trim({text}) "
-        rf"WHEN {text} RLIKE r'^ *{_WALL_CLOCK} *\z' THEN concat(trim({text}), 'Z') END AS TIMESTAMP)"
-    )
+    well_formed = rf"{text} RLIKE r'^ *{_WALL_CLOCK}(Z|[+-]\d\d:\d\d)? *\z'"
+    trimmed = f"trim({text})"
+    has_zone = f"endswith({trimmed}, 'Z') OR substring({trimmed}, -6, 1) IN ('+', '-')"
+    return f"try_cast(IF({well_formed}, concat({trimmed}, IF({has_zone}, '', 'Z')), NULL) AS TIMESTAMP)"
 
 
 def wall_clock(timestamp: str, zone: str) -> str:

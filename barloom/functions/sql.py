@@ -59,3 +59,12 @@ def named(columns: Mapping[str, str] | None = None, /, **more: str) -> list[Colu
 def derive(rows: DataFrame, columns: Mapping[str, str] | None = None, /, **more: str) -> DataFrame:
     """Add or replace columns in one projection."""
     return rows.withColumns({name: F.expr(expression) for name, expression in {**(columns or {}), **more}.items()})
+
+
+def derive_known(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add or replace a costly column, and keep the rows where it is not null.
+
+    After a plain projection Spark would copy the expression into the filter and so evaluate it twice. A filter does
+    not move through a generator.
+    """
+    return derive(rows, {name: f"explode(array({expression}))"}).where(f"`{name}` IS NOT NULL")

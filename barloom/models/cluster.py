@@ -13,28 +13,53 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from barloom.functions.sql import double
+from barloom.functions.sql import derive, double
 from barloom.models.fitted import Fitted, Tree, feature_matrix
 from barloom.models.logistic import BlockFunction, fit_logistic
 from barloom.models.trees import BINS
+from barloom.operators.partitioning import join_per_series, spread_out
 from barloom.settings import BoostingParams, ForestParams, LogisticParams, ModelParams
 from barloom.sources.scratch import cached, ensure_checkpoint_folder, scratch_path
+from barloom.sources.store import FEATURE_OPTIONS, publish
 
 # Partial sums that are added up in one place.
 _FAN_IN = 32
+# Consecutive rows of a long series that are stored together; about 20 MB.
+_ROWS_PER_PART = 12_000
 
 
-def fit_on_cluster(rows: DataFrame, params: ModelParams, weighted: bool, seed: int) -> Fitted:
-    """Fit on at least one row of a design matrix. ``weighted`` balances the classes and applies ``sample_weight``."""
-    counts = dict(sorted(rows.groupBy("label").count().collect()))
-    classes = np.array(list(counts), dtype=np.int32)
-    if len(classes) == 1:
-        return Fitted(classes)
+def stored_by_symbol(design: DataFrame, symbols: DataFrame) -> DataFrame:
+    """These symbols' rows with a folder for each, so that a fit opens its own files and not the whole table's."""
+    chosen = join_per_series(design, symbols.select("symbol").distinct(), "left_semi", spread="row_idx")
+    parts = spread_out(derive(chosen, _part=f"row_idx div {_ROWS_PER_PART}"), "symbol", "_part").drop("_part")
+    path = scratch_path(design.sparkSession, "long-series")
+    return publish(parts.sortWithinPartitions("symbol", "row_idx"), path, ("symbol",), FEATURE_OPTIONS)
+
+
+def in_range(rows: DataFrame, symbol: str, start: int, end: int) -> DataFrame:
+    """One symbol's rows from ``start`` up to ``end``."""
+    return rows.where((rows.symbol == symbol) & rows.row_idx.between(start, end - 1))
+
+
+def numbered_classes(rows: DataFrame, weighted: bool = True) -> tuple[list[int], DataFrame]:
+    """The labels in a design matrix, and its rows as ``features``, that ``label``'s number from 0, and ``weight``.
 
+    ``weighted`` balances the classes and applies ``sample_weight``. Without any row the only class is neutral.
+    """
+    counts = dict(sorted(rows.groupBy("label").count().collect())) or {0: 1}
     balance = {label: double(sum(counts.values()) / (len(counts) * count)) for label, count in counts.items()}
     weight = f"sample_weight * {_by_label(balance)}" if weighted else "1D"
     target = _by_label({label: str(number) for number, label in enumerate(counts)})
-    training = rows.selectExpr("features", f"{target} AS label", f"{weight} AS weight")
+    return list(counts), rows.selectExpr("features", f"{target} AS label", f"{weight} AS weight")
+
+
+def fit_on_cluster(rows: DataFrame, params: ModelParams, weighted: bool, seed: int) -> Fitted:
+    """Fit on the rows of a design matrix, weighted as in ``numbered_classes``."""
+    labels, training = numbered_classes(rows, weighted)
+    classes = np.array(labels, dtype=np.int32)
+    if len(classes) == 1:
+        return Fitted(classes)
+
     if isinstance(params, LogisticParams):
         any_row = np.array(training.first().features)
         with cached(training.mapInArrow(_pack, "block binary")) as blocks:

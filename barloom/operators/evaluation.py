@@ -138,6 +138,30 @@ def cost_sensitivity(
     )
 
 
+def vote_results(
+    predictions: DataFrame, returns: DataFrame, settings: EvaluationSettings = EvaluationSettings()
+) -> DataFrame:
+    """Per symbol and strategy, the result of holding the side that more of its models predict, and none on a tie.
+
+    Unlike the choice of ``best_folds`` this needs no hindsight. ``unanimous`` is the share of bars without dissent.
+    """
+    keys = ["symbol", "strategy"]
+    tally = named(y_pred="int(signum(sum(y_pred)))", _unanimous="min(y_pred) = max(y_pred)")
+    votes = predictions.groupBy(*keys, "timestamp").agg(*tally)
+    curves = equity_curve(as_positions(votes, returns), keys, double(settings.cost))
+    return curves.groupBy(*keys).agg(
+        *named(
+            samples="count(*)",
+            unanimous="count_if(_unanimous) / count(*)",
+            turnover=scores.TURNOVER,
+            net_sum="sum(net_return)",
+            sharpe=scores.sharpe(settings.periods_per_year),
+            max_drawdown=scores.MAX_DRAWDOWN,
+            winrate=scores.WINRATE,
+        )
+    )
+
+
 def yearly_results(positions: DataFrame, settings: EvaluationSettings = EvaluationSettings()) -> DataFrame:
     """Each run's stitched curve by UTC year: its compounded ``annual_return`` after costs, Sharpe ratio and win rate.
 

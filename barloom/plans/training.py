@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
 from barloom.functions.sql import derive
 from barloom.models import tuning
+from barloom.models.estimators import fit_and_predict
 from barloom.models.fitting import as_json, fit_models
 from barloom.models.scoring import predict_ranges
-from barloom.operators.evaluation import classification_scores
+from barloom.operators.evaluation import RUN_FOLD_KEY, classification_scores
 from barloom.operators.folds import purged, walk_forward_folds
 from barloom.operators.labels import design_matrix, input_names, labelled_table, targets
 from barloom.operators.partitioning import join_per_series
@@ -106,6 +109,18 @@ def train(data: TrainingSet, folder: str, settings: TrainSettings = TrainSetting
     return Training(predictions, fold_scores, fold_models, models.where("fold IS NULL"), best)
 
 
+def train_estimators(data: TrainingSet, estimators: Mapping[str, Estimator], folder: str, purge: int = 0) -> DataFrame:
+    """Test Spark ML classifiers, given by name, on the same folds and weights as the built-in models.
+
+    Writes and returns ``estimator_predictions``. The table ``estimator_models`` says where each fold's model is saved
+    and which ``classes`` its predictions number.
+    """
+    saved, described = f"{folder}/estimators/{uuid.uuid4().hex}", ("classes", "model_path")
+    tested = fit_and_predict(data.design, purged(data.folds, purge), estimators, saved)
+    publish(tested.select(*RUN_FOLD_KEY, *described).distinct(), f"{folder}/estimator_models")
+    return publish(tested.drop(*described), f"{folder}/estimator_predictions")
+
+
 def _whole_series(folds: DataFrame, *keys: str) -> DataFrame:
     return folds.selectExpr(*keys, "0L AS train_start", "labelled_rows AS train_end").distinct()
 

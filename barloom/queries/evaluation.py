@@ -77,6 +77,12 @@ def cost_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.cost_sensitivity(_positions(spark, data_dir), COST_LEVELS_BPS)
 
 
+def model_vote_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the majority of each instrument's models would have earned after costs."""
+    predictions, bars = read_tables(spark, data_dir, "predictions", "bars")
+    return evaluation.vote_results(predictions, evaluation.bar_returns(bars))
+
+
 def yearly_model_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's compounded return, win rate and risk, year by year."""
     return evaluation.yearly_results(_positions(spark, data_dir))

@@ -124,6 +124,19 @@ SELECT {_RUN}, cost_bps, sum(traded)::BIGINT AS turnover, sum(net_return) AS net
 FROM {_curves(_AT_EACH_COST, f"{_RUN}, cost_bps", "cost_bps / 10000")} GROUP BY ALL
 """
 
+_VOTES = f"""
+SELECT symbol, strategy, timestamp, count(DISTINCT y_pred) = 1 AS agreed,
+       sign(count(*) FILTER (y_pred = 1) - count(*) FILTER (y_pred = -1))::INT AS position
+FROM {in_utc("predictions")} GROUP BY ALL
+"""
+
+MODEL_VOTE_BACKTEST = f"""
+SELECT symbol, strategy, count(*) AS samples, avg(agreed::INT) AS unanimous, sum(traded)::BIGINT AS turnover,
+       sum(net_return) AS net_sum, {_SHARPE} AS sharpe, coalesce(min(drawdown), 0) AS max_drawdown,
+       {_WINRATE} AS winrate
+FROM {_curves(_with_returns(_VOTES), "symbol, strategy")} GROUP BY ALL
+"""
+
 YEARLY_MODEL_RETURNS = f"""
 SELECT {_RUN}, year(timestamp)::INT AS year, count(*) AS samples, {_WINRATE} AS winrate,
        product(1 + net_return) - 1 AS annual_return, {_SHARPE} AS sharpe, coalesce(min(drawdown), 0) AS max_drawdown

@@ -11,7 +11,7 @@ from barloom.schema import BAR_COLUMNS, BAR_KEY, OHLCV
 from barloom.settings import LoadSettings
 from barloom.sources import csv_files, day_files
 from barloom.sources.bar_store import DayCache
-from barloom.sources.scratch import scratch_path
+from barloom.sources.scratch import materialize, scratch_path
 from barloom.sources.tables import read_bars_if_any, read_table, read_tables, table_path
 
 # The input tables describe the state of 2025, so that is where an instrument without an end year stops.
@@ -168,5 +168,6 @@ def _candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _regular_broker_bars(spark: SparkSession, data_dir: str, fill_method: str) -> DataFrame:
     raw_bars, instruments = read_tables(spark, data_dir, "broker_bars", "instruments")
-    bars = first_per_key(quality.timed_rows(raw_bars), BAR_KEY, ["row_id"])
+    # Regularising reads its input several times, which should not repeat the parsing and its shuffle.
+    bars = materialize(first_per_key(quality.timed_rows(raw_bars), BAR_KEY, ["row_id"]).drop("row_id"), "broker-bars")
     return grid.regularize(bars, instruments, fill_method).select(*BAR_COLUMNS, "was_missing")

@@ -31,6 +31,8 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Otherwise a small cached batch keeps as many partitions as the largest shuffle needs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Bars compress well and windows cost much per row, so even a fraction of a megabyte is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Tails of any length are cut within each partition before they are shuffled, not only those up to 1000 rows.
     "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
 }

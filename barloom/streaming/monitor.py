@@ -28,7 +28,7 @@ def monitor_equity(returns: DataFrame, folder: str, settings: EvaluationSettings
     status = Table(returns.sparkSession, f"{folder}/status", _STATUS, keys=RUN_KEY)
 
     def handle(predictions: DataFrame, version: int) -> None:
-        previous = status.read(before=version)
+        previous = status.snapshot(before=version)
         positions = as_positions(predictions, during(returns, predictions))
         curve = equity_curve(positions, RUN_KEY, double(settings.cost), opening=previous)
         latest = {name: f"max_by({name}, timestamp)" for name in ("equity", "drawdown", *CURVE_STATE)}
@@ -53,4 +53,4 @@ def monitor_equity(returns: DataFrame, folder: str, settings: EvaluationSettings
         rows = status.read()
         return rows.select(*(name for name in rows.columns if not name.startswith("_")))
 
-    return LiveJob(folder, handle, result, [status])
+    return LiveJob(folder, handle, result)

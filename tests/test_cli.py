@@ -1,10 +1,13 @@
 """The command line. The whole study is run through it in the training tests."""
 
+import pytest
+
 from barloom import cli
+from barloom.commands import LiveJobs
 from barloom.sources.csv_files import read_export
-from barloom.sources.store import Table
+from barloom.sources.store import Table, empty_frame, publish
 from tests.comparing import values
-from tests.market import day_file, instrument, random_walk, write_tables
+from tests.market import bars_of, day_file, frame, instrument, random_walk, write_tables
 
 
 def test_every_query_is_listed_with_a_description(capsys):
@@ -27,3 +30,28 @@ def test_later_jobs_use_the_store_that_a_load_wrote(spark, tmp_path, folder):
     cli.main(["backfill", *paths])
     cli.main(["export", *paths])
     assert values(read_export(spark, f"{folder}/export"), "volume") == [1234]
+
+
+def test_csv_files_are_merged_from_a_folder(spark, tmp_path, folder):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "A_M5.csv").write_text("timestamp,open,high,low,close,volume\n2024-01-02 00:00:00,1,1,1,1,1")
+    data = write_tables(tmp_path / "tables", {"instruments": [instrument("A")], "bars": bars_of([1])})
+    cli.main(["merge", "--data", data, "--output", folder, "--csv-files", str(tmp_path / "csv")])
+    assert values(Table(spark, f"{folder}/merged").read(), "origin") == ["store", "csv"]
+
+
+def test_a_live_job_goes_on_where_its_last_run_stopped(spark, awkward, tmp_path, folder):
+    source, bars = str(tmp_path / "incoming"), bars_of([1, 2, 3, 4, 1])
+    for arrivals in (bars[:4], bars[4:]):
+        frame(spark, arrivals, "bars").write.mode("append").parquet(source)
+        cli.main(["live", "label", "--data", awkward, "--output", folder, "--source", source])
+    assert values(Table(spark, f"{folder}/live/label/labels").read(), "label") == [1, -1]
+
+
+@pytest.mark.parametrize("name", [name for name in vars(LiveJobs) if not name.startswith("_")])
+def test_every_live_job_starts_before_anything_has_landed(spark, awkward, tmp_path, name):
+    (tmp_path / "incoming").mkdir()
+    if name == "score":
+        publish(empty_frame(spark, "symbol string, fold int, inputs array<string>"), f"{tmp_path}/models")
+    cli.main(["live", name, "--data", awkward, "--output", str(tmp_path), "--source", str(tmp_path / "incoming")])
+    assert (tmp_path / "live" / name / "progress").is_dir()

@@ -70,6 +70,14 @@ def test_best_folds_break_ties_by_number(spark, count, chosen):
     assert values(evaluation.best_folds(rows, count), "fold", order="place") == chosen
 
 
+def test_a_vote_follows_the_majority_and_stays_out_on_a_tie(spark):
+    calls = {"first": [1, 1, -1], "second": [1, -1, 0], "third": [1, 0]}
+    logged = [("A", name, "s", 1, at(30 * row), 0, call) for name in calls for row, call in enumerate(calls[name])]
+    voted = evaluation.vote_results(frame(spark, logged, "predictions"), returns(spark, [0.01, 0.5, -0.02]))
+    result = values(voted, "samples", "unanimous", "turnover", "net_sum", order="symbol")
+    assert result == [pytest.approx((3, 1 / 3, 3, 0.0294))]
+
+
 def test_a_rerun_replaces_the_reports_even_with_nothing(spark, folder):
     first = evaluate(predictions(spark, [1, -1]), returns(spark, [0.1]), folder)
     assert values(first.summary, "folds", "f1_std", "stability_score", order="symbol") == [(1, None, 0)]

@@ -89,7 +89,9 @@ def damage(file):
     Path(urlparse(file).path).write_bytes(b"damaged on purpose")
 
 
-def test_decoding(spark, awkward):
+@pytest.mark.parametrize("files_at_once", [1, 256])
+def test_decoding(spark, awkward, monkeypatch, files_at_once):
+    monkeypatch.setattr(day_files, "_FILES_AT_ONCE", files_at_once)
     schema = f"symbol string, day date, position int, timestamp timestamp, {OHLCV_SCHEMA}"
     assert_same_rows(queries.decode_day_files(spark, awkward), arrow(plain_candles(), schema))
 

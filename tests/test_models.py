@@ -4,13 +4,19 @@ from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
+from pyspark.ml.functions import array_to_vector
 
 from barloom.models import tuning
 from barloom.models.fitted import Fitted, from_arrow, to_arrow
-from barloom.models.fitting import as_json, fit_models, linear_coefficients
+from barloom.models.fitting import as_json, fit_models
+from barloom.models.inspection import input_importance, linear_coefficients
 from barloom.models.scoring import predict_ranges, predict_rows
 from barloom.models.trees import fit_boosting, fit_forest
+from barloom.plans.training import TrainingSet, train_estimators
 from barloom.settings import LOGISTIC, MODELS, BoostingParams, ForestParams, SearchSettings, TrainSettings
+from barloom.sources.store import Table
 from tests.comparing import as_pandas, assert_same_rows, values
 from tests.market import at, frame
 
@@ -89,6 +95,41 @@ def test_a_single_class_is_predicted_as_it_is(spark):
     assert set(values(held_out(design(spark, features, labels, weights)), "y_pred")) == {-1}
 
 
+def test_importance_is_each_inputs_share_of_the_splits_or_coefficients(spark):
+    stored = fitted(design(spark, *planted())).toArrow()
+    ranked = as_pandas(input_importance(spark.createDataFrame(stored)))
+    for name, model in zip(stored["model"].to_pylist(), map(from_arrow, stored["fitted"])):
+        if model.linear:
+            uses = np.abs(model.linear.coefficients.reshape(3, -1)[:, :-1]).sum(axis=0)
+        else:
+            split_on = [tree.input[tree.left != tree.right] for tree in model.trees]
+            uses = np.bincount(np.concatenate(split_on), minlength=len(INPUTS))
+        rows = ranked[ranked.model == name].sort_values("place")
+        shares = {feature: use / uses.sum() for feature, use in zip(INPUTS, uses) if use}
+        assert dict(zip(rows.feature, rows.importance)) == pytest.approx(shares)
+        assert rows.importance.is_monotonic_decreasing and rows.feature.iloc[0] in ("signal", "copy")
+
+
+def test_spark_ml_classifiers_are_tested_on_every_fold_and_saved(spark, folder):
+    features, labels, weights = planted()
+    labels[:100] = 1
+    rows = design(spark, features, labels, weights)
+    bounds = [("A", "rolling", 1, 0, 3, 10), ("A", "rolling", 2, 0, 103, 110), ("A", "rolling", 3, 100, 600, 900)]
+    data = TrainingSet(rows, INPUTS, frame(spark, bounds, FOLDS))
+    estimators = {"tree": DecisionTreeClassifier(weightCol="weight"), "bayes": NaiveBayes(modelType="gaussian")}
+    predictions = as_pandas(train_estimators(data, estimators, folder, purge=3))
+    empty, single_class, last = (predictions[predictions.fold == fold] for fold in (1, 2, 3))
+    assert empty.y_pred.tolist() == [0] * 14 and single_class.y_pred.tolist() == [1] * 14
+    assert last.y_true.tolist() == 2 * labels[600:].tolist()
+    assert (last.y_true == last.y_pred).groupby(last.model).mean().min() > 0.75
+
+    saved = Table(spark, f"{folder}/estimator_models").read().where("model = 'tree' AND fold = 3").first()
+    vectors = rows.where("row_idx >= 600").withColumn("features", array_to_vector("features"))
+    numbers = values(PipelineModel.load(saved.model_path).transform(vectors)["timestamp", "prediction"], "prediction")
+    assert [saved.classes[int(number)] for number in numbers] == last[last.model == "tree"].y_pred.tolist()
+    assert train_estimators(data._replace(folds=data.folds.limit(0)), estimators, folder).count() == 0
+
+
 def test_scoring_by_time_agrees_with_scoring_by_range(spark):
     rows = design(spark, *planted())
     by_time = predict_rows(rows.where("row_idx >= 600"), fitted(rows), ["model"])

@@ -13,9 +13,10 @@ from barloom.operators.curves import equity_curve
 from barloom.operators.grid import regularize
 from barloom.operators.macro import with_macro_closes
 from barloom.operators.partitioning import join_per_series, join_ranges
-from barloom.operators.quality import stored_extent
+from barloom.operators.quality import stored_extent, timed_rows
 from barloom.queries import features
 from barloom.settings import FeatureSettings
+from barloom.sources.tables import read_table
 from tests.market import frame, instrument
 
 ROWS = 200_000
@@ -88,3 +89,8 @@ def test_an_indicator_reads_only_its_columns_and_stays_in_the_jvm(spark, awkward
         "symbol:string,timestamp:timestamp,close:double",
     }
     assert not re.search("Python|Arrow|Pandas|SinglePartition|Cartesian|NestedLoop", plan)
+
+
+def test_timestamp_texts_are_matched_once(spark, awkward, capsys):
+    timed_rows(read_table(spark, awkward, "broker_bars")).explain("formatted")
+    assert capsys.readouterr().out.count("RLIKE") == 1

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from barloom import settings
+from barloom.sources import store
 from barloom.sources.scratch import materialize, shared_folder
 from barloom.sources.store import Table
 from tests.comparing import values
@@ -47,6 +48,17 @@ def test_the_newest_row_of_a_key_wins_before_and_after_compaction(spark, folder)
     assert contents(table) == [None, "new", "new"]
 
 
+def test_state_stays_in_few_folders_and_a_retry_still_sees_the_state_before_it(spark, folder, monkeypatch):
+    monkeypatch.setattr(store, "MAX_STATE_FOLDERS", 2)
+    table = Table(spark, folder, SCHEMA, keys=("key",))
+    table.append(frame(spark, [(1, "idle"), (2, "0")], SCHEMA))
+    for version in (1, 2, 3, 3, 4, 5, 5):
+        busy = table.snapshot(before=version).where("key = 2")
+        table.append(busy.selectExpr("key", f"concat(value, '{version}') AS value"), version)
+        assert len(table.folders()) <= 3
+    assert contents(table) == ["idle", "012345"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from barloom.operators.evaluation import bar_returns
 from barloom.queries import streams_sql
+from barloom.sources import store
 from barloom.sources.scratch import materialize
 from barloom.sources.store import Table
 from barloom.sources.tables import read_folder, read_table, read_tables
@@ -33,6 +34,7 @@ class Crashing(job.LiveJob):
 @pytest.fixture
 def replay_with_crashes(monkeypatch):
     monkeypatch.setattr(job, "COMPACT_EVERY", 1)
+    monkeypatch.setattr(store, "MAX_STATE_FOLDERS", 0)
     return lambda live, rows, order, batches=2: job.replay(Crashing(**vars(live)), rows, order, batches)
 
 
@@ -44,8 +46,8 @@ def test_resampling(spark, awkward, folder, replay_with_crashes):
 
 def test_broker_merge_and_its_quarantine(spark, awkward, folder, replay_with_crashes):
     raw_bars, bars, instruments = read_tables(spark, awkward, "broker_bars", "bars", "instruments")
-    store = replay_with_crashes(ingest.merge_broker_feed(bars, instruments, folder), raw_bars, "row_id")
-    assert_same_rows(store, run_sql(streams_sql.STREAM_MERGE_BROKER_BARS, awkward))
+    merged = replay_with_crashes(ingest.merge_broker_feed(bars, instruments, folder), raw_bars, "row_id")
+    assert_same_rows(merged, run_sql(streams_sql.STREAM_MERGE_BROKER_BARS, awkward))
     reasons = Table(spark, f"{folder}/quarantine").read().groupBy("reason").count().collect()
     assert dict(reasons) == {"bad_timestamp": 11, "unknown_symbol": 6}
 
