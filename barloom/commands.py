@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.evaluation import bar_returns
+from barloom.operators.labels import targets
 from barloom.plans import evaluation, feature_tables, loading, research, training
-from barloom.schema import BAR_COLUMNS, SCHEMAS
+from barloom.schema import BAR_COLUMNS, BAR_KEY, SCHEMAS
 from barloom.settings import ResearchSettings
 from barloom.sources import csv_files
 from barloom.sources.bar_store import BarStore, of_instruments
@@ -85,9 +86,14 @@ class Jobs(_Study):
         return training.train(data, self.output, self.settings.training).predictions
 
     def evaluate(self) -> DataFrame:
-        """Score logged predictions after costs."""
-        returns = bar_returns(self._bars(), self.settings.labels.horizon)
-        return evaluation.evaluate(self._table("predictions"), returns, self.output, self.settings.evaluation).summary
+        """Score, after costs, the predictions that training left in the output folder, or else the input table."""
+        settings, trained = self.settings, Table(self.spark, f"{self.output}/predictions")
+        if trained.exists():
+            outcomes = targets(self._bars(), settings.features, settings.labels)
+            predictions, returns = trained.read(), outcomes.select(*BAR_KEY, "future_return")
+        else:
+            predictions, returns = self._table("predictions"), bar_returns(self._bars(), settings.labels.horizon)
+        return evaluation.evaluate(predictions, returns, self.output, settings.evaluation).summary
 
     def research(self) -> DataFrame:
         """Refresh, label, train and evaluate in one run."""
@@ -151,7 +157,7 @@ class LiveJobs(_Study):
         return job, self._stream("bars")
 
     def monitor(self) -> tuple[LiveJob, DataFrame]:
-        """Track the accuracy, equity and drawdown of arriving predictions."""
+        """Track the accuracy, equity and drawdown of arriving predictions, on the bars that are stored now."""
         returns = materialize(bar_returns(self._bars(), self.settings.labels.horizon), "returns")
         return monitor.monitor_equity(returns, self.folder, self.settings.evaluation), self._stream("predictions")
 

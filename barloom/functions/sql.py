@@ -61,10 +61,10 @@ def derive(rows: DataFrame, columns: Mapping[str, str] | None = None, /, **more:
     return rows.withColumns({name: F.expr(expression) for name, expression in {**(columns or {}), **more}.items()})
 
 
-def derive_known(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add or replace a costly column, and keep the rows where it is not null.
+def derive_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add or replace a costly column that later filters read.
 
-    After a plain projection Spark would copy the expression into the filter and so evaluate it twice. A filter does
-    not move through a generator.
+    After a plain projection Spark would copy the expression into each of them. A filter does not move through a
+    generator, so this evaluates it once per row.
     """
-    return derive(rows, {name: f"explode(array({expression}))"}).where(f"`{name}` IS NOT NULL")
+    return derive(rows, {name: f"explode(array({expression}))"})

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from barloom.functions import clock
-from barloom.functions.sql import derive, derive_known, named
+from barloom.functions.sql import derive, derive_once, named
 from barloom.operators.dedup import first_per_key
 from barloom.operators.partitioning import join_per_series
 from barloom.schema import BAR_COLUMNS, BAR_KEY, OHLCV
@@ -46,12 +46,12 @@ def require_valid_instruments(instruments: DataFrame) -> DataFrame:
 
 def parse_timestamps(raw_bars: DataFrame) -> DataFrame:
     """Turn the ``timestamp`` texts into instants; an unusable text becomes null."""
-    return derive(raw_bars, timestamp=clock.parse_instant("timestamp"))
+    return derive_once(raw_bars, "timestamp", clock.parse_instant("timestamp"))
 
 
 def timed_rows(raw_bars: DataFrame) -> DataFrame:
     """The rows with a usable ``timestamp`` text, parsed."""
-    return derive_known(raw_bars, "timestamp", clock.parse_instant("timestamp"))
+    return parse_timestamps(raw_bars).where("timestamp IS NOT NULL")
 
 
 def with_local_time(bars: DataFrame, instruments: DataFrame, spread: str = "timestamp") -> DataFrame:

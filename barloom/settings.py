@@ -37,7 +37,7 @@ class Layout:
     """How long series are cut into pieces of work. Set a field with the Spark setting ``spark.barloom.<field>``.
 
     Attributes:
-        chunk_rows: rows of a series, or slots of its grid, that are windowed together.
+        chunk_rows: rows of a series, slots of its grid or lines of a file that are worked on together.
         cell_minutes: chunks are assembled from whole cells of this much time.
         bucket_minutes: stretch of a series over which a running value advances before it is handed on.
         salts: ways in which a series is split when it meets a table with one row per series.

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def _jvm_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _jvm_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,7 +29,11 @@ def qualified(spark: SparkSession, path: str) -> str:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = _open(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    if not (statuses := system.globStatus(location)):
+        return []
+    # The paths are joined in the JVM, because fetching them one by one takes several calls for each.
+    paths = _jvm_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return _jvm_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
 
 def create_until_exit(spark: SparkSession, path: str) -> None:

@@ -194,3 +194,9 @@ def test_tuning_purges_before_both_boundaries_and_stops_when_time_is_up(spark):
     folds = frame(spark, [("A", "rolling", 1, 0, 503, 700)], FOLDS)
     trials = tuning.run_trials(design(spark, *planted()), folds, INPUTS, settings)
     assert values(trials, "trial", "fit_rows", "validate_rows", order="trial") == [(1, 397, 100), (2, 397, 100)]
+
+
+def test_penalties_are_reported_only_for_the_learner_that_applies_them(spark, layout):
+    layout(task_fit_rows=100)
+    trials = frame(spark, [(rows, as_json(BoostingParams())) for rows in (100, 101)], "fit_rows bigint, params string")
+    assert values(tuning.spelled_out(trials), "reg_alpha", "reg_lambda", order="fit_rows") == [(0, 1), (None, None)]

@@ -16,6 +16,7 @@ from barloom.operators.partitioning import join_per_series, join_ranges
 from barloom.operators.quality import stored_extent, timed_rows
 from barloom.queries import features
 from barloom.settings import FeatureSettings
+from barloom.sources.csv_files import HEADER, import_bars
 from barloom.sources.tables import read_table
 from tests.market import frame, instrument
 
@@ -66,6 +67,14 @@ def test_no_task_gets_much_of_a_long_series(one_long_series, name):
     assert result["task"].to_pandas().value_counts().max() < 0.3 * ROWS
 
 
+def test_many_tasks_parse_one_long_csv_file(spark):
+    lines = [",".join(HEADER), *(f"2024-01-01 00:00:00,1,2,3,4,{line}" for line in range(1, ROWS + 1))]
+    bars = import_bars(frame(spark, [("A_M1.csv", "\n".join(lines))], "csv_files"))
+    result = bars.select("line", "volume", F.spark_partition_id().alias("task")).toArrow().to_pandas()
+    assert len(result) == ROWS and (result.line == result.volume).all()
+    assert result.task.value_counts().max() < 0.3 * ROWS
+
+
 def test_adaptive_execution_can_split_a_series_join_further(one_long_series, configure, layout, capsys):
     layout(salts=1)
     configure(

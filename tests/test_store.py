@@ -1,11 +1,12 @@
 """Versioned tables, the scratch folder and settings."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from barloom import settings
-from barloom.sources import store
+from barloom.sources import filesystem, store
 from barloom.sources.scratch import materialize, shared_folder
 from barloom.sources.store import Table
 from tests.comparing import values
@@ -59,6 +60,16 @@ def test_state_stays_in_few_folders_and_a_retry_still_sees_the_state_before_it(s
     assert contents(table) == ["idle", "012345"]
 
 
+def test_superseded_versions_are_not_opened(spark, folder, monkeypatch):
+    for version in range(50):
+        Path(f"{folder}/{version:08d}-{version:08d}-0001").mkdir(parents=True)
+        Path(f"{folder}/{version:08d}-{version:08d}-0001/_SUCCESS").touch()
+    table, opened, exists = Table(spark, folder, SCHEMA), [], filesystem.exists
+    table.replace(frame(spark, [(1, "a")], SCHEMA))
+    monkeypatch.setattr(filesystem, "exists", lambda *arguments: opened.append(arguments) or exists(*arguments))
+    assert contents(table) == ["a"] and len(opened) == 1
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
