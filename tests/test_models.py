@@ -141,6 +141,15 @@ def test_without_training_rows_a_model_stays_neutral(spark):
     assert set(values(held_out(design(spark, *planted()), train_end=0), "y_pred")) == {0}
 
 
+def test_fits_on_a_long_range_get_tasks_of_their_own_and_come_out_the_same(spark, layout):
+    rows, placed = design(spark, *planted()), ("*", "spark_partition_id() AS task")
+    shared = fitted(rows).selectExpr(*placed).toArrow().sort_by("model")
+    layout(task_fit_rows=600)
+    apart = fitted(rows).selectExpr(*placed).toArrow().sort_by("model")
+    assert [len(models["task"].unique()) for models in (shared, apart)] == [1, len(MODELS)]
+    assert shared.drop_columns("task").equals(apart.drop_columns("task"))
+
+
 def test_fits_depend_on_neither_test_rows_nor_partitioning(spark):
     features, labels, weights = planted()
     first = fitted(design(spark, features, labels, weights)).toArrow()
