@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -57,6 +59,23 @@ def prepare(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change runtime settings for the length of a block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    changed = {key: value for key, value in previous.items() if value != settings[key]}
+    for key in changed:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key, value in changed.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """Partitions for a stage that does far more work than its input's size suggests.
 
@@ -69,7 +88,7 @@ def task_count(spark: SparkSession, per_core: int = 1) -> int:
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark jobs at once, so that one keeps the executors busy while another is between stages."""
     with ThreadPoolExecutor(Layout.of(spark).parallel_jobs) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         try:
             return [each.result() for each in running]
         finally:

@@ -43,3 +43,9 @@ def create_until_exit(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application made for itself, with everything in it."""
+    system, location = _open(spark, path)
+    system.delete(location, True)

@@ -7,6 +7,8 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,8 @@ from barloom.sources import filesystem
 
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_job_folders: ContextVar[list[str] | None] = ContextVar("job_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,10 +51,51 @@ def ensure_checkpoint_folder(spark: SparkSession) -> None:
 
 def materialize(rows: DataFrame, name: str, **options: str) -> DataFrame:
     """Compute ``rows`` once and read them back, which cuts their lineage and tells the optimiser their true size."""
-    prepare(rows.sparkSession)
-    path = scratch_path(rows.sparkSession, name)
+    spark = rows.sparkSession
+    prepare(spark)
+    path = scratch_path(spark, name)
     rows.write.options(**options).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _remembered(spark.read.schema(rows.schema).parquet(path), path)
+
+
+def materialize_by(rows: DataFrame, name: str, key: str, buckets: int, **options: str) -> DataFrame:
+    """``materialize`` into buckets, so that joining or grouping the result by ``key`` does not shuffle it."""
+    spark = rows.sparkSession
+    prepare(spark)
+    path, entry = scratch_path(spark, name), f"barloom_{uuid.uuid4().hex}"
+    rows.write.format("parquet").options(path=path, **options).bucketBy(buckets, key).saveAsTable(entry)
+    try:
+        return _remembered(spark.table(entry), path)
+    finally:
+        # Spark learns of buckets only through its catalog. The frame keeps that knowledge once the entry is gone.
+        spark.sql(f"DROP TABLE {entry}")
+
+
+def _remembered(table: DataFrame, path: str) -> DataFrame:
+    _table_folders[table] = path
+    if (folders := _job_folders.get()) is not None:
+        folders.append(path)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of materialized results that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if path := _table_folders.pop(table, None):
+            filesystem.remove(table.sparkSession, path)
+
+
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free everything that is materialized within a block when it ends. For jobs that write their own output."""
+    folders: list[str] = []
+    outer = _job_folders.set(folders)
+    try:
+        yield
+    finally:
+        _job_folders.reset(outer)
+        for path in folders:
+            filesystem.remove(spark, path)
 
 
 @contextmanager
