@@ -28,7 +28,7 @@ class SubsequenceKernel:
 
     lengths: tuple[int, ...] = (4,)
     max_gaps: int = 2
-    decay: float = 0.8
+    decay: float = 0.6
     power: int = 2
 
     def __post_init__(self) -> None:

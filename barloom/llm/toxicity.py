@@ -4,8 +4,8 @@ The machine classifies sentences. The kernel of two sentences is the sum of the
 Nyström landmarks reduce it to a fixed number of features. A text is as toxic as its worst sentence, so an insult is not
 drowned by a long clean text around it.
 
-Labels may be given for sentences or for longer texts. Every sentence of a clean text is clean. The sentence that makes
-a toxic text toxic is first guessed from how its words go with the labels, and then chosen anew by the machine.
+Labels may be given for sentences or for longer texts. Every sentence of a clean text is clean. Of a toxic text, the
+sentences that count as toxic are those with a word that plainly goes with the label, and at least its most suspect one.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ from barloom.llm.texts import MEGABYTE, Words, per_text
 _SENTENCE_WORDS = 8
 _LONGEST_WORD = 40
 _SHORTEST_SPELLED_WORD = 3
-_RANDOM_CLEAN_SENTENCES = 3000
+_SENTENCES_PER_LABEL = 3000
+# How often an insult is found in clean texts, relative to a neutral word.
+_INSULTS_IN_CLEAN_TEXTS = 0.02
 
 
 @dataclass(frozen=True)
@@ -127,12 +129,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 def train(
     sample: Sample,
     kernel: SubsequenceKernel = SubsequenceKernel(),
-    landmark_count: int = 768,
-    cost: float = 3.0,
-    refits: int = 3,
+    landmark_count: int = 512,
+    cost: float = 1.0,
+    refits: int = 2,
     seed: int = 7,
 ) -> ToxicityModel:
-    """Fit the machine ``refits`` times, each time on the sentences that the last fit found worst.
+    """Fit the machine ``refits`` times, each time adding the clean sentences that the last fit found worst.
 
     Every training sentence is also shown with a letter inserted into each word, which widens the margin in the
     direction that disguised insults take.
@@ -141,8 +143,7 @@ def train(
     if toxic.all() or not toxic.any():
         return ToxicityModel(kernel, [], np.empty(0), 0.0, 0.0, np.log((toxic.sum() + 1) / ((~toxic).sum() + 9)))
     sentences = Sentences.of(sample.texts)
-    suspicion, clean_uses = _suspicion(sentences, toxic)
-    landmarks = _landmarks(sentences.words, suspicion, clean_uses, kernel, landmark_count)
+    landmarks, suspicion = _landmarks(sentences.words, *_evidence(sentences, toxic), kernel, landmark_count)
     values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks).astype(np.float64))
     whitening = (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
 
@@ -156,36 +157,55 @@ def train(
         return np.concatenate(sums)
 
     _, worst = sentences.worst(suspicion, np.maximum)
-    clean = random.permutation(np.flatnonzero(~toxic[sentences.owners]))[:_RANDOM_CLEAN_SENTENCES]
+    # Evidence is plain if hardly any of so many words would gather as much by chance.
+    plain = np.maximum.reduceat(suspicion[sentences.slots], sentences.starts) > np.log(len(suspicion))
+    plain = random.permutation(np.flatnonzero(plain & toxic[sentences.owners]))[:_SENTENCES_PER_LABEL]
+    clean = random.permutation(np.flatnonzero(~toxic[sentences.owners]))[:_SENTENCES_PER_LABEL]
+    chosen = np.concatenate([plain, clean, worst[toxic]])
     for _ in range(refits):
-        clean = np.union1d(clean, worst[~toxic])
-        chosen = np.append(worst[toxic], clean)
+        chosen = np.union1d(chosen, worst[~toxic])
         weights, bias = _support_vector_machine(features(chosen), np.tile(toxic[sentences.owners[chosen]], 2), cost)
-        coefficients = whitening @ weights
+        coefficients = (whitening @ weights).astype(np.float32)
         highest, worst = sentences.worst(kernel.weighted_sums(sentences.words, landmarks, coefficients))
-    return ToxicityModel(kernel, landmarks, coefficients, bias, *_calibration(np.tanh(highest + bias), toxic, sample.weights))
+    slope, intercept = _calibration(np.tanh(highest + bias), toxic, sample.weights)
+    return ToxicityModel(kernel, landmarks, coefficients, bias, slope, intercept)
 
 
-def _suspicion(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, a cautious estimate of how much likelier it is in a toxic text, and its number of clean texts."""
-    owners = np.repeat(sentences.owners.astype(np.int64), np.diff(sentences.starts, append=len(sentences.slots)))
-    uses = np.sort(owners * len(sentences.words) + sentences.slots)
-    text, word = np.divmod(uses[run_starts(uses)], len(sentences.words))
-    bad, good = (np.bincount(word[side[text]], minlength=len(sentences.words)) for side in (toxic, ~toxic))
-    # The lower end of the Wilson interval, two deviations wide, of the toxic share of the texts that have the word.
-    seen = bad + good
-    return (bad + 2 - 2 * np.sqrt(bad * good / np.maximum(seen, 1) + 1)) / (seen + 4), good
+def _evidence(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the log likelihood ratio of being an insult to being neutral, and its number of clean texts.
+
+    A word counts in no more toxic texts than it has different neighbours there, or the near copies of one toxic text
+    would incriminate all its words.
+    """
+    slots, size = sentences.slots, len(sentences.words)
+    owners = np.repeat(sentences.owners, np.diff(sentences.starts, append=len(slots)))
+
+    def distinct(partners: np.ndarray, where: np.ndarray) -> np.ndarray:
+        pairs = np.sort(partners[where].astype(np.int64) * size + slots[where])
+        return np.bincount(pairs[run_starts(pairs)] % size, minlength=size)
+
+    bad, good = distinct(owners, toxic[owners]), distinct(owners, ~toxic[owners])
+    usual = good.sum() / (good.sum() + bad.sum())
+    rare = usual * _INSULTS_IN_CLEAN_TEXTS
+    bad = np.minimum.reduce([bad, *(distinct(np.roll(slots, shift), toxic[owners]) for shift in (1, -1))])
+    return bad * np.log((1 - rare) / (1 - usual)) + good * np.log(rare / usual), good
 
 
 def _landmarks(
-    words: list[str], suspicion: np.ndarray, clean_uses: np.ndarray, kernel: SubsequenceKernel, count: int
-) -> list[str]:
-    """The most suspect words, and as many words of clean texts that could most often be mistaken for them."""
-    suspects = np.argsort(-suspicion, kind="stable")[: count // 2]
+    words: list[str], evidence: np.ndarray, clean_uses: np.ndarray, kernel: SubsequenceKernel, count: int
+) -> tuple[list[str], np.ndarray]:
+    """The most suspect words with as many clean words that could be mistaken for them, and every word's suspicion.
+
+    A suspect word shares in the evidence against those like it, so the rare forms of one insult support each other.
+    """
+    suspects = np.argsort(-evidence, kind="stable")[: count // 2]
     others = np.setdiff1d(np.flatnonzero(clean_uses), suspects)
-    likeness = kernel.weighted_sums(*([words[slot] for slot in some] for some in (others, suspects)), suspicion[suspects] ** 2)
+    spelled, against = [words[slot] for slot in suspects], evidence[suspects].clip(0).astype(np.float32)
+    likeness = kernel.weighted_sums([words[slot] for slot in others], spelled, against)
     lookalikes = others[np.argsort(-likeness * np.sqrt(clean_uses[others]), kind="stable")[: count - len(suspects)]]
-    return [words[slot] for slot in (*suspects, *lookalikes)]
+    suspicion = evidence.copy()
+    suspicion[suspects] = np.where(against > 0, kernel.weighted_sums(spelled, spelled, against), evidence[suspects])
+    return spelled + [words[slot] for slot in lookalikes], suspicion
 
 
 def _disguised(word: str, random: np.random.Generator) -> str:
