@@ -23,6 +23,14 @@ from barloom.llm.tables import read_table, read_vocabulary
 from barloom.llm.toxicity import fit_toxicity, score_toxicity
 from barloom.sources.scratch import scratch_path
 
+# The places that ``balanced_shards`` gives, stated for DuckDB with one running sum over all rows.
+SHARD_PLACES = """
+WITH sized AS (SELECT doc_id, coalesce(strlen(text), 0) + 8 AS size FROM documents),
+cut AS (
+    SELECT *, CAST((2 * sum(size) OVER (ORDER BY doc_id) - size) * 24 // (2 * sum(size) OVER ()) AS INT) AS shard
+    FROM sized)
+SELECT *, row_number() OVER (PARTITION BY shard ORDER BY doc_id) - 1 AS slot FROM cut"""
+
 _CHAT_DIGEST = pa.schema(
     {
         "conv_id": pa.int64(),
