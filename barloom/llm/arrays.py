@@ -23,6 +23,20 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def sorted_distinct(arrays: Sequence[np.ndarray]) -> np.ndarray:
+    """Every value of some arrays once, in ascending order."""
+    values = np.concatenate(arrays)
+    values.sort()
+    return values[run_starts(values)]
+
+
+def grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key, none of which may be negative, with its positions; both in ascending order."""
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    starts = run_starts(keys[order])
+    return zip(keys[order[starts]].tolist(), np.split(order, starts)[1:])
+
+
 def hashes(values: Iterable[bytes]) -> np.ndarray:
     """An unsigned 64-bit hash of each value, the same in every process."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64)
@@ -37,7 +51,7 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def pack(rows: pa.RecordBatch) -> bytes:
     """Rows as one compressed value. Small rows that share a destination shuffle far more cheaply this way."""
-    return zstandard.compress(rows.serialize())
+    return zstandard.compress(rows.serialize(), 1)
 
 
 def unpack(bundle: pa.Scalar, schema: pa.Schema) -> pa.RecordBatch:
@@ -47,10 +61,8 @@ def unpack(bundle: pa.Scalar, schema: pa.Schema) -> pa.RecordBatch:
 
 def bundles(rows: pa.RecordBatch, destinations: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The distinct destinations in ascending order, and the rows bound for each, packed in their given order."""
-    order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
-    starts = run_starts(destinations[order])
-    packed = [pack(rows.take(members)) for members in np.split(order, starts)[1:]]
-    return destinations[order[starts]].astype(np.int64), pa.array(packed, pa.binary())
+    packed = {destination: pack(rows.take(members)) for destination, members in grouped(destinations)}
+    return np.fromiter(packed, np.int64), pa.array(packed.values(), pa.binary())
 
 
 def whole_groups(

@@ -8,7 +8,7 @@ Encoding takes three steps:
    blocks that have it.
 3. The ids are joined to their block and put in the order of the positions, which never leave their files.
 
-Decoding joins each id to the table of token bytes and puts the pieces together by position.
+Decoding joins each id to the table of token bytes where the ids lie: the table is broadcast, and indexed by id.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from __future__ import annotations
 import base64
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import count
+from itertools import accumulate, chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,8 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from barloom.llm.arrays import bundles, hashes, pack, unpack
-from barloom.llm.shuffles import staged
+from barloom.llm.arrays import grouped, hashes, pack, run_starts, unpack
 from barloom.llm.texts import MEGABYTE, portions, whole_text
 from barloom.operators.partitioning import spread_out
 from barloom.session import task_count
@@ -40,8 +38,10 @@ from barloom.sources.scratch import materialize_by
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY_BYTES = 64 * MEGABYTE
 
-_WORDS = pa.schema({"slot": pa.int32(), "word": pa.binary()})
-_IDS = pa.schema({"slot": pa.int32(), "ids": pa.list_(pa.int32())})
+# Words and their ids travel end to end with their lengths, which compress far better than offsets.
+_WORDS = pa.schema({"lengths": pa.list_(pa.int32()), "joined": pa.binary()})
+_IDS = pa.schema({"lengths": pa.list_(pa.int32()), "joined": pa.list_(pa.int32())})
+_IDS_AT_ONCE = 1 << 20
 _FEWEST_WORD_BUCKETS = 64
 _MOST_FILE_BUCKETS = 100_000
 
@@ -77,13 +77,13 @@ def encode(
     word_buckets = max(_FEWEST_WORD_BUCKETS, 4 * task_count(spark))
     split = documents.select("doc_id", whole_text().alias("text")).mapInArrow(
         partial(_split_blocks, pattern=pattern, block_bytes=block_bytes, buckets=word_buckets),
-        f"block bigint, {doc_id}, slots array<int>, bucket bigint, words binary",
+        f"block bigint, {doc_id}, slots array<int>, routes array<int>, bucket bigint, words binary",
     )
     split = materialize_by(split, "words", "block", min(task_count(spark), _MOST_FILE_BUCKETS), compression="zstd")
 
     words = spread_out(split.where("bucket IS NOT NULL").select("bucket", "block", "words"), "bucket")
-    encoded = words.groupBy("bucket").applyInArrow(encode_bucket, "block bigint, encoded binary")
-    positions = split.where("bucket IS NULL").select("block", "doc_id", "slots")
+    encoded = words.groupBy("bucket").applyInArrow(encode_bucket, "block bigint, bucket bigint, encoded binary")
+    positions = split.where("bucket IS NULL").select("block", "doc_id", "slots", "routes")
     joined = positions.groupBy("block").cogroup(encoded.groupBy("block"))
     return joined.applyInArrow(_assemble_ids, f"{doc_id}, ids array<int>")
 
@@ -94,18 +94,15 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     Null and empty lists give no bytes, and a list with a null or unknown id gives null. Repeated rows each get a
     result. Other columns are kept, except one called ``decoded``, and an empty table gives an empty one.
     """
-    others = encoded.drop("ids", "decoded")
-    carried = F.struct(F.lit(True), *(F.col("`" + name.replace("`", "``") + "`") for name in others.columns))
-    exploded = encoded.select(carried.alias("carried"), F.posexplode_outer("ids").alias("position", "token_id"))
-    table = pa.table({"piece": list(_bounded(ranks)), "token_id": pa.array(ranks.values(), pa.int32())})
-    token_bytes = staged(encoded.sparkSession.createDataFrame(table).coalesce(1), "token-bytes")
-    pieces = exploded.join(F.broadcast(token_bytes), "token_id", "left").selectExpr(
-        "if(position > 0, NULL, carried) AS carried",
-        "coalesce(position, 0) AS position",
-        "if(position IS NULL, X'', piece) AS piece",
-    )
-    schema = StructType(list(others.schema)).add("decoded", "binary")
-    return pieces.mapInArrow(partial(_assemble_bytes, names=schema.names), schema)
+    token_bytes = encoded.sparkSession.sparkContext.broadcast(_token_bytes(_bounded(ranks)))
+
+    @F.arrow_udf("binary")
+    def join_pieces(lists: pa.Array) -> pa.Array:
+        starts = run_starts(lists.offsets.to_numpy()[:-1] // _IDS_AT_ONCE).tolist()
+        parts = (lists[start:end] for start, end in pairwise([*starts, len(lists)]))
+        return pa.concat_arrays([_joined_pieces(part, token_bytes.value) for part in parts])
+
+    return encoded.drop("decoded").withColumn("decoded", join_pieces(F.coalesce("ids", F.array()))).drop("ids")
 
 
 def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -145,67 +142,71 @@ def _bounded(ranks: Mapping[bytes, int]) -> dict[bytes, int]:
 def _split_blocks(
     batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each block, a row per text with the slot at each position, and a row per bucket with its distinct words."""
-    find_words, blocks = regex.compile(pattern).findall, count(TaskContext.get().partitionId() << 32)
+    blocks = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
-        types = (pa.int64(), batch["doc_id"].type, pa.list_(pa.int32()), pa.int64(), pa.binary())
-        schema = pa.schema(zip(("block", "doc_id", "slots", "bucket", "words"), types))
-        for part in portions(batch["text"], block_bytes):
-            block, slot_of = next(blocks), defaultdict(count().__next__)
-            slots = [np.fromiter(map(slot_of.__getitem__, find_words(text.as_py())), np.int32) for text in batch["text"][part]]
-            yield _rows_of_block(schema, block, doc_id=batch["doc_id"][part], slots=slots)
-            words = [word.encode() for word in slot_of]
-            bucket, packed = bundles(pa.record_batch([np.arange(len(words)), words], _WORDS), hashes(words) % buckets)
-            yield _rows_of_block(schema, block, bucket=bucket, words=packed)
+        types = (pa.int64(), batch["doc_id"].type, pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int64(), pa.binary())
+        schema = pa.schema(zip(("block", "doc_id", "slots", "routes", "bucket", "words"), types))
+        for part, block in zip(portions(batch["text"], block_bytes), blocks):
+            for columns in _split_block(batch[part], regex.compile(pattern), buckets):
+                size = len(next(iter(columns.values())))
+                columns["block"] = np.full(size, block)
+                yield pa.record_batch([columns.get(field.name, pa.nulls(size, field.type)) for field in schema], schema)
 
 
-def _rows_of_block(schema: pa.Schema, block: int, **columns) -> pa.RecordBatch:
-    size = len(next(iter(columns.values())))
-    columns["block"] = np.full(size, block)
-    return pa.record_batch([columns.get(field.name, pa.nulls(size, field.type)) for field in schema], schema)
+def _split_block(texts: pa.RecordBatch, pattern: regex.Pattern, buckets: int) -> Iterator[dict]:
+    """A row per text with the slot at each position, one with the bucket of each slot, and the words of each bucket."""
+    slot_of = defaultdict(count().__next__)
+    slots = [np.fromiter(map(slot_of.__getitem__, pattern.findall(text.as_py())), np.int32) for text in texts["text"]]
+    yield {"doc_id": texts["doc_id"], "slots": slots}
+
+    words = np.array([word.encode() for word in slot_of], object)
+    routes = (hashes(words) % buckets).astype(np.int32)
+    yield {"routes": [routes]}
+    sent = {bucket: words[members].tolist() for bucket, members in grouped(routes)}
+    packed = [pack(pa.record_batch([[list(map(len, some))], [b"".join(some)]], _WORDS)) for some in sent.values()]
+    yield {"bucket": list(sent), "words": packed}
 
 
 def _encode_words(requests: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]) -> Iterator[pa.RecordBatch]:
     """Answer the words that each block has in one bucket with their ids."""
     known: dict[bytes, list[int]] = {}
+
+    def answered(bundle: pa.Scalar) -> bytes:
+        lengths, joined = (column[0].as_py() for column in unpack(bundle, _WORDS))
+        words = [joined[start:end] for start, end in pairwise(accumulate(lengths, initial=0))]
+        known.update((word, merge_word(word, ranks)) for word in words if word not in known)
+        ids = [known[word] for word in words]
+        return pack(pa.record_batch([[list(map(len, ids))], [list(chain.from_iterable(ids))]], _IDS))
+
     for batch in requests:
-        answers = []
-        for bundle in batch["words"]:
-            asked = unpack(bundle, _WORDS)
-            words = asked["word"].to_numpy(zero_copy_only=False)
-            known.update((word, merge_word(word, ranks)) for word in words if word not in known)
-            answers.append(pack(pa.record_batch([asked["slot"], [known[word] for word in words]], _IDS)))
-        yield pa.record_batch({"block": batch["block"], "encoded": pa.array(answers, pa.binary())})
+        yield batch.select(["block", "bucket"]).append_column("encoded", pa.array(map(answered, batch["words"]), pa.binary()))
 
 
-def _assemble_ids(texts: pa.Table, answers: pa.Table) -> pa.Table:
+def _assemble_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
     """The ids of each text of one block: those of its words, in the order of their positions."""
-    encoded = pa.Table.from_batches([unpack(bundle, _IDS) for bundle in answers["encoded"]], _IDS)
-    slots = texts["slots"].combine_chunks()
-    by_position = encoded.sort_by("slot")["ids"].combine_chunks().take(slots.values)
-    ids = pa.ListArray.from_arrays(by_position.offsets.take(slots.offsets), by_position.values)
-    return pa.table({"doc_id": texts["doc_id"], "ids": ids})
+    encoded = pa.Table.from_batches([unpack(bundle, _IDS) for bundle in answers.sort_by("bucket")["encoded"]], _IDS)
+    lengths, joined = (pc.list_flatten(column).combine_chunks() for column in encoded)
+    answered = pa.ListArray.from_arrays(_offsets(lengths.to_numpy()), joined)
+    routes = pc.list_flatten(block["routes"]).to_numpy()
+    by_slot = answered.take(np.argsort(np.argsort(routes, kind="stable")))
 
+    texts = block.filter(block["slots"].is_valid())
+    ids = [by_slot.take(slots.values).values for slots in texts["slots"]]
+    lists = pa.ListArray.from_arrays(_offsets(list(map(len, ids))), pa.concat_arrays(ids))
+    return pa.table({"doc_id": texts["doc_id"], "ids": lists})
 
-def _assemble_bytes(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Put together the pieces of each row, which a broadcast join leaves next to each other."""
-    unfinished: list[pa.RecordBatch] = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["position"].to_numpy() == 0)
-        if len(starts):
-            yield _join_pieces(pa.concat_batches([*unfinished, batch.slice(0, starts[-1])]), names)
-            unfinished = [batch.slice(starts[-1])]
-        else:
-            unfinished.append(batch)
-    if unfinished:
-        yield _join_pieces(pa.concat_batches(unfinished), names)
-
-
-def _join_pieces(pieces: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
-    position = pieces["position"].to_numpy()
-    if not ((position[1:] == 0) | (np.diff(position) == 1)).all():
-        raise RuntimeError("the pieces of a text arrived out of order")
-    starts = np.flatnonzero(position == 0)
-    lists = pa.ListArray.from_arrays(np.append(starts, len(position)).astype(np.int32), pieces["piece"])
-    decoded = pc.binary_join(lists, pa.scalar(b"", pieces["piece"].type))
-    return pa.record_batch([*pieces["carried"].take(starts).flatten()[1:], decoded], names)
+
+def _token_bytes(ranks: Mapping[bytes, int]) -> pa.Array:
+    """The bytes of the token with each id, null for an id that is not in use, and one more null at the end."""
+    pieces = {token_id: piece for piece, token_id in ranks.items()}
+    return pa.array(map(pieces.get, range(max(pieces) + 2)), pa.binary())
+
+
+def _joined_pieces(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(token_bytes) - 1
+    pieces = token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    return pc.binary_join(pa.ListArray.from_arrays(_offsets(lists.value_lengths().to_numpy()), pieces), b"")
+
+
+def _offsets(lengths: Sequence[int]) -> np.ndarray:
+    return np.append(0, np.cumsum(lengths)).astype(np.int32)

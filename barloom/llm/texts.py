@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,10 @@ def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive slices of whole texts. Each has at most ``size`` bytes, not counting its last text."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
     starts = run_starts((np.cumsum(lengths) - lengths) // size).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    for start, end in pairwise([*starts, len(texts)]):
+        yield slice(start, end)
+        # Arrow would keep what it has freed, where NumPy cannot use it, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, portion: int = 8 * MEGABYTE) -> Column:
