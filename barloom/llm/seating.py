@@ -21,7 +21,7 @@ class TableSampler:
     """The distribution of a dish's number of tables, for one discount between 0 and 1."""
 
     def __init__(self, discount: float) -> None:
-        logs = np.zeros(1)
+        self.discount, logs = discount, np.zeros(1)
         self.exact = np.zeros((_EXACT_CUSTOMERS + 1, _EXACT_CUSTOMERS + 1))
         for seated in range(1, _EXACT_CUSTOMERS):
             joins = logs + np.log(seated - discount * np.arange(1, seated + 1))
@@ -34,13 +34,20 @@ class TableSampler:
         ratios = (1 - rest**discount) / discount
         self.shares = np.concatenate([[0], ratios * grid / (1 - rest), [1]])
         self.ratios = np.concatenate([[1 / discount], ratios, [0]])
+        self.choices = np.arange(1, _EXACT_CUSTOMERS)
+        self.errors = self._limit(_EXACT_CUSTOMERS, self.choices) - self.exact[-1, 1:-1]
 
     def log_ratio(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """The logarithm of S(c, t + 1) / S(c, t) for t below c: from the recurrence, or for many customers its limit."""
+        """The logarithm of S(c, t + 1) / S(c, t) for t below c.
+
+        Up to 256 customers it comes from the recurrence. Beyond, it is its limit less that limit's error, which is
+        c**-d times a function of t / c**d, and so is known from the last exact row.
+        """
         result = self.exact[np.minimum(customers, _EXACT_CUSTOMERS), np.minimum(tables, _EXACT_CUSTOMERS)]
         many = np.flatnonzero(customers > _EXACT_CUSTOMERS)
-        share = (tables[many] - 1) / (customers[many] - 1)
-        result[many] = np.log(np.interp(share, self.shares, self.ratios) / tables[many])
+        scale = (_EXACT_CUSTOMERS / customers[many]) ** self.discount
+        error = scale * np.interp(scale * (tables[many] + 0.5) - 0.5, self.choices, self.errors)
+        result[many] = self._limit(customers[many], tables[many]) - error
         return result
 
     def draw(self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -62,6 +69,9 @@ class TableSampler:
             tables[shared[some][dish[won]]] = choice[won]
         return tables
 
+    def _limit(self, customers: np.ndarray | int, tables: np.ndarray) -> np.ndarray:
+        return np.log(np.interp((tables - 1) / (customers - 1), self.shares, self.ratios) / tables)
+
     def _modes(self, customers: np.ndarray, log_rates: np.ndarray) -> np.ndarray:
         low, high = np.ones_like(customers), customers.copy()
         undecided = np.arange(len(customers))
