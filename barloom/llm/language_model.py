@@ -13,7 +13,7 @@ only the parent's totals.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -25,14 +25,14 @@ from barloom.llm.arrays import bundles, pack, unpack
 from barloom.llm.seating import TableSampler
 from barloom.llm.shuffles import staged
 from barloom.llm.texts import MEGABYTE, whole_text
-from barloom.llm.word_pairs import BLOCK_COLUMNS, Block, count_pairs, in_order_of
+from barloom.llm.word_pairs import BLOCK_COLUMNS, Pairs, count_pairs, in_order_of, pack_numbers, unpack_numbers
 from barloom.sources.scratch import release
 
 # What a shard knows of a word: its count and, for each sample, its restaurant's tables and its weight in the parent.
 VOCABULARY = pa.schema(
-    {"word": pa.uint64(), "count": pa.int64(), "tables": pa.list_(pa.int64()), "parent_weight": pa.list_(pa.float64())}
+    {"word": pa.int64(), "count": pa.int64(), "tables": pa.list_(pa.int64()), "parent_weight": pa.list_(pa.float64())}
 )
-_REPORT = pa.schema({"word": pa.uint64(), "count": pa.int64(), "tables": pa.int64(), "parent_customers": pa.int64()})
+_REPORT = pa.schema({"word": pa.int64(), "count": pa.int64(), "tables": pa.int64(), "parent_customers": pa.int64()})
 _REPLY = pa.schema({"auxiliary": pa.float32(), "parent_weight": pa.float64()})
 _TOTALS = ("tokens", "distinct_words", "customers", "tables")
 _SHORTEST_SIDE, _LONGEST_SIDE = 5, 2048
@@ -81,7 +81,7 @@ class LanguageModel:
     """A fitted model.
 
     Attributes:
-        blocks: the word pairs with their counts, and their tables summed over the samples.
+        blocks: the word pairs with their counts, and their ``tables`` summed over the samples.
         vocabulary: for each ``shard``, the bundle ``known`` of ``VOCABULARY`` rows.
         parents: the parent restaurant of each sample.
     """
@@ -115,13 +115,14 @@ def fit_language_model(documents: DataFrame, prior: PitmanYor = PitmanYor()) ->
 
     def sum_tables(row: pa.Table, replies: pa.Table) -> pa.Table:
         """Draw the kept seatings again from the replies that led to them, which is cheaper than storing them."""
-        block, number = Block.read(row), row["block"][0].as_py()
-        kept = sweeps[-prior.samples - 1 : -1]
-        seatings = (each.seat(block, number, replies.filter(replies["sweep"].to_numpy() == each.number - 1)) for each in kept)
-        return pa.table(replace(block, tables=sum(seatings)).row(number))
+        pairs, sent_in = Pairs.read(row), replies["sweep"].to_numpy()
+        tables = sum(sweep.seat(row, pairs, replies.filter(sent_in == sweep.number - 1)) for sweep in kept)
+        return row.append_column("tables", [[pack_numbers(tables)]])
 
+    kept = sweeps[-prior.samples - 1 : -1]
     replies = reduce(DataFrame.union, states[-prior.samples - 1 : -1]).where("block IS NOT NULL")
-    blocks = staged(counted.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(sum_tables, BLOCK_COLUMNS), "seatings")
+    blocks = counted.groupBy("block").cogroup(replies.groupBy("block"))
+    blocks = staged(blocks.applyInArrow(sum_tables, f"{BLOCK_COLUMNS}, tables binary"), "seatings")
     samples = reduce(DataFrame.union, states[-prior.samples :]).where("block IS NULL")
     vocabulary = staged(samples.groupBy("shard").applyInArrow(_merge_samples, "shard bigint, known binary"), "vocabulary")
     release(counted, *states)
@@ -149,23 +150,28 @@ class _Sweep:
     number: int
     parent: Parent | None
 
-    def seat(self, block: Block, number: int, replies: pa.Table | None) -> np.ndarray:
-        """The tables of each pair of a block."""
+    def seat(self, row: pa.Table, pairs: Pairs, replies: pa.Table | None) -> np.ndarray:
+        """The tables of each pair of the block in a row."""
+        customers = unpack_numbers(row["counts"][0])
         if replies is None:
-            return np.rint(block.counts**self.prior.discount).astype(np.int64)
-        auxiliary, weights = (column.to_numpy() for column in in_order_of(block.words, replies, _REPLY, self.shards))
-        context, word = block.places()
-        rates = self.prior.discount * auxiliary[context] * self.parent.probability(weights, self.prior)[word]
-        return TableSampler(self.prior.discount).draw(block.counts, rates, self._random(1, number))
+            return np.rint(customers**self.prior.discount).astype(np.int64)
+        auxiliary, weights = (column.to_numpy() for column in in_order_of(pairs.words, replies, _REPLY, self.shards))
+        # Most pairs occur once, and a single customer has a single table.
+        tables, shared = np.ones_like(customers), np.flatnonzero(customers > 1)
+        context, word = Pairs(pairs.words, pairs.keys[shared]).places()
+        rates = self.prior.discount * auxiliary[context] * self.parent.probability(weights[word], self.prior)
+        random = self._random(1, row["block"][0].as_py())
+        tables[shared] = TableSampler(self.prior.discount).draw(customers[shared], rates, random)
+        return tables
 
     def report(self, row: pa.Table, replies: pa.Table | None) -> pa.Table:
         """Reseat one block, and tell each shard the counts and tables that its words have there."""
-        block, number = Block.read(row), row["block"][0].as_py()
-        tables, (context, word) = self.seat(block, number, replies), block.places()
-        summed = ((word, block.counts), (context, tables), (word, tables))
-        totals = [np.bincount(place, values, len(block.words)).astype(np.int64) for place, values in summed]
-        shards, reports = bundles(pa.record_batch([block.words, *totals], _REPORT), block.words % self.shards)
-        return pa.table({"shard": shards, "report": reports, "block": np.full(len(shards), number)})
+        pairs = Pairs.read(row)
+        tables, (context, word) = self.seat(row, pairs, replies), pairs.places()
+        summed = ((word, unpack_numbers(row["counts"][0])), (context, tables), (word, tables))
+        totals = [np.bincount(place, values, len(pairs.words)).astype(np.int64) for place, values in summed]
+        shards, reports = bundles(pa.record_batch([pairs.words, *totals], _REPORT), pairs.words % self.shards)
+        return pa.table({"shard": shards, "report": reports, "block": pa.repeat(row["block"][0], len(shards))})
 
     def reply(self, reported: pa.Table) -> pa.Table:
         """Reseat one shard of the parent restaurant, and answer the blocks."""

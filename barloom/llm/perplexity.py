@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from barloom.llm.arrays import bundles, pack, unpack
+from barloom.llm.arrays import bundles, grouped, pack, unpack
 from barloom.llm.language_model import VOCABULARY, LanguageModel, Parent, PitmanYor, text_bytes
 from barloom.llm.texts import portions, whole_text
-from barloom.llm.word_pairs import PORTION_BYTES, Block, Tokens, distinct_words, in_order_of
+from barloom.llm.word_pairs import PORTION_BYTES, Pairs, in_order_of, pack_numbers, pairs_by_block, unpack_numbers, words_in
 
-_ASKED = pa.schema({"word": pa.uint64()})
+_SENT = "cell bigint, words binary, keys binary, owners binary, ids binary"
+_ASKED = pa.schema({"word": pa.int64()})
 _KNOWN = VOCABULARY.remove(0)
 _SUMS = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
 
@@ -46,11 +47,11 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     scorer = _Scorer(model.prior, model.parents, model.side, to_arrow_type(id_type))
 
     texts = documents.select("doc_id", F.hash("doc_id").alias("salt"), whole_text().alias("text"))
-    tokens = texts.mapInArrow(lambda batches: scorer.send_tokens(batches, cells), "cell bigint, sent binary")
+    tokens = texts.mapInArrow(lambda batches: scorer.send_tokens(batches, cells), _SENT)
     asked = tokens.groupBy("cell").applyInArrow(lambda sent: scorer.ask(sent), "shard bigint, asked binary, cell bigint")
     replies = asked.groupBy("shard").cogroup(model.vocabulary.groupBy("shard"))
     replies = replies.applyInArrow(lambda rows, shard: scorer.answer(rows, shard), "cell bigint, shard bigint, reply binary")
-    copies = divided.selectExpr(f"explode(sequence(block, block + (cells - 1) * {blocks}, {blocks})) AS cell", "words", "pairs")
+    copies = divided.selectExpr("*", f"explode(sequence(block, block + (cells - 1) * {blocks}, {blocks})) AS cell")
     sums = tokens.groupBy("cell").cogroup(replies.unionByName(copies, True).groupBy("cell"))
     columns = ", ".join(f"{name} {kind}" for name, kind in {"doc_id": id_type.simpleString(), **_SUMS}.items())
     sums = sums.applyInArrow(lambda sent, known: scorer.partial_sums(sent, known), columns)
@@ -69,11 +70,11 @@ class _Scorer:
         """Bundle the tokens of each portion of the texts by cell."""
         for batch in batches:
             for part in portions(batch["text"], PORTION_BYTES):
-                yield self._bundled(batch[part], cells)
+                yield pa.RecordBatch.from_pylist(list(self._bundled(batch[part], cells)))
 
     def ask(self, sent: pa.Table) -> pa.Table:
         """Send each distinct word of a cell to its shard."""
-        words = distinct_words(self._unpacked(sent))
+        words = words_in(sent)
         shards, asked = bundles(pa.record_batch([words], _ASKED), words % self.side**2)
         return pa.table({"shard": shards, "asked": asked, "cell": pa.repeat(sent["cell"][0], len(shards))})
 
@@ -91,39 +92,53 @@ class _Scorer:
         if not len(sent):
             return pa.table({})
         discount, strength, samples = self.prior.discount, self.prior.strength, len(self.parents)
-        words, block = distinct_words(self._unpacked(sent)), Block.read(known.filter(known["shard"].is_null()))
+        words = words_in(sent)
         facts = in_order_of(words, known.filter(known["shard"].is_valid()), _KNOWN, self.side**2)
         counts = facts["count"].to_numpy()
         tables, weights = (facts[name].flatten().to_numpy().reshape(-1, samples) for name in ("tables", "parent_weight"))
-        to_parent = strength + discount * tables
-        in_parent = np.column_stack([each.probability(own, self.prior) for each, own in zip(self.parents, weights.T)])
+        to_parent = [strength + discount * own for own in tables.T]
+        in_parent = [parent.probability(own, self.prior) for parent, own in zip(self.parents, weights.T)]
         base = np.log10((counts + 1) / (self.parents[0].tokens + self.parents[0].distinct_words + 1))
+        keys, seated = self._seated(known.filter(known["shard"].is_null()), words)
 
-        place, in_block = pd.Index(words).get_indexer, pd.Index(block.words).get_indexer(words)
-        keys = np.append(block.keys, np.iinfo(np.int64).max)
-        seated = np.append(block.counts - discount * block.tables / samples, 0)
         sums = []
-        for tokens in self._unpacked(sent):
-            context, word = place(tokens["context"].to_numpy()), place(tokens["word"].to_numpy())
-            key = np.where(in_block[word] < 0, -1, in_block[context] * len(block.words) + in_block[word])
+        for row in range(len(sent)):
+            pairs = Pairs.read(sent, row)
+            context, word = map(np.searchsorted(words, pairs.words).take, pairs.places())
+            key = context * len(words) + word
             pair = np.searchsorted(keys, key)
-            weight = np.where(keys[pair] == key, seated[pair], 0) + (to_parent[context] * in_parent[word]).mean(axis=1)
-            values = (None, counts[word] > 0, base[word], np.log10(weight / (strength + counts[context])))
-            ids = tokens["doc_id"].dictionary_encode(null_encoding="encode")
-            n_tokens, n_known, *scores = (np.bincount(ids.indices.to_numpy(), value) for value in values)
-            sums.append(pa.record_batch([ids.dictionary, n_tokens, n_known.astype(np.int64), *scores], ["doc_id", *_SUMS]))
-        return pa.table(pa.concat_batches(sums))
-
-    def _schema(self) -> pa.Schema:
-        return pa.schema({"doc_id": self.id_type, "context": pa.uint64(), "word": pa.uint64()})
+            inherited = sum(share[context] * chance[word] for share, chance in zip(to_parent, in_parent)) / samples
+            probability = (np.where(keys[pair] == key, seated[pair], 0) + inherited) / (strength + counts[context])
 
-    def _bundled(self, texts: pa.RecordBatch, cells: np.ndarray) -> pa.RecordBatch:
-        tokens = Tokens.of(texts["text"])
-        blocks = tokens.blocks(self.side)
-        cell = blocks + texts["salt"].to_numpy()[tokens.owners] % cells[blocks] * self.side**2
-        rows = pa.record_batch([texts["doc_id"].take(tokens.owners), tokens.contexts, tokens.words], self._schema())
-        return pa.record_batch(list(bundles(rows, cell)), ["cell", "sent"])
+            owners, values = unpack_numbers(sent["owners"][row]), (counts[word] > 0, base[word], np.log10(probability))
+            n_known, *scores = (np.bincount(owners, value) for value in values)
+            ids = unpack(sent["ids"][row], pa.schema({"doc_id": self.id_type}))["doc_id"]
+            sums.append(pa.record_batch([ids, np.bincount(owners), n_known.astype(int), *scores], ["doc_id", *_SUMS]))
+        return pa.table(pa.concat_batches(sums))
 
-    def _unpacked(self, sent: pa.Table) -> Iterator[pa.RecordBatch]:
-        schema = self._schema()
-        return (unpack(bundle, schema) for bundle in sent["sent"])
+    def _seated(self, block: pa.Table, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The block's pairs of these words, keyed by their places among them, with their discounted customers.
+
+        One more key, above all others, ends the list.
+        """
+        keys, seated = np.empty(0, np.int64), np.empty(0)
+        if len(block):
+            pairs = Pairs.read(block)
+            context, word = map(pd.Index(words).get_indexer(pairs.words).astype(np.int32).take, pairs.places())
+            wanted = (context >= 0) & (word >= 0)
+            customers, tables = (unpack_numbers(block[name][0])[wanted] for name in ("counts", "tables"))
+            keys = context[wanted].astype(np.int64) * len(words) + word[wanted]
+            seated = customers - self.prior.discount * tables / len(self.parents)
+        return np.append(keys, len(words) ** 2), np.append(seated, 0)
+
+    def _bundled(self, texts: pa.RecordBatch, cells: np.ndarray) -> Iterator[dict]:
+        salts = texts["salt"].to_numpy()
+        for block, pairs, owners in pairs_by_block(texts["text"], self.side):
+            for copy, members in grouped(salts[owners] % cells[block]):
+                numbered = pa.array(owners[members]).dictionary_encode()
+                yield {
+                    "cell": block + copy * self.side**2,
+                    **Pairs(pairs.words, pairs.keys[members]).packed(),
+                    "owners": pack_numbers(numbered.indices.to_numpy().astype(np.int64)),
+                    "ids": pack(texts.select(["doc_id"]).take(numbered.dictionary)),
+                }

@@ -7,137 +7,139 @@ in one of as many shards as there are blocks. Blocks and shards send each other
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 
-from barloom.llm.arrays import bundles, hashes, pack, run_starts, unpack
+from barloom.llm.arrays import grouped, hashes, run_starts, sorted_distinct, unpack
 from barloom.llm.texts import MEGABYTE, Words, portions
 
-PORTION_BYTES = 16 * MEGABYTE
-BLOCK_COLUMNS = "block bigint, tokens bigint, words binary, pairs binary"
+PORTION_BYTES = 10 * MEGABYTE
+BLOCK_COLUMNS = "block bigint, tokens bigint, words binary, keys binary, counts binary"
 
-_COUNTED = pa.schema({"context": pa.uint64(), "word": pa.uint64(), "count": pa.int64()})
-_WORDS = pa.schema({"word": pa.uint64()})
-_PAIRS = pa.schema({"step": pa.int64(), "count": pa.int64(), "tables": pa.int64()})
-_UNMERGED_PAIRS = 2_000_000
+_UNMERGED_PAIRS = 1_000_000
 
 
-@dataclass(frozen=True)
-class Tokens:
-    """Each token of some texts with the one before it, equal pairs together. The end of a text also precedes it."""
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """64-bit integers, compressed byte plane by byte plane so that small ones take little room."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
-    contexts: np.ndarray
-    words: np.ndarray
-    owners: np.ndarray
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> Tokens:
-        """The words between ASCII white space, with A to Z lower-cased, and one end per text."""
-        split = Words.of(pc.ascii_lower(texts))
-        hashed = hashes(split.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
-        before = np.roll(split.slots, 1)
-        order = np.argsort(before.astype(np.int64) * len(hashed) + split.slots)
-        return cls(hashed[before[order]], hashed[split.slots[order]], split.owners[order])
-
-    def blocks(self, side: int) -> np.ndarray:
-        """The block of each pair."""
-        return (self.contexts % side * side + self.words % side).astype(np.int32)
+def unpack_numbers(packed: pa.Scalar) -> np.ndarray:
+    """The integers that ``pack_numbers`` was given, as signed ones."""
+    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1)
+    return planes.T.ravel().view(np.int64)
 
 
 @dataclass(frozen=True)
-class Block:
-    """The distinct pairs of one block.
+class Pairs:
+    """Word pairs of one block.
 
     Attributes:
         words: every word of these pairs once, in ascending order.
         keys: for each pair, in ascending order, its context's place in ``words`` times their number plus its word's.
-        counts: how often each pair occurs.
-        tables: a number that the model keeps for each pair.
     """
 
     words: np.ndarray
     keys: np.ndarray
-    counts: np.ndarray
-    tables: np.ndarray
 
     @classmethod
-    def merged(cls, counted: list[pa.RecordBatch]) -> Block:
-        """The sum of several counts of pairs."""
-        words = distinct_words(counted)
-        place = pd.Index(words).get_indexer
-        keys = np.concatenate([place(some["context"].to_numpy()) * len(words) + place(some["word"].to_numpy()) for some in counted])
-        order = np.argsort(keys)
-        starts = run_starts(keys[order])
-        counts = np.add.reduceat(np.concatenate([some["count"] for some in counted])[order], starts)
-        return cls(words, keys[order[starts]], counts, np.zeros_like(counts))
+    def read(cls, rows: pa.Table | pa.RecordBatch, row: int = 0) -> Pairs:
+        """The pairs in a row that has their ``packed`` columns."""
+        return cls(*(np.cumsum(unpack_numbers(rows[name][row])) for name in ("words", "keys")))
 
-    @classmethod
-    def read(cls, row: pa.Table) -> Block:
-        """The block in a row of ``BLOCK_COLUMNS``, or an empty one if there is no row."""
-        if not len(row):
-            return cls(np.empty(0, np.uint64), *np.empty((3, 0), np.int64))
-        steps, counts, tables = (column.to_numpy() for column in unpack(row["pairs"][0], _PAIRS))
-        return cls(unpack(row["words"][0], _WORDS)["word"].to_numpy(), np.cumsum(steps), counts, tables)
-
-    def row(self, block: int) -> pa.RecordBatch:
-        """This block as a row of ``BLOCK_COLUMNS``."""
-        words = pack(pa.record_batch([self.words], _WORDS))
-        pairs = pack(pa.record_batch([np.diff(self.keys, prepend=0), self.counts, self.tables], _PAIRS))
-        return pa.record_batch({"block": [block], "tokens": [self.counts.sum()], "words": [words], "pairs": [pairs]})
+    def packed(self) -> dict[str, bytes]:
+        """The columns that stand for these pairs in a row."""
+        return {name: pack_numbers(np.diff(numbers, prepend=0)) for name, numbers in vars(self).items()}
 
     def places(self) -> tuple[np.ndarray, np.ndarray]:
         """The places in ``words`` of each pair's context and word."""
         return np.divmod(self.keys, len(self.words))
 
 
+def pairs_by_block(texts: pa.Array, side: int) -> Iterator[tuple[int, Pairs, np.ndarray]]:
+    """Each token with the one before it, by block, and the number of the text that each pair is in.
+
+    Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text. The end also is the
+    context of a text's first token.
+    """
+    split = Words.of(pc.ascii_lower(texts))
+    hashed = hashes(split.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)).view(np.int64)
+    hashed, ranks = np.unique(hashed, return_inverse=True)
+    words, stripes = ranks.astype(np.int32)[split.slots], (hashed % side).astype(np.int32)
+    contexts, place = np.roll(words, 1), np.empty(len(hashed), np.int64)
+    for block, members in grouped(stripes[contexts] * side + stripes[words]):
+        context, word = contexts[members], words[members]
+        used = sorted_distinct([context, word])
+        place[used] = np.arange(len(used))
+        keys = place[context] * len(used) + place[word]
+        order = np.argsort(keys)
+        yield block, Pairs(hashed[used], keys[order]), split.owners[members][order]
+
+
 def count_pairs(texts: DataFrame, side: int) -> DataFrame:
     """A row of ``BLOCK_COLUMNS`` for each block that the column ``text`` has pairs in."""
-    counted = texts.select("text").mapInArrow(partial(_count_portions, side=side), "block bigint, counted binary")
+    counted = texts.select("text").mapInArrow(partial(_count_portions, side=side), BLOCK_COLUMNS)
     return counted.groupBy("block").applyInArrow(_merge_counts, BLOCK_COLUMNS)
 
 
-def distinct_words(pairs: Iterable[pa.RecordBatch]) -> np.ndarray:
-    """Every ``context`` and ``word`` once, in ascending order."""
-    words = np.sort(np.concatenate([pc.unique(some[name]) for some in pairs for name in ("context", "word")]))
-    return words[run_starts(words)]
+def words_in(rows: pa.Table) -> np.ndarray:
+    """Every word of the pairs in some rows once, in ascending order."""
+    return sorted_distinct([np.cumsum(unpack_numbers(words)) for words in rows["words"]])
 
 
 def in_order_of(words: np.ndarray, replies: pa.Table, schema: pa.Schema, shards: int) -> pa.RecordBatch:
     """A row for each of a block's words, from the ``reply`` in which each ``shard`` answers for its own."""
     rows = pa.concat_batches([unpack(reply, schema) for reply in replies.sort_by("shard")["reply"]])
-    return rows.take(np.argsort(np.argsort(words % shards, kind="stable")))
+    place = np.empty(len(words), np.int64)
+    place[np.concatenate([members for _, members in grouped(words % shards)])] = np.arange(len(words))
+    return rows.take(place)
 
 
-def _count_portions(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
+def _count_portions(batches: Iterable[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in portions(batch["text"], PORTION_BYTES):
-            yield _counted(Tokens.of(batch["text"][part]), side)
-
-
-def _counted(tokens: Tokens, side: int) -> pa.RecordBatch:
-    starts = run_starts(tokens.contexts, tokens.words)
-    pairs = [tokens.contexts[starts], tokens.words[starts], np.diff(starts, append=len(tokens.words))]
-    return pa.record_batch(list(bundles(pa.record_batch(pairs, _COUNTED), tokens.blocks(side)[starts])), ["block", "counted"])
+            blocks = pairs_by_block(batch["text"][part], side)
+            rows = [_row(block, *_summed(pairs, np.ones_like(pairs.keys))) for block, pairs, _ in blocks]
+            yield pa.RecordBatch.from_pylist(rows)
 
 
 def _merge_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of one block a few at a time, so that memory follows its distinct pairs."""
     waiting, room = [], _UNMERGED_PAIRS
     for batch in batches:
-        for bundle in batch["counted"]:
+        for row, counts in enumerate(map(unpack_numbers, batch["counts"])):
             if room < 0:
-                waiting = [_as_counted(Block.merged(waiting))]
-                room = max(_UNMERGED_PAIRS, len(waiting[0]))
-            waiting.append(unpack(bundle, _COUNTED))
-            room -= len(waiting[-1])
-    yield Block.merged(waiting).row(key[0].as_py())
+                waiting = [_merged(waiting)]
+                room = max(_UNMERGED_PAIRS, len(waiting[0][1]) // 2)
+            waiting.append((Pairs.read(batch, row), counts))
+            room -= len(counts)
+    yield pa.RecordBatch.from_pylist([_row(key[0].as_py(), *_merged(waiting))])
+
+
+def _merged(counted: Sequence[tuple[Pairs, np.ndarray]]) -> tuple[Pairs, np.ndarray]:
+    words = sorted_distinct([pairs.words for pairs, _ in counted])
+
+    def renumbered(pairs: Pairs) -> np.ndarray:
+        place, (context, word) = np.searchsorted(words, pairs.words), pairs.places()
+        return place[context] * len(words) + place[word]
+
+    keys = np.concatenate([renumbered(pairs) for pairs, _ in counted])
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], np.concatenate([counts for _, counts in counted])[order]
+    return _summed(Pairs(words, keys), counts)
+
+
+def _summed(pairs: Pairs, counts: np.ndarray) -> tuple[Pairs, np.ndarray]:
+    starts = run_starts(pairs.keys)
+    return Pairs(pairs.words, pairs.keys[starts]), np.add.reduceat(counts, starts)
 
 
-def _as_counted(block: Block) -> pa.RecordBatch:
-    return pa.record_batch([*(block.words[place] for place in block.places()), block.counts], _COUNTED)
+def _row(block: int, pairs: Pairs, counts: np.ndarray) -> dict:
+    return {"block": block, "tokens": counts.sum(), **pairs.packed(), "counts": pack_numbers(counts)}
