@@ -14,7 +14,7 @@ from barloom.commands import Jobs, LiveJobs
 from barloom.queries.catalogue import catalogue
 from barloom.session import create_session
 from barloom.settings import QUICK_TRAINING, ResearchSettings, overridden
-from barloom.sources.store import publish
+from barloom.sources.publishing import publish
 
 logger = logging.getLogger("barloom")
 

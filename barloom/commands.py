@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.evaluation import bar_returns
 from barloom.operators.labels import targets
-from barloom.plans import evaluation, feature_tables, loading, research, training
+from barloom.plans import daily, evaluation, feature_tables, loading, research, training
 from barloom.schema import BAR_COLUMNS, BAR_KEY, SCHEMAS
 from barloom.settings import ResearchSettings
 from barloom.sources import csv_files
 from barloom.sources.bar_store import BarStore, of_instruments
-from barloom.sources.scratch import materialize
-from barloom.sources.store import Table
+from barloom.sources.publishing import is_published
 from barloom.sources.tables import read_bars_if_any, read_folder, read_table, table_path
 from barloom.streaming import ingest, monitor, signals
 from barloom.streaming.job import LiveJob
@@ -35,7 +34,7 @@ class _Study:
     def _bars(self) -> DataFrame:
         """The store that an earlier load left in the output folder, or else the input table."""
         store = BarStore(self.spark, self.output)
-        if not store.parquet.exists():
+        if not store.exists:
             return self._table("bars")
         return of_instruments(store.read(), self._table("instruments")).select(*BAR_COLUMNS)
 
@@ -71,9 +70,15 @@ class Jobs(_Study):
         return csv_files.export_bars(self._bars(), self._table("instruments"), f"{self.output}/export")
 
     def features(self) -> DataFrame:
-        """Add the features of all bars that the feature table does not have yet."""
-        table = feature_tables.growing_features(self.spark, self.output, self.settings.features)
-        return table.output.added_in(table.extend(self._bars()))
+        """Bring the daily feature and labelled tables up to date with new and revised bars."""
+        tables, store = daily.DerivedTables(self.spark, self.output, self.settings), BarStore(self.spark, self.output)
+        if store.exists:
+            return tables.follow_store(store, self._table("instruments")).features
+        return tables.follow_bars(self._table("bars")).features
+
+    def daily(self) -> DataFrame:
+        """Refresh the bar store, and bring the daily feature and labelled tables up to date."""
+        return daily.daily_update(*self._feeds(), self.output, self.settings, self._initial_bars()).labelled
 
     def label(self) -> DataFrame:
         """Build the labelled table."""
@@ -87,10 +92,10 @@ class Jobs(_Study):
 
     def evaluate(self) -> DataFrame:
         """Score, after costs, the predictions that training left in the output folder, or else the input table."""
-        settings, trained = self.settings, Table(self.spark, f"{self.output}/predictions")
-        if trained.exists():
+        settings, trained = self.settings, f"{self.output}/predictions"
+        if is_published(self.spark, trained):
             outcomes = targets(self._bars(), settings.features, settings.labels)
-            predictions, returns = trained.read(), outcomes.select(*BAR_KEY, "future_return")
+            predictions, returns = self.spark.read.parquet(trained), outcomes.select(*BAR_KEY, "future_return")
         else:
             predictions, returns = self._table("predictions"), bar_returns(self._bars(), settings.labels.horizon)
         return evaluation.evaluate(predictions, returns, self.output, settings.evaluation).summary
@@ -105,7 +110,9 @@ class Jobs(_Study):
     def _feeds(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self._table("instruments"), self._table("broker_bars"), self._day_files()
 
-    def _initial_bars(self) -> DataFrame:
+    def _initial_bars(self) -> DataFrame | None:
+        if BarStore(self.spark, self.output).exists:
+            return None
         return read_bars_if_any(self.spark, table_path(self.data, "bars"))
 
 
@@ -152,13 +159,13 @@ class LiveJobs(_Study):
 
     def score(self) -> tuple[LiveJob, DataFrame]:
         """Score arriving bars with the final models that train or research left in the output folder."""
-        models = Table(self.spark, f"{self.output}/models").read().where("fold IS NULL")
+        models = self.spark.read.parquet(f"{self.output}/models").where("fold IS NULL")
         job = signals.score_bars(models, self.folder, self.settings.features, tags=("model", "strategy"))
         return job, self._stream("bars")
 
     def monitor(self) -> tuple[LiveJob, DataFrame]:
         """Track the accuracy, equity and drawdown of arriving predictions, on the bars that are stored now."""
-        returns = materialize(bar_returns(self._bars(), self.settings.labels.horizon), "returns")
+        returns = bar_returns(self._bars(), self.settings.labels.horizon)
         return monitor.monitor_equity(returns, self.folder, self.settings.evaluation), self._stream("predictions")
 
     def _stream(self, table: str) -> DataFrame:

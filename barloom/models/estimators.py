@@ -5,7 +5,7 @@ Every fold is a cluster-wide fit of its own. Unlike the built-in models, this su
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline
@@ -13,11 +13,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from barloom.models.cluster import in_range, numbered_classes, stored_by_symbol
+from barloom.functions.sql import derive, double
+from barloom.operators.partitioning import join_per_series, spread_out
 from barloom.session import side_by_side
+from barloom.sources.publishing import FEATURE_OPTIONS, publish
 from barloom.sources.scratch import cached, ensure_checkpoint_folder, scratch_path
-from barloom.sources.store import empty_frame
+from barloom.sources.tables import empty_frame
 
+# Consecutive rows of a long series that are stored together; about 20 MB.
+_ROWS_PER_PART = 12_000
 _PREDICTIONS = (
     "symbol string, model string, strategy string, fold int, row_idx bigint, timestamp timestamp, "
     "y_true int, y_pred int, classes array<int>, model_path string"
@@ -35,11 +39,11 @@ def fit_and_predict(design: DataFrame, folds: DataFrame, estimators: Mapping[str
     if not estimators or folds.isEmpty():
         return empty_frame(spark, _PREDICTIONS)
     ensure_checkpoint_folder(spark)
-    rows, predictions = stored_by_symbol(design, folds), scratch_path(spark, "predictions")
+    rows, predictions = _stored_by_symbol(design, folds), scratch_path(spark, "predictions")
 
     def test_fold(number: int, fold: Row) -> None:
-        classes, training = numbered_classes(in_range(rows, fold.symbol, fold.train_start, fold.train_end))
-        testing = _as_vectors(in_range(rows, fold.symbol, fold.test_start, fold.test_end))
+        classes, training = _numbered_classes(_in_range(rows, fold.symbol, fold.train_start, fold.train_end))
+        testing = _as_vectors(_in_range(rows, fold.symbol, fold.test_start, fold.test_end))
         testing = testing.withColumnRenamed("label", "y_true").drop("sample_weight")
         with cached(_as_vectors(training)) as vectors:
             for place, (name, estimator) in enumerate(estimators.items()):
@@ -56,6 +60,33 @@ def fit_and_predict(design: DataFrame, folds: DataFrame, estimators: Mapping[str
     return spark.read.schema(_PREDICTIONS).option("recursiveFileLookup", "true").parquet(predictions)
 
 
+def _stored_by_symbol(design: DataFrame, symbols: DataFrame) -> DataFrame:
+    """These symbols' rows with a folder for each, so that a fit opens its own files and not the whole table's."""
+    chosen = join_per_series(design, symbols.select("symbol").distinct(), "left_semi", spread="row_idx")
+    parts = spread_out(derive(chosen, _part=f"row_idx div {_ROWS_PER_PART}"), "symbol", "_part").drop("_part")
+    path = scratch_path(design.sparkSession, "long-series")
+    return publish(parts.sortWithinPartitions("symbol", "row_idx"), path, ("symbol",), FEATURE_OPTIONS)
+
+
+def _in_range(rows: DataFrame, symbol: str, start: int, end: int) -> DataFrame:
+    return rows.where((rows.symbol == symbol) & rows.row_idx.between(start, end - 1))
+
+
+def _numbered_classes(rows: DataFrame) -> tuple[list[int], DataFrame]:
+    """The labels in a design matrix, and its rows as ``features``, that ``label``'s number from 0, and ``weight``.
+
+    Without any row the only class is neutral.
+    """
+
+    def by_label(values: Iterable[object]) -> str:
+        return f"CASE label {' '.join(f'WHEN {label} THEN {value}' for label, value in zip(counts, values))} END"
+
+    counts = dict(sorted(rows.groupBy("label").count().collect())) or {0: 1}
+    balance = by_label(double(sum(counts.values()) / (len(counts) * count)) for count in counts.values())
+    numbered = f"{by_label(range(len(counts)))} AS label"
+    return list(counts), rows.selectExpr("features", numbered, f"sample_weight * {balance} AS weight")
+
+
 def _as_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("features"))
 

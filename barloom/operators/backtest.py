@@ -13,6 +13,7 @@ from barloom.operators.chunks import compute
 from barloom.operators.curves import equity_curve
 from barloom.schema import BAR_KEY
 from barloom.settings import ResearchSettings
+from barloom.sources.scratch import materialize
 
 # The position that each rule takes on a bar.
 RULES = {"trend": "trend_dir", "gap": "bull_fvg - bear_fvg", "strong_breakout": "strong_break_up - strong_break_down"}
@@ -24,7 +25,7 @@ def breakout_backtest(bars: DataFrame, settings: ResearchSettings) -> DataFrame:
     positions = compute(bars, recipe).selectExpr(
         *BAR_KEY, "breakout_up - breakout_down AS position", "coalesce(future_return, 0D) AS future_return"
     )
-    curves = equity_curve(positions, ["symbol"], double(settings.evaluation.cost))
+    curves = equity_curve(materialize(positions, "positions"), ["symbol"], double(settings.evaluation.cost))
     return curves.groupBy("symbol").agg(
         *named(
             bar_count="count(*)",

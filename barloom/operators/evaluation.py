@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions import clock, scores
@@ -18,6 +18,7 @@ from barloom.operators.curves import equity_curve
 from barloom.operators.partitioning import join_per_series
 from barloom.schema import BAR_KEY, RUN_KEY
 from barloom.settings import EvaluationSettings, LabelSettings
+from barloom.sources.scratch import materialize
 
 RUN_FOLD_KEY = (*RUN_KEY, "fold")
 CURVE_COLUMNS = (*RUN_KEY, "timestamp", "fold", "position", "future_return", "net_return", "equity", "drawdown")
@@ -32,9 +33,12 @@ def bar_returns(bars: DataFrame, horizon: int = LabelSettings.horizon) -> DataFr
 
 
 def as_positions(predictions: DataFrame, returns: DataFrame) -> DataFrame:
-    """Take each prediction as a ``position`` and attach its bar's columns; a missing ``future_return`` is 0."""
+    """Take each prediction as a ``position`` and attach its bar's columns; a missing ``future_return`` is 0.
+
+    The result is stored, because a curve reads its positions twice: for its buckets' summaries and for its rows.
+    """
     paired = predictions.join(returns, list(BAR_KEY), "left")
-    return derive(paired, position="y_pred", future_return="coalesce(future_return, 0D)")
+    return materialize(derive(paired, position="y_pred", future_return="coalesce(future_return, 0D)"), "positions")
 
 
 def fold_curves(positions: DataFrame, settings: EvaluationSettings = EvaluationSettings()) -> DataFrame:
@@ -174,6 +178,19 @@ def yearly_results(positions: DataFrame, settings: EvaluationSettings = Evaluati
     return years.agg(*named(samples="count(*)", winrate=scores.WINRATE), compounded, *risk)
 
 
+def portfolio_returns(positions: DataFrame, settings: EvaluationSettings = EvaluationSettings()) -> DataFrame:
+    """Per model, strategy and UTC day, the return after costs of capital spread equally over that day's ``symbols``.
+
+    ``equity`` and ``drawdown`` follow the days that have predictions; the starting capital of 1 is not a peak.
+    """
+    keys, curves = ["model", "strategy"], equity_curve(positions, RUN_KEY, double(settings.cost))
+    by_symbol = curves.groupBy(*RUN_KEY, *named(day=clock.utc_date("timestamp")))
+    by_symbol = by_symbol.agg((F.product(F.col("net_return") + 1) - 1).alias("_return"))
+    days = by_symbol.groupBy(*keys, "day").agg(*named(symbols="count(*)", daily_return="avg(_return)"))
+    compounded = days.withColumn("equity", F.product(F.col("daily_return") + 1).over(Window.partitionBy(keys).orderBy("day")))
+    return derive(compounded, drawdown=f"try_divide(equity, max(equity) {over(keys, 'day')}) - 1")
+
+
 def session_regime_results(positions: DataFrame, settings: EvaluationSettings = EvaluationSettings()) -> DataFrame:
     """Results over all symbols by model, strategy, trading session and the ``vol_regime`` that the positions carry.
 

@@ -16,6 +16,7 @@ from barloom.operators.features import checked_bars, complete_rows, feature_name
 from barloom.operators.quality import require_columns
 from barloom.schema import BAR_KEY, OHLCV
 from barloom.settings import TRAINING_LABELS, FeatureSettings, LabelSettings
+from barloom.sources.scratch import materialize
 
 TARGET_COLUMNS = ("future_return", "future_log_return", "label", "sample_weight", "row_idx")
 LABEL_NAMES = {"up": 1, "neutral": 0, "down": -1}
@@ -54,7 +55,9 @@ def targets(
     prepared, signals = checked_bars(bars), weight_signals(features)
     if labels.trend_filter or labels.macro_column:
         prepared, signals = with_averages(prepared, features), together(signals, indicators.trend())
-    complete = complete_rows(prepared, signals, features, outline=bars)
+    # Labelling reads these rows twice, to lay out its chunks and to fill them, so their windows are worked out once.
+    complete = complete_rows(prepared, signals, features, outline=bars).drop("open", "high", "low", "volume")
+    complete = materialize(complete, "complete-rows")
     labelled = compute(complete, together(label_rules(labels, complete.columns), ROW_INDEX))
     outcomes = derive(labelled, label="IF(known_at IS NULL, NULL, label)").select(*BAR_KEY, *TARGET_COLUMNS, "known_at")
     return outcomes if pending else outcomes.where("known_at IS NOT NULL")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping
-from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -12,14 +11,15 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import clock
 from barloom.functions.sql import derive, named, text_array
-from barloom.models.cluster import fit_on_cluster
-from barloom.models.fitted import Fitted, feature_matrix, to_arrow
+from barloom.models.blocks import PROFILE_ROWS
+from barloom.models.fitted import Fitted, feature_matrix, from_arrow
+from barloom.models.fitting import as_json, fit_sets
 from barloom.operators.chunks import number_rows
 from barloom.operators.labels import design_matrix, input_names, labelled_table, targets
-from barloom.session import side_by_side
-from barloom.settings import ResearchSettings
+from barloom.settings import LOGISTIC, Layout, ResearchSettings, TrainSettings
+from barloom.sources.publishing import FEATURE_OPTIONS, publish
 from barloom.sources.scratch import materialize
-from barloom.sources.store import FEATURE_OPTIONS, empty_frame, publish
+from barloom.sources.tables import empty_frame
 
 _PREDICTIONS = "symbol string, timestamp timestamp, fold int, train_rows bigint, y_true int, y_pred int"
 
@@ -38,12 +38,22 @@ def train_pooled(bars: DataFrame, folder: str, settings: ResearchSettings, folds
 
     design = design_matrix(labelled_table(bars, outcomes, settings.features), inputs, ["fold", "known_in"])
     design = materialize(design, "design", **FEATURE_OPTIONS)
-    fit = partial(fit_on_cluster, params=settings.training.logistic, weighted=True, seed=settings.training.seed)
-    fitted = side_by_side(spark, (partial(fit, design.where(f"known_in < {fold}")) for fold in train_rows))
-
-    models = spark.createDataFrame(pa.table({"fold": list(train_rows), "fitted": to_arrow(fitted)}))
-    publish(models.withColumn("inputs", text_array(inputs)), f"{folder}/pooled_models")
-    return publish(_predict(design, dict(zip(train_rows, fitted)), train_rows), f"{folder}/pooled_predictions")
+    models = _fit_folds(design, train_rows, settings.training).withColumn("inputs", text_array(inputs))
+    saved = publish(models, f"{folder}/pooled_models").toArrow()
+    fitted = dict(zip(saved["fold"].to_pylist(), map(from_arrow, saved["fitted"])))
+    return publish(_predict(design, fitted, train_rows), f"{folder}/pooled_predictions")
+
+
+def _fit_folds(design: DataFrame, train_rows: Mapping[int, int], settings: TrainSettings) -> DataFrame:
+    """The ``fitted`` model of each ``fold``. The rows of all symbols are hashed into blocks."""
+    size = Layout.of(design.sparkSession).training_block_rows
+    folds = ", ".join(f"struct('{fold}', {rows}L, {-(-rows // size)}L)" for fold, rows in train_rows.items())
+    sets = f"inline(array({folds})) AS (set_id, train_rows, blocks)"
+    members = design.selectExpr("*", sets, "xxhash64(symbol, timestamp) AS row_key").where("known_in < int(set_id)")
+    members = derive(members, block="pmod(row_key, blocks)", profiled=f"pmod(row_key, train_rows) < {PROFILE_ROWS}")
+    fits = design.sparkSession.range(1).selectExpr(sets)
+    fits = derive(fits, fit_id="set_id", model=f"'{LOGISTIC}'", params=f"'{as_json(settings.logistic)}'")
+    return fit_sets(members, fits, settings.seed).selectExpr("int(fit_id) AS fold", "fitted")
 
 
 def _with_periods(outcomes: DataFrame, folds: int) -> DataFrame:

@@ -19,9 +19,10 @@ from barloom.operators.folds import purged, walk_forward_folds
 from barloom.operators.labels import design_matrix, input_names, labelled_table, targets
 from barloom.operators.partitioning import join_per_series
 from barloom.operators.quality import stored_extent
+from barloom.schema import RUN_KEY
 from barloom.settings import BOOSTING, ResearchSettings, TrainSettings
+from barloom.sources.publishing import FEATURE_OPTIONS, MODEL_OPTIONS, publish, publish_csv
 from barloom.sources.scratch import materialize
-from barloom.sources.store import FEATURE_OPTIONS, MODEL_OPTIONS, publish, publish_csv
 
 
 class TrainingSet(NamedTuple):
@@ -87,10 +88,16 @@ def refit(data: TrainingSet, folder: str, settings: TrainSettings) -> DataFrame:
     return _fit(data, _whole_series(data.folds, "symbol"), f"{folder}/final_models", settings)
 
 
+def refit_tuned(data: TrainingSet, folder: str, settings: TrainSettings) -> DataFrame:
+    """Like ``refit``, but per strategy, boosting with the best parameters of that strategy's search of ``trials``."""
+    ranges = _whole_series(data.folds, "symbol", "strategy")
+    return _fit(data, ranges, f"{folder}/final_models", settings, _tuned(data, folder, settings))
+
+
 def latest_signals(data: TrainingSet, final_models: DataFrame, horizon: int) -> DataFrame:
-    """What the final models predict for the newest rows, whose outcome is not known yet."""
+    """What the final models predict for the newest rows, whose outcome is not known yet, and how each was made."""
     models = derive(final_models, train_rows="train_end")
-    tags = [name for name in ("model", "strategy", "train_rows") if name in models.columns]
+    tags = [name for name in ("model", "strategy", "train_rows", "trials", "params") if name in models.columns]
     return predict_ranges(data.design, models, tags, "train_end", f"train_end + {horizon}").drop("row_idx", "y_true")
 
 
@@ -99,7 +106,7 @@ def train(data: TrainingSet, folder: str, settings: TrainSettings = TrainSetting
 
     All of them are written to ``models``, where a final model is one without a ``fold``.
     """
-    best = tune(data, folder, settings) if settings.search and BOOSTING in settings.models else None
+    best = _tuned(data, folder, settings)
     finals = _whole_series(data.folds, "symbol", "strategy")
     ranges = purged(data.folds, settings.purge).unionByName(finals, allowMissingColumns=True)
     models = _fit(data, ranges, f"{folder}/models", settings, best)
@@ -121,6 +128,10 @@ def train_estimators(data: TrainingSet, estimators: Mapping[str, Estimator], fol
     return publish(tested.drop(*described), f"{folder}/estimator_predictions")
 
 
+def _tuned(data: TrainingSet, folder: str, settings: TrainSettings) -> DataFrame | None:
+    return tune(data, folder, settings) if settings.search and BOOSTING in settings.models else None
+
+
 def _whole_series(folds: DataFrame, *keys: str) -> DataFrame:
     return folds.selectExpr(*keys, "0L AS train_start", "labelled_rows AS train_end").distinct()
 
@@ -132,6 +143,6 @@ def _fit(
     models = ", ".join(f"'{model}', '{as_json(settings.params(model))}'" for model in settings.models)
     requests = ranges.selectExpr("*", f"explode(map({models})) AS (model, params)")
     if best is not None:
-        tuned = requests.join(best.selectExpr("symbol", "strategy", "params AS _best"), ["symbol", "strategy"], "left")
-        requests = derive(tuned, params=f"IF(model = '{BOOSTING}', coalesce(_best, params), params)").drop("_best")
+        found = best.selectExpr("symbol", "strategy", f"'{BOOSTING}' AS model", "int(trials) AS trials", "params AS _best")
+        requests = derive(requests.join(found, list(RUN_KEY), "left"), params="coalesce(_best, params)").drop("_best")
     return publish(fit_models(data.design, requests, data.inputs, settings.seed), path, options=MODEL_OPTIONS)

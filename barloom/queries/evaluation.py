@@ -88,6 +88,11 @@ def yearly_model_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.yearly_results(_positions(spark, data_dir))
 
 
+def portfolio_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each model and strategy would have earned day by day, with capital spread equally over its instruments."""
+    return evaluation.portfolio_returns(_positions(spark, data_dir))
+
+
 def returns_by_session_and_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which trading sessions and volatility regimes each model is right and earns."""
     predictions, bars = read_tables(spark, data_dir, "predictions", "bars")

@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions import indicators
 from barloom.functions.recipe import together
+from barloom.functions.sql import derive
 from barloom.operators import folds, labels
 from barloom.operators.averages import with_averages
 from barloom.operators.folds import FOLD_KEY
 from barloom.operators.macro import with_macro_closes
+from barloom.operators.partitioning import join_per_series
 from barloom.plans import training
+from barloom.plans.daily import DerivedTables, daily_update
 from barloom.plans.feature_tables import build_labelled
+from barloom.queries import loading
 from barloom.queries.features import with_feature_array
 from barloom.schema import BAR_KEY
 from barloom.settings import TRAINING_LABELS, FeatureSettings, LabelSettings, ResearchSettings, SearchSettings
 from barloom.sources.scratch import materialize, scratch_path
-from barloom.sources.tables import read_table, read_tables
+from barloom.sources.tables import read_bars_if_any, read_table, read_tables, table_path
 
 FEATURES, LABELS = FeatureSettings(), LabelSettings()
 
@@ -28,6 +32,18 @@ def build_labelled_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_feature_array(build_labelled(read_table(spark, data_dir, "bars"), scratch_path(spark, "labelled")))
 
 
+def run_daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled table after the daily job has refreshed the bars, with whether each row is new or relabelled."""
+    instruments, *feeds = read_tables(spark, data_dir, "instruments", "broker_bars", "day_files")
+    folder, settings = scratch_path(spark, "daily"), ResearchSettings(load=loading.SETTINGS)
+    stored = read_bars_if_any(spark, table_path(data_dir, "bars"))
+    start = DerivedTables(spark, folder, settings).follow_bars(join_per_series(stored, instruments, "left_semi"))
+    before = materialize(start.labelled.selectExpr(*BAR_KEY, "label AS _before"), "labels")
+    after = with_feature_array(daily_update(instruments, *feeds, folder, settings, stored).labelled)
+    status = "CASE WHEN _before IS NULL THEN 'added' WHEN _before <> label THEN 'relabelled' ELSE 'kept' END"
+    return derive(after.join(before, list(BAR_KEY), "left"), status=status).drop("_before")
+
+
 def forward_return_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar labelled up, down or neutral by its forward return, without context rules."""
     labelled = labels.add_labels(read_table(spark, data_dir, "bars"))

@@ -10,7 +10,7 @@ from barloom.plans import loading
 from barloom.schema import BAR_COLUMNS, BAR_KEY, OHLCV
 from barloom.settings import LoadSettings
 from barloom.sources import csv_files, day_files
-from barloom.sources.bar_store import DayCache
+from barloom.sources.day_cache import DayCache
 from barloom.sources.scratch import materialize, scratch_path
 from barloom.sources.tables import read_bars_if_any, read_table, read_tables, table_path
 
@@ -31,6 +31,16 @@ def refresh_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.refresh_store(*inputs, scratch_path(spark, "refresh"), SETTINGS, stored)
 
 
+def refresh_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that a second, later delivery adds to or revises in the store that a first refresh wrote."""
+    instruments, broker_bars, files = read_tables(spark, data_dir, "instruments", "broker_bars", "day_files")
+    later_bars, later_files = read_tables(spark, data_dir, "later_broker_bars", "later_day_files")
+    folder, stored = scratch_path(spark, "refresh"), read_bars_if_any(spark, table_path(data_dir, "bars"))
+    loading.refresh_store(instruments, broker_bars, files, folder, SETTINGS, stored)
+    second = loading.refresh(instruments, later_bars, loading.landed_so_far(files, later_files), folder, SETTINGS)
+    return second.changes.where("change <> 'dropped'").select(*BAR_COLUMNS, "change")
+
+
 def build_day_bar_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day file as bars of its instrument's timeframe, by way of the cache that loads reuse."""
     cache = DayCache(spark, scratch_path(spark, "cache"))

@@ -22,3 +22,5 @@ SCHEMAS = {
         "symbol string, model string, strategy string, fold int, timestamp timestamp, y_true int, y_pred int"
     ),
 }
+# A second delivery has the columns of the first.
+SCHEMAS |= {f"later_{name}": SCHEMAS[name] for name in ("broker_bars", "day_files")}

@@ -39,6 +39,9 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
 }
 
+# For jobs of many steps that each write their result, after which nothing reads the step's shuffle files again.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 

@@ -41,15 +41,17 @@ class Layout:
         cell_minutes: chunks are assembled from whole cells of this much time.
         bucket_minutes: stretch of a series over which a running value advances before it is handed on.
         salts: ways in which a series is split when it meets a table with one row per series.
-        task_fit_rows: most training rows that one task fits alone; larger fits run on the whole cluster.
-        parallel_jobs: independent Spark jobs, such as cluster-wide fits, that run at the same time.
+        training_block_rows: training rows that are stored and summed together.
+        store_buckets: folders, within each year, over which the symbols of a stored table are hashed.
+        parallel_jobs: independent Spark jobs, such as the writing of several reports, that run at the same time.
     """
 
     chunk_rows: int = 3000
     cell_minutes: int = 360
     bucket_minutes: int = 1440
     salts: int = 8
-    task_fit_rows: int = 100_000
+    training_block_rows: int = 16_384
+    store_buckets: int = 2
     parallel_jobs: int = 6
 
     def __post_init__(self) -> None:
@@ -205,12 +207,10 @@ MODEL_PARAMS = {LOGISTIC: LogisticParams, FOREST: ForestParams, BOOSTING: Boosti
 class SearchSettings:
     """The search for boosting parameters: its budget, then the range of each parameter.
 
-    Trials run side by side in waves of ``wave_trials``. No wave starts after ``timeout_seconds``.
+    The budget is a number of trials and not a time, so no search depends on the cluster or on other symbols.
     """
 
     trials: int = 30
-    wave_trials: int = 10
-    timeout_seconds: float = 600
     fit_share: float = 0.8
 
     n_estimators: tuple[int, int] = (300, 900)
@@ -223,7 +223,7 @@ class SearchSettings:
     reg_lambda: tuple[float, float] = (0.5, 5.0)
 
     def __post_init__(self) -> None:
-        _require_positive(self, "trials", "wave_trials", "n_estimators", "learning_rate", "min_child_weight")
+        _require_positive(self, "trials", "n_estimators", "learning_rate", "min_child_weight")
         if not 0 < self.fit_share < 1:
             raise ValueError(f"fit_share must lie between 0 and 1, got {self.fit_share!r}")
 

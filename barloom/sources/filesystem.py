@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,14 +30,40 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    system, location = _open(spark, pattern)
-    if not (statuses := system.globStatus(location)):
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder, or none if it does not exist."""
+    system, location = _open(spark, path)
+    if not system.exists(location):
         return []
     # The paths are joined in the JVM, because fetching them one by one takes several calls for each.
-    paths = _jvm_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    return _jvm_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
+    paths = _jvm_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = _jvm_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(each.rsplit("/", 1)[1] for each in joined.split("\n") if each)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path at which nothing lies yet."""
+    system, location = _open(spark, target)
+    if not system.exists(location.getParent()):
+        system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_open(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Write a new small text file, which appears whole or not at all."""
+    draft = f"{path}-{uuid.uuid4().hex}"
+    system, location = _open(spark, draft)
+    with closing(system.create(location, False)) as stream:
+        stream.write("\n".join(lines).encode())
+    move(spark, draft, path)
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file."""
+    system, location = _open(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode().splitlines()
 
 
 def create_until_exit(spark: SparkSession, path: str) -> None:

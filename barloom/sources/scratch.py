@@ -5,14 +5,14 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.session import prepare
+from barloom.session import configured, prepare
 from barloom.sources import filesystem
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -58,17 +58,24 @@ def materialize(rows: DataFrame, name: str, **options: str) -> DataFrame:
     return _remembered(spark.read.schema(rows.schema).parquet(path), path)
 
 
-def materialize_by(rows: DataFrame, name: str, key: str, buckets: int, **options: str) -> DataFrame:
-    """``materialize`` into buckets, so that joining or grouping the result by ``key`` does not shuffle it."""
+def materialize_by(
+    rows: DataFrame, name: str, key: str, buckets: int, folders: Sequence[str] = (), **options: str
+) -> DataFrame:
+    """``materialize`` into buckets, so that joining or grouping the result by ``key`` does not shuffle it.
+
+    A filter on one of the ``folders`` columns leaves the other rows unread.
+    """
     spark = rows.sparkSession
     prepare(spark)
     path, entry = scratch_path(spark, name), f"barloom_{uuid.uuid4().hex}"
-    rows.write.format("parquet").options(path=path, **options).bucketBy(buckets, key).saveAsTable(entry)
-    try:
-        return _remembered(spark.table(entry), path)
-    finally:
-        # Spark learns of buckets only through its catalog. The frame keeps that knowledge once the entry is gone.
-        spark.sql(f"DROP TABLE {entry}")
+    writer = rows.write.options(path=path, **options).bucketBy(buckets, key)
+    # Spark learns of buckets only through its catalog. A frame that lists its own folders outlives the entry there.
+    with configured(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+        writer.saveAsTable(entry, "parquet", partitionBy=list(folders) or None)
+        try:
+            return _remembered(spark.table(entry), path)
+        finally:
+            spark.sql(f"DROP TABLE {entry}")
 
 
 def _remembered(table: DataFrame, path: str) -> DataFrame:

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import logging
+from itertools import islice
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from barloom.functions.sql import named
+from barloom.operators.partitioning import join_per_series
 from barloom.schema import SCHEMAS
 from barloom.sources import filesystem
-from barloom.sources.store import empty_frame
 
 logger = logging.getLogger(__name__)
 
+_NAMES_PER_WARNING = 100
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: a Parquet file or a folder of them."""
@@ -28,12 +35,43 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame without rows; the limit lets the optimiser see that."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def readable_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Whatever can be read of a Parquet table. The caller has to account for the rest."""
+    return spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(path)
+
+
 def read_bars_if_any(spark: SparkSession, path: str) -> DataFrame:
-    """Bars from plain Parquet files. A missing path and unreadable files give no rows instead of an error."""
+    """The series in plain Parquet files that are known to be whole. A missing path gives none.
+
+    A load would fill the hole that a damaged file leaves with made-up bars, so every series that may have been in one
+    is left out, with a warning. That is every series, unless the file's symbols or its ``symbol=`` folder still tell.
+    """
     if not filesystem.exists(spark, path):
         logger.warning("no bars are stored at %s", path)
         return empty_frame(spark, SCHEMAS["bars"])
-    return spark.read.schema(SCHEMAS["bars"]).option("ignoreCorruptFiles", "true").parquet(path)
+    bars = readable_rows(spark, path, SCHEMAS["bars"])
+    try:
+        spark.read.schema(SCHEMAS["bars"]).parquet(path).write.format("noop").mode("append").save()
+    except (Py4JJavaError, PySparkException) as failure:
+        if "FAILED_READ_FILE" not in str(failure):
+            raise
+        lost = _symbols_in_damaged_files(bars)
+        logger.warning("some files at %s cannot be read", path)
+        warn_of_lost(lost, path)
+        return join_per_series(bars, lost, "left_anti").select(*bars.columns)
+    return spark.read.schema(SCHEMAS["bars"]).parquet(path)
+
+
+def warn_of_lost(names: DataFrame, path: str) -> None:
+    """Log the names of series that count as not stored."""
+    rows = names.toLocalIterator()
+    while some := sorted(name for (name,) in islice(rows, _NAMES_PER_WARNING)):
+        logger.warning("these series at %s cannot be read in full and count as not stored: %s", path, ", ".join(some))
 
 
 def read_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -43,3 +81,25 @@ def read_folder(spark: SparkSession, folder: str, streaming: bool = False) -> Da
     files = reader.load(folder, "binaryFile", schema, recursiveFileLookup="true")
     prefix = filesystem.qualified(spark, folder).rstrip("/") + "/"
     return files.selectExpr(f"substring(path, {len(prefix) + 1}) AS path", "content", "modificationTime AS landed_at")
+
+
+def _symbols_in_damaged_files(bars: DataFrame) -> DataFrame:
+    """The symbols that may have rows in a file from which fewer rows can be read than its footer announces."""
+
+    def by_file(rows: DataFrame, path: str) -> DataFrame:
+        return rows.selectExpr("*", f"regexp_replace({path}, '^[^/]*/+', '/') AS file")
+
+    def rows_with(columns: list[str], name: str) -> DataFrame:
+        # A plain count would not make Spark read the columns.
+        return rows.groupBy("file").agg(*named({name: f"count_if(length(to_json(struct({', '.join(columns)}))) > 0)"}))
+
+    rows = by_file(bars, "_metadata.file_path")
+    files = by_file(bars.sparkSession.createDataFrame(bars.inputFiles(), "string"), "value")
+    for counted in (rows.groupBy("file").count(), rows_with(["symbol"], "named"), rows_with(bars.columns, "whole")):
+        files = files.join(counted, "file", "left")
+    damaged = files.where("count IS NULL OR NOT whole <=> count")
+    folder = "url_decode(url_decode(replace(regexp_extract(file, '/symbol=([^/]+)/'), '+', '%252B')))"
+    if not damaged.where(f"{folder} = '' AND (count IS NULL OR NOT named <=> count)").isEmpty():
+        return bars.select("symbol").distinct()
+    inside = rows.select("symbol", "file").distinct().join(damaged, "file", "left_semi").select("symbol")
+    return inside.union(damaged.where(f"{folder} <> ''").selectExpr(folder)).distinct()

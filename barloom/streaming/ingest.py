@@ -17,18 +17,18 @@ from barloom.settings import DayFormat
 from barloom.sources.day_files import day_bars, listed_files
 from barloom.sources.scratch import cached
 from barloom.sources.store import Table
-from barloom.streaming.job import LiveJob, during
+from barloom.streaming.job import LiveJob
 
 
 def ingest_day_files(instruments: DataFrame, folder: str, day_format: DayFormat = DayFormat()) -> LiveJob:
     """Decode landing day files into the table ``bars``. Where two days give the same time, the earlier day wins."""
     schema = f"symbol string, timestamp timestamp, day date, {OHLCV_SCHEMA}"
-    bars = Table(instruments.sparkSession, f"{folder}/bars", schema, keys=BAR_KEY)
+    bars = Table(instruments.sparkSession, f"{folder}/bars", schema, BAR_KEY, dated_by="timestamp")
 
     def handle(files: DataFrame, version: int) -> None:
         decoded = day_bars(listed_files(files, instruments), day_format).select(*BAR_KEY, "day", *OHLCV)
         with cached(first_per_key(decoded, BAR_KEY, ["day"])) as offered:
-            held = _around(bars, version, offered).selectExpr(*BAR_KEY, "day AS _held_day")
+            held = bars.around(offered, before=version).selectExpr(*BAR_KEY, "day AS _held_day")
             winners = offered.join(held, list(BAR_KEY), "left").where("_held_day IS NULL OR day < _held_day")
             bars.append(winners.drop("_held_day"), version)
 
@@ -40,12 +40,12 @@ def resample_feed(spark: SparkSession, folder: str, timeframe: str = "M5") -> Li
 
     First deliveries are kept in ``candles``, so that repeats are recognised and a late candle revises its bar.
     """
-    candles = Table(spark, f"{folder}/candles", f"{SCHEMAS['bars']}, bar timestamp")
+    candles = Table(spark, f"{folder}/candles", f"{SCHEMAS['bars']}, bar timestamp", dated_by="bar")
     bars = Table(spark, f"{folder}/bars", SCHEMAS["bars"], keys=BAR_KEY)
     start = f"{bar_start(timeframe)} AS bar"
 
     def handle(feed: DataFrame, version: int) -> None:
-        held = _around(candles, version, feed.selectExpr(start), "bar")
+        held = candles.around(feed.selectExpr("symbol", start), before=version)
         candles.append(not_stored(first_deliveries(feed).selectExpr(*BAR_COLUMNS, start), held), version)
         fresh = candles.added_in(version)
         siblings = join_per_series(held, fresh.select("symbol", "bar").distinct(), "left_semi", ["symbol", "bar"])
@@ -59,10 +59,10 @@ def merge_broker_feed(bars: DataFrame, instruments: DataFrame, folder: str) -> L
 
     A row whose symbol and instant are stored already is ignored. Unusable rows go to ``quarantine`` with a ``reason``.
     """
-    store = Table(bars.sparkSession, f"{folder}/bars", f"{SCHEMAS['bars']}, row_id bigint")
+    store = Table(bars.sparkSession, f"{folder}/bars", f"{SCHEMAS['bars']}, row_id bigint", dated_by="timestamp")
     quarantine = Table(bars.sparkSession, f"{folder}/quarantine", f"{SCHEMAS['broker_bars']}, reason string")
     if not store.exists():
-        store.replace(bars.selectExpr(*BAR_COLUMNS, "CAST(NULL AS BIGINT) AS row_id"))
+        store.append(bars.selectExpr(*BAR_COLUMNS, "CAST(NULL AS BIGINT) AS row_id"))
 
     def handle(rows: DataFrame, version: int) -> None:
         listed = join_per_series(rows, instruments.selectExpr("symbol", "true AS _listed"), "left", spread="row_id")
@@ -72,7 +72,7 @@ def merge_broker_feed(bars: DataFrame, instruments: DataFrame, folder: str) -> L
             quarantine.append(judged.where("reason IS NOT NULL").select(*rows.columns, "reason"), version)
             accepted = derive(judged.where("reason IS NULL"), timestamp="_instant").select(*BAR_COLUMNS, "row_id")
             offered = first_per_key(accepted, BAR_KEY, ["row_id"])
-            store.append(not_stored(offered, _around(store, version, accepted)), version)
+            store.append(not_stored(offered, store.around(accepted, before=version)), version)
 
     return LiveJob(folder, handle, store.read, [store, quarantine])
 
@@ -95,9 +95,3 @@ def fill_gaps(instruments: DataFrame, folder: str) -> LiveJob:
         tail_schema=schema,
     )
     return LiveJob.growing(folder, table)
-
-
-def _around(table: Table, version: int, batch: DataFrame, column: str = "timestamp") -> DataFrame:
-    """The table as it was before this version, ``during`` the batch."""
-    held = table.read(before=version)
-    return during(held, batch, column) if table.folders(before=version) else held

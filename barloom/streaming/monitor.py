@@ -10,8 +10,9 @@ from barloom.operators.curves import CURVE_STATE, equity_curve
 from barloom.operators.evaluation import as_positions
 from barloom.schema import RUN_KEY
 from barloom.settings import EvaluationSettings
+from barloom.sources.scratch import scratch_path
 from barloom.sources.store import Table
-from barloom.streaming.job import LiveJob, during
+from barloom.streaming.job import LiveJob
 
 _STATUS = (
     "symbol string, model string, strategy string, samples bigint, accuracy double, last_timestamp timestamp, "
@@ -26,10 +27,12 @@ def monitor_equity(returns: DataFrame, folder: str, settings: EvaluationSettings
     ``returns`` holds each bar's ``future_return``. A run's later predictions must not come in an earlier batch.
     """
     status = Table(returns.sparkSession, f"{folder}/status", _STATUS, keys=RUN_KEY)
+    dated = Table(status.spark, scratch_path(status.spark, "returns"), returns.schema, dated_by="timestamp")
+    dated.append(returns)
 
     def handle(predictions: DataFrame, version: int) -> None:
         previous = status.snapshot(before=version)
-        positions = as_positions(predictions, during(returns, predictions))
+        positions = as_positions(predictions, dated.around(predictions))
         curve = equity_curve(positions, RUN_KEY, double(settings.cost), opening=previous)
         latest = {name: f"max_by({name}, timestamp)" for name in ("equity", "drawdown", *CURVE_STATE)}
         advanced = curve.groupBy(*RUN_KEY).agg(

@@ -5,7 +5,9 @@ import pytest
 from barloom import cli
 from barloom.commands import LiveJobs
 from barloom.sources.csv_files import read_export
-from barloom.sources.store import Table, empty_frame, publish
+from barloom.sources.publishing import publish
+from barloom.sources.store import Table
+from barloom.sources.tables import empty_frame
 from tests.comparing import values
 from tests.market import bars_of, day_file, frame, instrument, random_walk, write_tables
 
@@ -18,7 +20,7 @@ def test_every_query_is_listed_with_a_description(capsys):
 
 def test_a_query_is_written_under_its_name(spark, awkward, folder):
     cli.main(["query", "resume_points", "--data", awkward, "--output", folder])
-    assert Table(spark, f"{folder}/resume_points").read().count() == 8
+    assert spark.read.parquet(f"{folder}/resume_points").count() == 8
 
 
 def test_later_jobs_use_the_store_that_a_load_wrote(spark, tmp_path, folder):
@@ -37,7 +39,7 @@ def test_csv_files_are_merged_from_a_folder(spark, tmp_path, folder):
     (tmp_path / "csv" / "A_M5.csv").write_text("timestamp,open,high,low,close,volume\n2024-01-02 00:00:00,1,1,1,1,1")
     data = write_tables(tmp_path / "tables", {"instruments": [instrument("A")], "bars": bars_of([1])})
     cli.main(["merge", "--data", data, "--output", folder, "--csv-files", str(tmp_path / "csv")])
-    assert values(Table(spark, f"{folder}/merged").read(), "origin") == ["store", "csv"]
+    assert values(spark.read.parquet(f"{folder}/merged"), "origin") == ["store", "csv"]
 
 
 def test_a_live_job_goes_on_where_its_last_run_stopped(spark, awkward, tmp_path, folder):

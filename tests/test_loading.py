@@ -7,20 +7,21 @@ import struct
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from barloom.operators import quality, resume
 from barloom.plans import loading
 from barloom.queries import loading as queries
 from barloom.queries import loading_sql, streams
-from barloom.schema import BAR_COLUMNS, OHLCV_SCHEMA, PRICES
+from barloom.schema import BAR_COLUMNS, OHLCV_SCHEMA, PRICES, SCHEMAS
 from barloom.settings import DayFormat, LoadSettings
-from barloom.sources import csv_files, day_files
-from barloom.sources.bar_store import BarStore, DayCache
-from barloom.sources.store import Table
+from barloom.sources import csv_files, day_files, publishing
+from barloom.sources.bar_store import BarStore
+from barloom.sources.day_cache import DayCache
 from barloom.sources.tables import read_bars_if_any, read_folder, read_tables
 from tests.comparing import assert_same_rows, normalised, run_sql, values
-from tests.market import START, arrow, at, awkward_tables, day_file, frame, instrument, random_walk, stop
+from tests.market import START, arrow, at, awkward_tables, day_file, frame, instrument, random_walk, stop, write_tables
 
 SETTINGS = LoadSettings(current_year=2025)
 INSTRUMENTS = {row["symbol"]: row for row in awkward_tables()["instruments"]}
@@ -84,6 +85,17 @@ def plain_store(stored=(), delivered=()):
     return arrow([row for symbol in INSTRUMENTS for row in plain_series(symbol, stored, delivered)], "bars")
 
 
+def assert_plain_readers_find(spark, folder, expected):
+    lines = spark.read.csv(f"{folder}/bars_csv", f"{SCHEMAS['bars']}, timeframe string", header=True, enforceSchema=False)
+    for copy in (spark.read.parquet(f"{folder}/bars"), lines):
+        assert copy.columns == [*BAR_COLUMNS, "timeframe", "year", "bucket"]
+        assert_same_rows(copy.select(*BAR_COLUMNS), expected)
+
+
+def as_delivered(bars):
+    return [row | {"row_id": number, "timestamp": str(row["timestamp"])} for number, row in enumerate(bars)]
+
+
 def damage(file):
     """Overwrite a file of the test's own making with junk."""
     Path(urlparse(file).path).write_bytes(b"damaged on purpose")
@@ -159,7 +171,7 @@ def test_refresh_and_a_second_run_that_changes_nothing(spark, awkward, folder):
     *feeds, bars = read_tables(spark, awkward, "instruments", "broker_bars", "day_files", "bars")
     for _ in range(2):
         assert_same_rows(loading.refresh_store(*feeds, folder, SETTINGS, bars), expected)
-    assert_same_rows(BarStore(spark, folder).read(from_csv=True).select(*BAR_COLUMNS), expected)
+        assert_plain_readers_find(spark, folder, expected)
 
 
 def test_later_refreshes_write_only_what_changes(spark, folder, monkeypatch):
@@ -169,21 +181,55 @@ def test_later_refreshes_write_only_what_changes(spark, folder, monkeypatch):
     stored[-2]["close"] = None
     instruments = frame(spark, INSTRUMENTS.values(), "instruments")
     nothing = frame(spark, [], "broker_bars"), frame(spark, [], "day_files")
+    merge = publishing._merge_folders
     with monkeypatch.context() as stopped, pytest.raises(RuntimeError, match="stopped on purpose"):
-        stopped.setattr(Table, "added_in", stop)
+        stopped.setattr(publishing, "_merge_folders", lambda *paths: (stop if "/bars/" in paths[1] else merge)(*paths))
         loading.refresh_store(instruments, *nothing, folder, SETTINGS, frame(spark, stored, "bars"))
-    store = BarStore(spark, folder)
-    before = normalised(store.read().select(*BAR_COLUMNS)).to_pylist()
+    before = normalised(BarStore(spark, folder).read().select(*BAR_COLUMNS)).to_pylist()
 
     delivered = [row for symbol in ("LONG", "NEW", "ONE") for row in random_walk(symbol, 4, 2, at(1430))]
-    texts = [row | {"row_id": number, "timestamp": str(row["timestamp"])} for number, row in enumerate(delivered)]
-    feeds = frame(spark, texts, "broker_bars"), frame(spark, awkward_tables()["day_files"], "day_files")
+    feeds = frame(spark, as_delivered(delivered), "broker_bars"), frame(spark, awkward_tables()["day_files"], "day_files")
+    changes = loading.refresh(instruments, *feeds, folder, SETTINGS).changes
     expected = plain_store(before, delivered)
-    assert_same_rows(loading.refresh_store(instruments, *feeds, folder, SETTINGS), expected)
-    assert_same_rows(store.read(from_csv=True).select(*BAR_COLUMNS), expected)
-    # One series had a null price to fill, and one got a bar from before its first.
-    written = set(values(store.parquet.added_in(1), "symbol", "timestamp"))
-    assert {row["symbol"] for row in before if (row["symbol"], row["timestamp"]) in written} == {"HOLES", "NEW"}
+    assert_plain_readers_find(spark, folder, expected)
+    assert_same_rows(changes.select(*BAR_COLUMNS), arrow([row for row in normalised(expected).to_pylist() if row not in before], "bars"))
+    assert values(changes.where("change <> 'added'"), "symbol", "change") == [("NEW", "revised")]
+
+
+def test_a_leading_null_makes_no_refresh_read_or_rewrite_the_history(spark, folder, monkeypatch):
+    bars = random_walk("A", 1006, 1)
+    bars[0]["close"] = None
+    instruments, no_files = frame(spark, [instrument("A")], "instruments"), frame(spark, [], "day_files")
+    loading.refresh_store(instruments, frame(spark, [], "broker_bars"), no_files, folder, SETTINGS, frame(spark, bars[:1000], "bars"))
+    history = {file for copy in ("bars", "bars_csv") for file in Path(folder, copy).rglob("part-*")}
+
+    opened, rows_of = [], BarStore.rows_of
+    monkeypatch.setattr(BarStore, "rows_of", lambda *asked: opened.extend(rows_of(*asked).collect()) or rows_of(*asked))
+    for last in (1001, 1003, 1005):
+        broker = frame(spark, as_delivered([bars[last]]), "broker_bars")
+        refreshed = loading.refresh_store(instruments, broker, no_files, folder, SETTINGS)
+    assert not opened and all(file.exists() for file in history) and refreshed.count() == 1006
+    assert_plain_readers_find(spark, folder, refreshed)
+
+
+def test_a_second_delivery_lists_what_it_adds_and_revises(spark, tmp_path):
+    stored = random_walk("A", 4, 1)
+    stored[2]["close"] = None
+    tables = {
+        "instruments": [instrument("A"), instrument("B"), instrument("IDLE")],
+        "bars": stored + random_walk("IDLE", 3, 2),
+        "day_files": [("B/2024-01-01.bi5", b"")],
+        "later_broker_bars": as_delivered(random_walk("A", 6, 3)[3::2]),
+        "later_day_files": [(f"B/2024-01-0{day}.bi5", day_file(RECORDS[:1])) for day in (1, 2)],
+    }
+    changed = queries.refresh_changed_rows(spark, write_tables(tmp_path / "tables", tables))
+    assert changed.columns == [*BAR_COLUMNS, "change"] and values(changed, "close")[0] == stored[1]["close"]
+    assert values(changed, "symbol", "timestamp", "change") == [
+        ("A", at(10), "revised"),
+        ("A", at(20), "added"),
+        ("A", at(25), "added"),
+        ("B", at(1440), "added"),
+    ]
 
 
 def test_backfill_from_a_folder_decodes_no_day_twice(spark, tmp_path, folder):
@@ -207,7 +253,7 @@ def test_cache_rebuilds_an_unreadable_day_and_keeps_timeframes_apart(spark, fold
 
     cache = DayCache(spark, folder)
     cache.add(listed("m5"))
-    for file in cache.table.read().inputFiles():
+    for file in spark.read.parquet(cache.path).inputFiles():
         damage(file)
     cache.add(listed("M5"))
     cache.add(listed("H1"))
@@ -215,20 +261,38 @@ def test_cache_rebuilds_an_unreadable_day_and_keeps_timeframes_apart(spark, fold
     assert values(cache.bars(listed("H1")), "volume") == [22]
 
 
-def test_refresh_reloads_a_damaged_series_and_keeps_unlisted_ones(spark, layout, folder):
-    layout(chunk_rows=1)
-    files = frame(spark, [(f"{symbol}/2024-01-01.bi5", day_file(RECORDS)) for symbol in "AB"], "day_files")
+def test_refresh_reloads_a_damaged_series_and_keeps_unlisted_ones(spark, folder, caplog):
+    days = [("A", "2024-12-31"), ("A", "2025-01-01"), ("B", "2024-01-01")]
+    files = frame(spark, [(f"{symbol}/{day}.bi5", day_file(RECORDS)) for symbol, day in days], "day_files")
     instruments = frame(spark, [instrument("A", timeframe="M1"), instrument("B")], "instruments")
     before = loading.backfill_store(instruments, files, folder, SETTINGS).toArrow()
 
-    store = BarStore(spark, folder)
-    contents = store.parquet.read().groupBy("_metadata.file_path").agg({"symbol": "max"}).collect()
-    damage(next(file for file, last_symbol in contents if last_symbol == "A"))
-    assert values(store.read(), "symbol") == ["B"] * 3
-    only_a = instruments.where("symbol = 'A'")
-    assert loading.refresh_store(only_a, frame(spark, [], "broker_bars"), files, folder, SETTINGS).count() == 11
-    assert_same_rows(store.read().select(*BAR_COLUMNS), before)
-    assert [store.read("B", timeframe).count() for timeframe in ("m5", "M1")] == [3, 0]
+    damage(str(next(Path(folder, "bars", "year=2025").rglob("*.parquet"))))
+    assert values(BarStore(spark, folder).read(), "symbol") == ["B"] * 3
+    assert "count as not stored: A M1" in caplog.text
+    loading.refresh_store(instruments.where("symbol = 'A'"), frame(spark, [], "broker_bars"), files, folder, SETTINGS)
+    assert_plain_readers_find(spark, folder, before)
+    assert [BarStore(spark, folder).read("B", timeframe).count() for timeframe in ("m5", "M1")] == [3, 0]
+
+
+@pytest.mark.parametrize(("fault", "whole"), [("file", set()), ("prices", {"B"}), ("file in a folder", {"B"})])
+def test_no_bar_is_made_up_for_a_damaged_input_file(spark, tmp_path, folder, caplog, fault, whole):
+    series = random_walk("A", 300, 1)
+    for number, rows in enumerate([series[:100], series[200:], random_walk("B", 5, 2), series[100:200]]):
+        file = tmp_path / "bars" / (f"symbol={rows[0]['symbol']}" if "folder" in fault else "") / f"{number}.parquet"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow(rows, "bars"), file)
+    if fault == "prices":
+        content, start = bytearray(file.read_bytes()), pq.read_metadata(file).row_group(0).column(3).data_page_offset
+        content[start : start + 20] = b"damaged on purpose.."
+        file.write_bytes(content)
+    else:
+        damage(str(file))
+
+    feeds = [instrument("A"), instrument("B")], [], []
+    feeds = (frame(spark, rows, name) for rows, name in zip(feeds, ("instruments", "broker_bars", "day_files")))
+    stored = loading.refresh_store(*feeds, folder, SETTINGS, read_bars_if_any(spark, str(tmp_path / "bars")))
+    assert set(values(stored, "symbol")) == whole and "count as not stored: A" in caplog.text
 
 
 @pytest.mark.parametrize(

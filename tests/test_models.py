@@ -1,4 +1,4 @@
-"""The learners, by held-out accuracy and by the conditions of their optimum, in a task and on the cluster."""
+"""The learners, by held-out accuracy and by the conditions of their optimum, however their rows are cut up."""
 
 from dataclasses import asdict, replace
 
@@ -8,15 +8,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.functions import array_to_vector
 
-from barloom.models import tuning
-from barloom.models.fitted import Fitted, from_arrow, to_arrow
+from barloom.models import passes, tuning
+from barloom.models.fitted import from_arrow
 from barloom.models.fitting import as_json, fit_models
 from barloom.models.inspection import input_importance, linear_coefficients
 from barloom.models.scoring import predict_ranges, predict_rows
-from barloom.models.trees import fit_boosting, fit_forest
 from barloom.plans.training import TrainingSet, train_estimators
-from barloom.settings import LOGISTIC, MODELS, BoostingParams, ForestParams, SearchSettings, TrainSettings
-from barloom.sources.store import Table
+from barloom.settings import BOOSTING, FOREST, LOGISTIC, MODELS, BoostingParams, ForestParams, SearchSettings, TrainSettings
 from tests.comparing import as_pandas, assert_same_rows, values
 from tests.market import at, frame
 
@@ -24,7 +22,7 @@ INPUTS = ["signal", "copy", "constant", "noise", "level"]
 SETTINGS = TrainSettings(
     forest=ForestParams(20, 5),
     boosting=BoostingParams(4, 3, learning_rate=0.3),
-    search=SearchSettings(trials=4, wave_trials=2, n_estimators=(3, 6)),
+    search=SearchSettings(trials=4, n_estimators=(3, 6)),
 )
 DESIGN = "symbol string, row_idx bigint, timestamp timestamp, features array<double>, label int, sample_weight double"
 FOLDS = "symbol string, strategy string, fold int, train_start bigint, test_start bigint, test_end bigint"
@@ -44,8 +42,9 @@ def design(spark, features, labels, weights):
     return frame(spark, [("A", row, at(row), *each) for row, each in enumerate(rows)], DESIGN)
 
 
-def fitted(rows, models=MODELS, train_end=600):
-    requests = [("A", 0, train_end, 900, model, as_json(SETTINGS.params(model))) for model in models]
+def fitted(rows, models=MODELS, train_end=600, params=None, symbols="A"):
+    wanted = [(model, as_json(params or SETTINGS.params(model))) for model in models]
+    requests = [(symbol, 0, train_end, 900, *each) for symbol in symbols for each in wanted]
     return fit_models(rows, frame(rows.sparkSession, requests, REQUESTS), INPUTS, SETTINGS.seed)
 
 
@@ -53,9 +52,9 @@ def held_out(rows, **more):
     return predict_ranges(rows, fitted(rows, **more), ["model"], start="train_end")
 
 
-@pytest.fixture(params=[100_000, 100], ids=["in a task", "on the cluster"])
+@pytest.fixture(params=[1000, 100], ids=["one block", "six blocks"])
 def either_way(request, layout):
-    layout(task_fit_rows=request.param, chunk_rows=128)
+    layout(training_block_rows=request.param, chunk_rows=128)
 
 
 @pytest.mark.usefixtures("either_way")
@@ -71,7 +70,6 @@ def test_every_model_finds_a_planted_signal(spark):
 def test_logistic_coefficients_are_at_the_minimum(spark, classes):
     features, labels, weights = planted(600)
     labels = labels.clip(2 - classes, 1)
-    # More partitions than are summed in one place, so that the partial sums go up a tree.
     rows = design(spark, features, labels, weights).repartition(40 if classes == 2 else 3)
     published = as_pandas(linear_coefficients(fitted(rows, [LOGISTIC])))
     coefficients = published.pivot(index="feature", columns="label", values="coefficient").loc[[*INPUTS, "intercept"]]
@@ -123,7 +121,7 @@ def test_spark_ml_classifiers_are_tested_on_every_fold_and_saved(spark, folder):
     assert last.y_true.tolist() == 2 * labels[600:].tolist()
     assert (last.y_true == last.y_pred).groupby(last.model).mean().min() > 0.75
 
-    saved = Table(spark, f"{folder}/estimator_models").read().where("model = 'tree' AND fold = 3").first()
+    saved = spark.read.parquet(f"{folder}/estimator_models").where("model = 'tree' AND fold = 3").first()
     vectors = rows.where("row_idx >= 600").withColumn("features", array_to_vector("features"))
     numbers = values(PipelineModel.load(saved.model_path).transform(vectors)["timestamp", "prediction"], "prediction")
     assert [saved.classes[int(number)] for number in numbers] == last[last.model == "tree"].y_pred.tolist()
@@ -141,13 +139,31 @@ def test_without_training_rows_a_model_stays_neutral(spark):
     assert set(values(held_out(design(spark, *planted()), train_end=0), "y_pred")) == {0}
 
 
-def test_fits_on_a_long_range_get_tasks_of_their_own_and_come_out_the_same(spark, layout):
-    rows, placed = design(spark, *planted()), ("*", "spark_partition_id() AS task")
-    shared = fitted(rows).selectExpr(*placed).toArrow().sort_by("model")
-    layout(task_fit_rows=600)
-    apart = fitted(rows).selectExpr(*placed).toArrow().sort_by("model")
-    assert [len(models["task"].unique()) for models in (shared, apart)] == [1, len(MODELS)]
-    assert shared.drop_columns("task").equals(apart.drop_columns("task"))
+def test_blocks_chunks_and_partitions_change_no_model(spark, layout, configure, monkeypatch):
+    features, labels, weights = planted()
+    rows = design(spark, features, labels, weights)
+    whole = fitted(rows).toArrow().sort_by("model")
+    layout(training_block_rows=71, chunk_rows=50)
+    configure({"spark.sql.shuffle.partitions": 3})
+    # More blocks than are summed in one place, so that the shares go up a tree.
+    monkeypatch.setattr(passes, "_FAN_IN", 4)
+    divided = fitted(rows.repartition(5)).toArrow().sort_by("model")
+    for name, one, other in zip(whole["model"].to_pylist(), whole["fitted"], divided["fitted"]):
+        assert (from_arrow(one).predict(features) == from_arrow(other).predict(features)).all()
+        assert name == LOGISTIC or one == other
+
+
+def test_ten_times_the_long_series_take_no_more_jobs(spark, layout):
+    layout(training_block_rows=300)
+
+    def jobs_for(symbols):
+        rows = design(spark, *planted()).drop("symbol").selectExpr("*", f"explode(split('{symbols}', '')) AS symbol")
+        spark.sparkContext.setJobGroup(symbols, "fits")
+        assert fitted(rows, symbols=symbols).where("size(fitted.classes) = 3").count() == 3 * len(symbols)
+        spark.sparkContext.setJobGroup("others", "tests")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(symbols))
+
+    assert jobs_for("ABCDEFGHIJKLMNOPQRST") == pytest.approx(jobs_for("AB"), rel=0.1)
 
 
 def test_fits_depend_on_neither_test_rows_nor_partitioning(spark):
@@ -158,24 +174,20 @@ def test_fits_depend_on_neither_test_rows_nor_partitioning(spark):
     assert first.sort_by("model").equals(second.sort_by("model"))
 
 
-@pytest.mark.parametrize(
-    ("fit", "params"), [(fit_forest, ForestParams(30, 6)), (fit_boosting, BoostingParams(40, 4, 0.3))]
-)
-def test_trees_learn_an_interaction_within_their_depth_and_survive_storage(fit, params):
+@pytest.mark.parametrize(("name", "params"), [(FOREST, ForestParams(30, 6)), (BOOSTING, BoostingParams(40, 4, 0.3))])
+def test_trees_learn_an_interaction_within_their_depth(spark, name, params):
     features = np.random.default_rng(1).uniform(-1, 1, (3000, 4))
-    target = (features[:, 0] > 0.3) ^ (features[:, 1] > -0.2)
-    model = Fitted(np.array([0, 1]), trees=fit(features[:2000], target[:2000].astype(int), np.ones(2000), params, 7))
-    predicted = model.predict(features[2000:])
-    assert (predicted == target[2000:]).mean() > 0.95
+    labels = ((features[:, 0] > 0.3) ^ (features[:, 1] > -0.2)).astype(int)
+    model = from_arrow(fitted(design(spark, features, labels, np.ones(3000)), [name], 2000, params).toArrow()["fitted"][0])
+    assert (model.predict(features[2000:]) == labels[2000:]).mean() > 0.95
+    assert len(model.trees) == params.n_estimators + (name == BOOSTING)
     assert max(len(tree.input) for tree in model.trees) < 2 ** (params.max_depth + 1)
-    assert (from_arrow(to_arrow([model])[0]).predict(features[2000:]) == predicted).all()
 
 
 @pytest.mark.parametrize("limit", [{"min_child_weight": 1e4}, {"reg_alpha": 1e4}])
-def test_strong_limits_keep_boosted_trees_from_splitting(limit):
-    features, labels, weights = planted()
-    trees = fit_boosting(features, labels + 1, weights, BoostingParams(3, **limit), 7)
-    assert [len(tree.input) for tree in trees] == [1] * 4
+def test_strong_limits_keep_boosted_trees_from_splitting(spark, limit):
+    stored = fitted(design(spark, *planted()), [BOOSTING], params=BoostingParams(3, **limit)).toArrow()
+    assert [len(tree.input) for tree in from_arrow(stored["fitted"][0]).trees] == [1] * 4
 
 
 def test_candidates_lie_in_their_ranges_and_follow_the_seed():
@@ -198,14 +210,14 @@ def test_tuning_picks_the_best_trial_without_seeing_test_rows(spark):
     assert_same_rows(tuning.run_trials(design(spark, features, labels, weights), folds, INPUTS, SETTINGS), trials)
 
 
-def test_tuning_purges_before_both_boundaries_and_stops_when_time_is_up(spark):
-    settings = replace(SETTINGS, purge=3, search=replace(SETTINGS.search, timeout_seconds=0))
-    folds = frame(spark, [("A", "rolling", 1, 0, 503, 700)], FOLDS)
-    trials = tuning.run_trials(design(spark, *planted()), folds, INPUTS, settings)
-    assert values(trials, "trial", "fit_rows", "validate_rows", order="trial") == [(1, 397, 100), (2, 397, 100)]
-
+def test_tuning_purges_before_both_boundaries_and_other_symbols_change_no_search(spark):
+    settings, rows = replace(SETTINGS, purge=3), design(spark, *planted())
+    folds = frame(spark, [(symbol, "rolling", 1, 0, 503, 700) for symbol in "ABCD"], FOLDS)
+    alone = tuning.run_trials(rows, folds.where("symbol = 'A'"), INPUTS, settings)
+    assert values(alone, "trial", "fit_rows", "validate_rows", order="trial") == [(n, 397, 100) for n in (1, 2, 3, 4)]
 
-def test_penalties_are_reported_only_for_the_learner_that_applies_them(spark, layout):
-    layout(task_fit_rows=100)
-    trials = frame(spark, [(rows, as_json(BoostingParams())) for rows in (100, 101)], "fit_rows bigint, params string")
-    assert values(tuning.spelled_out(trials), "reg_alpha", "reg_lambda", order="fit_rows") == [(0, 1), (None, None)]
+    others = design(spark, *planted(800)).drop("symbol").selectExpr("*", "explode(array('B', 'C', 'D')) AS symbol")
+    together = tuning.run_trials(rows.unionByName(others), folds, INPUTS, settings)
+    assert_same_rows(together.where("symbol = 'A'"), alone, rtol=0, atol=0)
+    best = tuning.spelled_out(tuning.best_trials(together))
+    assert values(best.dropna(), "symbol", "trials", order="symbol") == [(symbol, 4) for symbol in "ABCD"]

@@ -11,10 +11,11 @@ from barloom.operators.averages import with_averages
 from barloom.operators.chunks import compute
 from barloom.operators.curves import equity_curve
 from barloom.operators.grid import regularize
+from barloom.operators.labels import targets
 from barloom.operators.macro import with_macro_closes
 from barloom.operators.partitioning import join_per_series, join_ranges
 from barloom.operators.quality import stored_extent, timed_rows
-from barloom.queries import features
+from barloom.queries import evaluation, features
 from barloom.settings import FeatureSettings
 from barloom.sources.csv_files import HEADER, import_bars
 from barloom.sources.tables import read_table
@@ -103,3 +104,18 @@ def test_an_indicator_reads_only_its_columns_and_stays_in_the_jvm(spark, awkward
 def test_timestamp_texts_are_matched_once(spark, awkward, capsys):
     timed_rows(read_table(spark, awkward, "broker_bars")).explain("formatted")
     assert capsys.readouterr().out.count("RLIKE") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "exchanges", "windows"),
+    [
+        (evaluation.fold_report, 7, 10),
+        (evaluation.breakout_backtest, 7, 10),
+        (lambda spark, tables: targets(read_table(spark, tables, "bars")), 4, 4),
+    ],
+    ids=["fold report", "breakout backtest", "targets"],
+)
+def test_windows_upstream_of_a_self_join_are_not_planned_twice(spark, awkward, capsys, query, exchanges, windows):
+    query(spark, awkward).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") <= exchanges and plan.count("Window [") <= windows

@@ -1,16 +1,19 @@
-"""Versioned tables, the scratch folder and settings."""
+"""Published and versioned tables, the scratch folder and settings."""
 
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from barloom import settings
+from barloom.schema import SCHEMAS
 from barloom.sources import filesystem, store
-from barloom.sources.scratch import materialize, shared_folder
+from barloom.sources.publishing import Update, is_published, publish_csv
+from barloom.sources.scratch import job_scratch, materialize, shared_folder
 from barloom.sources.store import Table
 from tests.comparing import values
-from tests.market import frame
+from tests.market import frame, random_walk, stop
 
 SCHEMA = "key int, value string"
 
@@ -19,21 +22,59 @@ def contents(table, before=None):
     return values(table.read(before), "value", order="key")
 
 
-def test_appends_replacements_and_older_versions(spark, folder):
+def test_appends_and_older_versions(spark, folder):
     table = Table(spark, folder, SCHEMA)
     assert not table.exists() and contents(table) == []
-    table.append(frame(spark, [(1, "a")], SCHEMA))
-    table.append(frame(spark, [(2, "b")], SCHEMA))
-    table.replace(table.read().where("key = 2"))
-    table.append(frame(spark, [(3, "c")], SCHEMA))
-    assert [contents(table, before) for before in (1, 2, 3, None)] == [["a"], ["a", "b"], ["b"], ["b", "c"]]
+    for row in enumerate("abc"):
+        table.append(frame(spark, [row], SCHEMA))
+    assert [contents(table, before) for before in (1, 2, None)] == [["a"], ["a", "b"], ["a", "b", "c"]]
+
+
+def test_a_published_table_replaces_the_last_for_any_reader_and_deletes_nothing(spark, folder):
+    path = f"{folder}/report"
+    first = publish_csv(frame(spark, [(1, "a"), (2, "b")], SCHEMA), path)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        publish_csv(first.selectExpr("key", "string(raise_error('stopped on purpose')) AS value"), path)
+    publish_csv(first.where("key = 2"), path)
+
+    def lines(root):
+        return sorted(line for file in Path(root).rglob("*.csv") for line in file.read_text().splitlines()[1:])
+
+    assert lines(path) == ["2,b"] and lines(f"{folder}/_history") == ["1,a", "2,b"]
+
+
+@pytest.mark.parametrize("moves", range(8))
+def test_an_update_that_stops_at_any_move_is_undone_or_finished(spark, folder, monkeypatch, moves):
+    def update(rows, superseded):
+        staged = Update(spark, folder, "parts")
+        staged.stage(frame(spark, rows, SCHEMA).coalesce(1), "parts", ["key"])
+        staged.stage(frame(spark, rows[:1], SCHEMA).coalesce(1), "note")
+        staged.commit(superseded)
+
+    update([(1, "old"), (2, "kept")], [])
+    attempts, move = count(), filesystem.move
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError, match="stopped on purpose"):
+        stopped.setattr(filesystem, "move", lambda *paths: (move if next(attempts) < moves else stop)(*paths))
+        update([(1, "new"), (2, "added")], ["parts/key=1", "note"])
+    assert is_published(spark, f"{folder}/parts")
+    found = [values(spark.read.parquet(f"{folder}/{name}"), "value", order="value") for name in ("parts", "note")]
+    assert found == ([["added", "kept", "new"], ["new"]] if moves else [["kept", "old"], ["old"]])
+
+
+def test_one_old_row_in_a_batch_opens_no_file_of_the_months_in_between(spark, folder):
+    table = Table(spark, folder, SCHEMAS["bars"], dated_by="timestamp")
+    days = random_walk("A", 366, 1, step=1440)
+    table.append(frame(spark, days + random_walk("B", 366, 2, step=1440), "bars"))
+    near = table.around(frame(spark, [days[0], days[-1]], "bars"))
+    assert {Path(file).parent.name for file in near.inputFiles()} == {"month=2024-01-01", "month=2024-12-01"}
+    assert values(near, "symbol", "timestamp") == [("A", days[0]["timestamp"]), ("A", days[-1]["timestamp"])]
 
 
 def test_a_failed_write_changes_nothing_and_a_retry_takes_its_place(spark, folder):
     table = Table(spark, folder, SCHEMA)
     table.append(frame(spark, [(1, "first")], SCHEMA), version=4)
     with pytest.raises(Exception, match="stopped on purpose"):
-        table.replace(table.read().selectExpr("key", "string(raise_error('stopped on purpose')) AS value"))
+        table.append(table.read().selectExpr("key", "string(raise_error('stopped on purpose')) AS value"))
     assert contents(table) == ["first"]
     table.append(frame(spark, [(1, "again")], SCHEMA), version=4)
     assert contents(table) == ["again"] and table.next_version() == 5
@@ -65,8 +106,8 @@ def test_superseded_versions_are_not_opened(spark, folder, monkeypatch):
         Path(f"{folder}/{version:08d}-{version:08d}-0001").mkdir(parents=True)
         Path(f"{folder}/{version:08d}-{version:08d}-0001/_SUCCESS").touch()
     table, opened, exists = Table(spark, folder, SCHEMA), [], filesystem.exists
-    table.replace(frame(spark, [(1, "a")], SCHEMA))
-    monkeypatch.setattr(filesystem, "exists", lambda *arguments: opened.append(arguments) or exists(*arguments))
+    frame(spark, [(1, "a")], SCHEMA).write.parquet(f"{folder}/00000000-00000049-0001")
+    monkeypatch.setattr(filesystem, "exists", lambda session, path: opened.append(path) or exists(session, path))
     assert contents(table) == ["a"] and len(opened) == 1
 
 
@@ -75,6 +116,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_job_frees_its_own_intermediate_results_and_no_others(spark):
+    outer = materialize(spark.range(3), "numbers")
+    with job_scratch(spark):
+        inner = materialize(outer, "numbers")
+    assert [filesystem.exists(spark, table.inputFiles()[0]) for table in (outer, inner)] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 from barloom.operators.evaluation import bar_returns
 from barloom.queries import streams_sql
 from barloom.sources import store
-from barloom.sources.scratch import materialize
 from barloom.sources.store import Table
 from barloom.sources.tables import read_folder, read_table, read_tables
 from barloom.streaming import ingest, job, monitor, signals
@@ -59,7 +58,7 @@ def test_pending_labels(spark, awkward, folder, replay_with_crashes):
 
 def test_equity_monitor(spark, awkward, folder, replay_with_crashes):
     predictions, bars = read_tables(spark, awkward, "predictions", "bars")
-    live = monitor.monitor_equity(materialize(bar_returns(bars), "returns"), folder)
+    live = monitor.monitor_equity(bar_returns(bars), folder)
     status = replay_with_crashes(live, predictions, BY_TIME)
     assert_same_rows(status, run_sql(streams_sql.STREAM_EQUITY_MONITOR, awkward))
 
