@@ -1,8 +1,8 @@
 """Scoring toxicity with a support vector machine on a subsequence string kernel.
 
 The machine classifies sentences. The kernel of two sentences is the sum of the subsequence kernel over their words, and
-Nyström landmarks reduce it to a fixed number of features. A text is as toxic as its worst sentence, so an insult is not
-drowned by a long clean text around it.
+Nyström landmarks reduce it to a fixed number of features. A text is as toxic as its worst sentence, so an insult is
+not drowned by a long clean text around it.
 
 Labels may be given for sentences or for longer texts. Every sentence of a clean text is clean. Of a toxic text, the
 sentences that count as toxic are those with a word that plainly goes with the label, and at least its most suspect one.
@@ -148,23 +148,23 @@ def train(
     whitening = (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
 
     def features(chosen: np.ndarray) -> np.ndarray:
-        used, table = np.unique(sentences.slots_of(chosen), return_inverse=True)
-        words = [sentences.words[slot] for slot in used]
-        sums = []
-        for spelling in (words, [_disguised(word, random) for word in words]):
-            matrix = kernel.matrix(spelling, landmarks)
-            sums.append(sum(matrix[column] for column in table.T) @ whitening)
-        return np.concatenate(sums)
+        """The Nyström features of each sentence as it is and in disguise."""
+        columns = [[sentences.words[slot] for slot in column] for column in sentences.slots_of(chosen).T]
+        spellings = columns, [_disguised(words, random) for words in columns]
+        sums = [sum(kernel.matrix(words, landmarks) for words in spelling) for spelling in spellings]
+        return np.stack(sums, axis=1).reshape(-1, len(landmarks)) @ whitening
 
     _, worst = sentences.worst(suspicion, np.maximum)
     # Evidence is plain if hardly any of so many words would gather as much by chance.
     plain = np.maximum.reduceat(suspicion[sentences.slots], sentences.starts) > np.log(len(suspicion))
     plain = random.permutation(np.flatnonzero(plain & toxic[sentences.owners]))[:_SENTENCES_PER_LABEL]
     clean = random.permutation(np.flatnonzero(~toxic[sentences.owners]))[:_SENTENCES_PER_LABEL]
-    chosen = np.concatenate([plain, clean, worst[toxic]])
+    chosen = np.unique(np.concatenate([plain, clean, worst[toxic]]))
+    examples = features(chosen)
     for _ in range(refits):
-        chosen = np.union1d(chosen, worst[~toxic])
-        weights, bias = _support_vector_machine(features(chosen), np.tile(toxic[sentences.owners[chosen]], 2), cost)
+        added = np.setdiff1d(worst[~toxic], chosen)
+        chosen, examples = np.append(chosen, added), np.concatenate([examples, features(added)])
+        weights, bias = _support_vector_machine(examples, np.repeat(toxic[sentences.owners[chosen]], 2), cost)
         coefficients = (whitening @ weights).astype(np.float32)
         highest, worst = sentences.worst(kernel.weighted_sums(sentences.words, landmarks, coefficients))
     slope, intercept = _calibration(np.tanh(highest + bias), toxic, sample.weights)
@@ -208,11 +208,11 @@ def _landmarks(
     return spelled + [words[slot] for slot in lookalikes], suspicion
 
 
-def _disguised(word: str, random: np.random.Generator) -> str:
-    if len(word) < 2:
-        return word
-    at, letter = random.integers([1, 0], [len(word), len(string.ascii_lowercase)])
-    return word[:at] + string.ascii_lowercase[letter] + word[at:]
+def _disguised(words: list[str], random: np.random.Generator) -> list[str]:
+    """The words, each with a random letter at a random place inside it."""
+    letters = random.choice(list(string.ascii_lowercase), len(words)).tolist()
+    places = random.integers(1, np.array([max(len(word), 2) for word in words], int)).tolist()
+    return [word[:at] + letter * (at < len(word)) + word[at:] for word, at, letter in zip(words, places, letters)]
 
 
 def _support_vector_machine(features: np.ndarray, positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
@@ -223,7 +223,8 @@ def _support_vector_machine(features: np.ndarray, positive: np.ndarray, cost: fl
         weights, bias = point[:-1], point[-1]
         slack = np.maximum(1 - signs * (features @ weights.astype(np.float32) + bias), 0)
         pull = -2 * cost * signs * slack
-        return weights @ weights / 2 + cost * slack @ slack, np.append(weights + pull.astype(np.float32) @ features, pull.sum())
+        gradient = np.append(weights + pull.astype(np.float32) @ features, pull.sum())
+        return weights @ weights / 2 + cost * slack @ slack, gradient
 
     best = minimize(objective, np.zeros(features.shape[1] + 1))
     return best[:-1], best[-1]
