@@ -179,7 +179,8 @@ def _encode_words(requests: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]
         return pack(pa.record_batch([[list(map(len, ids))], [list(chain.from_iterable(ids))]], _IDS))
 
     for batch in requests:
-        yield batch.select(["block", "bucket"]).append_column("encoded", pa.array(map(answered, batch["words"]), pa.binary()))
+        answers = pa.array(map(answered, batch["words"]), pa.binary())
+        yield batch.select(["block", "bucket"]).append_column("encoded", answers)
 
 
 def _assemble_ids(block: pa.Table, answers: pa.Table) -> pa.Table:

@@ -107,7 +107,8 @@ def _rendered_parts(turns: DataFrame, trained_role: str, part_turns: int) -> Dat
     )
 
     def rendered(turn: Column) -> Column:
-        return F.concat(F.lit(TURN_START), F.url_encode(turn.role), F.lit("\n"), escape(turn.text), F.lit(f"{TURN_END}\n"))
+        heading = F.concat(F.lit(TURN_START), F.url_encode(turn.role), F.lit("\n"))
+        return F.concat(heading, escape(turn.text), F.lit(f"{TURN_END}\n"))
 
     def trained_length(turn: Column) -> Column:
         return F.when(turn.role == trained_role, F.length(escape(turn.text)))

@@ -43,7 +43,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             "coalesce(above, other) AS two",
             "other != component OR above IS NOT NULL AS moved",
         )
-        following = moved.where("one != two").selectExpr("greatest(one, two) AS node", "least(one, two) AS other", "moved")
+        ordered = ("greatest(one, two) AS node", "least(one, two) AS other")
+        following = moved.where("one != two").selectExpr(*ordered, "moved")
         following = staged(following, "links")
         release(links)
         if following.where("moved").count() == 0:

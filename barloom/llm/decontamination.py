@@ -178,7 +178,8 @@ class ItemIndex:
         keys = self._block_keys(prints, sizes).ravel()
         firsts = np.searchsorted(self.keys, keys)
         probe, entry = ranges(firsts, np.searchsorted(self.keys, keys, "right") - firsts)
-        window, item = np.divmod(np.unique(probe // _BLOCKS * len(self.item_ids) + self.holders[entry]), len(self.item_ids))
+        candidates = np.unique(probe // _BLOCKS * len(self.item_ids) + self.holders[entry])
+        window, item = np.divmod(candidates, len(self.item_ids))
         distance = np.bitwise_count(prints[window] ^ self.fingerprints[item])
         near = distance <= self.settings.radius
         return window[near], item[near], distance[near]

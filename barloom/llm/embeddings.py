@@ -61,7 +61,8 @@ def near_duplicates(
     tables = tables_needed(threshold, bits, miss_rate)
     signed = staged(distinct.withColumn("signatures", _signatures(tables, bits, seed)), "signed-vectors")
     release(distinct)
-    passes = [_search(signed, first, tables_at_once, threshold, part_rows) for first in range(0, tables, tables_at_once)]
+    firsts = range(0, tables, tables_at_once)
+    passes = [_search(signed, first, tables_at_once, threshold, part_rows) for first in firsts]
     found = reduce(DataFrame.union, passes)
     components = connected_components(found)
 
@@ -120,7 +121,8 @@ def _signatures(tables: int, bits: int, seed: int) -> Column:
 
 def _search(signed: DataFrame, first: int, tables: int, threshold: float, part_rows: int) -> DataFrame:
     """The counts of partners and the spanning links that are first found in some consecutive tables."""
-    entries = signed.selectExpr("*", f"posexplode(slice(signatures, {first + 1}, {tables})) AS (table_number, signature)")
+    chosen = f"slice(signatures, {first + 1}, {tables})"
+    entries = signed.selectExpr("*", f"posexplode({chosen}) AS (table_number, signature)")
     entries = entries.drop("digest").withColumn("dimensions", F.size("embedding"))
     entries = entries.withColumn("signatures", F.slice("signatures", 1, F.col("table_number") + first))
     gathered = spread_out(tiles(entries, _BUCKET, "vector", part_rows), *_BUCKET, *TILE)

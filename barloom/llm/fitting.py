@@ -28,7 +28,7 @@ class SampleBound:
 
 @dataclass(frozen=True)
 class Sample:
-    """Labelled texts. Their ``weights`` average 1 and give each label the share that it has among all labelled texts."""
+    """Labelled texts. Their ``weights`` average 1 and give each label its share among all labelled texts."""
 
     texts: pa.Array
     labels: np.ndarray
@@ -64,7 +64,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, bound:
     text_of = dict(texts.join(F.broadcast(wanted), "digest", "left_semi").select("digest", "text").distinct().collect())
     taken = Counter(values.tolist())
     weights = np.array([totals[value] / taken[value] for value in values.tolist()])
-    return Sample(pa.array([text_of[digest] for digest in digests.tolist()], pa.string()), values, weights / weights.mean())
+    sampled = pa.array([text_of[digest] for digest in digests.tolist()], pa.string())
+    return Sample(sampled, values, weights / weights.mean())
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

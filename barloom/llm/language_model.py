@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import bundles, pack, unpack
+from barloom.llm.arrays import bundles, pack, pack_numbers, unpack, unpack_numbers
 from barloom.llm.seating import TableSampler
 from barloom.llm.shuffles import staged
 from barloom.llm.texts import MEGABYTE, whole_text
-from barloom.llm.word_pairs import BLOCK_COLUMNS, Pairs, count_pairs, in_order_of, pack_numbers, unpack_numbers
+from barloom.llm.word_pairs import BLOCK_COLUMNS, Pairs, count_pairs, in_order_of
 from barloom.sources.scratch import release
 
 # What a shard knows of a word: its count and, for each sample, its restaurant's tables and its weight in the parent.
@@ -35,6 +35,7 @@ VOCABULARY = pa.schema(
 _REPORT = pa.schema({"word": pa.int64(), "count": pa.int64(), "tables": pa.int64(), "parent_customers": pa.int64()})
 _REPLY = pa.schema({"auxiliary": pa.float32(), "parent_weight": pa.float64()})
 _TOTALS = ("tokens", "distinct_words", "customers", "tables")
+_CONTEXT_DRAWS, _SHARD_DRAWS, _PARENT_DRAW = 1, 2, 3
 _SHORTEST_SIDE, _LONGEST_SIDE = 5, 2048
 
 
@@ -124,7 +125,8 @@ def fit_language_model(documents: DataFrame, prior: PitmanYor = PitmanYor()) ->
     blocks = counted.groupBy("block").cogroup(replies.groupBy("block"))
     blocks = staged(blocks.applyInArrow(sum_tables, f"{BLOCK_COLUMNS}, tables binary"), "seatings")
     samples = reduce(DataFrame.union, states[-prior.samples :]).where("block IS NULL")
-    vocabulary = staged(samples.groupBy("shard").applyInArrow(_merge_samples, "shard bigint, known binary"), "vocabulary")
+    vocabulary = samples.groupBy("shard").applyInArrow(_merge_samples, "shard bigint, known binary")
+    vocabulary = staged(vocabulary, "vocabulary")
     release(counted, *states)
     return LanguageModel(prior, side, blocks, vocabulary, tuple(sweep.parent for sweep in sweeps[-prior.samples :]))
 
@@ -160,7 +162,7 @@ class _Sweep:
         tables, shared = np.ones_like(customers), np.flatnonzero(customers > 1)
         context, word = Pairs(pairs.words, pairs.keys[shared]).places()
         rates = self.prior.discount * auxiliary[context] * self.parent.probability(weights[word], self.prior)
-        random = self._random(1, row["block"][0].as_py())
+        random = self._random(_CONTEXT_DRAWS, row["block"][0].as_py())
         tables[shared] = TableSampler(self.prior.discount).draw(customers[shared], rates, random)
         return tables
 
@@ -181,12 +183,13 @@ class _Sweep:
         words, place = np.unique(named, return_inverse=True)
         counts, tables, customers = (np.bincount(place, values).astype(np.int64) for values in numbers)
 
-        random, shape = self._random(2, shard), prior.strength / prior.discount
+        random, shape = self._random(_SHARD_DRAWS, shard), prior.strength / prior.discount
         if self.parent is None:
             parent_tables = np.ones_like(customers)
         else:
             # All shards make this draw from the same seed, so the parent has one auxiliary variable.
-            rate = prior.discount * self._random(3, 0).gamma(shape + self.parent.tables) / (self.parent.distinct_words + 1)
+            auxiliary = self._random(_PARENT_DRAW, 0).gamma(shape + self.parent.tables)
+            rate = prior.discount * auxiliary / (self.parent.distinct_words + 1)
             parent_tables = TableSampler(prior.discount).draw(customers, np.full(len(words), rate), random)
         weights = customers - prior.discount * parent_tables
 
@@ -216,4 +219,5 @@ def _vocabulary(words, counts, tables: list, weights: list) -> bytes:
 def _merge_samples(rows: pa.Table) -> pa.Table:
     samples = [unpack(known, VOCABULARY) for known in rows.sort_by("sweep")["reply"]]
     tables, weights = ([sample[name].values for sample in samples] for name in ("tables", "parent_weight"))
-    return pa.table({"shard": rows["shard"][:1], "known": [_vocabulary(samples[0]["word"], samples[0]["count"], tables, weights)]})
+    known = _vocabulary(samples[0]["word"], samples[0]["count"], tables, weights)
+    return pa.table({"shard": rows["shard"][:1], "known": [known]})

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from barloom.llm.arrays import bundles, grouped, pack, unpack
+from barloom.llm.arrays import bundles, grouped, pack, pack_numbers, unpack, unpack_numbers
 from barloom.llm.language_model import VOCABULARY, LanguageModel, Parent, PitmanYor, text_bytes
 from barloom.llm.texts import portions, whole_text
-from barloom.llm.word_pairs import PORTION_BYTES, Pairs, in_order_of, pack_numbers, pairs_by_block, unpack_numbers, words_in
+from barloom.llm.word_pairs import PORTION_BYTES, Pairs, in_order_of, pairs_by_block, words_in
 
 _SENT = "cell bigint, words binary, keys binary, owners binary, ids binary"
+_QUESTION = "shard bigint, asked binary, cell bigint"
+_REPLY = "cell bigint, shard bigint, reply binary"
 _ASKED = pa.schema({"word": pa.int64()})
 _KNOWN = VOCABULARY.remove(0)
 _SUMS = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
@@ -48,9 +50,9 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     texts = documents.select("doc_id", F.hash("doc_id").alias("salt"), whole_text().alias("text"))
     tokens = texts.mapInArrow(lambda batches: scorer.send_tokens(batches, cells), _SENT)
-    asked = tokens.groupBy("cell").applyInArrow(lambda sent: scorer.ask(sent), "shard bigint, asked binary, cell bigint")
+    asked = tokens.groupBy("cell").applyInArrow(lambda sent: scorer.ask(sent), _QUESTION)
     replies = asked.groupBy("shard").cogroup(model.vocabulary.groupBy("shard"))
-    replies = replies.applyInArrow(lambda rows, shard: scorer.answer(rows, shard), "cell bigint, shard bigint, reply binary")
+    replies = replies.applyInArrow(lambda rows, shard: scorer.answer(rows, shard), _REPLY)
     copies = divided.selectExpr("*", f"explode(sequence(block, block + (cells - 1) * {blocks}, {blocks})) AS cell")
     sums = tokens.groupBy("cell").cogroup(replies.unionByName(copies, True).groupBy("cell"))
     columns = ", ".join(f"{name} {kind}" for name, kind in {"doc_id": id_type.simpleString(), **_SUMS}.items())
@@ -95,7 +97,7 @@ class _Scorer:
         words = words_in(sent)
         facts = in_order_of(words, known.filter(known["shard"].is_valid()), _KNOWN, self.side**2)
         counts = facts["count"].to_numpy()
-        tables, weights = (facts[name].flatten().to_numpy().reshape(-1, samples) for name in ("tables", "parent_weight"))
+        tables, weights = (facts[name].values.to_numpy().reshape(-1, samples) for name in ("tables", "parent_weight"))
         to_parent = [strength + discount * own for own in tables.T]
         in_parent = [parent.probability(own, self.prior) for parent, own in zip(self.parents, weights.T)]
         base = np.log10((counts + 1) / (self.parents[0].tokens + self.parents[0].distinct_words + 1))

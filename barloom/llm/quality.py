@@ -65,7 +65,7 @@ def grade_texts(
 
     result = per_text(graded, "expected double, tail double")
     return documents.withColumns(
-        {"expected_grade": result["expected"], "tail_probability": result["tail"], "keep": result["tail"] >= min_probability}
+        {"expected_grade": result.expected, "tail_probability": result.tail, "keep": result.tail >= min_probability}
     )
 
 

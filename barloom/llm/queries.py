@@ -62,13 +62,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a quarter of the labels held out so that the scores can be judged."""
     documents, held_out = read_table(spark, data_dir, "documents"), _held_out(4)
     model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
-    return score_toxicity(documents, model, threshold=0.3).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    scored = score_toxicity(documents, model, threshold=0.3)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def chat_example_audit(turns: DataFrame) -> DataFrame:
     """Expand conversations into training examples, and read each back: its turns, its trainable text and its size."""
     examples = chat.prefix_examples(turns)
-    read_back = examples.withColumns({"turns": F.when(F.col("complete"), chat.parsed_turns()), "loss": chat.trainable_text()})
+    all_turns = F.when(F.col("complete"), chat.parsed_turns())
+    read_back = examples.withColumns({"turns": all_turns, "loss": chat.trainable_text()})
     read_back = read_back.selectExpr(
         "conv_id",
         "example",
@@ -91,7 +93,8 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the documents, in the order of their ids, into 24 shards of nearly equal bytes, with a checksum of each."""
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    sizes = read_table(spark, data_dir, "documents").select("doc_id", stored_size().alias("size"), checksum.alias("text_crc32"))
+    documents = read_table(spark, data_dir, "documents")
+    sizes = documents.select("doc_id", stored_size().alias("size"), checksum.alias("text_crc32"))
     return assign_shards(sizes, 24, F.col("size")).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )

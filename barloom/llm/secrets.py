@@ -38,7 +38,12 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -132,7 +137,8 @@ class SecretLedger:
         scanned = blobs.select("blob_id", "rule_versions", steps.alias("steps")).dropDuplicates(["blob_id"])
         matches = scanned.selectExpr("blob_id", "rule_versions", "posexplode_outer(steps) AS (number, step)")
         matches = matches.select("blob_id", "rule_versions", "number", "step.*")
-        so_far = Window.partitionBy("blob_id", "rule_version").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+        in_order = Window.partitionBy("blob_id", "rule_version").orderBy("number")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
         placed = matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int"))
         finding = F.when(F.col("accepted"), F.struct("rule_version", F.expr("end - length AS start"), "end"))
         return placed.groupBy("blob_id", "rule_versions").agg(F.collect_list(finding).alias("findings"))

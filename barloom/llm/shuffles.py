@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.session import configured
+from barloom.session import FREE_SHUFFLE_FILES, configured
 from barloom.settings import Layout
 from barloom.sources.scratch import materialize
 
@@ -17,7 +17,7 @@ TILE = ("low_part", "high_part")
 
 def staged(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back. The shuffle files that made them are freed at once."""
-    with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with configured(rows.sparkSession, FREE_SHUFFLE_FILES):
         return materialize(rows, name, compression="zstd")
 
 
@@ -52,4 +52,4 @@ def tiles(rows: DataFrame, bucket: Sequence[str], member: str, part_rows: int) -
         f"pmod(hash({member}), coalesce(parts, 1)) AS part",
         "explode(sequence(0, coalesce(parts, 1) - 1)) AS other",
     )
-    return paired.selectExpr(*rows.columns, "part", "least(part, other) AS low_part", "greatest(part, other) AS high_part")
+    return paired.withColumns(dict(zip(TILE, (F.least("part", "other"), F.greatest("part", "other"))))).drop("other")

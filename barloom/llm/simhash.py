@@ -49,7 +49,8 @@ def near_duplicates(
     if not 0 <= max_distance <= 15:
         raise ValueError(f"max_distance must be from 0 to 15, got {max_distance}")
     prints = staged(documents.select("doc_id", fingerprint(shingle_words).alias("fingerprint")), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").cast("bigint").alias("node"), F.count("*").alias("copies"))
+    summary = F.min("doc_id").cast("bigint").alias("node"), F.count("*").alias("copies")
+    distinct = prints.groupBy("fingerprint").agg(*summary)
     distinct = staged(distinct.where("node IS NOT NULL"), "distinct-fingerprints")
 
     visits = tiles(anchors(distinct.drop("copies"), max_distance), _ANCHOR, "fingerprint", part_rows)
@@ -58,7 +59,7 @@ def near_duplicates(
     components = connected_components(links)
 
     grouped = distinct.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
-    grouped = staged(grouped.selectExpr("fingerprint", "coalesce(component, node) AS component"), "grouped-fingerprints")
+    grouped = staged(grouped.selectExpr("fingerprint", "coalesce(component, node) AS component"), "groups")
     release(distinct, components)
     found = look_up(prints, grouped, "fingerprint", F.col("doc_id"))
     return found.selectExpr("doc_id", "fingerprint", "coalesce(component, doc_id) AS component_id")

@@ -14,10 +14,9 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 
-from barloom.llm.arrays import grouped, hashes, run_starts, sorted_distinct, unpack
+from barloom.llm.arrays import grouped, hashes, pack_numbers, run_starts, sorted_distinct, unpack, unpack_numbers
 from barloom.llm.texts import MEGABYTE, Words, portions
 
 PORTION_BYTES = 10 * MEGABYTE
@@ -26,17 +25,6 @@ BLOCK_COLUMNS = "block bigint, tokens bigint, words binary, keys binary, counts
 _UNMERGED_PAIRS = 1_000_000
 
 
-def pack_numbers(numbers: np.ndarray) -> bytes:
-    """64-bit integers, compressed byte plane by byte plane so that small ones take little room."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def unpack_numbers(packed: pa.Scalar) -> np.ndarray:
-    """The integers that ``pack_numbers`` was given, as signed ones."""
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1)
-    return planes.T.ravel().view(np.int64)
-
-
 @dataclass(frozen=True)
 class Pairs:
     """Word pairs of one block.

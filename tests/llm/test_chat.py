@@ -37,7 +37,8 @@ def turns_of(conv_id):
 def test_escaping_is_reversible_and_leaves_no_marker(spark):
     texts = ["".join(letters) for size in range(6) for letters in product("<|\\$a", repeat=size)]
     escaped = documents(spark, texts).withColumn("escaped", chat.escape(F.col("text")))
-    assert escaped.where((chat.unescape(F.col("escaped")) != F.col("text")) | F.col("escaped").contains("<|")).count() == 0
+    assert escaped.where(chat.unescape(F.col("escaped")) != F.col("text")).count() == 0
+    assert escaped.where(F.col("escaped").contains("<|")).count() == 0
 
 
 @pytest.mark.parametrize(("train_end_marker", "trained"), [(False, "Hello"), (True, "Hello<|im_end|>")])
@@ -65,7 +66,8 @@ def test_every_reply_is_trained_once_after_all_earlier_turns(spark, part_turns):
     for conv_id in (1, 2, 3, 4, None):
         for place, (role, text) in enumerate(said := turns_of(conv_id)):
             if role == "assistant" or place == len(said) - 1:
-                expected[conv_id, place] = said[: place + 1], text if role == "assistant" else None, place == len(said) - 1
+                loss = text if role == "assistant" else None
+                expected[conv_id, place] = said[: place + 1], loss, place == len(said) - 1
     assert found == expected
 
 

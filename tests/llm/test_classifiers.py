@@ -57,11 +57,14 @@ def test_the_kernel_equals_its_definition():
         return Counter({key: value / norm for key, value in found.items()})
 
     words = ["idiot", "idxiot", "banana", "a", "née"]
-    expected = [[sum(value * weights(other)[key] for key, value in weights(one).items()) ** 2 for other in words] for one in words]
+    vectors = list(map(weights, words))
+    expected = [[sum(one[key] * other[key] for key in one) ** 2 for other in vectors] for one in vectors]
     np.testing.assert_allclose(SubsequenceKernel((2, 3), 2, 0.5, 2).matrix(words, words), expected, atol=1e-6)
 
 
-@pytest.mark.parametrize("insult", ["idiot", "IDIOT!", "i.d.i.o.t", "s t u p i d", "stuupid", "worthxless", "pa-thetiqc"])
+@pytest.mark.parametrize(
+    "insult", ["idiot", "IDIOT!", "i.d.i.o.t", "s t u p i d", "stuupid", "worthxless", "pa-thetiqc"]
+)
 def test_plain_gapped_and_padded_insults_are_caught(machine, insult):
     assert machine.probabilities(pa.array([insulting(seed, insult) for seed in range(1000, 1010)])).min() > 0.3
 
@@ -85,7 +88,8 @@ def test_grades_are_ordered_and_recovered(grader):
 
 def test_expected_grade_and_tail_follow_from_the_chances(spark, grader):
     texts = [shouted(seed, seed / 8) for seed in range(8)]
-    graded = quality.grade_texts(documents(spark, texts, keep="old"), grader, min_grade=3).toPandas().sort_values("doc_id")
+    graded = quality.grade_texts(documents(spark, texts, keep="old"), grader, min_grade=3)
+    graded = graded.toPandas().sort_values("doc_id")
     chances = np.vstack([grader.chances(pa.array([text])) for text in texts])
     np.testing.assert_allclose(graded.expected_grade, chances @ [1, 1, 1, 2])
     np.testing.assert_allclose(graded.tail_probability, chances[:, 2], atol=1e-12)
@@ -125,4 +129,5 @@ def test_reports_are_accurate_and_held_out_labels_have_no_effect(spark, tmp_path
     scores = queries.toxicity_scores(spark, folder)
     assert scores.dtypes == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
     assert rows_of(scores.drop("score")) == [(n, is_held_out(n), n % 5 == 0) for n in range(300)]
-    assert rows_of(queries.quality_grades(spark, folder).select("doc_id", "keep")) == [(n, n % 5 != 1) for n in range(300)]
+    grades = queries.quality_grades(spark, folder)
+    assert rows_of(grades.select("doc_id", "keep")) == [(n, n % 5 != 1) for n in range(300)]

@@ -2,9 +2,9 @@
 
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
-import pytest
 from pyspark.sql import Row
 
 from barloom.llm import queries
@@ -28,10 +28,13 @@ def plain_similarity(text, item):
 
 
 def test_with_the_full_radius_every_similar_window_is_found_in_any_number_of_passes(spark):
-    passages = [*ITEMS, *(edited(item, place) for item in ITEMS for place in (0, 7)), ITEMS[3][: len(ITEMS[3]) // 2], ""]
+    passages = [
+        *ITEMS, *(edited(item, place) for item in ITEMS for place in (0, 7)), ITEMS[3][: len(ITEMS[3]) // 2], ""
+    ]
     texts = [f"{prose(seed, 20)} {passage} {prose(-seed, 9)}" for seed, passage in enumerate(passages, 1)]
     texts += [ITEMS[5].rsplit(" ", 6)[0], f"{ITEMS[0]} {ITEMS[1]}"]
-    scores = [(at, item_id, plain_similarity(text, item)) for at, text in enumerate(texts) for item_id, item in enumerate(ITEMS)]
+    pairs = product(enumerate(texts), enumerate(ITEMS))
+    scores = [(doc_id, item_id, plain_similarity(text, item)) for (doc_id, text), (item_id, item) in pairs]
     expected = [row for row in scores if row[2] >= 0.8]
     inputs = documents(spark, texts), frame(spark, list(enumerate(ITEMS)), SCHEMAS["benchmark"])
     leaks = find_leaks(*inputs, LeakSettings(radius=64, items_per_pass=4))
@@ -42,7 +45,9 @@ def test_with_the_full_radius_every_similar_window_is_found_in_any_number_of_pas
 def test_the_index_returns_exactly_the_items_within_the_radius():
     index = ItemIndex([Row(item_id=seed, text=prose(seed, 20)) for seed in range(30)], 5, LeakSettings())
     dice = np.random.default_rng(1)
-    flips = [sum(1 << int(bit) for bit in dice.choice(64, count, replace=False)) for count in dice.integers(10, 18, 3000)]
+    flips = [
+        sum(1 << int(bit) for bit in dice.choice(64, count, replace=False)) for count in dice.integers(10, 18, 3000)
+    ]
     prints = index.fingerprints[dice.integers(30, size=3000)] ^ np.array(flips, np.uint64)
     window, item, _ = index.within_radius(prints, np.full(3000, 16))
     assert np.array_equal([window, item], np.nonzero(np.bitwise_count(prints[:, None] ^ index.fingerprints) <= 14))
@@ -56,7 +61,9 @@ def test_the_report_locates_a_shouted_item_at_the_end_of_a_long_text(spark, tmp_
 
 
 def test_odd_rows_short_items_and_empty_tables(spark):
-    items = frame(spark, [(1, "two words"), (1, "two words"), (None, "Solo"), (2, None), (3, "?!")], SCHEMAS["benchmark"])
+    items = frame(
+        spark, [(1, "two words"), (1, "two words"), (None, "Solo"), (2, None), (3, "?!")], SCHEMAS["benchmark"]
+    )
     rows = [(1, None), (2, ""), (3, "two"), (4, "Two words, two words"), (4, "Two words, two words"), (None, "a solo")]
     texts = documents(spark, rows, item_id=9, start=9)
     assert rows_of(find_leaks(texts, items)) == [(4, 1, 0, 9, 0, 1.0)] * 2 + [(None, None, 2, 6, 0, 1.0)]

@@ -34,7 +34,9 @@ def plain_fingerprint(text):
 
 
 def close_pairs(prints, distance):
-    return [(one, other) for one, other in combinations(prints, 2) if (prints[one] ^ prints[other]).bit_count() <= distance]
+    return [
+        (one, other) for one, other in combinations(prints, 2) if (prints[one] ^ prints[other]).bit_count() <= distance
+    ]
 
 
 def test_components_of_random_links_with_loops_repeats_and_nulls(spark):
@@ -56,7 +58,8 @@ def test_a_long_chain_takes_few_steps(spark, monkeypatch):
 
 def test_a_crowded_bucket_is_cut_into_small_tiles_in_which_all_members_meet(spark):
     rows = spark.range(120).selectExpr("id", "if(id < 100, 0, id) AS bucket")
-    groups = tiles(rows, ["bucket"], "id", 10).groupBy("bucket", *TILE).agg(F.sort_array(F.collect_list("id"))).collect()
+    tiled = tiles(rows, ["bucket"], "id", 10)
+    groups = tiled.groupBy("bucket", *TILE).agg(F.sort_array(F.collect_list("id"))).collect()
     assert {pair for *_, members in groups for pair in combinations(members, 2)} == set(combinations(range(100), 2))
     assert max(len(members) for *_, members in groups) < 40
 
@@ -82,7 +85,8 @@ def test_anchors_miss_no_link_and_add_none(spark, monkeypatch, distance):
     monkeypatch.setattr(simhash, "fingerprint", lambda _: F.col("text").cast("bigint"))
     signed = [str(value - (value >> 63 << 64)) for value in values]
     found = simhash.near_duplicates(documents(spark, signed), max_distance=distance, part_rows=5)
-    assert dict(found.select("doc_id", "component_id").collect()) == plain_components(prints, close_pairs(prints, distance))
+    expected = plain_components(prints, close_pairs(prints, distance))
+    assert dict(found.select("doc_id", "component_id").collect()) == expected
 
 
 def test_simhash_of_repeated_rows_missing_ids_and_no_rows(spark):
@@ -109,12 +113,15 @@ def test_embedding_groups_equal_a_comparison_of_all_pairs(spark):
 def test_odd_vectors(spark):
     alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 1.0, 0.0]]
     linked = [(10, [1.0, 1.0]), (10, [1.0, 1.0]), (11, [1e200, 1e200]), (12, [1e-200, 1e-200])]
-    rows = frame(spark, [*enumerate(alone), *linked, (None, [1.0, 1.0])], VECTORS).selectExpr("*", "1 AS digest", "2 AS kept")
+    rows = frame(spark, [*enumerate(alone), *linked, (None, [1.0, 1.0])], VECTORS)
+    rows = rows.selectExpr("*", "1 AS digest", "2 AS kept")
     expected = [(at, 0, at, True) for at in [*range(len(alone)), None]] + [(at, 3, 10, at == 10) for at, _ in linked]
     assert rows_of(embeddings.near_duplicates(rows)) == in_order(expected)
 
 
 def test_embedding_report_of_an_empty_table(spark, tmp_path):
     report = queries.embedding_duplicates(spark, write_corpus(tmp_path))
-    assert report.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert report.dtypes == [
+        ("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")
+    ]
     assert report.count() == 0

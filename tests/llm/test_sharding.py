@@ -17,11 +17,15 @@ from tests.llm.corpus import documents, prose, rows_of, write_corpus
 def test_the_report_equals_sql_and_is_balanced(spark, configure, tmp_path, partitions):
     configure({"spark.sql.shuffle.partitions": partitions})
     texts = [None, "", "é😀"] + [prose(seed % 500, seed % 90) for seed in range(1500)]
-    folder = write_corpus(tmp_path, documents=[(number * 7919 % 10007 - 5000, text) for number, text in enumerate(texts)])
+    folder = write_corpus(
+        tmp_path, documents=[(number * 7919 % 10007 - 5000, text) for number, text in enumerate(texts)]
+    )
     report = queries.balanced_shards(spark, folder)
     with duckdb.connect() as connection:
         connection.read_parquet(table_path(folder, "documents")).create_view("documents")
-        assert_same_rows(report.select("doc_id", "size", "shard", "slot"), connection.sql(queries.SHARD_PLACES).to_arrow_table())
+        assert_same_rows(
+            report.select("doc_id", "size", "shard", "slot"), connection.sql(queries.SHARD_PLACES).to_arrow_table()
+        )
     sizes = report.toPandas()
     assert (sizes.groupby("shard")["size"].sum() - sizes["size"].sum() / 24).abs().max() <= sizes["size"].max()
     assert sizes[sizes["size"] == 14].text_crc32.isin([zlib.crc32("é😀".encode())]).any()
@@ -38,7 +42,9 @@ def test_ties_null_keys_and_clashing_columns(spark):
 def test_a_huge_row_null_sizes_and_no_rows(spark):
     rows = documents(spark, [None, "x" * 100_000, "y"])
     sharded = sharding.assign_shards(rows, 5, F.length("text"))
-    assert rows_of(sharded.select("doc_id", "size", "shard", "slot")) == [(0, 1, 0, 0), (1, 100_000, 2, 0), (2, 1, 4, 0)]
+    assert rows_of(sharded.select("doc_id", "size", "shard", "slot")) == [
+        (0, 1, 0, 0), (1, 100_000, 2, 0), (2, 1, 4, 0)
+    ]
     assert sharding.assign_shards(documents(spark, []), 5, sharding.stored_size()).count() == 0
 
 
