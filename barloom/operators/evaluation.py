@@ -187,7 +187,8 @@ def portfolio_returns(positions: DataFrame, settings: EvaluationSettings = Evalu
     by_symbol = curves.groupBy(*RUN_KEY, *named(day=clock.utc_date("timestamp")))
     by_symbol = by_symbol.agg((F.product(F.col("net_return") + 1) - 1).alias("_return"))
     days = by_symbol.groupBy(*keys, "day").agg(*named(symbols="count(*)", daily_return="avg(_return)"))
-    compounded = days.withColumn("equity", F.product(F.col("daily_return") + 1).over(Window.partitionBy(keys).orderBy("day")))
+    so_far = Window.partitionBy(keys).orderBy("day")
+    compounded = days.withColumn("equity", F.product(F.col("daily_return") + 1).over(so_far))
     return derive(compounded, drawdown=f"try_divide(equity, max(equity) {over(keys, 'day')}) - 1")
 
 

@@ -143,6 +143,6 @@ def _fit(
     models = ", ".join(f"'{model}', '{as_json(settings.params(model))}'" for model in settings.models)
     requests = ranges.selectExpr("*", f"explode(map({models})) AS (model, params)")
     if best is not None:
-        found = best.selectExpr("symbol", "strategy", f"'{BOOSTING}' AS model", "int(trials) AS trials", "params AS _best")
+        found = derive(best, model=f"'{BOOSTING}'").selectExpr(*RUN_KEY, "int(trials) AS trials", "params AS _best")
         requests = derive(requests.join(found, list(RUN_KEY), "left"), params="coalesce(_best, params)").drop("_best")
     return publish(fit_models(data.design, requests, data.inputs, settings.seed), path, options=MODEL_OPTIONS)

@@ -180,6 +180,8 @@ PORTFOLIO_DAILY_RETURNS = f"""
 SELECT *, equity / nullif(max(equity) OVER (PARTITION BY model, strategy ORDER BY day), 0) - 1 AS drawdown FROM (
     SELECT model, strategy, day, count(*) AS symbols, avg(own_return) AS daily_return,
            product(1 + avg(own_return)) OVER (PARTITION BY model, strategy ORDER BY day) AS equity
-    FROM (SELECT {_RUN}, timestamp::DATE AS day, product(1 + net_return) - 1 AS own_return FROM {_STITCHED} GROUP BY ALL)
+    FROM (
+        SELECT {_RUN}, timestamp::DATE AS day, product(1 + net_return) - 1 AS own_return FROM {_STITCHED} GROUP BY ALL
+    )
     GROUP BY model, strategy, day
 )"""

@@ -68,7 +68,7 @@ def publish(
     format: str = "parquet",
     append: bool = False,
 ) -> DataFrame:
-    """Replace the table at ``path`` with ``rows``, or add them to it, and return the table. They may be read from it."""
+    """Replace the table at ``path`` with ``rows``, which may come from it, or add them to it. Returns the table."""
     folder, name = filesystem.qualified(rows.sparkSession, path).rsplit("/", 1)
     update = Update(rows.sparkSession, folder, name)
     update.stage(rows, name, partition_by, options, format)

@@ -16,7 +16,9 @@ SETTINGS = ResearchSettings(load=loading.SETTINGS)
 
 
 def test_the_query_marks_each_row_against_the_starting_table(spark, awkward, tmp_path):
-    refreshed = write_tables(tmp_path / "refreshed", {"bars": normalised(loading.refresh_bar_store(spark, awkward)).to_pylist()})
+    refreshed = write_tables(
+        tmp_path / "refreshed", {"bars": normalised(loading.refresh_bar_store(spark, awkward)).to_pylist()}
+    )
     updated = labels.run_daily_update(spark, awkward).toArrow()
     assert_same_rows(updated.drop_columns("status"), run_sql(labels_sql.BUILD_LABELLED_TABLE, refreshed), atol=1e-9)
 
@@ -29,7 +31,8 @@ def test_the_query_marks_each_row_against_the_starting_table(spark, awkward, tmp
 
 def test_extending_revising_and_restarting_equal_a_rebuild(spark, folder, tmp_path, monkeypatch, layout):
     layout(store_buckets=16)
-    series = {symbol: random_walk(symbol, 330, seed, at(-1500)) for seed, symbol in enumerate(("GROWS", "REVISED", "IDLE", "YOUNG"))}
+    symbols = ("GROWS", "REVISED", "IDLE", "YOUNG")
+    series = {symbol: random_walk(symbol, 330, seed, at(-1500)) for seed, symbol in enumerate(symbols)}
     series["REVISED"][150]["close"] = None
     instruments, no_files = frame(spark, map(instrument, series), "instruments"), frame(spark, [], "day_files")
 
@@ -41,8 +44,8 @@ def test_extending_revising_and_restarting_equal_a_rebuild(spark, folder, tmp_pa
         return spark.read.parquet(f"{folder}/{name}")
 
     def files_of(*symbols):
-        tables = (stored(f"daily/{name}") for name in ("features", "labelled"))
-        return {row[0] for table in tables for row in table.where(table.symbol.isin(*symbols)).select("_metadata.file_path").collect()}
+        tables = (stored(f"daily/{name}").select("symbol", "_metadata.file_path") for name in ("features", "labelled"))
+        return {file for table in tables for symbol, file in table.collect() if symbol in symbols}
 
     run([row for symbol, bars in series.items() for row in bars[: 102 if symbol == "YOUNG" else 290]])
     untouched = files_of("GROWS", "IDLE")
@@ -54,7 +57,9 @@ def test_extending_revising_and_restarting_equal_a_rebuild(spark, folder, tmp_pa
 
     tables = write_tables(tmp_path / "refreshed", {"bars": normalised(stored("bars").select(*BAR_COLUMNS)).to_pylist()})
     for name, sql in (("features", features_sql.BUILD_FEATURE_TABLE), ("labelled", labels_sql.BUILD_LABELLED_TABLE)):
-        assert_same_rows(with_feature_array(stored(f"daily/{name}").drop("year", "bucket")), run_sql(sql, tables), atol=1e-9)
+        assert_same_rows(
+            with_feature_array(stored(f"daily/{name}").drop("year", "bucket")), run_sql(sql, tables), atol=1e-9
+        )
 
     written = set(Path(folder).glob("daily/*/year=*/*/*.parquet"))
     run([])

@@ -86,7 +86,9 @@ def plain_store(stored=(), delivered=()):
 
 
 def assert_plain_readers_find(spark, folder, expected):
-    lines = spark.read.csv(f"{folder}/bars_csv", f"{SCHEMAS['bars']}, timeframe string", header=True, enforceSchema=False)
+    lines = spark.read.csv(
+        f"{folder}/bars_csv", f"{SCHEMAS['bars']}, timeframe string", header=True, enforceSchema=False
+    )
     for copy in (spark.read.parquet(f"{folder}/bars"), lines):
         assert copy.columns == [*BAR_COLUMNS, "timeframe", "year", "bucket"]
         assert_same_rows(copy.select(*BAR_COLUMNS), expected)
@@ -188,11 +190,15 @@ def test_later_refreshes_write_only_what_changes(spark, folder, monkeypatch):
     before = normalised(BarStore(spark, folder).read().select(*BAR_COLUMNS)).to_pylist()
 
     delivered = [row for symbol in ("LONG", "NEW", "ONE") for row in random_walk(symbol, 4, 2, at(1430))]
-    feeds = frame(spark, as_delivered(delivered), "broker_bars"), frame(spark, awkward_tables()["day_files"], "day_files")
+    feeds = frame(spark, as_delivered(delivered), "broker_bars"), frame(
+        spark, awkward_tables()["day_files"], "day_files"
+    )
     changes = loading.refresh(instruments, *feeds, folder, SETTINGS).changes
     expected = plain_store(before, delivered)
     assert_plain_readers_find(spark, folder, expected)
-    assert_same_rows(changes.select(*BAR_COLUMNS), arrow([row for row in normalised(expected).to_pylist() if row not in before], "bars"))
+    assert_same_rows(changes.select(*BAR_COLUMNS), arrow(
+        [row for row in normalised(expected).to_pylist() if row not in before], "bars"
+    ))
     assert values(changes.where("change <> 'added'"), "symbol", "change") == [("NEW", "revised")]
 
 
@@ -200,7 +206,9 @@ def test_a_leading_null_makes_no_refresh_read_or_rewrite_the_history(spark, fold
     bars = random_walk("A", 1006, 1)
     bars[0]["close"] = None
     instruments, no_files = frame(spark, [instrument("A")], "instruments"), frame(spark, [], "day_files")
-    loading.refresh_store(instruments, frame(spark, [], "broker_bars"), no_files, folder, SETTINGS, frame(spark, bars[:1000], "bars"))
+    loading.refresh_store(
+        instruments, frame(spark, [], "broker_bars"), no_files, folder, SETTINGS, frame(spark, bars[:1000], "bars")
+    )
     history = {file for copy in ("bars", "bars_csv") for file in Path(folder, copy).rglob("part-*")}
 
     opened, rows_of = [], BarStore.rows_of

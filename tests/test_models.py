@@ -14,7 +14,16 @@ from barloom.models.fitting import as_json, fit_models
 from barloom.models.inspection import input_importance, linear_coefficients
 from barloom.models.scoring import predict_ranges, predict_rows
 from barloom.plans.training import TrainingSet, train_estimators
-from barloom.settings import BOOSTING, FOREST, LOGISTIC, MODELS, BoostingParams, ForestParams, SearchSettings, TrainSettings
+from barloom.settings import (
+    BOOSTING,
+    FOREST,
+    LOGISTIC,
+    MODELS,
+    BoostingParams,
+    ForestParams,
+    SearchSettings,
+    TrainSettings,
+)
 from tests.comparing import as_pandas, assert_same_rows, values
 from tests.market import at, frame
 
@@ -178,7 +187,9 @@ def test_fits_depend_on_neither_test_rows_nor_partitioning(spark):
 def test_trees_learn_an_interaction_within_their_depth(spark, name, params):
     features = np.random.default_rng(1).uniform(-1, 1, (3000, 4))
     labels = ((features[:, 0] > 0.3) ^ (features[:, 1] > -0.2)).astype(int)
-    model = from_arrow(fitted(design(spark, features, labels, np.ones(3000)), [name], 2000, params).toArrow()["fitted"][0])
+    model = from_arrow(
+        fitted(design(spark, features, labels, np.ones(3000)), [name], 2000, params).toArrow()["fitted"][0]
+    )
     assert (model.predict(features[2000:]) == labels[2000:]).mean() > 0.95
     assert len(model.trees) == params.n_estimators + (name == BOOSTING)
     assert max(len(tree.input) for tree in model.trees) < 2 ** (params.max_depth + 1)
