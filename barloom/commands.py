@@ -11,10 +11,10 @@ from barloom.operators.labels import targets
 from barloom.plans import daily, evaluation, feature_tables, loading, research, training
 from barloom.schema import BAR_COLUMNS, BAR_KEY, SCHEMAS
 from barloom.settings import ResearchSettings
-from barloom.sources import csv_files
+from barloom.sources import csv_files, day_files
 from barloom.sources.bar_store import BarStore, of_instruments
-from barloom.sources.publishing import is_published
-from barloom.sources.tables import read_bars_if_any, read_folder, read_table, table_path
+from barloom.sources.publishing import is_published, publish_csv
+from barloom.sources.tables import read_bars_if_any, read_folder, read_folder_with_empty_files, read_table, table_path
 from barloom.streaming import ingest, monitor, signals
 from barloom.streaming.job import LiveJob
 
@@ -54,10 +54,14 @@ class Jobs(_Study):
         """Extend the bar store from the broker or the archive."""
         return loading.refresh_store(*self._feeds(), self.output, self.settings.load, self._initial_bars())
 
+    def audit(self) -> DataFrame:
+        """Report which day files are usable and why the others must be fetched again."""
+        files = read_folder_with_empty_files(self.spark, self.day_folder) if self.day_folder else self._day_files()
+        return publish_csv(day_files.audit(files, self._table("instruments")), f"{self.output}/day_file_audit")
+
     def merge(self) -> DataFrame:
         """Insert broker rows and CSV files into a copy of the bars."""
         files = read_folder(self.spark, self.csv_folder) if self.csv_folder else self._table("csv_files")
-        csv_files.warn_of_skipped(files)
         batches = self._bars(), self._table("broker_bars"), files
         return loading.merge_deliveries(*batches, self._table("instruments"), f"{self.output}/merged")
 

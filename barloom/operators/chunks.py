@@ -16,7 +16,6 @@ from barloom.functions import clock
 from barloom.functions.recipe import Recipe, along_series
 from barloom.functions.sql import EARLIER, SO_FAR, derive, named, over, quoted
 from barloom.operators.partitioning import spread_out, time_buckets
-from barloom.session import prepare
 from barloom.settings import Layout
 
 # A row's number within its whole series, from 0.
@@ -30,7 +29,6 @@ def compute(rows: DataFrame, recipe: Recipe, outline: DataFrame | None = None) -
 
     ``outline`` may name a cheaper frame with the same symbols and timestamps from which to lay out the chunks.
     """
-    prepare(rows.sparkSession)
     kept = [name for name in rows.columns if name not in recipe.outputs]
     result = rows.selectExpr(*quoted(kept))
     if recipe.uses_windows:

@@ -83,9 +83,7 @@ def export_bars_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_csv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars in the readable CSV files; the others are logged."""
-    files = read_table(spark, data_dir, "csv_files")
-    csv_files.warn_of_skipped(files)
-    return csv_files.import_bars(files).drop("line")
+    return csv_files.import_and_warn(read_table(spark, data_dir, "csv_files")).drop("line")
 
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -50,16 +50,15 @@ def create_session(master: str | None = None, conf: Mapping[str, str] | None = N
     builder = SparkSession.builder.appName("barloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_START_UP_DEFAULTS, **(conf or {})}).getOrCreate()
+    return builder.config(map={**_START_UP_DEFAULTS, **_RUNTIME_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
-def prepare(spark: SparkSession) -> None:
-    """Give any session the runtime settings that the library's plans need, except those it has chosen itself."""
+def prepared(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, give any session those of the library's runtime settings that it has not chosen."""
     # By default Spark lists an export's folders with one task for each.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
-    for key, value in (_RUNTIME_DEFAULTS | listing).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    wanted = (_RUNTIME_DEFAULTS | listing).items()
+    return configured(spark, {key: value for key, value in wanted if spark.conf.get(key, None) is None})
 
 
 @contextmanager
@@ -90,7 +89,7 @@ def task_count(spark: SparkSession, per_core: int = 1) -> int:
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark jobs at once, so that one keeps the executors busy while another is between stages."""
-    with ThreadPoolExecutor(Layout.of(spark).parallel_jobs) as pool:
+    with prepared(spark), ThreadPoolExecutor(Layout.of(spark).parallel_jobs) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         try:
             return [each.result() for each in running]

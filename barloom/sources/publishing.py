@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.session import prepare
+from barloom.session import prepared
 from barloom.sources import filesystem
 
 CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -42,9 +42,9 @@ class Update:
         format: str = "parquet",
     ) -> DataFrame:
         """Write rows that are to be added to a table, and return them as they read back until the ``commit``."""
-        prepare(self.spark)
         path = f"{self.work}/new/{table}"
-        rows.write.save(path, format, partitionBy=list(partition_by) or None, **(options or {}))
+        with prepared(self.spark):
+            rows.write.save(path, format, partitionBy=list(partition_by) or None, **(options or {}))
         return _read_back(rows, path, format, options)
 
     def commit(self, superseded: Iterable[str] = ()) -> None:
@@ -88,7 +88,8 @@ def is_published(spark: SparkSession, path: str) -> bool:
 
 
 def _read_back(rows: DataFrame, path: str, format: str, options: Mapping[str, str] | None) -> DataFrame:
-    written = rows.sparkSession.read.load(path, format, rows.schema, **(options or {}))
+    with prepared(rows.sparkSession):
+        written = rows.sparkSession.read.load(path, format, rows.schema, **(options or {}))
     return written if written.columns == rows.columns else written.select(*rows.columns)
 
 

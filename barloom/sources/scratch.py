@@ -12,7 +12,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.session import configured, prepare
+from barloom.session import configured, prepared
 from barloom.sources import filesystem
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -52,9 +52,9 @@ def ensure_checkpoint_folder(spark: SparkSession) -> None:
 def materialize(rows: DataFrame, name: str, **options: str) -> DataFrame:
     """Compute ``rows`` once and read them back, which cuts their lineage and tells the optimiser their true size."""
     spark = rows.sparkSession
-    prepare(spark)
     path = scratch_path(spark, name)
-    rows.write.options(**options).parquet(path)
+    with prepared(spark):
+        rows.write.options(**options).parquet(path)
     return _remembered(spark.read.schema(rows.schema).parquet(path), path)
 
 
@@ -66,11 +66,10 @@ def materialize_by(
     A filter on one of the ``folders`` columns leaves the other rows unread.
     """
     spark = rows.sparkSession
-    prepare(spark)
     path, entry = scratch_path(spark, name), f"barloom_{uuid.uuid4().hex}"
     writer = rows.write.options(path=path, **options).bucketBy(buckets, key)
     # Spark learns of buckets only through its catalog. A frame that lists its own folders outlives the entry there.
-    with configured(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+    with prepared(spark), configured(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
         writer.saveAsTable(entry, "parquet", partitionBy=list(folders) or None)
         try:
             return _remembered(spark.table(entry), path)
@@ -108,9 +107,9 @@ def job_scratch(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed from their lineage."""
-    prepare(rows.sparkSession)
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with prepared(rows.sparkSession):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

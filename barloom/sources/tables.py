@@ -83,22 +83,40 @@ def read_folder(spark: SparkSession, folder: str, streaming: bool = False) -> Da
     return files.selectExpr(f"substring(path, {len(prefix) + 1}) AS path", "content", "modificationTime AS landed_at")
 
 
+def read_folder_with_empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_folder`` with the files of no bytes, which Spark lists but does not read. Their ``landed_at`` is null."""
+    files = read_folder(spark, folder)
+    depth = len([name for name in filesystem.qualified(spark, folder).split("/")[1:] if name])
+    relative = f"regexp_replace({_decoded('file')}, '^(/[^/]+){{{depth}}}/', '') AS path"
+    empty = _listed_files(files).selectExpr(relative, "X'' AS content").join(files, "path", "left_anti")
+    return files.unionByName(empty, allowMissingColumns=True)
+
+
+def _with_file(rows: DataFrame, uri: str) -> DataFrame:
+    """Add ``file``: a URI without its scheme, which listings and scans spell differently."""
+    return rows.selectExpr("*", f"regexp_replace({uri}, '^[^/]*/+', '/') AS file")
+
+
+def _listed_files(rows: DataFrame) -> DataFrame:
+    return _with_file(rows.sparkSession.createDataFrame(rows.inputFiles(), "string"), "value")
+
+
+def _decoded(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"
+
+
 def _symbols_in_damaged_files(bars: DataFrame) -> DataFrame:
     """The symbols that may have rows in a file from which fewer rows can be read than its footer announces."""
 
-    def by_file(rows: DataFrame, path: str) -> DataFrame:
-        return rows.selectExpr("*", f"regexp_replace({path}, '^[^/]*/+', '/') AS file")
-
     def rows_with(columns: list[str], name: str) -> DataFrame:
         # A plain count would not make Spark read the columns.
         return rows.groupBy("file").agg(*named({name: f"count_if(length(to_json(struct({', '.join(columns)}))) > 0)"}))
 
-    rows = by_file(bars, "_metadata.file_path")
-    files = by_file(bars.sparkSession.createDataFrame(bars.inputFiles(), "string"), "value")
+    rows, files = _with_file(bars, "_metadata.file_path"), _listed_files(bars)
     for counted in (rows.groupBy("file").count(), rows_with(["symbol"], "named"), rows_with(bars.columns, "whole")):
         files = files.join(counted, "file", "left")
     damaged = files.where("count IS NULL OR NOT whole <=> count")
-    folder = "url_decode(url_decode(replace(regexp_extract(file, '/symbol=([^/]+)/'), '+', '%252B')))"
+    folder = _decoded(_decoded("regexp_extract(file, '/symbol=([^/]+)/')"))
     if not damaged.where(f"{folder} = '' AND (count IS NULL OR NOT named <=> count)").isEmpty():
         return bars.select("symbol").distinct()
     inside = rows.select("symbol", "file").distinct().join(damaged, "file", "left_semi").select("symbol")

@@ -57,3 +57,21 @@ def test_every_live_job_starts_before_anything_has_landed(spark, awkward, tmp_pa
         publish(empty_frame(spark, "symbol string, fold int, inputs array<string>"), f"{tmp_path}/models")
     cli.main(["live", name, "--data", awkward, "--output", str(tmp_path), "--source", str(tmp_path / "incoming")])
     assert (tmp_path / "live" / name / "progress").is_dir()
+
+
+def test_the_audit_of_a_folder_reports_an_empty_file(spark, tmp_path, folder):
+    landed = tmp_path / "landed + late" / "A"
+    landed.mkdir(parents=True)
+    (landed / "2024-01-01.bi5").write_bytes(day_file([(0, 1, 1, 1, 1, 1)]))
+    (landed / "2024-01-02.bi5").touch()
+    data = write_tables(tmp_path / "tables", {"instruments": [instrument("A")]})
+    cli.main(["audit", "--data", data, "--output", folder, "--day-files", str(landed.parent)])
+    report = spark.read.csv(f"{folder}/day_file_audit", header=True)
+    assert values(report, "path", "status", order="path") == [("A/2024-01-01.bi5", "ok"), ("A/2024-01-02.bi5", "empty")]
+
+
+@pytest.mark.parametrize("job", ["backfill", "refresh", "merge", "daily"])
+def test_loading_jobs_run_twice_on_empty_tables(spark, tmp_path, folder, caplog, job):
+    for _ in range(2):
+        cli.main([job, "--data", write_tables(tmp_path / "tables", {}), "--output", folder])
+    assert caplog.text.count(": 0 rows") == 2

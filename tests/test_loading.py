@@ -357,6 +357,6 @@ def test_import_from_a_folder_warns_of_skipped_files_and_nulls_odd_numbers(spark
     (tmp_path / "A_M5.txt").write_text(header)
     files = read_folder(spark, str(tmp_path))
     with caplog.at_level(logging.WARNING):
-        csv_files.warn_of_skipped(files)
+        bars = csv_files.import_and_warn(files)
     assert "unsupported_name, for example A_M5.txt" in caplog.text
-    assert values(csv_files.import_bars(files), *PRICES, "volume") == [(None, None, None, -5, 12), (1, 2, 3, 4, None)]
+    assert values(bars, *PRICES, "volume") == [(None, None, None, -5, 12), (1, 2, 3, 4, None)]

@@ -123,6 +123,13 @@ def test_a_job_frees_its_own_intermediate_results_and_no_others(spark):
     assert [filesystem.exists(spark, table.inputFiles()[0]) for table in (outer, inner)] == [True, False]
 
 
+def test_a_callers_session_keeps_its_settings(spark, folder):
+    session, setting = spark.newSession(), "spark.sql.constraintPropagation.enabled"
+    session.conf.unset(setting)
+    publish_csv(materialize(session.range(3), "numbers"), folder)
+    assert session.conf.get(setting) == "true"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
