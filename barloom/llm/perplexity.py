@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from barloom.llm.arrays import bundles, grouped, pack, pack_numbers, unpack, unpack_numbers
 from barloom.llm.language_model import VOCABULARY, LanguageModel, Parent, PitmanYor, text_bytes
 from barloom.llm.texts import portions, whole_text
-from barloom.llm.word_pairs import PORTION_BYTES, Pairs, in_order_of, pairs_by_block, words_in
+from barloom.llm.word_pairs import PORTION_BYTES, LoosePairs, Pairs, in_order_of, relayed, square_for, words_in
 
 _SENT = "cell bigint, words binary, keys binary, owners binary, ids binary"
 _QUESTION = "shard bigint, asked binary, cell bigint"
@@ -49,7 +50,10 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     scorer = _Scorer(model.prior, model.parents, model.side, to_arrow_type(id_type))
 
     texts = documents.select("doc_id", F.hash("doc_id").alias("salt"), whole_text().alias("text"))
-    tokens = texts.mapInArrow(lambda batches: scorer.send_tokens(batches, cells), _SENT)
+    router = _Router(model.side, square_for(model.side), cells, scorer.id_type)
+    tokens = texts.mapInArrow(router.send_tokens, _SENT)
+    if router.square > 1:
+        tokens = relayed(tokens, "cell", router.send_on)
     asked = tokens.groupBy("cell").applyInArrow(lambda sent: scorer.ask(sent), _QUESTION)
     replies = asked.groupBy("shard").cogroup(model.vocabulary.groupBy("shard"))
     replies = replies.applyInArrow(lambda rows, shard: scorer.answer(rows, shard), _REPLY)
@@ -62,17 +66,56 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Scorer:
-    prior: PitmanYor
-    parents: tuple[Parent, ...]
+class _Router:
+    """Sends tokens, with the ids of their documents, to their cells. ``cells`` has the number of those per block."""
+
     side: int
+    square: int
+    cells: np.ndarray
     id_type: pa.DataType
 
-    def send_tokens(self, batches: Iterator[pa.RecordBatch], cells: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Bundle the tokens of each portion of the texts by cell."""
+    def send_tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Bundle the tokens of each portion of the texts, by square if they are to be sent on and else by cell."""
+        bundled = self._by_square if self.square > 1 else self._by_cell
         for batch in batches:
             for part in portions(batch["text"], PORTION_BYTES):
-                yield pa.RecordBatch.from_pylist(list(self._bundled(batch[part], cells)))
+                rows = bundled(*LoosePairs.of_texts(batch["text"][part]), batch[part].select(["doc_id", "salt"]))
+                yield pa.RecordBatch.from_pylist(list(rows))
+
+    def send_on(self, sent: pa.RecordBatch) -> Iterator[dict]:
+        """Bundle by cell what was bundled by square."""
+        ids = [unpack(bundle, pa.schema({"doc_id": self.id_type, "salt": pa.int32()})) for bundle in sent["ids"]]
+        firsts = accumulate(map(len, ids), initial=0)
+        owners = np.concatenate([unpack_numbers(own) + first for own, first in zip(sent["owners"], firsts)])
+        loose = LoosePairs.of_parts([Pairs.read(sent, row) for row in range(len(sent))])
+        return self._by_cell(loose, owners, pa.concat_batches(ids))
+
+    def _by_square(self, loose: LoosePairs, owners: np.ndarray, ids: pa.RecordBatch) -> Iterator[dict]:
+        for block, pairs, members in loose.by_block(self.side, self.square):
+            yield _bundle(block, pairs, owners[members], ids)
+
+    def _by_cell(self, loose: LoosePairs, owners: np.ndarray, ids: pa.RecordBatch) -> Iterator[dict]:
+        salts, ids = ids["salt"].to_numpy(), ids.select(["doc_id"])
+        for block, pairs, members in loose.by_block(self.side):
+            own = owners[members]
+            for copy, some in grouped(salts[own] % self.cells[block]):
+                yield _bundle(block + copy * self.side**2, Pairs(pairs.words, pairs.keys[some]), own[some], ids)
+
+
+def _bundle(cell: int, pairs: Pairs, owners: np.ndarray, ids: pa.RecordBatch) -> dict:
+    numbered = pa.array(owners).dictionary_encode()
+    places = pack_numbers(numbered.indices.to_numpy().astype(np.int64))
+    return {"cell": cell, **pairs.packed(), "owners": places, "ids": pack(ids.take(numbered.dictionary))}
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """What the cells and the shards do with the tokens."""
+
+    prior: PitmanYor
+    parents: tuple[Parent, ...]
+    side: int
+    id_type: pa.DataType
 
     def ask(self, sent: pa.Table) -> pa.Table:
         """Send each distinct word of a cell to its shard."""
@@ -132,15 +175,3 @@ class _Scorer:
             keys = context[wanted].astype(np.int64) * len(words) + word[wanted]
             seated = customers - self.prior.discount * tables / len(self.parents)
         return np.append(keys, len(words) ** 2), np.append(seated, 0)
-
-    def _bundled(self, texts: pa.RecordBatch, cells: np.ndarray) -> Iterator[dict]:
-        salts = texts["salt"].to_numpy()
-        for block, pairs, owners in pairs_by_block(texts["text"], self.side):
-            for copy, members in grouped(salts[owners] % cells[block]):
-                numbered = pa.array(owners[members]).dictionary_encode()
-                yield {
-                    "cell": block + copy * self.side**2,
-                    **Pairs(pairs.words, pairs.keys[members]).packed(),
-                    "owners": pack_numbers(numbered.indices.to_numpy().astype(np.int64)),
-                    "ids": pack(texts.select(["doc_id"]).take(numbered.dictionary)),
-                }

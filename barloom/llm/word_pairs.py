@@ -3,13 +3,17 @@
 Words are known by a 64-bit hash. A pair's row in the grid comes from its first word, the context, and its column from
 its second, so even the most frequent word is spread over a whole row or column. What is known about a single word lives
 in one of as many shards as there are blocks. Blocks and shards send each other compressed bundles of rows.
+
+On a large grid a portion of text would have only a few pairs for each block. Its pairs then go to squares of blocks
+first, where those of many portions are bundled anew. The blocks get the same pairs either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,8 @@ PORTION_BYTES = 10 * MEGABYTE
 BLOCK_COLUMNS = "block bigint, tokens bigint, words binary, keys binary, counts binary"
 
 _UNMERGED_PAIRS = 1_000_000
+# The longest side of a grid whose blocks are reached in one step.
+_DIRECT_SIDE = 64
 
 
 @dataclass(frozen=True)
@@ -51,29 +57,68 @@ class Pairs:
         return np.divmod(self.keys, len(self.words))
 
 
-def pairs_by_block(texts: pa.Array, side: int) -> Iterator[tuple[int, Pairs, np.ndarray]]:
-    """Each token with the one before it, by block, and the number of the text that each pair is in.
+@dataclass(frozen=True)
+class LoosePairs:
+    """Word pairs in no order: the places in ``words``, which ascend, of each pair's context and word."""
+
+    words: np.ndarray
+    context: np.ndarray
+    word: np.ndarray
+
+    @classmethod
+    def of_texts(cls, texts: pa.Array) -> tuple[LoosePairs, np.ndarray]:
+        """Each token with the one before it, and the number of the text that it is in.
+
+        Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text. The end also is
+        the context of a text's first token.
+        """
+        split = Words.of(pc.ascii_lower(texts))
+        hashed = hashes(split.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)).view(np.int64)
+        words, ranks = np.unique(hashed, return_inverse=True)
+        word = ranks.astype(np.int32)[split.slots]
+        return cls(words, np.roll(word, 1), word), split.owners
+
+    @classmethod
+    def of_parts(cls, parts: Sequence[Pairs]) -> LoosePairs:
+        """The pairs of several parts, one part after the other."""
+        words = sorted_distinct([pairs.words for pairs in parts])
+        places = [np.searchsorted(words, pairs.words).astype(np.int32).take(pairs.places()) for pairs in parts]
+        return cls(words, *np.concatenate(places, axis=1))
+
+    def by_block(self, side: int, square: int = 1) -> Iterator[tuple[int, Pairs, np.ndarray]]:
+        """Each block, or the first of each square of so many a side, with its pairs and their positions among these."""
+        stripes, place = (self.words % side // square * square).astype(np.int32), np.empty(len(self.words), np.int64)
+        for block, members in grouped(stripes[self.context] * side + stripes[self.word]):
+            context, word = self.context[members], self.word[members]
+            used = sorted_distinct([context, word])
+            place[used] = np.arange(len(used))
+            keys = place[context] * len(used) + place[word]
+            order = np.argsort(keys)
+            yield block, Pairs(self.words[used], keys[order]), members[order]
 
-    Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text. The end also is the
-    context of a text's first token.
-    """
-    split = Words.of(pc.ascii_lower(texts))
-    hashed = hashes(split.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)).view(np.int64)
-    hashed, ranks = np.unique(hashed, return_inverse=True)
-    words, stripes = ranks.astype(np.int32)[split.slots], (hashed % side).astype(np.int32)
-    contexts, place = np.roll(words, 1), np.empty(len(hashed), np.int64)
-    for block, members in grouped(stripes[contexts] * side + stripes[words]):
-        context, word = contexts[members], words[members]
-        used = sorted_distinct([context, word])
-        place[used] = np.arange(len(used))
-        keys = place[context] * len(used) + place[word]
-        order = np.argsort(keys)
-        yield block, Pairs(hashed[used], keys[order]), split.owners[members][order]
+
+def square_for(side: int) -> int:
+    """The side of the squares to which pairs go first, or 1 if they go straight to their blocks."""
+    return 1 if side <= _DIRECT_SIDE else isqrt(side)
+
+
+def relayed(rows: DataFrame, key: str, bundle_anew: Callable[[pa.RecordBatch], Iterable[dict]]) -> DataFrame:
+    """Bring together the rows bound for each square, whose number is ``key``, and bundle them anew in portions."""
+
+    def by_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(batch["keys"], 2 * MEGABYTE):
+                yield pa.RecordBatch.from_pylist(list(bundle_anew(batch[part])))
+
+    return rows.hint("rebalance", key).sortWithinPartitions(key).mapInArrow(by_portion, rows.schema)
 
 
 def count_pairs(texts: DataFrame, side: int) -> DataFrame:
     """A row of ``BLOCK_COLUMNS`` for each block that the column ``text`` has pairs in."""
-    counted = texts.select("text").mapInArrow(partial(_count_portions, side=side), BLOCK_COLUMNS)
+    square = square_for(side)
+    counted = texts.select("text").mapInArrow(partial(_count_portions, side=side, square=square), BLOCK_COLUMNS)
+    if square > 1:
+        counted = relayed(counted, "block", partial(_counted_anew, side=side))
     return counted.groupBy("block").applyInArrow(_merge_counts, BLOCK_COLUMNS)
 
 
@@ -90,14 +135,20 @@ def in_order_of(words: np.ndarray, replies: pa.Table, schema: pa.Schema, shards:
     return rows.take(place)
 
 
-def _count_portions(batches: Iterable[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
+def _count_portions(batches: Iterable[pa.RecordBatch], side: int, square: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in portions(batch["text"], PORTION_BYTES):
-            blocks = pairs_by_block(batch["text"][part], side)
+            blocks = LoosePairs.of_texts(batch["text"][part])[0].by_block(side, square)
             rows = [_row(block, *_summed(pairs, np.ones_like(pairs.keys))) for block, pairs, _ in blocks]
             yield pa.RecordBatch.from_pylist(rows)
 
 
+def _counted_anew(rows: pa.RecordBatch, side: int) -> Iterator[dict]:
+    loose = LoosePairs.of_parts([Pairs.read(rows, row) for row in range(len(rows))])
+    counts = np.concatenate(list(map(unpack_numbers, rows["counts"])))
+    return (_row(block, *_summed(pairs, counts[members])) for block, pairs, members in loose.by_block(side))
+
+
 def _merge_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the counts of one block a few at a time, so that memory follows its distinct pairs."""
     waiting, room = [], _UNMERGED_PAIRS
@@ -112,13 +163,8 @@ def _merge_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
 
 
 def _merged(counted: Sequence[tuple[Pairs, np.ndarray]]) -> tuple[Pairs, np.ndarray]:
-    words = sorted_distinct([pairs.words for pairs, _ in counted])
-
-    def renumbered(pairs: Pairs) -> np.ndarray:
-        place, (context, word) = np.searchsorted(words, pairs.words), pairs.places()
-        return place[context] * len(words) + place[word]
-
-    keys = np.concatenate([renumbered(pairs) for pairs, _ in counted])
+    loose = LoosePairs.of_parts([pairs for pairs, _ in counted])
+    words, keys = loose.words, loose.context.astype(np.int64) * len(loose.words) + loose.word
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], np.concatenate([counts for _, counts in counted])[order]
     return _summed(Pairs(words, keys), counts)
