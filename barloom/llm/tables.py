@@ -11,7 +11,7 @@ from barloom.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<double>",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
