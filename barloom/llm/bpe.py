@@ -53,13 +53,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, block_bytes: int = 16 * MEGABYTE
+    documents: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    block_bytes: int = 16 * MEGABYTE,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids, for each row of ``doc_id`` and ``text``.
 
     Each match of ``pattern`` is encoded by itself, and there are no special tokens. ``ranks`` must have all 256 bytes
     and fit in ``MAX_VOCABULARY_BYTES``. A task holds one block of about ``block_bytes`` of text, or the distinct words
-    of one of at least four buckets per shuffle partition.
+    of one of at least four buckets per shuffle partition. ``with_decoded`` adds the column that ``decode`` would make
+    of the ids, without handing them to a second Python process.
 
     Null and empty texts have no ids. A text longer than a block is a block of its own, and words may have any length.
     Of equal merges the leftmost comes first. Repeated rows and rows without an id each get a result. Other columns are
@@ -85,7 +90,15 @@ def encode(
     encoded = words.groupBy("bucket").applyInArrow(encode_bucket, "block bigint, bucket bigint, encoded binary")
     positions = split.where("bucket IS NULL").select("block", "doc_id", "slots", "routes")
     joined = positions.groupBy("block").cogroup(encoded.groupBy("block"))
-    return joined.applyInArrow(_assemble_ids, f"{doc_id}, ids array<int>")
+    if not with_decoded:
+        return joined.applyInArrow(_assemble_ids, f"{doc_id}, ids array<int>")
+    token_bytes = spark.sparkContext.broadcast(_token_bytes(ranks))
+
+    def assemble_and_decode(block: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = _assemble_ids(block, answers)
+        return texts.append_column("decoded", _decoded(texts["ids"].chunk(0), token_bytes.value))
+
+    return joined.applyInArrow(assemble_and_decode, f"{doc_id}, ids array<int>, decoded binary")
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -98,9 +111,7 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     @F.arrow_udf("binary")
     def join_pieces(lists: pa.Array) -> pa.Array:
-        starts = run_starts(lists.offsets.to_numpy()[:-1] // _IDS_AT_ONCE).tolist()
-        parts = (lists[start:end] for start, end in pairwise([*starts, len(lists)]))
-        return pa.concat_arrays([_joined_pieces(part, token_bytes.value) for part in parts])
+        return _decoded(lists, token_bytes.value)
 
     return encoded.drop("decoded").withColumn("decoded", join_pieces(F.coalesce("ids", F.array()))).drop("ids")
 
@@ -203,6 +214,12 @@ def _token_bytes(ranks: Mapping[bytes, int]) -> pa.Array:
     return pa.array(map(pieces.get, range(max(pieces) + 2)), pa.binary())
 
 
+def _decoded(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    starts = run_starts(lists.offsets.to_numpy()[:-1] // _IDS_AT_ONCE).tolist()
+    parts = (lists[start:end] for start, end in pairwise([*starts, len(lists)]))
+    return pa.concat_arrays([_joined_pieces(part, token_bytes) for part in parts])
+
+
 def _joined_pieces(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
     ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(token_bytes) - 1
     pieces = token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
