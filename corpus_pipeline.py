@@ -55,9 +55,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document its ``token_ids`` and their number, with the digest of what they decode to."""
-    ranks = read_vocabulary()
-    encoded = bpe.encode(docs, ranks).selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids AS token_ids", "ids")
-    return bpe.decode(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    encoded = bpe.encode(docs, read_vocabulary(), with_decoded=True)
+    return encoded.selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "ids AS token_ids", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [
