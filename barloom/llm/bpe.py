@@ -42,7 +42,8 @@ MAX_VOCABULARY_BYTES = 64 * MEGABYTE
 _WORDS = pa.schema({"lengths": pa.list_(pa.int32()), "joined": pa.binary()})
 _IDS = pa.schema({"lengths": pa.list_(pa.int32()), "joined": pa.list_(pa.int32())})
 _IDS_AT_ONCE = 1 << 20
-_FEWEST_WORD_BUCKETS = 64
+# With more buckets, a block would have too few words for each to fill a bundle.
+_FEWEST_WORD_BUCKETS, _MOST_WORD_BUCKETS = 64, 32_768
 _MOST_FILE_BUCKETS = 100_000
 
 
@@ -61,10 +62,10 @@ def encode(
 ) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids, for each row of ``doc_id`` and ``text``.
 
-    Each match of ``pattern`` is encoded by itself, and there are no special tokens. ``ranks`` must have all 256 bytes
-    and fit in ``MAX_VOCABULARY_BYTES``. A task holds one block of about ``block_bytes`` of text, or the distinct words
-    of one of at least four buckets per shuffle partition. ``with_decoded`` adds the column that ``decode`` would make
-    of the ids, without handing them to a second Python process.
+    Each match of ``pattern``, by the Unicode tables of the ``regex`` package, is encoded by itself, and there are no
+    special tokens. ``ranks`` must have all 256 bytes and fit in ``MAX_VOCABULARY_BYTES``. A task holds one block of
+    about ``block_bytes`` of text, or the distinct words of one bucket; there are four per shuffle partition, within
+    limits. ``with_decoded`` adds the column that ``decode`` would make, without a second Python process for it.
 
     Null and empty texts have no ids. A text longer than a block is a block of its own, and words may have any length.
     Of equal merges the leftmost comes first. Repeated rows and rows without an id each get a result. Other columns are
@@ -73,13 +74,15 @@ def encode(
     spark = documents.sparkSession
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+    if regex.compile(pattern).groups:
+        raise ValueError("the split pattern must not have capturing groups")
     shared_ranks = spark.sparkContext.broadcast(_bounded(ranks))
 
     def encode_bucket(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _encode_words(requests, shared_ranks.value)
 
     doc_id = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}"
-    word_buckets = max(_FEWEST_WORD_BUCKETS, 4 * task_count(spark))
+    word_buckets = min(max(_FEWEST_WORD_BUCKETS, 4 * task_count(spark)), _MOST_WORD_BUCKETS)
     split = documents.select("doc_id", whole_text().alias("text")).mapInArrow(
         partial(_split_blocks, pattern=pattern, block_bytes=block_bytes, buckets=word_buckets),
         f"block bigint, {doc_id}, slots array<int>, routes array<int>, bucket bigint, words binary",
