@@ -6,6 +6,7 @@ function of that score less the grade's threshold. All grades share the weights,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from barloom.llm.arrays import combine, hashes, run_starts
 from barloom.llm.fitting import Sample, SampleBound, labelled_sample, minimize, sigmoid
-from barloom.llm.texts import Words, per_text
+from barloom.llm.texts import MEGABYTE, Words, per_text, portions
 
 # A word's shape keeps its punctuation and has one character for each run of small letters, capitals or digits.
 _SHAPES = ((r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\p{N}+", "0"))
@@ -90,6 +91,12 @@ def hashed_features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarr
     return owners, bucket, np.sqrt(np.diff(starts, append=len(cells)) / np.bincount(words.owners)[owners])
 
 
+def _features_by_portion(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for part in portions(texts, MEGABYTE):
+        owners, bucket, values = hashed_features(texts[part], buckets)
+        yield owners + part.start, bucket, values
+
+
 def _hashed(strings: pa.Array) -> np.ndarray:
     encoded = strings.dictionary_encode()
     return hashes(encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False))[encoded.indices.to_numpy()]
@@ -101,8 +108,9 @@ def train(sample: Sample, buckets: int = 1 << 18, penalty: float = 0.1) -> Quali
     cuts, weights = len(grades) - 1, np.zeros(buckets)
     if cuts < 1:
         return QualityModel(grades, np.empty(0), weights)
-    owners, bucket, values = hashed_features(sample.texts, buckets)
-    used, columns = np.unique(bucket, return_inverse=True)
+    owners, bucket, values = map(np.concatenate, zip(*_features_by_portion(sample.texts, buckets)))
+    used = np.flatnonzero(np.bincount(bucket))
+    columns = np.searchsorted(used, bucket)
 
     def steps(point: np.ndarray) -> np.ndarray:
         """The first threshold and the distances to the next, which are fitted as logarithms to keep them in order."""
