@@ -6,8 +6,8 @@ vocabulary plus one unknown word.
 
 A sweep has two halves. The blocks of word pairs reseat their customers and report the tables of each word to its shard.
 The shards reseat the parent restaurant, and reply with each word's parent probability and the auxiliary variable of its
-own restaurant. As is usual in distributed samplers, parent probabilities stand still during a sweep. The driver sees
-only the parent's totals.
+own restaurant. As is usual in distributed samplers, parent probabilities stand still during a sweep. Only the parent's
+totals are collected.
 """
 
 from __future__ import annotations
