@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import grouped, hashes, pack, run_starts, unpack
-from barloom.llm.texts import MEGABYTE, portions, whole_text
+from barloom.llm.texts import MEGABYTE, batches_of, portions, whole_text
 from barloom.operators.partitioning import spread_out
 from barloom.session import task_count
 from barloom.sources.scratch import materialize_by
@@ -41,7 +41,7 @@ MAX_VOCABULARY_BYTES = 64 * MEGABYTE
 # Words and their ids travel end to end with their lengths, which compress far better than offsets.
 _WORDS = pa.schema({"lengths": pa.list_(pa.int32()), "joined": pa.binary()})
 _IDS = pa.schema({"lengths": pa.list_(pa.int32()), "joined": pa.list_(pa.int32())})
-_IDS_AT_ONCE = 1 << 20
+_IDS_AT_ONCE, _TEXTS_AT_ONCE = 1 << 18, 128
 # With more buckets, a block would have too few words for each to fill a bundle.
 _FEWEST_WORD_BUCKETS, _MOST_WORD_BUCKETS = 64, 32_768
 _MOST_FILE_BUCKETS = 100_000
@@ -87,7 +87,8 @@ def encode(
         partial(_split_blocks, pattern=pattern, block_bytes=block_bytes, buckets=word_buckets),
         f"block bigint, {doc_id}, slots array<int>, routes array<int>, bucket bigint, words binary",
     )
-    split = materialize_by(split, "words", "block", min(task_count(spark), _MOST_FILE_BUCKETS), compression="zstd")
+    with batches_of(spark, block_bytes):
+        split = materialize_by(split, "words", "block", min(task_count(spark), _MOST_FILE_BUCKETS), compression="zstd")
 
     words = spread_out(split.where("bucket IS NOT NULL").select("bucket", "block", "words"), "bucket")
     encoded = words.groupBy("bucket").applyInArrow(encode_bucket, "block bigint, bucket bigint, encoded binary")
@@ -99,7 +100,7 @@ def encode(
 
     def assemble_and_decode(block: pa.Table, answers: pa.Table) -> pa.Table:
         texts = _assemble_ids(block, answers)
-        return texts.append_column("decoded", _decoded(texts["ids"].chunk(0), token_bytes.value))
+        return texts.append_column("decoded", [_decoded(ids, token_bytes.value) for ids in texts["ids"].chunks])
 
     return joined.applyInArrow(assemble_and_decode, f"{doc_id}, ids array<int>, decoded binary")
 
@@ -199,16 +200,21 @@ def _encode_words(requests: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]
 
 def _assemble_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
     """The ids of each text of one block: those of its words, in the order of their positions."""
+    pa.default_memory_pool().release_unused()
     encoded = pa.Table.from_batches([unpack(bundle, _IDS) for bundle in answers.sort_by("bucket")["encoded"]], _IDS)
     lengths, joined = (pc.list_flatten(column).combine_chunks() for column in encoded)
     answered = pa.ListArray.from_arrays(_offsets(lengths.to_numpy()), joined)
     routes = pc.list_flatten(block["routes"]).to_numpy()
     by_slot = answered.take(np.argsort(np.argsort(routes, kind="stable")))
 
-    texts = block.filter(block["slots"].is_valid())
-    ids = [by_slot.take(slots.values).values for slots in texts["slots"]]
-    lists = pa.ListArray.from_arrays(_offsets(list(map(len, ids))), pa.concat_arrays(ids))
-    return pa.table({"doc_id": texts["doc_id"], "ids": lists})
+    def assembled(rows: pa.RecordBatch) -> pa.RecordBatch:
+        texts = rows.filter(rows["slots"].is_valid())
+        by_position = by_slot.take(texts["slots"].flatten())
+        starts = by_position.offsets.take(_offsets(texts["slots"].value_lengths().to_numpy()))
+        return pa.record_batch({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(starts, by_position.values)})
+
+    # Many small batches are never copied as a whole, here or in the executor.
+    return pa.Table.from_batches(list(filter(len, map(assembled, block.to_batches(_TEXTS_AT_ONCE)))))
 
 
 def _token_bytes(ranks: Mapping[bytes, int]) -> pa.Array:

@@ -19,7 +19,9 @@ from barloom.llm.perplexity import score_texts
 from barloom.llm.quality import fit_quality, grade_texts
 from barloom.llm.secrets import BASE_RULES, SecretLedger
 from barloom.llm.sharding import assign_shards, stored_size
+from barloom.llm.shuffles import staged
 from barloom.llm.tables import read_table, read_vocabulary
+from barloom.llm.texts import MEGABYTE, batches_of
 from barloom.llm.toxicity import fit_toxicity, score_toxicity
 from barloom.sources.scratch import scratch_path
 
@@ -50,7 +52,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = read_vocabulary()
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks)
     counted = encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": _ids_digest("ids")})
-    return bpe.decode(counted, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    digests = bpe.decode(counted, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    # Each task has two Python processes, one to assemble the ids and one to read them, so both get little at a time.
+    with batches_of(spark, 2 * MEGABYTE):
+        return staged(digests, "token-digests")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import run_starts
+from barloom.session import configured
 
 MEGABYTE = 1 << 20
 
@@ -22,6 +24,11 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(name), F.lit(""))
 
 
+def batches_of(spark: SparkSession, size: int) -> AbstractContextManager[None]:
+    """Make the jobs that run within a block hand their rows to Python about ``size`` bytes at a time."""
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(size)})
+
+
 def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive slices of whole texts. Each has at most ``size`` bytes, not counting its last text."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
