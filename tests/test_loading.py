@@ -360,3 +360,14 @@ def test_import_from_a_folder_warns_of_skipped_files_and_nulls_odd_numbers(spark
         bars = csv_files.import_and_warn(files)
     assert "unsupported_name, for example A_M5.txt" in caplog.text
     assert values(bars, *PRICES, "volume") == [(None, None, None, -5, 12), (1, 2, 3, 4, None)]
+
+
+def test_refreshing_the_sample_store_equals_loading_it_anew(spark, data_root, tmp_path):
+    names = "instruments", "broker_bars", "day_files", "later_broker_bars", "later_day_files", "bars"
+    instruments, broker_bars, files, later_bars, later_files, bars = read_tables(spark, f"{data_root}/sf0.01", *names)
+    first = loading.refresh_store(instruments, broker_bars, files, f"{tmp_path}/kept", SETTINGS, bars)
+    later = instruments, later_bars, loading.landed_so_far(files, later_files)
+    anew = loading.refresh_store(*later, f"{tmp_path}/new", SETTINGS, first)
+    loading.refresh_store(*later, f"{tmp_path}/kept", SETTINGS)
+    assert_plain_readers_find(spark, f"{tmp_path}/kept", anew)
+    assert_same_rows(*(BarStore(spark, f"{tmp_path}/{name}").series for name in ("kept", "new")))
