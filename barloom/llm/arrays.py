@@ -49,6 +49,11 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def return_freed_memory() -> None:
+    """Give back what Arrow has freed. It would keep that, where NumPy cannot use it, as long as the worker lives."""
+    pa.default_memory_pool().release_unused()
+
+
 def pack(rows: pa.RecordBatch) -> bytes:
     """Rows as one compressed value. Small rows that share a destination shuffle far more cheaply this way."""
     return zstandard.compress(rows.serialize(), 1)

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import grouped, hashes, pack, run_starts, unpack
+from barloom.llm.arrays import grouped, hashes, pack, return_freed_memory, run_starts, unpack
 from barloom.llm.texts import MEGABYTE, batches_of, portions, whole_text
 from barloom.operators.partitioning import spread_out
 from barloom.session import task_count
@@ -200,7 +200,7 @@ def _encode_words(requests: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]
 
 def _assemble_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
     """The ids of each text of one block: those of its words, in the order of their positions."""
-    pa.default_memory_pool().release_unused()
+    return_freed_memory()
     encoded = pa.Table.from_batches([unpack(bundle, _IDS) for bundle in answers.sort_by("bucket")["encoded"]], _IDS)
     lengths, joined = (pc.list_flatten(column).combine_chunks() for column in encoded)
     answered = pa.ListArray.from_arrays(_offsets(lengths.to_numpy()), joined)

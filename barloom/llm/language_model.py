@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import bundles, pack, pack_numbers, unpack, unpack_numbers
+from barloom.llm.arrays import bundles, pack, pack_numbers, return_freed_memory, unpack, unpack_numbers
 from barloom.llm.seating import TableSampler
 from barloom.llm.shuffles import staged
-from barloom.llm.texts import MEGABYTE, whole_text
-from barloom.llm.word_pairs import BLOCK_COLUMNS, Pairs, count_pairs, in_order_of
+from barloom.llm.texts import MEGABYTE, batches_of, whole_text
+from barloom.llm.word_pairs import BLOCK_COLUMNS, PORTION_BYTES, Pairs, count_pairs, in_order_of
 from barloom.sources.scratch import release
 
 # What a shard knows of a word: its count and, for each sample, its restaurant's tables and its weight in the parent.
@@ -106,7 +106,8 @@ def fit_language_model(documents: DataFrame, prior: PitmanYor = PitmanYor()) ->
     A model of no texts knows only the unknown word, which then has probability 1.
     """
     side = min(max(math.ceil(math.sqrt(text_bytes(documents) / prior.block_bytes)), _SHORTEST_SIDE), _LONGEST_SIDE)
-    counted = staged(count_pairs(documents.select(whole_text().alias("text")), side), "word-pairs")
+    with batches_of(documents.sparkSession, PORTION_BYTES):
+        counted = staged(count_pairs(documents.select(whole_text().alias("text")), side), "word-pairs")
     sweeps, states = [_Sweep(prior, side**2, 0, None)], []
     for number in range(1, prior.burn_in + prior.samples + 2):
         states.append(_next_state(sweeps[-1], counted, states[-1] if states else None))
@@ -154,6 +155,7 @@ class _Sweep:
 
     def seat(self, row: pa.Table, pairs: Pairs, replies: pa.Table | None) -> np.ndarray:
         """The tables of each pair of the block in a row."""
+        return_freed_memory()
         customers = unpack_numbers(row["counts"][0])
         if replies is None:
             return np.rint(customers**self.prior.discount).astype(np.int64)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from barloom.llm.arrays import bundles, grouped, pack, pack_numbers, unpack, unpack_numbers
+from barloom.llm.arrays import bundles, grouped, pack, pack_numbers, return_freed_memory, unpack, unpack_numbers
 from barloom.llm.language_model import VOCABULARY, LanguageModel, Parent, PitmanYor, text_bytes
 from barloom.llm.texts import portions, whole_text
 from barloom.llm.word_pairs import PORTION_BYTES, LoosePairs, Pairs, in_order_of, relayed, square_for, words_in
@@ -125,6 +125,7 @@ class _Scorer:
 
     def answer(self, asked: pa.Table, shard: pa.Table) -> pa.Table:
         """What one shard knows of the words that each cell asks about. An unknown word has nothing but zeros."""
+        return_freed_memory()
         zeros = [[0] * len(self.parents)]
         unknown = pa.record_batch([[0], [0], zeros, zeros], VOCABULARY)
         known = pa.concat_batches([unknown, *(unpack(bundle, VOCABULARY) for bundle in shard["known"])])
@@ -139,6 +140,7 @@ class _Scorer:
         discount, strength, samples = self.prior.discount, self.prior.strength, len(self.parents)
         words = words_in(sent)
         facts = in_order_of(words, known.filter(known["shard"].is_valid()), _KNOWN, self.side**2)
+        return_freed_memory()
         counts = facts["count"].to_numpy()
         tables, weights = (facts[name].values.to_numpy().reshape(-1, samples) for name in ("tables", "parent_weight"))
         to_parent = [strength + discount * own for own in tables.T]

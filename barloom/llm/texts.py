@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import run_starts
+from barloom.llm.arrays import return_freed_memory, run_starts
 from barloom.session import configured
 
 MEGABYTE = 1 << 20
@@ -35,8 +35,7 @@ def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     starts = run_starts((np.cumsum(lengths) - lengths) // size).tolist()
     for start, end in pairwise([*starts, len(texts)]):
         yield slice(start, end)
-        # Arrow would keep what it has freed, where NumPy cannot use it, for as long as the worker lives.
-        pa.default_memory_pool().release_unused()
+        return_freed_memory()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, portion: int = 8 * MEGABYTE) -> Column:
