@@ -23,12 +23,12 @@ from itertools import accumulate, chain, count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import grouped, hashes, pack, return_freed_memory, run_starts, unpack
+from barloom.llm.pretokens import Splitter
 from barloom.llm.texts import MEGABYTE, batches_of, portions, whole_text
 from barloom.operators.partitioning import spread_out
 from barloom.session import task_count
@@ -62,7 +62,7 @@ def encode(
 ) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids, for each row of ``doc_id`` and ``text``.
 
-    Each match of ``pattern``, by the Unicode tables of the ``regex`` package, is encoded by itself, and there are no
+    Each match of ``pattern``, by the Unicode tables of the tiktoken package, is encoded by itself, and there are no
     special tokens. ``ranks`` must have all 256 bytes and fit in ``MAX_VOCABULARY_BYTES``. A task holds one block of
     about ``block_bytes`` of text, or the distinct words of one bucket; there are four per shuffle partition, within
     limits. ``with_decoded`` adds the column that ``decode`` would make, without a second Python process for it.
@@ -74,8 +74,7 @@ def encode(
     spark = documents.sparkSession
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern must not have capturing groups")
+    splitter = Splitter(pattern)
     shared_ranks = spark.sparkContext.broadcast(_bounded(ranks))
 
     def encode_bucket(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +83,7 @@ def encode(
     doc_id = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}"
     word_buckets = min(max(_FEWEST_WORD_BUCKETS, 4 * task_count(spark)), _MOST_WORD_BUCKETS)
     split = documents.select("doc_id", whole_text().alias("text")).mapInArrow(
-        partial(_split_blocks, pattern=pattern, block_bytes=block_bytes, buckets=word_buckets),
+        partial(_split_blocks, splitter=splitter, block_bytes=block_bytes, buckets=word_buckets),
         f"block bigint, {doc_id}, slots array<int>, routes array<int>, bucket bigint, words binary",
     )
     with batches_of(spark, block_bytes):
@@ -155,23 +154,23 @@ def _bounded(ranks: Mapping[bytes, int]) -> dict[bytes, int]:
 
 
 def _split_blocks(
-    batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int, buckets: int
+    batches: Iterator[pa.RecordBatch], splitter: Splitter, block_bytes: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     blocks = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
         types = (pa.int64(), batch["doc_id"].type, pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int64(), pa.binary())
         schema = pa.schema(zip(("block", "doc_id", "slots", "routes", "bucket", "words"), types))
         for part, block in zip(portions(batch["text"], block_bytes), blocks):
-            for columns in _split_block(batch[part], regex.compile(pattern), buckets):
+            for columns in _split_block(batch[part], splitter, buckets):
                 size = len(next(iter(columns.values())))
                 columns["block"] = np.full(size, block)
                 yield pa.record_batch([columns.get(field.name, pa.nulls(size, field.type)) for field in schema], schema)
 
 
-def _split_block(texts: pa.RecordBatch, pattern: regex.Pattern, buckets: int) -> Iterator[dict]:
+def _split_block(texts: pa.RecordBatch, splitter: Splitter, buckets: int) -> Iterator[dict]:
     """A row per text with the slot at each position, one with the bucket of each slot, and the words of each bucket."""
     slot_of = defaultdict(count().__next__)
-    slots = [np.fromiter(map(slot_of.__getitem__, pattern.findall(text.as_py())), np.int32) for text in texts["text"]]
+    slots = [np.fromiter(map(slot_of.__getitem__, words), np.int32) for words in splitter.words(texts["text"])]
     yield {"doc_id": texts["doc_id"], "slots": slots}
 
     words = np.array([word.encode() for word in slot_of], object)
