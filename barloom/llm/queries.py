@@ -100,7 +100,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     documents = read_table(spark, data_dir, "documents")
     sizes = documents.select("doc_id", stored_size().alias("size"), checksum.alias("text_crc32"))
-    return assign_shards(sizes, 24, F.col("size")).selectExpr(
+    return assign_shards(sizes, 24, F.col("size"), order=("doc_id", "text_crc32")).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.shuffles import private_name, staged
+from barloom.llm.shuffles import private_name, staged_by
 from barloom.session import task_count
 
 
@@ -21,7 +21,8 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order: Sequence[st
 
     The rows are laid end to end in the given order and the line is cut into equal lengths. A row goes to the shard
     that holds its middle, so no shard misses its target by more than the largest row. No task sees more than one range
-    of rows: each adds its own running sum to the total of the ranges before it.
+    of rows at a time: each adds its own running sum to the total of the ranges before it. The rows are shuffled once,
+    and those of a very frequent key are divided among several ranges.
 
     A null, zero or negative size counts as 1. Null keys come first, and rows with equal keys, repeated ones included,
     get consecutive places in no particular order; name further columns to settle it. A row larger than a shard, or
@@ -30,11 +31,13 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order: Sequence[st
     """
     if shards < 1:
         raise ValueError(f"shards must be positive, got {shards}")
-    weight, part, offsets, rank, first = map(private_name, ("weight", "part", "offsets", "rank", "first"))
-    weighed = rows.withColumn(weight, F.greatest(size.cast("bigint"), F.lit(1)))
-    ranged = weighed.repartitionByRange(task_count(rows.sparkSession), *order, weight)
+    working = ("weight", "origin", "part", "offsets", "rank", "first")
+    weight, origin, part, offsets, rank, first = map(private_name, working)
+    # Its input partition tells a row from its copies. Unlike a row number, that is the same when a task is run again.
+    weighed = rows.withColumns({weight: F.greatest(size.cast("bigint"), F.lit(1)), origin: F.spark_partition_id()})
+    ranged = weighed.repartitionByRange(task_count(rows.sparkSession), *order, weight, origin).drop(origin)
     # Range bounds come from a sample, so the ranges are written down before anything is summed over them.
-    ranged = staged(ranged.withColumn(part, F.spark_partition_id()), "ranges")
+    ranged = staged_by(ranged.withColumn(part, F.spark_partition_id()), "ranges", part)
 
     so_far = Window.partitionBy(part).orderBy(*order, weight).rowsBetween(Window.unboundedPreceding, 0)
     end = F.col(offsets)["bytes_before"] + F.sum(weight).over(so_far)

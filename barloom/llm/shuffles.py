@@ -8,12 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.session import FREE_SHUFFLE_FILES, configured
+from barloom.session import FREE_SHUFFLE_FILES, configured, task_count
 from barloom.settings import Layout
-from barloom.sources.scratch import materialize
+from barloom.sources.scratch import materialize, materialize_by
 
 TILE = ("low_part", "high_part")
 
+_MOST_FILE_BUCKETS = 100_000
+
 
 def staged(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back. The shuffle files that made them are freed at once."""
@@ -21,6 +23,13 @@ def staged(rows: DataFrame, name: str) -> DataFrame:
         return materialize(rows, name, compression="zstd")
 
 
+def staged_by(rows: DataFrame, name: str, key: str) -> DataFrame:
+    """``staged`` in buckets, so that grouping the result by ``key`` does not shuffle it."""
+    buckets = min(task_count(rows.sparkSession), _MOST_FILE_BUCKETS)
+    with configured(rows.sparkSession, FREE_SHUFFLE_FILES):
+        return materialize_by(rows, name, key, buckets, compression="zstd")
+
+
 def private_name(purpose: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     return f"_{purpose}_{uuid.uuid4().hex[:12]}"

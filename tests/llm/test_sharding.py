@@ -39,6 +39,16 @@ def test_ties_null_keys_and_clashing_columns(spark):
     assert rows_of(sharded.select("shard", "slot", "doc_id", "rank")) == expected
 
 
+def test_copies_of_one_row_are_spread_over_tasks_and_not_shuffled_again(spark, capsys):
+    copies = spark.range(0, 3200, numPartitions=32).selectExpr("7L AS doc_id", "'same' AS text")
+    sharded = sharding.assign_shards(copies, 4, sharding.stored_size())
+    sharded.explain()
+    assert "Exchange hashpartitioning(_part_" not in capsys.readouterr().out
+    places = rows_of(sharded.select("shard", "slot", F.spark_partition_id()))
+    assert [place[:2] for place in places] == [divmod(number, 800) for number in range(3200)]
+    assert max(Counter(task for *_, task in places).values()) <= 2000
+
+
 def test_a_huge_row_null_sizes_and_no_rows(spark):
     rows = documents(spark, [None, "x" * 100_000, "y"])
     sharded = sharding.assign_shards(rows, 5, F.length("text"))
