@@ -12,12 +12,15 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.llm.sharding import assign_shards
 from barloom.llm.shuffles import staged
 from barloom.llm.texts import whole_text
 from barloom.operators.partitioning import join_per_series
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
+_STRETCH = ("conversation", "stretch")
+
 
 def escape(text: Column) -> Column:
     """A text in which no control string is left."""
@@ -35,8 +38,8 @@ def prefix_examples(
     """Expand rows of ``conv_id``, ``turn``, ``role`` and ``text`` into an example for each turn of ``trained_role``.
 
     An example holds all earlier turns as context, and only its last turn is trainable. So that no row or task has to
-    hold a very long conversation, an example has one row for every ``part_turns`` turn numbers; its text is that of
-    its rows in the order of ``part``. The columns are:
+    hold a very long conversation, an example is cut into rows of at most ``part_turns`` turns, however they are
+    numbered; its text is that of its rows in the order of ``part``. The columns are:
 
     - ``conv_id``, and ``example``, the place of the example's last turn in the conversation, counted from 0;
     - ``part`` and ``text``;
@@ -96,8 +99,8 @@ def _rendered_parts(turns: DataFrame, trained_role: str, part_turns: int) -> Dat
         F.struct(unnumbered.alias("unnumbered"), F.expr(f"turn div {part_turns} AS number")).alias("stretch"),
         F.struct("turn", role, whole_text().alias("text")).alias("said"),
     )
-    key = ["conversation", "stretch"]
-    in_order = Window.partitionBy("conversation").orderBy("stretch")
+    keyed, key = _in_pieces(keyed, part_turns), [*_STRETCH, "piece"]
+    in_order = Window.partitionBy("conversation").orderBy("stretch", "piece")
     places = keyed.groupBy(key).count()
     places = places.select(
         *key,
@@ -117,4 +120,17 @@ def _rendered_parts(turns: DataFrame, trained_role: str, part_turns: int) -> Dat
     texts = gathered.select(
         *key, F.transform("said", rendered).alias("rendered"), F.transform("said", trained_length).alias("trained")
     )
-    return texts.join(places, key).drop("stretch")
+    return texts.join(places, key).drop("stretch", "piece")
+
+
+def _in_pieces(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add ``piece``, which divides a stretch that is crowded because many turns share a number or have none."""
+    crowded = turns.groupBy(*_STRETCH).count().where(F.col("count") > part_turns)
+    crowded = staged(crowded.select(*_STRETCH), "crowded-stretches")
+    if crowded.isEmpty():
+        return turns.withColumn("piece", F.lit(0))
+    tied, others = (join_per_series(turns, crowded, how, _STRETCH, "spark_partition_id()") for how in ("semi", "anti"))
+    # The slots of a single shard number its rows in order without bringing them together.
+    numbered = assign_shards(tied, 1, F.lit(1), order=(*_STRETCH, "said"))
+    divided = numbered.selectExpr(*turns.columns, f"slot div {part_turns} AS piece")
+    return others.withColumn("piece", F.lit(0)).unionByName(divided)

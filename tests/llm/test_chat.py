@@ -57,7 +57,7 @@ def test_every_reply_is_trained_once_after_all_earlier_turns(spark, part_turns):
     for conv_id, example, _, complete, said, loss in rows_of(
         examples.select("conv_id", "example", "part", "complete", chat.parsed_turns(), chat.trainable_text())
     ):
-        assert len(said) <= max(part_turns, 3)
+        assert len(said) <= part_turns
         context, earlier_loss, _ = found.get((conv_id, example), ([], None, None))
         assert earlier_loss is None
         found[conv_id, example] = context + list(map(tuple, said)), loss, complete
@@ -71,6 +71,15 @@ def test_every_reply_is_trained_once_after_all_earlier_turns(spark, part_turns):
     assert found == expected
 
 
+@pytest.mark.parametrize("number", [5, None])
+def test_very_many_turns_with_one_number_are_divided_and_stay_in_order(spark, number):
+    said = [("user", f"Line {line % 300}.") for line in range(600)] + [("user", "Again.")] * 400
+    turns = frame(spark, [(1, number, *turn) for turn in said], SCHEMAS["conversations"]).repartition(5)
+    parts = rows_of(chat.prefix_examples(turns, part_turns=16).select("part", chat.parsed_turns()))
+    assert max(len(part) for _, part in parts) == 16
+    assert [tuple(turn) for _, part in parts for turn in part] == sorted(said)
+
+
 @pytest.mark.usefixtures("tiny_pieces")
 def test_the_audit_digests_all_turns_and_all_replies(spark):
     def expected(conv_id):
