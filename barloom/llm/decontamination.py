@@ -6,13 +6,15 @@ index of the items' blocks and their near variants so returns every item within
 verified by the exact weighted Jaccard similarity of the shingles.
 
 A window with too few shingles that occur in any item cannot pass that check, so its fingerprint is not worked out.
+For the same reason, a benchmark that is too large for one index is searched for only in the texts that have a window
+with enough such shingles. The corpus is read once, whatever the size of the benchmark.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,11 +26,12 @@ from pyspark.sql.types import StructType
 
 from barloom.llm.arrays import combine, hashes, ranges
 from barloom.llm.shuffles import staged
-from barloom.llm.texts import whole_text
+from barloom.llm.texts import per_text, whole_text
+from barloom.sources.scratch import release
 
 _WORD = re.compile(r"[^\W_]+")
 _BLOCK_BITS, _BLOCKS = 13, 5
-_FILTER_BITS = 24
+_FILTER_BITS, _SIEVE_BITS = 24, 28
 _WINDOWS_AT_ONCE = 1 << 16
 _FINGERPRINTS_AT_ONCE = 2048
 _MATCH = "start int, end int, distance int, similarity double"
@@ -43,7 +46,7 @@ class LeakSettings:
         min_similarity: the least weighted Jaccard similarity of a window and an item.
         radius: the most bits in which their fingerprints differ. At a similarity of 0.8 they differ in about 10.
         items_per_pass: with ``characters_per_pass``, the bound on the index that is sent to every executor. A larger
-            benchmark takes several passes over the documents.
+            benchmark takes several passes over the documents that may contain any item.
     """
 
     shingle_words: int = 5
@@ -70,16 +73,26 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", whole_text().alias("text"))
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    items = staged(benchmark.select("item_id", whole_text().alias("text")).distinct(), "benchmark")
+    count, characters = items.selectExpr("count(*)", "coalesce(sum(length(text)), 0)").first()
+    if count > settings.items_per_pass or characters > settings.characters_per_pass:
+        texts = _suspects(texts, items, settings)
     ids = StructType([texts.schema["doc_id"], items.schema["item_id"]]).toNullable()
     schema = StructType([*ids, *StructType.fromDDL(_MATCH)])
     found = [_search(texts, some, settings, schema) for some in _passes(items, settings)]
+    release(texts, items)
     return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)
 
 
+def _suspects(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+    sieve = Sieve((item.text for item in items.toLocalIterator()), settings)
+    may_leak = per_text(lambda some: pa.array(map(sieve.may_leak, some.to_pylist()), pa.bool_()), "boolean")
+    return staged(texts.where(may_leak), "suspects")
+
+
 def _passes(items: DataFrame, settings: LeakSettings) -> Iterator[list[Row]]:
     taken, characters = [], 0
-    for item in staged(items, "benchmark").toLocalIterator():
+    for item in items.toLocalIterator():
         taken.append(item)
         characters += len(item.text)
         if len(taken) >= settings.items_per_pass or characters >= settings.characters_per_pass:
@@ -137,6 +150,39 @@ def _leaks_in(text: str, indexes: Sequence[ItemIndex]) -> Iterator[tuple]:
             yield index.item_ids[item], spans[first][0], spans[last][1], distance, similarity
 
 
+class Sieve:
+    """The shingles of any number of items in a bitmap of 32 MB. The fuller it is, the fewer texts it rules out."""
+
+    def __init__(self, items: Iterable[str], settings: LeakSettings) -> None:
+        self.min_similarity = settings.min_similarity
+        self.bitmap = np.zeros(1 << _SIEVE_BITS - 3, np.uint8)
+        self.lightest: dict[int, int] = {}
+        for words in filter(None, map(words_of, items)):
+            width = min(settings.shingle_words, len(words))
+            shingles, weights = shingles_of(words, width)
+            np.bitwise_or.at(self.bitmap, *self._places(shingles))
+            self.lightest[width] = min(int(weights.sum()), self.lightest.get(width, np.inf))
+
+    def may_leak(self, text: str) -> bool:
+        """False only if no window of the text can be similar enough to any item."""
+        words = words_of(text)
+        return any(self._has_window(*shingles_of(words, width), weight) for width, weight in self.lightest.items())
+
+    def _has_window(self, shingles: np.ndarray, weights: np.ndarray, lightest: int) -> bool:
+        """Whether known shingles make up the required share both of some window and of the lightest item."""
+        byte, bit = self._places(shingles)
+        known = np.append(0, np.cumsum(weights * (self.bitmap[byte] & bit > 0)))
+        surplus = known - self.min_similarity * np.append(0, np.cumsum(weights))
+        # Half a unit of weight is allowed for rounding.
+        last_start = np.searchsorted(known, known - self.min_similarity * lightest + 0.5, "right") - 1
+        return bool(((last_start >= 0) & (surplus + 0.5 >= np.minimum.accumulate(surplus)[last_start])).any())
+
+    @staticmethod
+    def _places(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        byte, bit = np.divmod(shingles >> 64 - _SIEVE_BITS, 8)
+        return byte, (1 << bit).astype(np.uint8)
+
+
 class ItemIndex:
     """The multi-index of the fingerprints of items whose shingles have ``width`` words."""
 

@@ -5,10 +5,13 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from barloom.llm import queries
-from barloom.llm.decontamination import ItemIndex, LeakSettings, find_leaks
+from barloom.llm.decontamination import ItemIndex, LeakSettings, Sieve, find_leaks
 from barloom.llm.tables import SCHEMAS
 from tests.llm.corpus import documents, edited, prose, rows_of, write_corpus
 from tests.market import frame
@@ -53,6 +56,20 @@ def test_the_index_returns_exactly_the_items_within_the_radius():
     assert np.array_equal([window, item], np.nonzero(np.bitwise_count(prints[:, None] ^ index.fingerprints) <= 14))
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.text("ab", min_size=5, max_size=20), st.text("abc", max_size=40), st.integers(0, 40), st.integers(0, 3))
+def test_the_sieve_passes_a_text_right_at_the_threshold(item, around, place, cut):
+    item, text = (" ".join(each).replace("b", "bbb") for each in (item, around[:place] + item[cut:] + around[place:]))
+    if similarity := plain_similarity(text, item):
+        assert Sieve([item], LeakSettings(min_similarity=similarity)).may_leak(text)
+
+
+def test_the_sieve_rules_out_clean_texts_and_scattered_phrases():
+    sieve, words = Sieve(ITEMS[2:], LeakSettings()), ITEMS[5].split()
+    scattered = " ".join(f"{' '.join(words[at : at + 8])} {prose(at, 10)}" for at in range(0, 120, 8))
+    assert not any(map(sieve.may_leak, ["", scattered, *(prose(seed, 500) for seed in range(100))]))
+
+
 def test_the_report_locates_a_shouted_item_at_the_end_of_a_long_text(spark, tmp_path):
     before, passage = f"😀 {prose(1, 40_000)} ", ITEMS[2].upper().replace(" ", " | ")
     folder = write_corpus(tmp_path, documents=[(1, before + passage), (2, before)], benchmark=list(enumerate(ITEMS)))
@@ -60,11 +77,12 @@ def test_the_report_locates_a_shouted_item_at_the_end_of_a_long_text(spark, tmp_
     assert rows_of(queries.benchmark_leaks(spark, folder)) == [(1, 2, len(before), end, 0, 1.0)]
 
 
-def test_odd_rows_short_items_and_empty_tables(spark):
+@pytest.mark.parametrize("passes", [LeakSettings(), LeakSettings(items_per_pass=2)], ids=["one pass", "several"])
+def test_odd_rows_short_items_and_empty_tables(spark, passes):
     items = frame(
         spark, [(1, "two words"), (1, "two words"), (None, "Solo"), (2, None), (3, "?!")], SCHEMAS["benchmark"]
     )
     rows = [(1, None), (2, ""), (3, "two"), (4, "Two words, two words"), (4, "Two words, two words"), (None, "a solo")]
     texts = documents(spark, rows, item_id=9, start=9)
-    assert rows_of(find_leaks(texts, items)) == [(4, 1, 0, 9, 0, 1.0)] * 2 + [(None, None, 2, 6, 0, 1.0)]
-    assert find_leaks(texts, items.limit(0)).count() == find_leaks(documents(spark, []), items).count() == 0
+    assert rows_of(find_leaks(texts, items, passes)) == [(4, 1, 0, 9, 0, 1.0)] * 2 + [(None, None, 2, 6, 0, 1.0)]
+    assert find_leaks(texts, items.limit(0)).count() == find_leaks(documents(spark, []), items, passes).count() == 0
