@@ -54,7 +54,7 @@ def near_duplicates(
     distinct = staged(distinct.where("node IS NOT NULL"), "distinct-fingerprints")
 
     visits = tiles(anchors(distinct.drop("copies"), max_distance), _ANCHOR, "fingerprint", part_rows)
-    gathered = visits.repartition(*_ANCHOR, *TILE).sortWithinPartitions(*_ANCHOR, *TILE)
+    gathered = visits.repartition(*_ANCHOR, *TILE).sortWithinPartitions(*_ANCHOR, *TILE, F.desc("home"))
     links = gathered.mapInArrow(partial(_compare_at_anchors, max_distance=max_distance), "node bigint, other bigint")
     components = connected_components(links)
 
@@ -117,17 +117,18 @@ def anchors(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _compare_at_anchors(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Links that connect the same fingerprints as all close pairs would, at most one for each row."""
+    """Links that connect the same fingerprints as all close pairs would, at most one for each row.
+
+    The fingerprints that are at home in a tile come first, and only they are compared with those after them.
+    """
     for rows, starts in whole_groups(batches, (*_ANCHOR, *TILE)):
         prints, nodes = rows["fingerprint"].to_numpy().view(np.uint64), rows["node"].to_numpy()
-        home = rows["home"].to_numpy(zero_copy_only=False)
         sizes = np.diff(starts, append=len(rows))
         ends = np.repeat(starts + sizes, sizes)
-        active, pairs = np.arange(len(rows)), []
+        active, pairs = np.flatnonzero(rows["home"].to_numpy(zero_copy_only=False)), []
         for step in range(1, sizes.max()):
             active = active[active + step < ends[active]]
             close = active[np.bitwise_count(prints[active] ^ prints[active + step]) <= max_distance]
-            close = close[home[close] | home[close + step]]
             pairs.append((close, close + step))
         if pairs:
             roots = smallest_reachable(nodes, *np.concatenate(pairs, axis=1))
