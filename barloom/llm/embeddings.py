@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from barloom.llm.arrays import whole_groups
 from barloom.llm.components import connected_components, smallest_reachable
 from barloom.llm.shuffles import TILE, look_up, staged, tiles
+from barloom.llm.texts import MEGABYTE
 from barloom.operators.partitioning import spread_out
+from barloom.session import task_count
 from barloom.sources.scratch import release
 
 _BUCKET = ("table_number", "dimensions", "signature")
 _FEWEST_BITS, _MOST_BITS = 8, 30
+_PARTITION_BYTES = 16 * MEGABYTE
 _FOUND = "vector bigint, partners bigint, node bigint, other bigint"
 _LINKABLE = (
     "vec_id IS NOT NULL AND exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('Infinity'))"
@@ -31,7 +34,7 @@ def near_duplicates(
     miss_rate: float = 1e-4,
     bits: int | None = None,
     part_rows: int = 1024,
-    tables_at_once: int = 16,
+    tables_at_once: int | None = None,
     seed: int = 7,
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vec_id`` and ``embedding``.
@@ -49,7 +52,8 @@ def near_duplicates(
             It fixes the number of hash tables, so the guarantee is the same at every size.
         bits: hyperplanes per table, 30 at most. By default there are enough for an average bucket to fit in one part.
         part_rows: a bucket with more vectors than this is compared in tiles.
-        tables_at_once: copies of the vectors that are on the shuffle disks at a time.
+        tables_at_once: copies of the vectors that are on the shuffle disks at a time, which does not change the result.
+            By default there are two, or more while a shuffle partition gets no more than 16 MB.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
@@ -57,7 +61,9 @@ def near_duplicates(
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", digest)
     distinct = staged(_without_copies(rows), "distinct-vectors")
 
-    bits = min(bits or max(_FEWEST_BITS, (distinct.count() // part_rows).bit_length()), _MOST_BITS)
+    count, size = distinct.selectExpr("count(*)", "8 * coalesce(sum(size(embedding)), 1)").first()
+    tables_at_once = tables_at_once or max(2, task_count(vectors.sparkSession) * _PARTITION_BYTES // size)
+    bits = min(bits or max(_FEWEST_BITS, (count // part_rows).bit_length()), _MOST_BITS)
     tables = tables_needed(threshold, bits, miss_rate)
     signed = staged(distinct.withColumn("signatures", _signatures(tables, bits, seed)), "signed-vectors")
     release(distinct)

@@ -20,7 +20,7 @@ from barloom.llm.quality import fit_quality, grade_texts
 from barloom.llm.secrets import BASE_RULES, SecretLedger
 from barloom.llm.sharding import assign_shards, stored_size
 from barloom.llm.shuffles import staged
-from barloom.llm.tables import read_table, read_vocabulary
+from barloom.llm.tables import read_embeddings, read_table, read_vocabulary
 from barloom.llm.texts import MEGABYTE, batches_of
 from barloom.llm.toxicity import fit_toxicity, score_toxicity
 from barloom.sources.scratch import scratch_path
@@ -60,7 +60,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings that are linked by a cosine of 0.9 or more, and name the one of each group to keep."""
-    return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+    return embeddings.near_duplicates(read_embeddings(spark, data_dir), threshold=0.9)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in the precision in which they are stored, so that single floats do not travel as doubles."""
+    return spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
+
+
 def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k") -> dict[bytes, int]:
     """The token ids of a rank file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.tiktoken"))
