@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.shuffles import staged
+from barloom.llm.shuffles import look_up, staged
 from barloom.sources.scratch import release
 
 
@@ -23,6 +23,19 @@ def smallest_reachable(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -
     return names[roots[ranks]]
 
 
+def named_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For each linked ``node``: ``root``, the smallest node that it reaches, and ``component``, the smallest ``id``.
+
+    ``nodes`` gives each ``node`` its ``id``. Nodes that share an id are not linked by that.
+    """
+    roots = connected_components(links)
+    members = roots.toDF("node", "root").union(roots.selectExpr("component AS node", "component AS root").distinct())
+    names = members.join(nodes.select("node", "id"), "node").groupBy("root").agg(F.min("id").alias("component"))
+    named = staged(look_up(members, names, "root", F.col("node")), "components")
+    release(roots)
+    return named
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it reaches, for each node that reaches a smaller one.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import whole_groups
-from barloom.llm.components import connected_components, smallest_reachable
+from barloom.llm.components import named_components, smallest_reachable
 from barloom.llm.shuffles import TILE, look_up, staged, tiles
 from barloom.llm.texts import MEGABYTE
 from barloom.operators.partitioning import spread_out
@@ -22,7 +22,7 @@ from barloom.sources.scratch import release
 _BUCKET = ("table_number", "dimensions", "signature")
 _FEWEST_BITS, _MOST_BITS = 8, 30
 _PARTITION_BYTES = 16 * MEGABYTE
-_FOUND = "vector bigint, partners bigint, node bigint, other bigint"
+_FOUND = "node bigint, partners bigint, other bigint"
 _LINKABLE = (
     "vec_id IS NOT NULL AND exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('Infinity'))"
 )
@@ -45,7 +45,7 @@ def near_duplicates(
 
     A row without an id, or whose vector is null, empty, zero or has a null or non-finite component, links with nothing
     and is kept. Vectors of different lengths do not link. Repeated rows each get a result and count as each other's
-    links. Other columns are ignored, and an empty table gives an empty one.
+    links, but sharing an id links nothing. Other columns are ignored, and an empty table gives an empty one.
 
     Args:
         miss_rate: the chance that a pair right at the threshold shares no bucket; closer pairs are missed more rarely.
@@ -70,13 +70,13 @@ def near_duplicates(
     firsts = range(0, tables, tables_at_once)
     passes = [_search(signed, first, tables_at_once, threshold, part_rows) for first in firsts]
     found = reduce(DataFrame.union, passes)
-    components = connected_components(found)
+    components = named_components(signed, found)
 
-    partners = found.groupBy("vector").agg(F.sum("partners").alias("partners"))
+    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     linked = (
-        signed.join(partners, "vector", "left")
+        signed.join(partners, "node", "left")
         .join(components, "node", "left")
-        .selectExpr("digest", "copies - 1 + coalesce(partners, 0) AS links", "coalesce(component, node) AS component")
+        .selectExpr("digest", "copies - 1 + coalesce(partners, 0) AS links", "coalesce(component, id) AS component")
     )
     linked = staged(linked.where("links > 0"), "linked-vectors")
     release(signed, components, *passes)
@@ -95,10 +95,10 @@ def tables_needed(threshold: float, bits: int, miss_rate: float) -> int:
 
 
 def _without_copies(rows: DataFrame) -> DataFrame:
-    """Each linkable vector once: its own number ``vector``, its smallest id ``node`` and its number of ``copies``."""
-    summary = (F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+    """Each linkable vector once: its own number ``node``, its smallest ``id`` and its number of ``copies``."""
+    summary = (F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     distinct = rows.where("digest IS NOT NULL").groupBy("digest").agg(*summary)
-    return distinct.withColumn("vector", F.monotonically_increasing_id())
+    return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -129,9 +129,9 @@ def _search(signed: DataFrame, first: int, tables: int, threshold: float, part_r
     """The counts of partners and the spanning links that are first found in some consecutive tables."""
     chosen = f"slice(signatures, {first + 1}, {tables})"
     entries = signed.selectExpr("*", f"posexplode({chosen}) AS (table_number, signature)")
-    entries = entries.drop("digest").withColumn("dimensions", F.size("embedding"))
+    entries = entries.drop("digest", "id").withColumn("dimensions", F.size("embedding"))
     entries = entries.withColumn("signatures", F.slice("signatures", 1, F.col("table_number") + first))
-    gathered = spread_out(tiles(entries, _BUCKET, "vector", part_rows), *_BUCKET, *TILE)
+    gathered = spread_out(tiles(entries, _BUCKET, "node", part_rows), *_BUCKET, *TILE)
     found = gathered.sortWithinPartitions(*_BUCKET, *TILE).mapInArrow(partial(_verify, threshold=threshold), _FOUND)
     return staged(found, "vector-links")
 
@@ -159,5 +159,5 @@ def _links_in_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
 
     copies, nodes = tile["copies"].to_numpy(), tile["node"].to_numpy()
     partners = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-    columns = [tile["vector"], partners.astype(np.int64), nodes, smallest_reachable(nodes, left, right)]
-    return pa.record_batch(columns, ["vector", "partners", "node", "other"]).filter(partners > 0)
+    columns = [nodes, partners.astype(np.int64), smallest_reachable(nodes, left, right)]
+    return pa.record_batch(columns, ["node", "partners", "other"]).filter(partners > 0)

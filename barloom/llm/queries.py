@@ -92,7 +92,7 @@ def chat_example_audit(turns: DataFrame) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash of three-word shingles is linked by three or fewer differing bits."""
     grouped = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
-    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))).drop("group_key")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ for each, and at most 32 copies of a fingerprint. No link is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import islice, repeat
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import whole_groups
-from barloom.llm.components import connected_components, smallest_reachable
+from barloom.llm.components import named_components, smallest_reachable
 from barloom.llm.shuffles import TILE, look_up, staged, tiles
 from barloom.llm.texts import per_text
 from barloom.sources.scratch import release
@@ -33,36 +33,47 @@ _ANCHOR = ("segment", "anchor")
 
 
 def near_duplicates(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, part_rows: int = 1024
+    documents: DataFrame,
+    shingle_words: int = 3,
+    max_distance: int = 3,
+    part_rows: int = 1024,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` for each row of ``doc_id`` and ``text``.
+    """``doc_id``, ``fingerprint``, ``component_id`` and ``group_key`` for each row of ``doc_id`` and ``text``.
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and ``component_id`` is the smallest id that a
-    document reaches, its own included. Copies enter the search once, and an anchor with more than ``part_rows``
-    fingerprints is compared in tiles.
+    document reaches, its own included. ``group_key`` is the smallest fingerprint that it reaches, which tells groups
+    apart even where ids are missing or repeated. Copies enter the search once, and an anchor with more than
+    ``part_rows`` fingerprints is compared in tiles.
 
     Null and blank texts have the fingerprint 0 and link like any other. Texts of any length count in full. Repeated
-    rows each get a result, and rows with one id are one document. A row without an id gets the component of its
-    fingerprint if a row with an id has that too, and otherwise null. Other columns are ignored, and an empty table
-    gives an empty one.
+    rows each get a result, and sharing an id links nothing. Rows without an id link like any other, and a group of only
+    such rows has a null ``component_id``. Other columns are ignored unless named in ``carry``, and an empty table gives
+    an empty one.
     """
     if not 0 <= max_distance <= 15:
         raise ValueError(f"max_distance must be from 0 to 15, got {max_distance}")
-    prints = staged(documents.select("doc_id", fingerprint(shingle_words).alias("fingerprint")), "fingerprints")
-    summary = F.min("doc_id").cast("bigint").alias("node"), F.count("*").alias("copies")
-    distinct = prints.groupBy("fingerprint").agg(*summary)
-    distinct = staged(distinct.where("node IS NOT NULL"), "distinct-fingerprints")
+    given = F.struct("doc_id", *carry).alias("given")
+    prints = staged(documents.select(given, fingerprint(shingle_words).alias("fingerprint")), "fingerprints")
+    summary = F.min("given.doc_id").alias("id"), F.count("*").alias("copies")
+    distinct = staged(prints.groupBy("fingerprint").agg(*summary), "distinct-fingerprints")
 
-    visits = tiles(anchors(distinct.drop("copies"), max_distance), _ANCHOR, "fingerprint", part_rows)
+    visits = tiles(anchors(distinct.select("fingerprint"), max_distance), _ANCHOR, "fingerprint", part_rows)
     gathered = visits.repartition(*_ANCHOR, *TILE).sortWithinPartitions(*_ANCHOR, *TILE, F.desc("home"))
     links = gathered.mapInArrow(partial(_compare_at_anchors, max_distance=max_distance), "node bigint, other bigint")
-    components = connected_components(links)
+    nodes = distinct.withColumn("node", F.col("fingerprint"))
+    components = named_components(nodes, links)
 
-    grouped = distinct.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
-    grouped = staged(grouped.selectExpr("fingerprint", "coalesce(component, node) AS component"), "groups")
+    grouped = nodes.join(components, "node", "left").where("copies > 1 OR root IS NOT NULL")
+    grouped = staged(grouped.selectExpr("fingerprint", "root", "coalesce(component, id) AS component"), "groups")
     release(distinct, components)
-    found = look_up(prints, grouped, "fingerprint", F.col("doc_id"))
-    return found.selectExpr("doc_id", "fingerprint", "coalesce(component, doc_id) AS component_id")
+    return look_up(prints, grouped, "fingerprint", F.col("given")).select(
+        "given.doc_id",
+        "fingerprint",
+        F.coalesce("component", "given.doc_id").alias("component_id"),
+        F.coalesce("root", "fingerprint").alias("group_key"),
+        *(f"given.{name}" for name in carry),
+    )
 
 
 def fingerprint(shingle_words: int = 3) -> Column:
@@ -122,8 +133,8 @@ def _compare_at_anchors(batches: Iterator[pa.RecordBatch], max_distance: int) ->
     The fingerprints that are at home in a tile come first, and only they are compared with those after them.
     """
     for rows, starts in whole_groups(batches, (*_ANCHOR, *TILE)):
-        prints, nodes = rows["fingerprint"].to_numpy().view(np.uint64), rows["node"].to_numpy()
-        sizes = np.diff(starts, append=len(rows))
+        nodes = rows["fingerprint"].to_numpy()
+        prints, sizes = nodes.view(np.uint64), np.diff(starts, append=len(rows))
         ends = np.repeat(starts + sizes, sizes)
         active, pairs = np.flatnonzero(rows["home"].to_numpy(zero_copy_only=False)), []
         for step in range(1, sizes.max()):

@@ -91,11 +91,26 @@ def test_anchors_miss_no_link_and_add_none(spark, monkeypatch, distance):
 
 def test_simhash_of_repeated_rows_missing_ids_and_no_rows(spark):
     rows = [(4, "a b c"), (4, "a b c"), (None, "a b c"), (None, "x y z"), (2, None), (3, "")]
-    found = simhash.near_duplicates(documents(spark, rows, fingerprint=1, node=2, component=3)).drop("fingerprint")
-    assert rows_of(found) == [(2, 2), (3, 2), (4, 4), (4, 4), (None, 4), (None, None)]
+    found = simhash.near_duplicates(documents(spark, rows, fingerprint=1, node=2, component=3))
+    assert rows_of(found.select("doc_id", "component_id")) == [(2, 2), (3, 2), (4, 4), (4, 4), (None, 4), (None, None)]
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_a_shared_id_links_no_fingerprints_and_a_missing_id_breaks_no_chain(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "fingerprint", lambda _: F.col("text").cast("bigint"))
+    rows = [(1, 0b111111), (None, 0b111), (5, 0), (5, -1), (7, -2)]
+    texts = documents(spark, [(doc_id, str(bits)) for doc_id, bits in rows], root="kept")
+    assert rows_of(simhash.near_duplicates(texts, carry=["root"])) == in_order(
+        (doc_id, bits, *((5, -2) if bits < 0 else (1, 0)), "kept") for doc_id, bits in rows
+    )
+
+
+def test_a_shared_id_links_no_vectors(spark):
+    rows = [(1, [1.0, 0.1]), (5, [1.0, 0.0]), (5, [0.0, 1.0]), (7, [0.1, 1.0]), (8, [float("nan"), 1.0])]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"))
+    assert rows_of(found) == [(1, 1, 1, True), (5, 1, 1, False), (5, 1, 5, True), (7, 1, 5, False), (8, 0, 8, True)]
+
+
 @pytest.mark.usefixtures("tiny_pieces")
 def test_embedding_groups_equal_a_comparison_of_all_pairs(spark):
     dice = np.random.default_rng(3)
