@@ -30,13 +30,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group, and that once even if its row is repeated.
 
-    Documents without an id cannot be told apart, and all stay.
+    Documents without an id come last in their group, and unrelated texts that share an id all stay.
     """
-    grouped = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
-    keepers = grouped.where("doc_id = component_id").select("doc_id")
-    numbered = docs.select(*COLUMNS).join(keepers, "doc_id", "left_semi")
-    numbered = numbered.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy(*COLUMNS[1:])))
-    return numbered.where("copy = 1").drop("copy").union(docs.where("doc_id IS NULL").select(*COLUMNS))
+    order = F.col("doc_id").isNull().alias("unnumbered"), "doc_id", F.xxhash64(*COLUMNS).alias("digest")
+    keyed = docs.select(*COLUMNS, F.struct(*order).alias("row_key"))
+    grouped = simhash.near_duplicates(keyed, shingle_words=3, max_distance=3, carry=["row_key"])
+    keepers = grouped.groupBy("group_key").agg(F.min("row_key").alias("row_key"))
+    # Each task drops its own repeats before the shuffle, which the join then shares.
+    numbered = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("row_key").orderBy(*COLUMNS[1:])))
+    return numbered.where("copy = 1").join(keepers, "row_key").select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
