@@ -32,10 +32,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents without an id come last in their group, and unrelated texts that share an id all stay.
     """
-    order = F.col("doc_id").isNull().alias("unnumbered"), "doc_id", F.xxhash64(*COLUMNS).alias("digest")
-    keyed = docs.select(*COLUMNS, F.struct(*order).alias("row_key"))
+    keyed = docs.select(*COLUMNS, F.concat_ws(":", "doc_id", F.xxhash64(*COLUMNS)).alias("row_key"))
     grouped = simhash.near_duplicates(keyed, shingle_words=3, max_distance=3, carry=["row_key"])
-    keepers = grouped.groupBy("group_key").agg(F.min("row_key").alias("row_key"))
+    first = F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    keepers = grouped.groupBy("group_key").agg(first.alias("row_key"))
     # Each task drops its own repeats before the shuffle, which the join then shares.
     numbered = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("row_key").orderBy(*COLUMNS[1:])))
     return numbered.where("copy = 1").join(keepers, "row_key").select(*COLUMNS)
