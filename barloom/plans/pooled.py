@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
 
@@ -11,17 +12,20 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import clock
 from barloom.functions.sql import derive, named, text_array
-from barloom.models.blocks import PROFILE_ROWS
 from barloom.models.fitted import Fitted, feature_matrix, from_arrow
 from barloom.models.fitting import as_json, fit_sets
+from barloom.models.stored import StoredDesign, store
 from barloom.operators.chunks import number_rows
-from barloom.operators.labels import design_matrix, input_names, labelled_table, targets
+from barloom.operators.design import Design, from_pieces
+from barloom.operators.labels import design_of_bars, input_names, targets
 from barloom.settings import LOGISTIC, Layout, ResearchSettings, TrainSettings
-from barloom.sources.publishing import FEATURE_OPTIONS, publish
+from barloom.sources.publishing import publish
 from barloom.sources.scratch import materialize
 from barloom.sources.tables import empty_frame
 
 _PREDICTIONS = "symbol string, timestamp timestamp, fold int, train_rows bigint, y_true int, y_pred int"
+# Rows are dealt to blocks in runs: long ones compress well, and many of them make the blocks even.
+_RUNS_PER_BLOCK = 16
 
 
 def train_pooled(bars: DataFrame, folder: str, settings: ResearchSettings, folds: int = 5) -> DataFrame:
@@ -33,27 +37,40 @@ def train_pooled(bars: DataFrame, folder: str, settings: ResearchSettings, folds
     """
     spark, inputs = bars.sparkSession, input_names(settings.features)
     outcomes = _with_periods(materialize(targets(bars, settings.features, settings.labels), "targets"), folds)
-    if not (train_rows := _training_sizes(outcomes)):
+    train_rows, known_rows = _sizes(outcomes)
+    if not train_rows:
         return publish(empty_frame(spark, _PREDICTIONS), f"{folder}/pooled_predictions")
 
-    design = design_matrix(labelled_table(bars, outcomes, settings.features), inputs, ["fold", "known_in"])
-    design = materialize(design, "design", **FEATURE_OPTIONS)
-    models = _fit_folds(design, train_rows, settings.training).withColumn("inputs", text_array(inputs))
+    design, blocks = _stored(design_of_bars(bars, outcomes, settings.features), known_rows)
+    models = _fit_folds(design, train_rows, blocks, settings.training).withColumn("inputs", text_array(inputs))
     saved = publish(models, f"{folder}/pooled_models").toArrow()
     fitted = dict(zip(saved["fold"].to_pylist(), map(from_arrow, saved["fitted"])))
     return publish(_predict(design, fitted, train_rows), f"{folder}/pooled_predictions")
 
 
-def _fit_folds(design: DataFrame, train_rows: Mapping[int, int], settings: TrainSettings) -> DataFrame:
-    """The ``fitted`` model of each ``fold``. The rows of all symbols are hashed into blocks."""
-    size = Layout.of(design.sparkSession).training_block_rows
-    folds = ", ".join(f"struct('{fold}', {rows}L, {-(-rows // size)}L)" for fold, rows in train_rows.items())
-    sets = f"inline(array({folds})) AS (set_id, train_rows, blocks)"
-    members = design.selectExpr("*", sets, "xxhash64(symbol, timestamp) AS row_key").where("known_in < int(set_id)")
-    members = derive(members, block="pmod(row_key, blocks)", profiled=f"pmod(row_key, train_rows) < {PROFILE_ROWS}")
-    fits = design.sparkSession.range(1).selectExpr(sets)
-    fits = derive(fits, fit_id="set_id", model=f"'{LOGISTIC}'", params=f"'{as_json(settings.logistic)}'")
-    return fit_sets(members, fits, settings.seed).selectExpr("int(fit_id) AS fold", "fitted")
+def _stored(design: Design, known_rows: Mapping[int, int]) -> tuple[StoredDesign, dict[int, int]]:
+    """The design, and its number of blocks for each period in which labels become known.
+
+    The rows of all symbols are hashed into the blocks of their period, so every fold trains on the first few blocks.
+    """
+    size = Layout.of(design.rows.sparkSession).training_block_rows
+    blocks = {period: -(-rows // size) for period, rows in known_rows.items()}
+    run = f"xxhash64(symbol, row_idx div {-(-size // _RUNS_PER_BLOCK)})"
+    firsts = zip(blocks.items(), accumulate(blocks.values(), initial=0))
+    cases = " ".join(f"WHEN {period} THEN {first} + pmod({run}, {count})" for (period, count), first in firsts)
+    return store(design, "''", f"CASE known_in {cases} END", "xxhash64(symbol, timestamp)", ["symbol", "fold"]), blocks
+
+
+def _fit_folds(
+    design: StoredDesign, train_rows: Mapping[int, int], blocks: Mapping[int, int], settings: TrainSettings
+) -> DataFrame:
+    """The ``fitted`` model of each ``fold``."""
+    spans = {fold: sum(count for period, count in blocks.items() if period < fold) for fold in train_rows}
+    folds = ", ".join(f"struct('{fold}', {rows}L, {spans[fold]}L)" for fold, rows in train_rows.items())
+    sets = design.pieces.sparkSession.range(1).selectExpr(f"inline(array({folds})) AS (set_id, train_rows, blocks)")
+    sets = derive(sets, series="''", first_block="0L", train_start="bigint(NULL)", train_end="bigint(NULL)")
+    fits = derive(sets, fit_id="set_id", model=f"'{LOGISTIC}'", params=f"'{as_json(settings.logistic)}'")
+    return fit_sets(design, fits, settings.seed).selectExpr("int(fit_id) AS fold", "fitted")
 
 
 def _with_periods(outcomes: DataFrame, folds: int) -> DataFrame:
@@ -86,23 +103,25 @@ def _period_starts(outcomes: DataFrame, periods: int) -> list[int]:
     return [starts[place] for place in places]
 
 
-def _training_sizes(outcomes: DataFrame) -> dict[int, int]:
-    """The number of training rows of each fold that has any, and has rows to test."""
+def _sizes(outcomes: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """The training rows of each fold that has any and has rows to test, and the labels ``known_in`` each period."""
     counts = outcomes.groupBy("fold", "known_in").agg(*named(rows="count(*)")).collect()
     tested = sorted({each.fold for each in counts})
     sizes = {fold: sum(each.rows for each in counts if each.known_in < fold) for fold in tested}
-    return {fold: rows for fold, rows in sizes.items() if rows}
+    known = sum((Counter({each.known_in: each.rows}) for each in counts), Counter())
+    return {fold: rows for fold, rows in sizes.items() if rows}, dict(sorted(known.items()))
 
 
-def _predict(design: DataFrame, models: Mapping[int, Fitted], train_rows: Mapping[int, int]) -> DataFrame:
+def _predict(design: StoredDesign, models: Mapping[int, Fitted], train_rows: Mapping[int, int]) -> DataFrame:
     """Score the rows where they lie. There is one small linear model per fold, so all travel with the task."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        unpacked = (from_pieces([piece]) for pieces in batches for piece in pieces["piece"])
+        for batch in (each for table in unpacked for each in table.to_batches()):
             for fold, model in models.items():
                 if len(rows := batch.filter(batch["fold"].to_numpy() == fold)):
                     scored = {name: rows[name] for name in ("symbol", "timestamp", "fold")}
                     scored |= {"train_rows": pa.repeat(train_rows[fold], len(rows)), "y_true": rows["label"]}
                     yield pa.record_batch(scored | {"y_pred": model.predict(feature_matrix(rows))})
 
-    return design.mapInArrow(score, _PREDICTIONS)
+    return design.pieces.mapInArrow(score, _PREDICTIONS)

@@ -9,10 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from barloom.models.fitting import as_json, fit_models
+from barloom.models.scoring import predict_ranges
+from barloom.models.stored import store_series
 from barloom.plans import feature_tables
+from barloom.queries import models
+from barloom.settings import MODELS
 from barloom.sources.publishing import publish
 from barloom.sources.tables import read_table
-from tests.market import instrument, random_walk, write_tables
+from tests.comparing import assert_same_rows
+from tests.market import frame, instrument, random_walk, write_tables
+from tests.test_models import INPUTS, REQUESTS, SETTINGS, design, planted
 
 
 class Write(NamedTuple):
@@ -77,3 +84,25 @@ def test_a_finished_write_leaves_no_shuffle_files(spark, folder):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - before
+
+
+def test_overlapping_folds_share_one_copy_of_the_inputs_that_is_never_shuffled(spark, layout, writes):
+    # Within a block of 256 rows, across a boundary, and over several blocks from the start or the middle of one.
+    ranges = [(10, 200), (200, 400), (0, 600), (100, 700)]
+    wanted = [("A", *each, 900, model, as_json(SETTINGS.params(model))) for each in ranges for model in MODELS]
+
+    def predictions(block_rows):
+        layout(training_block_rows=block_rows)
+        stored = store_series(design(spark, *planted()))
+        fitted = fit_models(stored, frame(spark, wanted, REQUESTS), INPUTS, SETTINGS.seed)
+        return predict_ranges(stored, fitted, ["model", "train_start"], start="train_end").toArrow()
+
+    divided = predictions(256)
+    assert copies_of_features(writes) == (1, 0)
+    assert len(divided) == len(MODELS) * sum(900 - end for _, end in ranges)
+    assert_same_rows(divided, predictions(1000))
+
+
+def test_pooled_folds_share_one_copy_of_the_inputs(spark, market, writes):
+    assert models.pooled_walk_forward(spark, market).count() > 300
+    assert copies_of_features(writes) == (1, 0)
