@@ -5,16 +5,19 @@ import time
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from barloom.models.blocks import RAW, Block, Profile, Rows
 from barloom.models.fitting import as_json, fit_models
+from barloom.models.logistic import Logistic
 from barloom.models.scoring import predict_ranges
 from barloom.models.stored import store_series
 from barloom.plans import feature_tables
 from barloom.queries import models
-from barloom.settings import MODELS
+from barloom.settings import MODELS, LogisticParams
 from barloom.sources.publishing import publish
 from barloom.sources.tables import read_table
 from tests.comparing import assert_same_rows
@@ -106,3 +109,13 @@ def test_overlapping_folds_share_one_copy_of_the_inputs_that_is_never_shuffled(s
 def test_pooled_folds_share_one_copy_of_the_inputs(spark, market, writes):
     assert models.pooled_walk_forward(spark, market).count() > 300
     assert copies_of_features(writes) == (1, 0)
+
+
+def test_a_block_sends_half_of_the_symmetric_hessian():
+    features, classes, weights = planted()
+    rows = Rows(np.arange(900), classes, weights, features)
+    profile = Profile.of([rows.survey(900)], weighted=True)
+    block, learner = Block.of(rows, profile, RAW), Logistic(LogisticParams(), profile)
+    learner.advance(learner.summarise(block))
+    unknowns = 2 * (len(INPUTS) + 1)
+    assert len(learner.summarise(block)) == 1 + unknowns + unknowns * (unknowns + 1) // 2
