@@ -15,9 +15,9 @@ from barloom.models.fitting import as_json, fit_models
 from barloom.models.logistic import Logistic
 from barloom.models.scoring import predict_ranges
 from barloom.models.stored import store_series
-from barloom.plans import feature_tables
+from barloom.plans import daily, feature_tables
 from barloom.queries import models
-from barloom.settings import MODELS, LogisticParams
+from barloom.settings import MODELS, LogisticParams, ResearchSettings
 from barloom.sources.publishing import publish
 from barloom.sources.tables import read_table
 from tests.comparing import assert_same_rows
@@ -119,3 +119,10 @@ def test_a_block_sends_half_of_the_symmetric_hessian():
     learner.advance(learner.summarise(block))
     unknowns = 2 * (len(INPUTS) + 1)
     assert len(learner.summarise(block)) == 1 + unknowns + unknowns * (unknowns + 1) // 2
+
+
+def test_the_daily_tables_are_labelled_without_shuffling_features(spark, market, folder, configure, writes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    tables = daily.DerivedTables(spark, folder, ResearchSettings()).follow_bars(read_table(spark, market, "bars"))
+    assert (tables.features.count(), tables.labelled.count()) == (400, 397)
+    assert copies_of_features(writes)[1] == 0
