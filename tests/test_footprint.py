@@ -15,12 +15,12 @@ from barloom.models.fitting import as_json, fit_models
 from barloom.models.logistic import Logistic
 from barloom.models.scoring import predict_ranges
 from barloom.models.stored import store_series
-from barloom.plans import daily, feature_tables
+from barloom.plans import daily, feature_tables, training
 from barloom.queries import models
 from barloom.settings import MODELS, LogisticParams, ResearchSettings
 from barloom.sources.publishing import publish
 from barloom.sources.tables import read_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, values
 from tests.market import frame, instrument, random_walk, write_tables
 from tests.test_models import INPUTS, REQUESTS, SETTINGS, design, planted
 
@@ -126,3 +126,10 @@ def test_the_daily_tables_are_labelled_without_shuffling_features(spark, market,
     tables = daily.DerivedTables(spark, folder, ResearchSettings()).follow_bars(read_table(spark, market, "bars"))
     assert (tables.features.count(), tables.labelled.count()) == (400, 397)
     assert copies_of_features(writes)[1] == 0
+
+
+def test_series_without_folds_stay_out_of_the_design_of_a_labelled_table(spark):
+    rows = design(spark, *planted()).drop("symbol").selectExpr("*", "explode(array('A', 'B')) AS symbol", "1D AS close")
+    instruments = frame(spark, [instrument("A", rolling_window=500), instrument("B", test_splits=0)], "instruments")
+    data = training.from_labelled(rows, instruments, ["close"], SETTINGS)
+    assert values(data.design, "symbol", "row_idx") == [("A", row) for row in range(900)]
