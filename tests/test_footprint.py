@@ -133,3 +133,10 @@ def test_series_without_folds_stay_out_of_the_design_of_a_labelled_table(spark):
     instruments = frame(spark, [instrument("A", rolling_window=500), instrument("B", test_splits=0)], "instruments")
     data = training.from_labelled(rows, instruments, ["close"], SETTINGS)
     assert values(data.design, "symbol", "row_idx") == [("A", row) for row in range(900)]
+
+
+def test_the_drift_report_stores_no_inputs_and_moves_them_only_compressed(spark, market, configure, writes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert models.input_drift_report(spark, market).count() >= 220
+    assert copies_of_features(writes) == (0, 1)
+    assert not any("features" in each.shuffled for each in writes)
