@@ -16,7 +16,7 @@ from barloom.models.logistic import Logistic
 from barloom.models.scoring import predict_ranges
 from barloom.models.stored import store_series
 from barloom.plans import daily, feature_tables, training
-from barloom.queries import models
+from barloom.queries import models, streams
 from barloom.settings import MODELS, LogisticParams, ResearchSettings
 from barloom.sources.publishing import publish
 from barloom.sources.tables import read_table
@@ -140,3 +140,9 @@ def test_the_drift_report_stores_no_inputs_and_moves_them_only_compressed(spark,
     assert models.input_drift_report(spark, market).count() >= 220
     assert copies_of_features(writes) == (0, 1)
     assert not any("features" in each.shuffled for each in writes)
+
+
+def test_live_bars_are_scored_where_their_features_are_computed(spark, market, layout, writes):
+    layout(chunk_rows=64, cell_minutes=20)
+    assert streams.stream_score_bars(spark, market).count() == 250
+    assert copies_of_features(writes) == (1, 0)
