@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from barloom.models.blocks import RAW, Block, Profile, Rows
 from barloom.models.fitting import as_json, fit_models
@@ -146,3 +146,15 @@ def test_live_bars_are_scored_where_their_features_are_computed(spark, market, l
     layout(chunk_rows=64, cell_minutes=20)
     assert streams.stream_score_bars(spark, market).count() == 250
     assert copies_of_features(writes) == (1, 0)
+
+
+def test_publishing_lists_the_written_folders_once(spark, folder, monkeypatch):
+    opened, load = [], DataFrameReader.load
+
+    def watched(reader, path, *args, **options):
+        opened.append(path)
+        return load(reader, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", watched)
+    assert publish(spark.range(6).selectExpr("id", "id % 3 AS part"), folder, ["part"], format="csv").count() == 6
+    assert opened == [folder]
