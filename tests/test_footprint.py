@@ -19,7 +19,7 @@ from barloom.plans import daily, feature_tables, training
 from barloom.queries import models, streams
 from barloom.settings import MODELS, LogisticParams, ResearchSettings
 from barloom.sources.publishing import publish
-from barloom.sources.tables import read_table
+from barloom.sources.tables import read_table, read_tables
 from tests.comparing import assert_same_rows, values
 from tests.market import frame, instrument, random_walk, write_tables
 from tests.test_models import INPUTS, REQUESTS, SETTINGS, design, planted
@@ -158,3 +158,10 @@ def test_publishing_lists_the_written_folders_once(spark, folder, monkeypatch):
     monkeypatch.setattr(DataFrameReader, "load", watched)
     assert publish(spark.range(6).selectExpr("id", "id % 3 AS part"), folder, ["part"], format="csv").count() == 6
     assert opened == [folder]
+
+
+def test_first_folds_have_the_same_training_rows_and_no_others(spark, market):
+    tables = read_tables(spark, market, "bars", "instruments")
+    first, whole = (prepare(*tables, models.SETTINGS) for prepare in (training.first_folds, training.from_bars))
+    assert_same_rows(first.folds.select(*whole.folds.columns), whole.folds.where("fold = 1"))
+    assert_same_rows(first.design.matrix(), whole.design.matrix().where("row_idx < 150"), rtol=0, atol=0)
