@@ -16,7 +16,7 @@ from barloom.models.logistic import Logistic
 from barloom.models.scoring import predict_ranges
 from barloom.models.stored import store_series
 from barloom.plans import daily, feature_tables, training
-from barloom.queries import models, streams
+from barloom.queries import labels, models, streams
 from barloom.settings import MODELS, LogisticParams, ResearchSettings
 from barloom.sources.publishing import publish
 from barloom.sources.tables import read_table, read_tables
@@ -165,3 +165,9 @@ def test_first_folds_have_the_same_training_rows_and_no_others(spark, market):
     first, whole = (prepare(*tables, models.SETTINGS) for prepare in (training.first_folds, training.from_bars))
     assert_same_rows(first.folds.select(*whole.folds.columns), whole.folds.where("fold = 1"))
     assert_same_rows(first.design.matrix(), whole.design.matrix().where("row_idx < 150"), rtol=0, atol=0)
+
+
+def test_inputs_are_scaled_without_being_stored_or_shuffled(spark, market, folder, configure, writes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert publish(labels.fold_feature_scaling(spark, market), folder).count() >= 2 * 220
+    assert copies_of_features(writes) == (0, 0)
