@@ -9,12 +9,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 
 from barloom.models.blocks import RAW, Block, Profile, Rows
 from barloom.models.fitting import as_json, fit_models
 from barloom.models.logistic import Logistic
 from barloom.models.scoring import predict_ranges
 from barloom.models.stored import store_series
+from barloom.operators import curves
 from barloom.plans import daily, feature_tables, training
 from barloom.queries import labels, models, streams
 from barloom.settings import MODELS, LogisticParams, ResearchSettings
@@ -171,3 +173,13 @@ def test_inputs_are_scaled_without_being_stored_or_shuffled(spark, market, folde
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert publish(labels.fold_feature_scaling(spark, market), folder).count() >= 2 * 220
     assert copies_of_features(writes) == (0, 0)
+
+
+def test_more_positions_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    key = ["string(id % 2) AS symbol", "timestamp_seconds(3600 * id) AS timestamp"]
+    positions = spark.range(20_000).selectExpr(*key, "1 AS position", "1e-5 AS future_return")
+    whole = curves.equity_curve(positions, ["symbol"], "0D").toArrow()
+    monkeypatch.setattr(curves, "_TASK_ROWS", 500)
+    divided = curves.equity_curve(positions, ["symbol"], "0D").withColumn("task", F.spark_partition_id()).toArrow()
+    assert divided["task"].to_pandas().value_counts().max() < 1000
+    assert_same_rows(divided.drop_columns("task"), whole)
