@@ -24,6 +24,7 @@ from barloom.sources.publishing import publish
 from barloom.sources.tables import read_table, read_tables
 from tests.comparing import assert_same_rows, values
 from tests.market import frame, instrument, random_walk, write_tables
+from tests.test_features import SMALL
 from tests.test_models import INPUTS, REQUESTS, SETTINGS, design, planted
 
 
@@ -65,6 +66,16 @@ def copies_of_features(writes):
     return sum(bool(wide & each.columns) for each in writes), sum(bool(wide & each.shuffled) for each in writes)
 
 
+def shuffled_beside_features(writes):
+    """For each write of a feature table, the columns whose shuffle files lie on disk until it ends."""
+    assert any(each.shuffled for each in writes)
+    return [each.shuffled for each in writes if "return_lag_1" in each.columns]
+
+
+def scratch_tables(spark):
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("barloom-*/*"))
+
+
 def test_feature_tables_are_written_with_zstandard(spark, market, folder):
     feature_tables.build_features(read_table(spark, market, "bars"), folder)
     footers = [pq.read_metadata(file) for file in Path(folder).glob("features/*.parquet")]
@@ -183,3 +194,9 @@ def test_more_positions_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
     divided = curves.equity_curve(positions, ["symbol"], "0D").withColumn("task", F.spark_partition_id()).toArrow()
     assert divided["task"].to_pandas().value_counts().max() < 1000
     assert_same_rows(divided.drop_columns("task"), whole)
+
+
+def test_the_labelled_table_is_written_with_no_shuffle_files_beside_it(spark, market, folder, writes):
+    before = scratch_tables(spark)
+    assert feature_tables.build_labelled(read_table(spark, market, "bars"), folder, SMALL).count() > 400
+    assert shuffled_beside_features(writes) == [set()] and scratch_tables(spark) == before
