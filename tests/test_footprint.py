@@ -17,6 +17,7 @@ from barloom.models.logistic import Logistic
 from barloom.models.scoring import predict_ranges
 from barloom.models.stored import store_series
 from barloom.operators import curves
+from barloom.operators.features import add_macro_features
 from barloom.plans import daily, feature_tables, training
 from barloom.queries import labels, models, streams
 from barloom.settings import MODELS, LogisticParams, ResearchSettings
@@ -200,3 +201,11 @@ def test_the_labelled_table_is_written_with_no_shuffle_files_beside_it(spark, ma
     before = scratch_tables(spark)
     assert feature_tables.build_labelled(read_table(spark, market, "bars"), folder, SMALL).count() > 400
     assert shuffled_beside_features(writes) == [set()] and scratch_tables(spark) == before
+
+
+def test_the_macro_table_is_written_with_no_shuffle_files_beside_it(spark, market, folder, writes):
+    bars, before = read_table(spark, market, "bars"), scratch_tables(spark)
+    quotes = bars.selectExpr("unix_seconds(timestamp) AS quote_id", "'dxy' AS series", "timestamp", "open AS close")
+    table = feature_tables.build_macro_features(bars, quotes, folder, settings=SMALL).toArrow()
+    assert len(table) > 400 and shuffled_beside_features(writes) == [set()] and scratch_tables(spark) == before
+    assert_same_rows(table, add_macro_features(bars, quotes, settings=SMALL), rtol=0, atol=0)
