@@ -209,3 +209,9 @@ def test_the_macro_table_is_written_with_no_shuffle_files_beside_it(spark, marke
     table = feature_tables.build_macro_features(bars, quotes, folder, settings=SMALL).toArrow()
     assert len(table) > 400 and shuffled_beside_features(writes) == [set()] and scratch_tables(spark) == before
     assert_same_rows(table, add_macro_features(bars, quotes, settings=SMALL), rtol=0, atol=0)
+
+
+def test_a_feature_table_is_extended_with_no_shuffle_files_beside_it(spark, market, folder, writes):
+    table, before = feature_tables.growing_features(spark, folder, SMALL), scratch_tables(spark)
+    assert table.output.added_in(table.extend(read_table(spark, market, "bars"))).count() > 400
+    assert shuffled_beside_features(writes) == [set()] and scratch_tables(spark) == before
