@@ -23,6 +23,7 @@ from barloom.queries import labels, models, streams
 from barloom.settings import MODELS, LogisticParams, ResearchSettings
 from barloom.sources.publishing import publish
 from barloom.sources.tables import read_table, read_tables
+from barloom.streaming import signals
 from tests.comparing import assert_same_rows, values
 from tests.market import frame, instrument, random_walk, write_tables
 from tests.test_features import SMALL
@@ -215,3 +216,10 @@ def test_a_feature_table_is_extended_with_no_shuffle_files_beside_it(spark, mark
     table, before = feature_tables.growing_features(spark, folder, SMALL), scratch_tables(spark)
     assert table.output.added_in(table.extend(read_table(spark, market, "bars"))).count() > 400
     assert shuffled_beside_features(writes) == [set()] and scratch_tables(spark) == before
+
+
+def test_a_live_batch_frees_the_shuffles_of_its_averages_with_its_first_write(spark, market, folder, writes):
+    live, before = signals.compute_features(spark, folder, SMALL), scratch_tables(spark)
+    live.handle(read_table(spark, market, "bars"), 1)
+    assert [place for place, each in enumerate(writes) if "_bucket" in each.shuffled] == [0]
+    assert live.result().count() > 400 and scratch_tables(spark) == before
