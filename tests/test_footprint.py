@@ -18,14 +18,16 @@ from barloom.models.scoring import predict_ranges
 from barloom.models.stored import store_series
 from barloom.operators import curves
 from barloom.operators.features import add_macro_features
+from barloom.operators.folds import walk_forward_folds
+from barloom.operators.labels import design_of_bars
 from barloom.plans import daily, feature_tables, training
 from barloom.queries import labels, models, streams
 from barloom.settings import MODELS, LogisticParams, ResearchSettings
-from barloom.sources.publishing import publish
+from barloom.sources.publishing import publish, publish_in_parts
 from barloom.sources.tables import read_table, read_tables
 from barloom.streaming import signals
 from tests.comparing import assert_same_rows, values
-from tests.market import frame, instrument, random_walk, write_tables
+from tests.market import frame, instrument, random_walk, stop, write_tables
 from tests.test_features import SMALL
 from tests.test_models import INPUTS, REQUESTS, SETTINGS, design, planted
 
@@ -223,3 +225,60 @@ def test_a_live_batch_frees_the_shuffles_of_its_averages_with_its_first_write(sp
     live.handle(read_table(spark, market, "bars"), 1)
     assert [place for place, each in enumerate(writes) if "_bucket" in each.shuffled] == [0]
     assert live.result().count() > 400 and scratch_tables(spark) == before
+
+
+def test_tables_in_parts_replace_the_last_only_when_all_parts_are_written(spark, folder):
+    def part(first):
+        return lambda place: publish(spark.range(first, first + 2), f"{place}/numbers")
+
+    publish_in_parts(spark, folder, [part(0)])
+    with pytest.raises(RuntimeError, match="stopped on purpose"):
+        publish_in_parts(spark, folder, [part(10), stop])
+    assert values(spark.read.parquet(f"{folder}/numbers"), "id", order="id") == [0, 1]
+    publish_in_parts(spark, folder, [part(20), part(30)])
+    assert values(spark.read.parquet(f"{folder}/numbers"), "id", order="id") == [20, 21, 30, 31]
+
+
+def test_batches_are_bounded_and_hold_every_series_once(spark, layout):
+    series = spark.range(2000).selectExpr("string(id) AS symbol", "IF(id = 7, 50000, 400) AS labelled_rows")
+    layout(training_rows_per_core=200_000 // spark.sparkContext.defaultParallelism)
+    batches = [each.folds.collect() for each in training._batches(training.TrainingSet(series, INPUTS, series))]
+    assert sorted(row for batch in batches for row in batch) == sorted(series.collect())
+    assert max(sum(row.labelled_rows for row in batch) for batch in batches) < 300_000
+
+
+def test_the_design_of_some_series_does_not_touch_the_bars_of_others(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", {"bars": random_walk("A", 90, 1) + random_walk("B", 90, 2)})
+    bars = read_table(spark, tables, "bars")
+    outcomes = bars.selectExpr("symbol", "timestamp", "volume AS row_idx", "1 AS label", "1D AS sample_weight")
+    guarded = bars.withColumn("close", F.expr("IF(symbol = 'A', close, raise_error('another series was read'))"))
+    chosen = design_of_bars(guarded, outcomes, SMALL).of_series(F.col("symbol") < "B").matrix()
+    assert_same_rows(chosen, design_of_bars(bars, outcomes, SMALL).matrix().where("symbol = 'A'"))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.forest_walk_forward,
+    ],
+)
+def test_only_one_batch_of_series_is_stored_at_a_time(spark, layout, monkeypatch, query):
+    features, classes, weights = planted(120)
+    other = design(spark, features, -classes, weights).withColumn("symbol", F.lit("B"))
+    rows = design(spark, features, classes, weights).union(other)
+    listed = [instrument(symbol, rolling_window=80, test_splits=1) for symbol in "AB"]
+    folds = walk_forward_folds(rows.where("row_idx < 117"), frame(spark, listed, "instruments"))
+    data = training.TrainingSet(rows.coalesce(1), INPUTS, spark.createDataFrame(folds.toArrow()))
+    monkeypatch.setattr(models, "training_set", lambda *_: data)
+    whole = query(spark, "").toArrow()
+    before, on_disk = scratch_tables(spark), []
+
+    def watched(*args):
+        paths = [str(path) for path in scratch_tables(spark) - before if path.name.startswith("design-")]
+        on_disk.append({row.key for row in spark.read.parquet(*paths).select("key").collect()})
+        return fit_models(*args)
+
+    monkeypatch.setattr(training, "fit_models", watched)
+    layout(training_rows_per_core=1)
+    assert_same_rows(query(spark, ""), whole)
+    assert on_disk == [{"A/0"}, {"B/0"}] and set(whole["symbol"].to_pylist()) == {"A", "B"}

@@ -19,6 +19,7 @@ from barloom.queries import evaluation, features
 from barloom.settings import FeatureSettings
 from barloom.sources.csv_files import HEADER, import_bars
 from barloom.sources.tables import read_table
+from tests.comparing import assert_same_rows
 from tests.market import frame, instrument
 
 ROWS = 200_000
@@ -91,6 +92,15 @@ def test_adaptive_execution_can_split_a_series_join_further(one_long_series, con
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_averages_are_the_same_when_their_join_becomes_a_broadcast_while_it_runs(spark, configure):
+    scattered = "timestamp_seconds(300 * (id * 7 % 1000)) AS timestamp"
+    bars = spark.range(1000, numPartitions=4).selectExpr("string(id % 2) AS symbol", scattered, "9 + sin(id) AS close")
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    expected = with_averages(bars, FeatureSettings()).toArrow()
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"})
+    assert_same_rows(with_averages(bars, FeatureSettings()), expected, rtol=0, atol=0)
+
+
 def test_an_indicator_reads_only_its_columns_and_stays_in_the_jvm(spark, awkward, capsys):
     features.rolling_return_shape(spark, awkward).explain("formatted")
     plan = capsys.readouterr().out
