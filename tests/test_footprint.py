@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
+from barloom.models import passes
 from barloom.models.blocks import RAW, Block, Profile, Rows
 from barloom.models.fitting import as_json, fit_models
 from barloom.models.logistic import Logistic
@@ -22,7 +23,7 @@ from barloom.operators.folds import walk_forward_folds
 from barloom.operators.labels import design_of_bars
 from barloom.plans import daily, feature_tables, training
 from barloom.queries import labels, models, streams
-from barloom.settings import MODELS, LogisticParams, ResearchSettings
+from barloom.settings import BOOSTING, FOREST, MODELS, LogisticParams, ResearchSettings
 from barloom.sources.publishing import publish, publish_in_parts
 from barloom.sources.tables import read_table, read_tables
 from barloom.streaming import signals
@@ -260,6 +261,7 @@ def test_the_design_of_some_series_does_not_touch_the_bars_of_others(spark, tmp_
     "query",
     [
         models.forest_walk_forward,
+        models.model_input_importance,
     ],
 )
 def test_only_one_batch_of_series_is_stored_at_a_time(spark, layout, monkeypatch, query):
@@ -282,3 +284,24 @@ def test_only_one_batch_of_series_is_stored_at_a_time(spark, layout, monkeypatch
     layout(training_rows_per_core=1)
     assert_same_rows(query(spark, ""), whole)
     assert on_disk == [{"A/0"}, {"B/0"}] and set(whole["symbol"].to_pylist()) == {"A", "B"}
+
+
+def test_a_stack_of_blocks_sends_one_histogram_and_grows_the_same_trees(spark, layout, monkeypatch):
+    wanted = [("A", 50, 650, 900, model, as_json(SETTINGS.params(model))) for model in (FOREST, BOOSTING)]
+    sent, stepped = [], passes._stepped
+
+    def trees():
+        return fit_models(design(spark, *planted()), frame(spark, wanted, REQUESTS), INPUTS, SETTINGS.seed).toArrow()
+
+    def watched(shares, *args):
+        if not sent:
+            sent.append(shares.where("role = 'sums'").count())
+        return stepped(shares, *args)
+
+    whole = trees()
+    layout(training_block_rows=100)
+    monkeypatch.setattr(passes, "_stack_size", lambda _: 3)
+    monkeypatch.setattr(passes, "_FAN_IN", 2)
+    monkeypatch.setattr(passes, "_stepped", watched)
+    assert trees().sort_by("model").equals(whole.sort_by("model"))
+    assert sent == [3 * len(wanted)]
