@@ -263,6 +263,7 @@ def test_the_design_of_some_series_does_not_touch_the_bars_of_others(spark, tmp_
         models.forest_walk_forward,
         models.model_input_importance,
         models.refit_and_score_latest,
+        models.logistic_coefficients,
     ],
 )
 def test_only_one_batch_of_series_is_stored_at_a_time(spark, layout, monkeypatch, query):
