@@ -265,6 +265,7 @@ def test_the_design_of_some_series_does_not_touch_the_bars_of_others(spark, tmp_
         models.refit_and_score_latest,
         models.logistic_coefficients,
         models.train_walk_forward,
+        models.final_model_predictions_by_strategy,
     ],
 )
 def test_only_one_batch_of_series_is_stored_at_a_time(spark, layout, monkeypatch, query):
