@@ -20,7 +20,7 @@ from barloom.operators.design import Design, from_pieces
 from barloom.operators.labels import design_of_bars, input_names, targets
 from barloom.settings import LOGISTIC, Layout, ResearchSettings, TrainSettings
 from barloom.sources.publishing import publish
-from barloom.sources.scratch import materialize
+from barloom.sources.scratch import materialize, release
 from barloom.sources.tables import empty_frame
 
 _PREDICTIONS = "symbol string, timestamp timestamp, fold int, train_rows bigint, y_true int, y_pred int"
@@ -34,18 +34,25 @@ def train_pooled(bars: DataFrame, folder: str, settings: ResearchSettings, folds
     The distinct bar times are cut into ``folds`` + 1 equal periods, and every period but the first is tested. Its model
     learns from the rows, of any symbol, whose label was known before the period began. Cutting each symbol by its own
     rows instead would let one instrument's future into another's training.
+
+    No model learns from the last period, so its rows are scored as their features are computed and never stored.
     """
     spark, inputs = bars.sparkSession, input_names(settings.features)
-    outcomes = _with_periods(materialize(targets(bars, settings.features, settings.labels), "targets"), folds)
+    outcomes = targets(bars, settings.features, settings.labels).drop("future_return", "future_log_return")
+    outcomes = _with_periods(materialize(outcomes, "targets"), folds)
     train_rows, known_rows = _sizes(outcomes)
     if not train_rows:
         return publish(empty_frame(spark, _PREDICTIONS), f"{folder}/pooled_predictions")
 
-    design, blocks = _stored(design_of_bars(bars, outcomes, settings.features), known_rows)
+    earlier, last = outcomes.where(f"fold < {max(train_rows)}"), outcomes.where(f"fold = {max(train_rows)}")
+    design, blocks = _stored(design_of_bars(bars, earlier, settings.features, staged=True), known_rows)
     models = _fit_folds(design, train_rows, blocks, settings.training).withColumn("inputs", text_array(inputs))
     saved = publish(models, f"{folder}/pooled_models").toArrow()
     fitted = dict(zip(saved["fold"].to_pylist(), map(from_arrow, saved["fitted"])))
-    return publish(_predict(design, fitted, train_rows), f"{folder}/pooled_predictions")
+    of_earlier = materialize(_predict(design.pieces, fitted, train_rows), "predictions")
+    release(design.pieces)
+    of_last = _predict(design_of_bars(bars, last, settings.features).matrix(), fitted, train_rows)
+    return publish(of_earlier.union(of_last), f"{folder}/pooled_predictions")
 
 
 def _stored(design: Design, known_rows: Mapping[int, int]) -> tuple[StoredDesign, dict[int, int]]:
@@ -112,16 +119,19 @@ def _sizes(outcomes: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
     return {fold: rows for fold, rows in sizes.items() if rows}, dict(sorted(known.items()))
 
 
-def _predict(design: StoredDesign, models: Mapping[int, Fitted], train_rows: Mapping[int, int]) -> DataFrame:
-    """Score the rows where they lie. There is one small linear model per fold, so all travel with the task."""
+def _predict(design: DataFrame, models: Mapping[int, Fitted], train_rows: Mapping[int, int]) -> DataFrame:
+    """Score rows, plain or in stored pieces, where they lie. The folds' small linear models travel with the task."""
+    in_pieces = "piece" in design.columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpacked = (from_pieces([piece]) for pieces in batches for piece in pieces["piece"])
-        for batch in (each for table in unpacked for each in table.to_batches()):
+        if in_pieces:
+            unpacked = (from_pieces([piece]) for pieces in batches for piece in pieces["piece"])
+            batches = (each for table in unpacked for each in table.to_batches())
+        for batch in batches:
             for fold, model in models.items():
                 if len(rows := batch.filter(batch["fold"].to_numpy() == fold)):
                     scored = {name: rows[name] for name in ("symbol", "timestamp", "fold")}
                     scored |= {"train_rows": pa.repeat(train_rows[fold], len(rows)), "y_true": rows["label"]}
                     yield pa.record_batch(scored | {"y_pred": model.predict(feature_matrix(rows))})
 
-    return design.pieces.mapInArrow(score, _PREDICTIONS)
+    return design.mapInArrow(score, _PREDICTIONS)

@@ -18,16 +18,17 @@ from barloom.models.logistic import Logistic
 from barloom.models.scoring import predict_ranges
 from barloom.models.stored import store_series
 from barloom.operators import curves
+from barloom.operators.design import from_pieces
 from barloom.operators.features import add_macro_features
 from barloom.operators.folds import walk_forward_folds
 from barloom.operators.labels import design_of_bars
-from barloom.plans import daily, feature_tables, training
-from barloom.queries import labels, models, streams
+from barloom.plans import daily, feature_tables, pooled, training
+from barloom.queries import labels, labels_sql, models, streams
 from barloom.settings import BOOSTING, FOREST, MODELS, LogisticParams, ResearchSettings
 from barloom.sources.publishing import publish, publish_in_parts
 from barloom.sources.tables import read_table, read_tables
 from barloom.streaming import signals
-from tests.comparing import assert_same_rows, values
+from tests.comparing import assert_same_rows, run_sql, values
 from tests.market import frame, instrument, random_walk, stop, write_tables
 from tests.test_features import SMALL
 from tests.test_models import INPUTS, REQUESTS, SETTINGS, design, planted
@@ -309,3 +310,16 @@ def test_a_stack_of_blocks_sends_one_histogram_and_grows_the_same_trees(spark, l
     monkeypatch.setattr(passes, "_stepped", watched)
     assert trees().sort_by("model").equals(whole.sort_by("model"))
     assert sent == [3 * len(wanted)]
+
+
+def test_the_last_pooled_period_is_scored_without_being_stored(spark, market, layout, monkeypatch):
+    periods, fit_sets = set(), pooled.fit_sets
+
+    def watched(stored, *args):
+        periods.update(from_pieces(stored.pieces.toArrow()["piece"])["fold"].to_pylist())
+        return fit_sets(stored, *args)
+
+    layout(chunk_rows=64, cell_minutes=20)
+    monkeypatch.setattr(pooled, "fit_sets", watched)
+    assert_same_rows(models.pooled_walk_forward(spark, market).drop("y_pred"), run_sql(labels_sql.POOLED_FOLDS, market))
+    assert periods == {0, 1, 2, 3, 4}
