@@ -371,3 +371,25 @@ def test_refreshing_the_sample_store_equals_loading_it_anew(spark, data_root, tm
     loading.refresh_store(*later, f"{tmp_path}/kept", SETTINGS)
     assert_plain_readers_find(spark, f"{tmp_path}/kept", anew)
     assert_same_rows(*(BarStore(spark, f"{tmp_path}/{name}").series for name in ("kept", "new")))
+
+
+def test_filling_in_a_price_rewrites_no_complete_bar(spark, folder):
+    bars = random_walk("A", 52, 1)
+    bars[20]["close"] = None
+    instruments, no_files = frame(spark, [instrument("A")], "instruments"), frame(spark, [], "day_files")
+    initial = frame(spark, bars[:50], "bars")
+    loading.refresh_store(instruments, frame(spark, [], "broker_bars"), no_files, folder, SETTINGS, initial)
+    assert_same_rows(BarStore(spark, folder).read("A").select(*BAR_COLUMNS), initial)
+
+    broker = frame(spark, as_delivered(bars[51:]), "broker_bars")
+    store, changes = loading.refresh(instruments, broker, no_files, folder, SETTINGS)
+    assert values(changes, "timestamp", "change") == [(at(100), "revised"), (at(250), "added"), (at(255), "added")]
+    superseded = Path(folder).glob("_history/bars/*/old/bars/*/*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in superseded) == 1
+    bars[20]["close"], bars[50] = bars[19]["close"], bars[49] | {"timestamp": at(250), "volume": 0}
+    assert_plain_readers_find(spark, folder, arrow(bars, "bars"))
+
+    bars[3]["volume"] = 1000
+    change = "IF(volume = 1000, 'revised', NULL) AS change"
+    store.with_changes(frame(spark, bars, "bars").selectExpr("*", "'M5' AS timeframe", change))
+    assert_plain_readers_find(spark, folder, arrow(bars, "bars"))
