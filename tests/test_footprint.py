@@ -323,3 +323,8 @@ def test_the_last_pooled_period_is_scored_without_being_stored(spark, market, la
     monkeypatch.setattr(pooled, "fit_sets", watched)
     assert_same_rows(models.pooled_walk_forward(spark, market).drop("y_pred"), run_sql(labels_sql.POOLED_FOLDS, market))
     assert periods == {0, 1, 2, 3, 4}
+
+
+def test_the_design_matrix_stores_only_the_targets_that_it_returns(spark, market, writes):
+    returned = set(labels.design_matrix(spark, market).columns)
+    assert [each.columns for each in writes if "label" in each.columns] == [returned - {"features"}]
